@@ -4,45 +4,50 @@
 zone, which moves the times that daylight saving skips. Nothing here depends on the session.
 """
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.exact import div, floor_div
+from holdfast.functions.exact import as_column, div
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
+def moment(value: date | datetime) -> Column:
+    """A literal without a zone; a date stands for its midnight."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def micros(timestamp: str) -> Column:
     """Microseconds since 1970, the unit of the constants above."""
-    return div(F.col(timestamp) - F.expr(_EPOCH), F.expr(_MICROSECOND))
+    return div(F.col(timestamp) - moment(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_micros(since_epoch: Column | str) -> Column:
-    column = F.col(since_epoch) if isinstance(since_epoch, str) else since_epoch
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * column
+    return moment(_EPOCH) + F.expr(_MICROSECOND) * as_column(since_epoch)
 
 
-def day_of(timestamp: str) -> Column:
-    return F.col(timestamp).cast("date")
+def day_of(timestamp: Column | str) -> Column:
+    return as_column(timestamp).cast("date")
 
 
-def hour_index(timestamp: str) -> Column:
+def hour_index(timestamp: Column | str) -> Column:
     """Clock hours since 1970, so that consecutive hours are consecutive numbers."""
     return F.unix_date(day_of(timestamp)).cast("long") * 24 + F.hour(timestamp)
 
 
 def hour_start(index: Column | str) -> Column:
-    column = F.col(index) if isinstance(index, str) else index
-    return from_micros(column * HOUR)
+    return from_micros(as_column(index) * HOUR)
 
 
-def month_index(timestamp: str) -> Column:
+def month_index(timestamp: Column | str) -> Column:
     """Calendar months since year 0, so that consecutive months are consecutive numbers."""
     day = day_of(timestamp)
     return F.year(day) * 12 + F.month(day) - 1
@@ -50,6 +55,6 @@ def month_index(timestamp: str) -> Column:
 
 def month_label(index: Column | str) -> Column:
     """A month index as YYYY-MM."""
-    column = F.col(index) if isinstance(index, str) else index
-    year, month = floor_div(column, 12).cast("string"), (column % 12 + 1).cast("string")
+    months = as_column(index)
+    year, month = div(months, 12).cast("string"), (months % 12 + 1).cast("string")
     return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(month, 2, "0"))

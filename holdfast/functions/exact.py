@@ -2,41 +2,38 @@
 
 Money, latencies and scores are doubles in the tables but whole hundredths in between. Sums then
 do not depend on how rows are partitioned, and a half is recognised as a half when rounding.
+A 64-bit sum of hundredths holds amounts up to 9e16.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def hundredths(amount: Column | str) -> Column:
     """A two-decimal double as a whole number of hundredths."""
-    column = F.col(amount) if isinstance(amount, str) else amount
-    return F.rint(column * 100).cast("long")
+    return F.rint(as_column(amount) * 100).cast("long")
 
 
 def from_hundredths(whole: Column | str) -> Column:
-    column = F.col(whole) if isinstance(whole, str) else whole
-    return column.cast("double") / 100
+    return as_column(whole) / 100.0
 
 
 def wide(whole: Column | str) -> Column:
-    """A whole number with room to be summed or multiplied beyond 64 bits."""
-    column = F.col(whole) if isinstance(whole, str) else whole
-    return column.cast("decimal(28,0)")
-
-
-def exact_sum(whole: Column | str) -> Column:
-    """Sum of whole numbers over any number of rows; null if all are null."""
-    return F.sum(wide(whole))
+    """A whole number with room to be multiplied beyond 64 bits."""
+    return as_column(whole).cast("decimal(19,0)")
 
 
 def amount_sum(whole: Column | str) -> Column:
     """Sum of hundredths as an amount; null if all are null."""
-    return from_hundredths(exact_sum(whole))
+    return from_hundredths(F.sum(whole))
 
 
 def amount_sum_or_zero(whole: Column | str) -> Column:
-    return F.coalesce(amount_sum(whole), F.lit(0.0))
+    return F.zeroifnull(amount_sum(whole))
 
 
 def amount_mean(whole: Column | str) -> Column:
@@ -46,7 +43,7 @@ def amount_mean(whole: Column | str) -> Column:
 
 def rounded_mean(whole: Column | str) -> Column:
     """Like ``amount_mean``, rounded to two decimals."""
-    return from_hundredths(divide_rounded(exact_sum(whole), F.nullif(F.count(whole), F.lit(0))))
+    return from_hundredths(scale_rounded(F.sum(whole), 1, F.nullifzero(F.count(whole))))
 
 
 def div(dividend: Column, divisor: Column | int) -> Column:
@@ -59,15 +56,13 @@ def floor_div(dividend: Column, divisor: int) -> Column:
     return div(dividend - F.pmod(dividend, F.lit(divisor)), divisor)
 
 
-def divide_rounded(dividend: Column, divisor: Column | int) -> Column:
-    """The whole number nearest to the quotient, halves away from zero."""
-    return div(dividend * 2, divisor) - div(dividend, divisor)
-
-
-def scale_rounded(value: Column, factor: Column | int, divisor: Column | int) -> Column:
-    """``value * factor / divisor`` rounded like ``divide_rounded``.
+def scale_rounded(value: Column, factor: int, divisor: Column | int) -> Column:
+    """The whole number nearest to ``value * factor / divisor``, halves away from zero.
 
-    Only the remainder of ``value`` is multiplied before dividing, so a very large account does
-    not overflow 64 bits.
+    The slow decimal arithmetic is only reached by products that do not fit 64 bits.
     """
-    return div(value, divisor) * factor + divide_rounded(value % divisor * factor, divisor)
+    tenths = F.coalesce(
+        div(F.try_multiply(value, F.lit(10 * factor)), divisor),
+        div(wide(value) * (10 * factor), divisor),
+    )
+    return div(F.round(tenths, -1), 10)

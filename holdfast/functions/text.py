@@ -27,6 +27,12 @@ def folded(text: str) -> Column:
     return ascii_lower(F.trim(text))
 
 
+def folder_name(label: str) -> Column:
+    """A name for any label that every file system accepts and tells from that of other labels."""
+    readable = F.regexp_extract(F.regexp_replace(label, "[^A-Za-z0-9]+", "_"), ".{0,40}", 0)
+    return F.concat_ws("-", readable, F.lower(F.hex(F.xxhash64(label))))
+
+
 def mask_statement(sql_text: str) -> Column:
     """A statement with ``?`` for its literals and numbers and a space for its comments.
 

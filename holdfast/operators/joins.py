@@ -98,7 +98,7 @@ def lookup_join(
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, in which one key may dominate, to a ``lookup`` with one row per key.
+    """Join ``rows``, in which one key may dominate, to a ``lookup`` with few rows per key.
 
     A lookup under the broadcast threshold is left for Spark to broadcast. A larger one is
     shuffled with the hot keys salted. They are measured on ``keys_like`` if that is cheaper to

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.exact import div, wide
+from holdfast.functions.exact import as_column, div
 from holdfast.operators.joins import join_null_safe
 
 # Each band spans half a percent of its values, so 64-bit numbers fall into under 18,000 bands.
@@ -43,7 +43,7 @@ def order_statistics(
         counts.groupBy(*by, "_band")
         .agg(
             F.sum("_copies").alias("_size"),
-            F.sum(wide(value) * F.col("_copies")).alias("total"),
+            F.sum(F.col(value) * F.col("_copies")).alias("total"),
         )
         .withColumns(
             {
@@ -91,7 +91,12 @@ def percentiles(
     return order_statistics(frame, value, by, neighbours).select(*by, "n", "total", *interpolated)
 
 
+def overall_percentile(frame: DataFrame, value: Column, percent: int) -> int | None:
+    """One percentile over a whole table, times 100 as in ``percentiles``; None without values."""
+    found = percentiles(frame.select(value.alias("value")), "value", [], [percent]).collect()
+    return found[0][f"p{percent}"] if found else None
+
+
 def percentile_amount(scaled: Column | str) -> Column:
     """A result of ``percentiles`` over hundredths, as an amount."""
-    column = F.col(scaled) if isinstance(scaled, str) else scaled
-    return column / 10_000
+    return as_column(scaled) / 10_000

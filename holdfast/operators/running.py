@@ -65,4 +65,5 @@ def with_running_totals(frame: DataFrame, order: Sequence[Column], **totals: Run
 def with_dense_rank(frame: DataFrame, value: str, name: str) -> DataFrame:
     """Rank rows by a non-null ``value`` from the top; equal values share a rank, none is skipped."""
     ranks = with_running_totals(frame.select(value).distinct(), [F.desc(value)], **{name: Running()})
-    return lookup_join(frame, materialize(ranks.select(value, name)), [value])
+    ranked = lookup_join(frame, materialize(ranks.select(value, name)), [value])
+    return ranked.select(*frame.columns, name)

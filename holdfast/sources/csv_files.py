@@ -30,7 +30,8 @@ def export_report(report: DataFrame, order: Sequence[Column], folder: str, name:
     draft, path = f"{folder}/_draft-{uuid.uuid4().hex}", f"{folder}/{name}.csv"
     try:
         lines.select("_line").write.text(draft, compression="none", lineSep=CRLF)
-        files.publish(f"{draft}/{files.last_name(draft, '.txt')}", path)
+        (written,) = files.names(draft, ".txt")
+        files.publish(f"{draft}/{written}", path)
     finally:
         files.remove_own(draft)
     return path

@@ -1,24 +1,40 @@
 """Delivered CSV files as numbered lines.
 
-Reading line by line keeps a large file splittable, and keeps an open quote from swallowing the
-records after it.
+Deliveries lie either as files in a folder, or line by line in a Parquet landing table of the same
+name. Reading line by line keeps a large file splittable, and keeps an open quote from swallowing
+the records after it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.operators.joins import lookup_join
 from holdfast.sources.files import Files
 from holdfast.sources.schemas import LINES
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import conform, table_path
+from holdfast.sources.tables import conform, small_table, table_path
 
 
-def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The lines of the CSV files in the folder ``name``, or of the landing table of that name."""
-    landing_table = table_path(data_dir, name)
-    if Files(spark, data_dir).exists(landing_table):
-        return conform(spark.read.parquet(landing_table), LINES, name)
-    return number_lines(spark, locate_lines(spark.read.text(f"{data_dir}/{name}")))
+def has_landing_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Files(spark, data_dir).exists(table_path(data_dir, name))
+
+
+def read_lines(
+    spark: SparkSession, data_dir: str, name: str, skipping: DataFrame | None = None
+) -> DataFrame:
+    """The lines delivered under ``name``, but for the files in ``skipping.file_name``."""
+    if has_landing_table(spark, data_dir, name):
+        lines = conform(spark.read.parquet(table_path(data_dir, name)), LINES, name)
+        return lines if skipping is None else lookup_join(lines, skipping, ["file_name"], "left_anti")
+
+    folder = f"{data_dir}/{name}"
+    located = locate_lines(spark.read.text(folder))
+    if skipping is not None:
+        # A filter on the name keeps Spark from opening the other files at all.
+        listing = [(entry,) for entry in Files(spark, folder).names(folder)]
+        new = small_table(spark, listing, "file_name string").join(skipping, "file_name", "left_anti")
+        located = located.where(F.col("file_name").isin([row.file_name for row in new.collect()]))
+    return number_lines(spark, located)
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -38,11 +54,11 @@ def number_lines(spark: SparkSession, located: DataFrame) -> DataFrame:
     the lines in the file's earlier splits.
     """
     lines = materialize(located.withColumn("position", F.monotonically_increasing_id()), spark)
-    up_to_split = Window.partitionBy("file_name").orderBy("split")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     splits = (
         lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-        .select("file_name", "split", (F.sum("lines").over(up_to_split) - F.col("last")).alias("shift"))
+        .select("file_name", "split", (lines_so_far - F.col("last")).alias("shift"))
     )
     return lines.join(materialize(splits), ["file_name", "split"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line"

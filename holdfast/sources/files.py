@@ -23,22 +23,12 @@ class Files:
         """Bytes in a file or below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def names(self, folder: str) -> list[str]:
+    def names(self, folder: str, suffix: str = "") -> list[str]:
         """The entries of a folder, sorted; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-
-    def last_name(self, folder: str, suffix: str) -> str | None:
-        """The greatest name with that suffix in a folder, without fetching all the others."""
-        if not self.exists(folder):
-            return None
-        only_suffix = self._hadoop.GlobFilter(f"*{suffix}")
-        entries = self._fs.listStatus(self._path(folder), only_suffix)
-        if not len(entries):
-            return None
-        self._jvm.java.util.Arrays.sort(entries)
-        return entries[len(entries) - 1].getPath().getName()
+        names = [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+        return sorted(name for name in names if name.endswith(suffix))
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -1,6 +1,6 @@
 """The declared layout of every input."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -17,19 +17,36 @@ def _schema(**columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """An input table. Its key names one record, which may come several times as exact copies."""
+    """An input table. Its key names one record, which may come several times as exact copies.
+
+    A delivery may bring a new version of a record, unless the table is ``immutable``.
+    """
 
     name: str
     key: str
     schema: T.StructType
+    immutable: bool = False
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def feed(self) -> str:
+        """What the table holds, such as ``orders``. Related tables are named after it."""
+        return self.name.removesuffix("_raw")
+
+    @property
+    def clean_name(self) -> str:
+        return f"{self.feed}_clean"
+
+    @property
+    def deliveries_name(self) -> str:
+        return f"{self.feed}_csv"
+
     def without(self, column: str) -> "Table":
         kept = [field for field in self.schema if field.name != column]
-        return Table(self.name, self.key, T.StructType(kept))
+        return replace(self, schema=T.StructType(kept))
 
 
 USERS = Table(
@@ -83,8 +100,10 @@ COLLECTED_EVENTS = Table(
         duration_sec=_DOUBLE,
         received_at=_TIMESTAMP,
     ),
+    immutable=True,
 )
 EVENTS = COLLECTED_EVENTS.without("received_at")
+SHOP_TABLES = (USERS, ORDERS, EVENTS)
 
 QUERY_LOG = Table(
     "query_log",
@@ -106,5 +125,6 @@ QUERY_LOG = Table(
 )
 UPLOADED_QUERY_LOG = QUERY_LOG.without("table_names")
 
-# Delivered CSV files, one row per line. Line 1 is the header.
+# Delivered CSV files, one row per line.
 LINES = _schema(file_name=_TEXT, line_no=_BIGINT, line=_TEXT)
+HEADER_LINE = 1

@@ -34,11 +34,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that nobody named a place for."""
-    return f"{shared_folder(spark)}/holdfast-{label}-{uuid.uuid4().hex}"
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused path whose content lasts until the enclosing scope or the application ends."""
     return f"{_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
@@ -46,9 +41,10 @@ def scratch_path(spark: SparkSession) -> str:
 
 def _application_folder(spark: SparkSession) -> str:
     with _lock:
-        key = (spark.sparkContext.applicationId, shared_folder(spark))
+        shared = shared_folder(spark)
+        key = (spark.sparkContext.applicationId, shared)
         if key not in _application_folders:
-            folder = new_folder(spark, "scratch")
+            folder = f"{shared}/holdfast-{uuid.uuid4().hex}"
             Files(spark, folder).create_temporary(folder)
             _application_folders[key] = folder
         return _application_folders[key]

@@ -1,9 +1,10 @@
 """A folder of Parquet tables that change together or not at all.
 
-Writes go to new folders and become visible when a small JSON file naming them appears under
-``_commits``. A run that stops earlier leaves the previous state intact, and a reader keeps a
-consistent view while a job is writing. A merge writes only the changed rows, so its cost follows
-the delivery and not the table. One job writes to a store at a time.
+Overwriting Parquet in place leaves half a table behind when a job stops. Here writes go to new
+folders and become visible when a small JSON file naming them appears under ``_commits``. A run
+that stops earlier leaves the previous state intact, and a reader keeps a consistent view while a
+job is writing. A merge writes only the changed rows, so its cost follows the delivery and not the
+table. One job writes to a store at a time.
 
 Nothing is ever overwritten or deleted; ``Store.unused_folders`` lists what can be cleared away.
 """
@@ -15,12 +16,12 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdfast.operators.joins import join_null_safe, union_all
 from holdfast.sources.files import Files
-from holdfast.sources.scratch import new_folder
+from holdfast.sources.scratch import scratch_path
+from holdfast.sources.tables import conform
 
 # A table with more parts than this has its newest, smallest ones rewritten as one.
 MAX_PARTS = 8
@@ -43,12 +44,16 @@ class _Table:
 
 
 class Snapshot:
-    """The tables of a store as of one commit."""
+    """The tables of a store as of one commit, and the short ``notes`` committed with them."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, _Table]):
+    def __init__(self, spark: SparkSession, root: str, commit: dict):
         self.spark = spark
         self.root = root
-        self._tables = tables
+        self.notes = dict(commit["notes"])
+        self._tables = {
+            name: _Table(**{**table, "parts": [_Part(**part) for part in table["parts"]]})
+            for name, table in commit["tables"].items()
+        }
 
     def has(self, name: str) -> bool:
         return name in self._tables
@@ -56,13 +61,21 @@ class Snapshot:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, name: str, if_missing: str | None = None) -> DataFrame:
-        """A table's rows. With a schema in ``if_missing``, a table not yet written is empty."""
-        if self.has(name):
-            return self._combine(self._tables[name], self._tables[name].parts)
-        if if_missing is None:
+    def version(self, name: str) -> list[str]:
+        """The folders below the root that hold a table's rows; every write changes the list.
+
+        A table that was replaced whole is one plain Parquet folder, which any tool can read.
+        """
+        return [part.rows for part in self._table(name).parts]
+
+    def read(self, name: str) -> DataFrame:
+        table = self._table(name)
+        return self._combine(table, table.parts)
+
+    def _table(self, name: str) -> _Table:
+        if not self.has(name):
             raise KeyError(f"{self.root} holds no table {name}")
-        return self.spark.createDataFrame([], if_missing)
+        return self._tables[name]
 
     def _load(self, table: _Table, folder: str) -> DataFrame:
         schema = T.StructType.fromJson(table.schema)
@@ -70,7 +83,8 @@ class Snapshot:
         return rows.select(*schema.names) if table.partition_by else rows
 
     def _replaced_keys(self, table: _Table, parts: Sequence[_Part]) -> list[DataFrame]:
-        return [self._load(table, part.replaces).select(*table.key) for part in parts if part.replaces]
+        folders = [part.replaces for part in parts if part.replaces]
+        return [self._load(table, folder).select(*table.key) for folder in folders]
 
     def _combine(self, table: _Table, parts: Sequence[_Part]) -> DataFrame:
         current = []
@@ -88,10 +102,6 @@ class Transaction(Snapshot):
     Different tables may be written from different threads.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, _Table], files: Files):
-        super().__init__(spark, root, tables)
-        self._files = files
-
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table."""
         table = _Table(rows.schema.jsonValue(), tuple(partition_by))
@@ -132,11 +142,13 @@ class Transaction(Snapshot):
         for name in names:
             self._tables.pop(name, None)
 
+    def as_commit(self) -> dict:
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        return {"tables": tables, "notes": self.notes}
+
     def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        stored_types = T.StructType.fromJson(table.schema)
-        if rows.schema.simpleString() != stored_types.simpleString():
-            rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in stored_types])
+        rows = conform(rows, T.StructType.fromJson(table.schema), name)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
@@ -149,12 +161,13 @@ class Transaction(Snapshot):
         parts = [*table.parts, part]
         if len(parts) > MAX_PARTS:
             parts = self._compact(name, table, parts)
-        self._tables[name] = replace(table, parts=tuple(parts))
+        self._tables[name] = replace(table, parts=parts)
         return self._load(table, part.rows)
 
     def _compact(self, name: str, table: _Table, parts: list[_Part]) -> list[_Part]:
         """Rewrite the newest parts as one, sparing any older part that dwarfs them."""
-        sizes = [self._files.size(f"{self.root}/{part.rows}") for part in parts]
+        files = Files(self.spark, self.root)
+        sizes = [files.size(f"{self.root}/{part.rows}") for part in parts]
         start = len(parts) - 2
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
@@ -165,19 +178,20 @@ class Transaction(Snapshot):
 
 
 class Store:
-    """The tables under ``root``, or under a new folder in ``spark.checkpoint.dir`` without one."""
+    """The tables under ``root``. Without one they are scratch, gone when the application ends."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root) if root else new_folder(spark, "store")
+        self.root = str(root) if root else scratch_path(spark)
         self._files = Files(spark, self.root)
-        self._commits = f"{self.root}/_commits"
+        commits = self._files.names(f"{self.root}/_commits", ".json")
+        self._last_seen = int(commits[-1].removesuffix(".json")) if commits else 0
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.root, self._latest()[1])
 
-    def read(self, name: str, if_missing: str | None = None) -> DataFrame:
-        return self.snapshot().read(name, if_missing)
+    def read(self, name: str) -> DataFrame:
+        return self.snapshot().read(name)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table in a commit of its own, and read it back."""
@@ -191,17 +205,16 @@ class Store:
         Raises ``FileExistsError`` if another job has committed in the meantime.
         """
         number, before = self._latest()
-        after = dict(before)
-        yield Transaction(self.spark, self.root, after, self._files)
-        if after != before:
-            content = json.dumps({name: asdict(table) for name, table in after.items()})
-            self._files.create_text(f"{self._commits}/{number + 1:012d}.json", content)
+        transaction = Transaction(self.spark, self.root, before)
+        yield transaction
+        if (after := transaction.as_commit()) != before:
+            self._files.create_text(self._commit_path(number + 1), json.dumps(after))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or never committed data, safe to delete while no job is running."""
-        tables = self._latest()[1]
-        parts = [part for table in tables.values() for part in table.parts]
-        used = {folder for part in parts for folder in (part.rows, part.replaces)}
+        tables = self._latest()[1]["tables"]
+        parts = [part for table in tables.values() for part in table["parts"]]
+        used = {folder for part in parts for folder in part.values()}
         return [
             f"{self.root}/{name}/{folder}"
             for name in sorted(tables)
@@ -209,13 +222,14 @@ class Store:
             if f"{name}/{folder}" not in used
         ]
 
-    def _latest(self) -> tuple[int, dict[str, _Table]]:
-        commit = self._files.last_name(self._commits, ".json")
-        if commit is None:
-            return 0, {}
-        content = json.loads(self._files.read_text(f"{self._commits}/{commit}"))
-        tables = {
-            name: _Table(**{**table, "parts": tuple(_Part(**part) for part in table["parts"])})
-            for name, table in content.items()
-        }
-        return int(commit.removesuffix(".json")), tables
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:012d}.json"
+
+    def _latest(self) -> tuple[int, dict]:
+        number = self._last_seen
+        while self._files.exists(self._commit_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        if not number:
+            return 0, {"tables": {}, "notes": {}}
+        return number, json.loads(self._files.read_text(self._commit_path(number)))

@@ -1,10 +1,15 @@
 """Reading input tables, checked against their declared schemas."""
 
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast.sources.schemas import QUERY_LOG, Table
 
@@ -36,14 +41,42 @@ class Records:
     def where(self, condition: Column) -> "Records":
         return replace(self, frame=self.frame.where(condition))
 
+    def with_columns(self, **columns: Column) -> "Records":
+        return replace(self, frame=self.frame.withColumns(columns))
+
+    def having(self, *columns: str) -> "Records":
+        """The records in which none of the columns is null."""
+        return self.where(reduce(operator.and_, map(F.isnotnull, columns)))
+
     def unique(self, *columns: Column | str) -> DataFrame:
         """One row per record, with its key and the given columns (all, if none are given).
 
-        Copies agree in every column, so ``distinct`` is enough. Unlike ``dropDuplicates`` on
-        the key it is a hash aggregate even with text columns.
+        Copies agree in every column, so texts and lists can be grouped by along with the key.
+        Unlike ``dropDuplicates`` that needs no sort, and copies collapse before the shuffle.
         """
-        rows = self.frame.select(self.key, *columns) if columns else self.frame
-        return rows.distinct() if self.has_copies else rows
+        rows = self._select(columns)
+        if not self.has_copies:
+            return rows
+        grouped = [
+            field.name
+            for field in rows.schema
+            if field.name == self.key or isinstance(field.dataType, T.StringType | T.ArrayType)
+        ]
+        others = [F.max(name).alias(name) for name in rows.columns if name not in grouped]
+        return rows.groupBy(*grouped).agg(*others).select(rows.columns) if others else rows.distinct()
+
+    def keys(self) -> DataFrame:
+        """Every key once."""
+        keys = self.frame.select(self.key)
+        return keys.distinct() if self.has_copies else keys
+
+    def by_key(self, *columns: Column | str) -> DataFrame:
+        """Like ``unique``, but partitioned by the key, so that a join on it adds no shuffle."""
+        rows = self._select(columns)
+        return rows.dropDuplicates([self.key]) if self.has_copies else rows
+
+    def _select(self, columns: Sequence[Column | str]) -> DataFrame:
+        return self.frame.select(self.key, *columns) if columns else self.frame
 
 
 def conform(frame: DataFrame, schema: T.StructType, name: str) -> DataFrame:
@@ -74,3 +107,10 @@ def read_records(spark: SparkSession, data_dir: str, table: Table) -> Records:
 
 def read_log(spark: SparkSession, data_dir: str) -> Records:
     return read_records(spark, data_dir, QUERY_LOG)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table whose size the optimiser knows and that needs no Python worker."""
+    declared = T.StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
