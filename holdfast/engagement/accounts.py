@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.text import folded
 from holdfast.operators.graphs import connected_components
 from holdfast.operators.joins import lookup_join, union_all
+from holdfast.operators.sieve import narrowed_to
 from holdfast.session import concurrently
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records
@@ -14,23 +15,10 @@ from holdfast.warehouse.rules import UNKNOWN_EMAIL
 
 def account_groups(users: Records, events: Records) -> DataFrame:
     """Every user with the smallest id and the size of the group that chains of links join."""
-    addresses = (
-        users.frame.select("user_id", folded("email").alias("token"))
-        .where(F.col("token").contains("@") & (F.col("token") != UNKNOWN_EMAIL))
-        .distinct()
-    )
-    sessions = (
-        events.having("user_id")
-        .frame.select("user_id", F.col("session_id").alias("token"))
-        .where(F.col("token") != "")
-    )
-    of_known_users = lookup_join(
-        sessions.distinct(), users.keys(), ["user_id"], "left_semi", keys_like=sessions
-    )
     links = concurrently(
         users.frame.sparkSession,
-        lambda: _link_holders(addresses, addresses),
-        lambda: _link_holders(of_known_users, sessions),
+        lambda: _link_holders(_address_holders(users)),
+        lambda: _link_holders(_session_holders(users, events)),
     )
     followers = connected_components(union_all(*links)).toDF("user_id", "group_id")
 
@@ -49,12 +37,36 @@ def account_groups(users: Records, events: Records) -> DataFrame:
     )
 
 
-def _link_holders(holders: DataFrame, tokens_like: DataFrame) -> DataFrame:
-    """Link the holders of each shared token to the first of them, rather than to each other."""
-    shared = materialize(
+def _address_holders(users: Records) -> DataFrame:
+    return (
+        users.frame.select("user_id", folded("email").alias("token"))
+        .where(F.col("token").contains("@") & (F.col("token") != UNKNOWN_EMAIL))
+        .distinct()
+    )
+
+
+def _session_holders(users: Records, events: Records) -> DataFrame:
+    """The known users of sessions. Nearly all sessions have one user, and these go first."""
+    visits = (
+        events.having("user_id")
+        .frame.select("user_id", F.col("session_id").alias("token"))
+        .where(F.col("token") != "")
+    )
+    holders = materialize(narrowed_to(visits, _shared_tokens(visits), ["token"]).distinct())
+    return lookup_join(holders, users.keys(), ["user_id"], "left_semi")
+
+
+def _shared_tokens(holders: DataFrame) -> DataFrame:
+    """The tokens that several users hold, each with the first of them as ``other``."""
+    return materialize(
         holders.groupBy("token")
-        .agg(F.count("*").alias("holders"), F.min("user_id").alias("other"))
-        .where(F.col("holders") > 1)
+        .agg(F.min("user_id").alias("other"), F.max("user_id").alias("last"))
+        .where(F.col("other") != F.col("last"))
+        .drop("last")
     )
-    links = lookup_join(holders, shared, ["token"], keys_like=tokens_like)
+
+
+def _link_holders(holders: DataFrame) -> DataFrame:
+    """Link the holders of each shared token to the first of them, rather than to each other."""
+    links = lookup_join(holders, _shared_tokens(holders), ["token"])
     return links.select(F.col("user_id").alias("node"), "other")

@@ -1,5 +1,7 @@
 WITH viewed AS (
-    SELECT *, min(event_ts) FILTER (event_type = 'page_view') OVER (PARTITION BY session_id) AS view_at
+    SELECT
+        *,
+        min(event_ts) FILTER (event_type = 'page_view') OVER (PARTITION BY session_id) AS view_at
     FROM events_raw
     WHERE session_id IS NOT NULL AND event_ts IS NOT NULL
 ),

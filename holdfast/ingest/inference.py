@@ -4,12 +4,18 @@ Spark's own inference falls back to text for a whole column at the first bad val
 chosen if nearly all values fit it, and the counts show how good the fit is.
 """
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdfast.functions.csv_fields import parse_field, split_fields
-from holdfast.sources.schemas import HEADER_LINE, Table
+from holdfast.ingest.parsing import ORIGIN, is_accepted, judge_lines, rejected_lines
+from holdfast.sources.schemas import HEADER_LINE
+from holdfast.sources.scratch import materialize
+from holdfast.sources.store import Transaction
 from holdfast.sources.tables import small_table
 
 FIT_PERCENT = 95
@@ -53,7 +59,9 @@ def profile_columns(lines: DataFrame) -> DataFrame:
         ],
     )
     enough = F.greatest(F.col("value_count") * FIT_PERCENT, F.lit(1))
-    fitting = [F.when(F.col(count) * 100 >= enough, name) for name, (count, _) in _CANDIDATES.items()]
+    fitting = [
+        F.when(F.col(count) * 100 >= enough, name) for name, (count, _) in _CANDIDATES.items()
+    ]
     return (
         columns.join(counts, "position", "left")
         .fillna(0)
@@ -61,16 +69,35 @@ def profile_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_table(name: str, lines: DataFrame) -> Table:
-    """A declaration under which a ``Loader`` can load the dataset, keyed by its first column."""
+def load_inferred(tables: Transaction, name: str, lines: DataFrame) -> DataFrame:
+    """Replace the table ``name`` by the lines that fit their inferred types; quarantine the rest.
+
+    No key is assumed, so every such line is a row. Returns a one-row account of the load.
+    """
+    profile = sorted(profile_columns(lines).collect())
     types = {label: data_type for label, (_, data_type) in _CANDIDATES.items()}
-    fields = [
-        T.StructField(
-            column.column_name or f"column_{column.position}",
-            types.get(column.inferred_type, T.StringType()),
-        )
-        for column in sorted(profile_columns(lines).collect())
-    ]
-    if not fields:
-        raise ValueError(f"{name} has no readable header")
-    return Table(name, fields[0].name, T.StructType(fields))
+    schema = T.StructType()
+    for column, label in zip(profile, _usable_names(profile), strict=True):
+        schema.add(label, types.get(column.inferred_type, T.StringType()))
+
+    judged = materialize(judge_lines(lines, schema))
+    tables.replace(name, judged.where(is_accepted()).select(*schema.names, *ORIGIN))
+    tables.replace(f"{name}_quarantine", rejected_lines(judged))
+    declaration = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+    return judged.agg(
+        F.lit(name).alias("dataset"),
+        F.lit(declaration).alias("inferred_schema"),
+        F.count_if(is_accepted()).alias("loaded_rows"),
+        F.count("reason").alias("rejected_lines"),
+    )
+
+
+def _usable_names(profile: Sequence[Row]) -> list[str]:
+    """The header's names in lower-case letters, digits and underscores, each different."""
+    taken = [*ORIGIN, "line", "reason"]
+    for column in profile:
+        name = re.sub(r"\W+", "_", (column.column_name or "").lower()).strip("_") or "column"
+        while name in taken:
+            name = f"{name}_{column.position}"
+        taken.append(name)
+    return taken[len(taken) - len(profile) :]

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.ingest import quality
-from holdfast.ingest.inference import profile_columns
-from holdfast.ingest.loading import Loader, with_change_type
+from holdfast.ingest.inference import load_inferred, profile_columns
+from holdfast.ingest.loading import Loader, delivered_records, with_change_type
 from holdfast.ingest.parsing import ORIGIN, count_outcomes, judge_lines, rejected_lines
+from holdfast.ingest.restatements import monthly_restatements
 from holdfast.operators.joins import union_all
 from holdfast.session import concurrently
-from holdfast.sources.deliveries import read_lines
+from holdfast.sources.deliveries import dataset_names, read_lines
 from holdfast.sources.schemas import EVENTS, HEADER_LINE, ORDERS, SHOP_TABLES, USERS, Table
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
@@ -55,7 +56,8 @@ def csv_load_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     for table in SHOP_TABLES:
         lines = read_lines(spark, data_dir, table.deliveries_name)
         feed, key = F.lit(table.feed).alias("feed"), F.col(table.key).alias("key")
-        verdicts.append(judge_lines(lines, table).select(feed, *ORIGIN, key, "reason", "line"))
+        typed = judge_lines(lines, table.schema, table.key)
+        verdicts.append(typed.select(feed, *ORIGIN, key, "reason", "line"))
         headers.append(lines.where(F.col("line_no") == HEADER_LINE).select(feed, *ORIGIN))
     judged = materialize(union_all(*verdicts))
     Store(spark, output_dir).replace("rejected_lines", rejected_lines(judged, "feed"))
@@ -73,6 +75,25 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(*concurrently(spark, *steps))
 
 
+def csv_auto_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load every dataset whose name ends in ``_csv`` into a table of its inferred types."""
+    names = dataset_names(spark, data_dir)
+    if not names:
+        raise FileNotFoundError(f"{data_dir} holds no dataset whose name ends in _csv")
+    with Store(spark, output_dir).transaction() as tables:
+
+        def load(name: str) -> DataFrame:
+            return load_inferred(tables, name, read_lines(spark, data_dir, name))
+
+        return union_all(*concurrently(spark, *[partial(load, name) for name in names]))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per month how new and corrected orders have changed the revenue of the export."""
+    export = read_records(spark, data_dir, ORDERS)
+    return monthly_restatements(export, delivered_records(spark, data_dir, ORDERS))
+
+
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the primary keys that occur more than once in the raw exports."""
     return quality.repeated_keys(*_raw_exports(spark, data_dir))
@@ -108,4 +129,4 @@ def _update_clean(
 
 
 def _raw_exports(spark: SparkSession, data_dir: str) -> list[Records]:
-    return [read_records(spark, data_dir, table) for table in SHOP_TABLES]
+    return concurrently(spark, *[partial(read_records, spark, data_dir, t) for t in SHOP_TABLES])

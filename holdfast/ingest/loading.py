@@ -5,13 +5,14 @@ row is compared with that, so files may be applied in any order, together or twi
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.ingest.parsing import ORIGIN, judge_lines, rejected_lines, winning_rows
-from holdfast.operators.joins import absent_from, union_all, with_keys_of
+from holdfast.operators.joins import union_all
+from holdfast.operators.sieve import absent_from, narrowed_to
 from holdfast.session import concurrently
 from holdfast.sources.deliveries import read_lines
 from holdfast.sources.schemas import LINES, Table
@@ -73,7 +74,8 @@ class Loader:
         return self._load(lines, self._merge)
 
     def _load(self, lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        judged = materialize(judge_lines(lines, self.table), self.tables.spark)
+        verdicts = judge_lines(lines, self.table.schema, self.table.key)
+        judged = materialize(verdicts, self.tables.spark)
         stored, _ = concurrently(
             self.tables.spark,
             lambda: store(with_defaults(winning_rows(judged, self.table), self.table)),
@@ -92,7 +94,7 @@ class Loader:
         key = self.table.key
         if self.tables.has(self.target):
             delivered = self.tables.read(self.target).where(F.col("file_name").isNotNull())
-            rivals = with_keys_of(delivered, rows, [key]).select(
+            rivals = narrowed_to(delivered, rows, [key]).select(
                 F.col(key).alias("_key"), F.struct(*ORIGIN).alias("_origin")
             )
             theirs, ours = F.col("_origin"), F.struct(*ORIGIN)
@@ -101,6 +103,13 @@ class Loader:
         return self.tables.merge(self.target, rows, [key])
 
 
+def delivered_records(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The winning version of every delivered record, for reports that store nothing."""
+    lines = read_lines(spark, data_dir, table.deliveries_name)
+    judged = materialize(judge_lines(lines, table.schema, table.key))
+    return with_defaults(winning_rows(judged, table), table)
+
+
 def with_change_type(stored: DataFrame, export: Records) -> DataFrame:
     """Mark each stored row as inserted, updated or unchanged since the export.
 
@@ -108,9 +117,8 @@ def with_change_type(stored: DataFrame, export: Records) -> DataFrame:
     """
     columns, key = export.frame.columns, export.key
     delivered = stored.where(F.col("file_name").isNotNull())
-    originals = with_keys_of(export.unique(), delivered, [key]).select(
-        key, F.struct(*columns).alias("_original")
-    )
+    replaced = replace(export, frame=narrowed_to(export.frame, delivered, [key]))
+    originals = replaced.by_key(F.struct(*columns).alias("_original"))
     change_type = (
         F.when(F.col("_original").isNull(), "inserted")
         .when(F.col("_original") == F.struct(*columns), "unchanged")

@@ -17,29 +17,30 @@ REASONS = BAD_SHAPE, MISSING_KEY, BAD_VALUE = "bad_shape", "missing_key", "bad_v
 ORIGIN = ("file_name", "line_no")
 
 
-def judge_lines(lines: DataFrame, table: Table) -> DataFrame:
+def judge_lines(lines: DataFrame, schema: T.StructType, key: str | None = None) -> DataFrame:
     """Every data line with its typed columns and origin, and a ``reason`` if it is rejected.
 
     Only rejected lines keep their text, as ``line``.
     """
-    fields = {field.name: F.get("_fields", index) for index, field in enumerate(table.schema)}
+    fields = {field.name: F.get("_fields", index) for index, field in enumerate(schema)}
     unreadable = [
         (fields[field.name] != "") & F.col(field.name).isNull()
-        for field in table.schema
+        for field in schema
         if not isinstance(field.dataType, T.StringType)
     ]
     reason = (
         F.when(~F.array_size("_fields").eqNullSafe(len(fields)), BAD_SHAPE)
-        .when(F.col(table.key).isNull(), MISSING_KEY)
+        .when(F.isnull(key) if key else F.lit(False), MISSING_KEY)
         .when(reduce(operator.or_, unreadable, F.lit(False)), BAD_VALUE)
     )
-    typed = {field.name: parse_field(fields[field.name], field.dataType) for field in table.schema}
+    typed = {field.name: parse_field(fields[field.name], field.dataType) for field in schema}
+    rejected_text = F.when(~is_accepted(), F.col("line")).alias("line")
     return (
         lines.where(F.col("line_no") != HEADER_LINE)
         .withColumn("_fields", split_fields("line"))
         .withColumns(typed)
         .withColumn("reason", reason)
-        .select(*table.columns, *ORIGIN, "reason", F.when(~is_accepted(), F.col("line")).alias("line"))
+        .select(*schema.names, *ORIGIN, "reason", rejected_text)
     )
 
 

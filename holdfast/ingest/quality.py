@@ -85,10 +85,11 @@ def value_checks(users: Records, orders: Records, events: Records) -> DataFrame:
         keys_like=orders.frame,
     )
     misspelt_type = _misspelt("event_type", rules.EVENT_FEATURES.values()).alias("misspelt")
+    event_rows = events.unique(misspelt_type, "event_ts", "duration_sec")
     return union_all(
         _count_violations(users.unique("created_at", "is_active"), USERS, user_rules),
         _count_violations(order_rows, ORDERS, order_rules),
-        _count_violations(events.unique(misspelt_type, "event_ts", "duration_sec"), EVENTS, event_rules),
+        _count_violations(event_rows, EVENTS, event_rules),
     )
 
 

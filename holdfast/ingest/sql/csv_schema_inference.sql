@@ -1,5 +1,7 @@
 WITH lines AS (SELECT * FROM ${delivered_fields} WHERE fields IS NOT NULL),
-headers AS (SELECT feed, arg_min(fields, file_name) AS names FROM lines WHERE line_no = 1 GROUP BY 1),
+headers AS (
+    SELECT feed, arg_min(fields, file_name) AS names FROM lines WHERE line_no = 1 GROUP BY 1
+),
 places AS (SELECT *, unnest(generate_series(1, len(names))) AS i FROM headers)
 SELECT
     places.feed || '_csv' AS dataset,

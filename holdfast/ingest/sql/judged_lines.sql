@@ -1,9 +1,10 @@
-WITH layouts (feed, types) AS (
+WITH declared (feed, layout) AS (
     VALUES
-        ('users', string_split('text text text text text text bigint time time int double', ' ')),
-        ('orders', string_split('text text text text double double bigint double time time text', ' ')),
-        ('events', string_split('text text text text text text time double', ' '))
-)
+        ('users', 'text text text text text text bigint time time int double'),
+        ('orders', 'text text text text double double bigint double time time text'),
+        ('events', 'text text text text text text time double')
+),
+layouts AS (SELECT feed, string_split(layout, ' ') AS types FROM declared)
 SELECT
     *,
     CASE

@@ -44,7 +44,8 @@ def unusual_hours(log: Records) -> DataFrame:
         F.zeroifnull(F.max("hour")),
         (F.zeroifnull(F.sum("errors")) + 1) / (F.zeroifnull(F.sum("queries")) + 2),
     ).first()
-    hours = _with_silent_hours(observed, last).withColumn("rhythm", learn_rhythm(observed, first, last))
+    rhythm = learn_rhythm(observed, first, last)
+    hours = _with_silent_hours(observed, last).withColumn("rhythm", rhythm)
     judged = materialize(_with_deviations(hours, error_rate))
 
     deviations = [f"{signal}_deviation" for signal in SIGNALS]
@@ -87,7 +88,8 @@ def _with_silent_hours(observed: DataFrame, last_hour: int) -> DataFrame:
     form, hour = Window.partitionBy("fingerprint"), F.col("hour")
     lifetime = last_hour - F.min(hour).over(form) + 1
     next_hour = F.lead(hour, default=last_hour + 1).over(form.orderBy(hour))
-    is_steady = (F.sum("queries").over(form) >= lifetime) & (F.count("*").over(form) * 4 >= lifetime)
+    queries, busy_hours = F.sum("queries").over(form), F.count("*").over(form)
+    is_steady = (queries >= lifetime) & (busy_hours * 4 >= lifetime)
     spans = observed.withColumn("until", F.when(is_steady, next_hour - 1).otherwise(hour))
     figures = observed.drop("fingerprint", "hour").columns
     return (
@@ -154,7 +156,7 @@ def _excess_of(count: Column, expected: Column) -> Column:
 
 
 def _mahalanobis(judged: DataFrame, deviations: list[str]) -> Column:
-    """The distance of a row from the centre, given how the deviations of ordinary rows correlate."""
+    """A row's distance from the centre, given how the deviations of ordinary rows correlate."""
     ordinary = judged.where(F.greatest(*map(F.abs, deviations)) <= _ORDINARY_DEVIATION)
     pairs = list(combinations(range(len(deviations)), 2))
     found = ordinary.agg(*[_correlation(deviations[i], deviations[j]) for i, j in pairs]).first()

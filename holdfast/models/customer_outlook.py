@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.clock import day_of
 from holdfast.functions.exact import from_hundredths, hundredths
-from holdfast.retention.history import LAPSE_HORIZON, backtest_cutoff, outcomes, up_to
+from holdfast.retention.history import (
+    LAPSE_HORIZON,
+    backtest_cutoff,
+    outcomes,
+    scored_outcomes,
+    up_to,
+)
 from holdfast.session import concurrently
 from holdfast.sources.scratch import materialize
 from holdfast.warehouse.features import counted
@@ -32,12 +38,13 @@ _LARGEST_LOG_REVENUE = 40.0
 
 def lapse_probabilities(warehouse: Warehouse) -> DataFrame:
     """Per user scored at the backtest cutoff: their score, the outcome and its prediction."""
+    cutoff = backtest_cutoff(warehouse)
 
     def predict() -> DataFrame:
-        training, current = _examples(warehouse, backtest_cutoff(warehouse))
+        training, current = _examples(warehouse, cutoff)
         return current.select("user_id", _lapse_model(training).alias("lapse_probability"))
 
-    actual, predicted = concurrently(warehouse.spark, lambda: outcomes(warehouse), predict)
+    actual, predicted = concurrently(warehouse.spark, lambda: scored_outcomes(warehouse), predict)
     return actual.select("user_id", "churn_score", "lapsed").join(predicted, "user_id")
 
 
@@ -47,19 +54,16 @@ def revenue_predictions(warehouse: Warehouse) -> DataFrame:
     The prediction is the chance of buying at all times what a buyer spends, both on the scale
     ln(1 + revenue). It is thus a typical amount, which a few huge orders do not inflate.
     """
-
-    def predict() -> DataFrame:
-        training, current = _examples(warehouse, backtest_cutoff(warehouse))
-        lapses, spends = concurrently(
-            warehouse.spark,
-            lambda: _lapse_model(training),
-            lambda: _fit(training.where("NOT lapsed"), F.log1p(_later_revenue()), "gaussian", 0.0),
-        )
-        plausible = F.least(F.greatest(spends, F.lit(0.0)), F.lit(_LARGEST_LOG_REVENUE))
-        return current.select("user_id", F.expm1((1 - lapses) * plausible).alias("predicted_revenue"))
-
-    actual, predicted = concurrently(warehouse.spark, lambda: outcomes(warehouse), predict)
-    return actual.select("user_id", _later_revenue().alias("actual_revenue")).join(predicted, "user_id")
+    training, current = _examples(warehouse, backtest_cutoff(warehouse))
+    actual, lapses, spends = concurrently(
+        warehouse.spark,
+        lambda: outcomes(warehouse).select("user_id", _later_revenue().alias("actual_revenue")),
+        lambda: _lapse_model(training),
+        lambda: _fit(training.where("NOT lapsed"), F.log1p(_later_revenue()), "gaussian", 0.0),
+    )
+    plausible = F.least(F.greatest(spends, F.lit(0.0)), F.lit(_LARGEST_LOG_REVENUE))
+    predicted = F.expm1((1 - lapses) * plausible).alias("predicted_revenue")
+    return actual.join(current.select("user_id", predicted), "user_id")
 
 
 def _later_revenue() -> Column:
@@ -75,7 +79,8 @@ def _fit(training: DataFrame, label: Column, family: str, default: float) -> Col
 
     Too few or too uniform examples give their mean instead, and none at all the default.
     """
-    count, mean, varies = training.agg(F.count("*"), F.avg(label), F.min(label) < F.max(label)).first()
+    summary = training.agg(F.count("*"), F.avg(label), F.min(label) < F.max(label))
+    count, mean, varies = summary.first()
     if count < _MIN_EXAMPLES or not varies:
         return F.lit(mean if count else default)
     regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE_PENALTY, tol=1e-4)

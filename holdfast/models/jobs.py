@@ -7,7 +7,7 @@ from holdfast.models.customer_outlook import lapse_probabilities, revenue_predic
 from holdfast.models.latency import expected_latencies
 from holdfast.models.score_alternatives import cluster_customers, fit_weights
 from holdfast.models.volume import forecast_volume
-from holdfast.retention.history import outcomes
+from holdfast.retention.history import scored_outcomes
 from holdfast.sources.tables import read_log
 from holdfast.warehouse.layers import Warehouse
 
@@ -19,7 +19,7 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from real lapses what each sub-score should weigh, to compare with the set weights."""
-    return fit_weights(outcomes(Warehouse.open(spark, data_dir)))
+    return fit_weights(scored_outcomes(Warehouse.open(spark, data_dir)))
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def fit_weights(outcomes: DataFrame) -> DataFrame:
 
     Without both lapsed and loyal customers there is nothing to learn, and no row.
     """
-    examples = materialize(outcomes.select("lapsed", *SUB_SCORES).dropna())
+    examples = outcomes.select("lapsed", *SUB_SCORES).dropna()
     users, lapsed = examples.agg(F.count("*"), F.count_if("lapsed")).first()
     terms = []
     if 0 < lapsed < users:

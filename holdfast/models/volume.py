@@ -20,20 +20,22 @@ def learn_rhythm(counts: DataFrame, first_hour: int, last_hour: int) -> Column:
     """
     hour = F.col("hour")
     time_of_day, weekday = F.pmod(hour, 24), F.pmod(floor_div(hour, 24), 7)
+    whole_day = F.sequence(hour - time_of_day, hour - time_of_day + 23)
     own_hour = F.when(F.col("hour_of_same_day") == hour, F.col("queries")).otherwise(0)
     totals = (
         counts.where(hour.between(first_hour, last_hour))
         .groupBy("hour")
         .agg(F.sum("queries").alias("queries"))
-        .withColumn("hour_of_same_day", F.explode(F.sequence(hour - time_of_day, hour - time_of_day + 23)))
+        .withColumn("hour_of_same_day", F.explode(whole_day))
         .groupBy(F.col("hour_of_same_day").alias("hour"))
         .agg(F.sum(own_hour).alias("total"))
         .where(hour.between(first_hour, last_hour))
     )
+    against_usual = F.try_divide("total", "usual")
     hours_of_week = (
         totals.select(time_of_day.alias("time_of_day"), weekday.alias("weekday"), "total")
         .withColumn("usual", F.median("total").over(Window.partitionBy("time_of_day")))
-        .withColumn("factor", F.median(F.try_divide("total", "usual")).over(Window.partitionBy("weekday")))
+        .withColumn("factor", F.median(against_usual).over(Window.partitionBy("weekday")))
         .drop("total")
         .distinct()
         .collect()

@@ -195,7 +195,7 @@ def _day_totals(counts: DataFrame) -> DataFrame:
 
 
 def episodes(log: Records) -> DataFrame:
-    """Per database, each run of consecutive hours in which a tenth or more of its queries failed."""
+    """Per database, each unbroken run of hours in which a tenth or more of its queries failed."""
     dated = log.having("started_at")
     bad_hours = (
         dated.unique("db_name", started_hour(), has_failed())

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.exact import from_hundredths
 from holdfast.monitoring.hourly import has_failed, whole_latency
-from holdfast.operators.quantiles import overall_percentile, percentile_amount
+from holdfast.operators.quantiles import percentile_amount
 from holdfast.operators.running import Running, with_running_totals
+from holdfast.operators.selection import overall_percentile
 from holdfast.sources.tables import Records
 
 SLOW_PERCENTILE = 95
@@ -15,7 +16,7 @@ SLOWEST_RUNS = 3
 
 def slow_threshold(log: Records) -> Column:
     """The latency from which a query is slow: an exact percentile of the whole log."""
-    measured = log.having("latency_ms").unique(whole_latency())
+    measured = log.having("latency_ms").distinct(whole_latency())
     found = overall_percentile(measured, F.col("latency"), SLOW_PERCENTILE)
     return percentile_amount(F.lit(found).cast("long"))
 
@@ -60,7 +61,8 @@ def time_shares(log: Records) -> DataFrame:
         .agg(F.count("*").alias("query_count"), F.sum("latency").alias("spent"))
     )
     order = [F.desc("spent"), F.asc_nulls_last("fingerprint")]
-    return with_running_totals(forms, order, time_rank=Running(), so_far=Running(F.col("spent"))).select(
+    ranked = with_running_totals(forms, order, time_rank=Running(), so_far=Running(F.col("spent")))
+    return ranked.select(
         "fingerprint",
         "query_count",
         from_hundredths("spent").alias("total_latency_ms"),
@@ -86,7 +88,7 @@ def table_load(log: Records) -> DataFrame:
         log.having("table_names")
         .unique("db_name", "table_names", has_failed(), "blocked_by", whole_latency())
         .groupBy("db_name", "table_names")
-        .agg(F.sum("latency").alias("spent"), *[count.alias(name) for name, count in counts.items()])
+        .agg(F.sum("latency").alias("spent"), *[n.alias(name) for name, n in counts.items()])
         .withColumn("tables", touched_tables())
         .withColumn("table_name", F.explode("tables"))
         .groupBy("db_name", "table_name")

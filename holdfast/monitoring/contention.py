@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.clock import HOUR, MINUTE, from_micros, hour_start, micros
 from holdfast.functions.exact import floor_div
 from holdfast.operators.graphs import follow_chains
-from holdfast.operators.joins import lookup_join, with_keys_of
+from holdfast.operators.joins import lookup_join
+from holdfast.operators.sieve import narrowed_to
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records
 
@@ -91,9 +92,11 @@ def lock_chains(log: Records) -> DataFrame:
     chains = follow_chains(waits)
 
     victims = chains.where(F.col("root").isNotNull()).groupBy("root").count()
-    unblocked = log.where(F.col("blocked_by").isNull()).unique("fingerprint")
-    heads = with_keys_of(unblocked.withColumnRenamed("query_id", "root"), victims, ["root"])
-    roots = materialize(victims.join(heads.withColumn("logged", F.lit(True)), "root", "left"))
+    unblocked = log.frame.where(F.col("blocked_by").isNull()).select(
+        F.col("query_id").alias("root"), "fingerprint", F.lit(True).alias("logged")
+    )
+    heads = narrowed_to(unblocked, victims, ["root"]).distinct()
+    roots = materialize(victims.join(heads, "root", "left"))
 
     outcome = F.when(F.col("root").isNull(), "cycle").when(F.col("logged"), "resolved")
     return lookup_join(chains, roots, ["root"], "left").select(

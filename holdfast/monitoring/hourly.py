@@ -103,7 +103,8 @@ def daily_overview(log: Records, slow_from: Column) -> DataFrame:
         F.count_distinct("fingerprint").alias("fingerprint_count"),
         F.count_if("slow").alias("slow_count"),
     )
-    return join_null_safe(counts, percentiles(queries, "latency", group, [95]), group, "left").select(
+    latency = percentiles(queries, "latency", group, [95])
+    return join_null_safe(counts, latency, group, "left").select(
         *counts.drop("slow_count").columns,
         _mean_latency(),
         percentile_amount("p95").alias("p95_latency_ms"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.monitoring import anomalies, bottlenecks, contention, hourly, patterns, sketches
+from holdfast.monitoring.objectives import budget_use
 from holdfast.monitoring.root_causes import explain_incidents
 from holdfast.sources.store import Store
 from holdfast.sources.tables import read_log
@@ -69,6 +70,11 @@ def error_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.episodes(read_log(spark, data_dir))
 
 
+def error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how fast each database uses up its weekly allowance of failed and slow queries."""
+    return budget_use(read_log(spark, data_dir))
+
+
 def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the databases, statements, tables and locks behind each anomaly and error episode."""
     return explain_incidents(read_log(spark, data_dir))

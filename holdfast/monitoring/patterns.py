@@ -34,15 +34,16 @@ def shapes(log: Records) -> DataFrame:
 
 
 def bursts(log: Records) -> DataFrame:
-    """Runs of ten or more queries of one form on one connection, each within a second of the last."""
+    """Runs of ten or more queries of one form on one connection, at most a second apart."""
     client = ["connection_id", "fingerprint"]
     starts = (
         log.having(*client, "started_at")
         .unique(*client, micros("started_at").alias("at"), whole_latency())
         .withColumn("query_count", F.lit(1))
     )
-    runs = find_runs(starts, client, "at", BURST_GAP, ["query_count", "latency"], period=HOUR)
-    return runs.where(F.col("query_count") >= BURST_QUERIES).select(
+    is_burst = F.col("query_count") >= BURST_QUERIES
+    runs = find_runs(starts, client, "at", BURST_GAP, ["query_count", "latency"], HOUR, is_burst)
+    return runs.select(
         *client,
         from_micros("start").alias("burst_start"),
         from_micros("end").alias("burst_end"),

@@ -55,8 +55,9 @@ def roll_up_latency(sketches: DataFrame) -> DataFrame:
         day_of("hour_start").cast("timestamp_ntz").alias("day"),
         F.lit(None).cast("timestamp_ntz").alias("all"),
     ]
+    figures = sketches.drop("hour_start").columns
     return (
-        sketches.unpivot(sketches.drop("hour_start").columns, periods, "period_type", "period_start")
+        sketches.unpivot(figures, periods, "period_type", "period_start")
         .groupBy("period_type", "period_start", "db_name")
         .agg(
             F.sum("measured_count").alias("measured_count"),
@@ -73,10 +74,11 @@ def heavy_forms(log: Records) -> DataFrame:
     frequent = F.call_function(
         "approx_top_k", F.col("fingerprint"), F.lit(_MOST_HEAVY_FORMS), F.lit(_TRACKED_FORMS)
     )
+    each_form = F.inline("frequent").alias("fingerprint", "approx_count")
     return (
         log.having("started_at", "fingerprint")
         .frame.groupBy(day_of("started_at").alias("query_date"))
         .agg(frequent.alias("frequent"), F.count("*").alias("day_total"))
-        .select("query_date", F.inline("frequent").alias("fingerprint", "approx_count"), "day_total")
+        .select("query_date", each_form, "day_total")
         .where(F.col("approx_count") >= F.col("day_total") * _HEAVY_SHARE)
     )

@@ -16,7 +16,8 @@ masked AS (
             CASE
                 WHEN part[1] = '''' THEN '?'
                 WHEN part[:2] IN ('--', '/*') THEN ' '
-                WHEN regexp_matches(part, '^\w') THEN lower(regexp_replace(part, '^\d+(\.\d+)?', '?'))
+                WHEN regexp_matches(part, '^\w')
+                    THEN lower(regexp_replace(part, '^\d+(\.\d+)?', '?'))
                 ELSE part
             END
             FOR part IN parts

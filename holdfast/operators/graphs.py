@@ -102,5 +102,5 @@ def _forms_stars(edges: DataFrame) -> bool:
         edges.select(F.col("high").alias("node"), F.lit(True).alias("is_leaf")),
         edges.select(F.col("low").alias("node"), F.lit(False).alias("is_leaf")),
     )
-    degrees = roles.groupBy("node").agg(F.count("*").alias("edges"), F.max("is_leaf").alias("is_leaf"))
-    return degrees.where("is_leaf AND edges > 1").isEmpty()
+    unsettled = F.max("is_leaf") & (F.count("*") > 1)
+    return roles.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -1,7 +1,7 @@
-"""Joins for hot keys, null keys, and small changes against large tables."""
+"""Joins for hot keys and null keys."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,29 +30,11 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
-def with_keys_of(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in ``changes``.
-
-    While ``changes`` is a written table under the broadcast threshold, Spark only scans
-    ``stored``; beyond it, both sides are shuffled.
-    """
-    return join_null_safe(stored, changes.select(*key), key, "left_semi")
-
-
-def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in a large table.
-
-    An anti join cannot broadcast its left side, so ``stored`` is first narrowed to the keys in
-    question, which can be.
-    """
-    return join_null_safe(rows, with_keys_of(stored.select(*key), rows, key), key, "left_anti")
-
-
 @dataclass(frozen=True)
 class Salting:
     """Spreads the rows of hot keys over many tasks; other keys keep a single salt."""
 
-    key: tuple[str, ...]
+    key_types: Mapping[str, str]
     hot_hashes: tuple[int, ...]
     salts: int
 
@@ -69,10 +51,12 @@ class Salting:
         ).first()
         hot = tuple(item for item, count in frequent if count >= max(total * HOT_SHARE, 2))
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(tuple(key), hot, min(4 * partitions, MAX_SALTS))
+        return cls(dict(rows.select(*key).dtypes), hot, min(4 * partitions, MAX_SALTS))
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.key).isin(*self.hot_hashes) if self.hot_hashes else F.lit(False)
+        # Equal numbers of different types hash differently, and both sides of a join must agree.
+        key = [F.col(column).try_cast(kind) for column, kind in self.key_types.items()]
+        return F.xxhash64(*key).isin(*self.hot_hashes) if self.hot_hashes else F.lit(False)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt, derived from its content so that a retried task agrees."""

@@ -35,11 +35,11 @@ def nearest_join(
     salting = Salting.measure(measured.withColumn("_bucket", bucket), [key, "_bucket"])
 
     # Rows that cannot match travel along, but in buckets of their own choosing, not in one heap.
-    asking = rows.withColumn("_bucket", F.when(matchable, bucket).otherwise(F.xxhash64(*rows.columns)))
+    own_bucket = F.xxhash64(*rows.columns)
+    asking = rows.withColumn("_bucket", F.when(matchable, bucket).otherwise(own_bucket))
     reach = F.sequence(*[floor_div(F.col(at) + shift, length) for shift in (-tolerance, tolerance)])
-    offered = candidates.where(matchable).select(
-        key, at, F.struct(*candidates.drop(key).columns).alias("_offer"), F.explode(reach).alias("_bucket")
-    )
+    offer = F.struct(*candidates.drop(key).columns).alias("_offer")
+    offered = candidates.where(matchable).select(key, at, offer, F.explode(reach).alias("_bucket"))
     together = union_all(salting.scatter(asking), salting.replicate(offered))
 
     def latest_offer(direction: Column) -> Column:

@@ -1,11 +1,11 @@
-"""Exact percentiles of groups of any size.
+"""Exact percentiles of any number of groups of any size.
 
 Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here values
 are counted in narrow bands first; the running band counts tell which few bands hold the wanted
-positions, and only those are sorted.
+positions, and only the distinct values of those are sorted.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,90 +13,66 @@ from pyspark.sql import functions as F
 from holdfast.functions.exact import as_column, div
 from holdfast.operators.joins import join_null_safe
 
-# Each band spans half a percent of its values, so 64-bit numbers fall into under 18,000 bands.
-_BANDS_PER_E_FOLD = 200
+# Each band spans two percent of its values, so 64-bit numbers fall into under 4,400 bands.
+_BANDS_PER_E_FOLD = 50
 
 
-def order_statistics(
-    frame: DataFrame,
-    value: str,
-    by: Sequence[str],
-    positions: Callable[[Column], Sequence[Column]],
+def percentiles(
+    frame: DataFrame, value: str, by: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """The values at given positions of each group's ascending order.
+    """Linearly interpolated percentiles per group, as columns ``p50``, ``p95`` and so on.
 
-    ``value`` is a whole number; nulls are ignored. ``positions`` turns the size of a group into
-    positions from 1 to that size. Returns ``by`` (null is a group), ``n``, the sum of the values
-    as ``total`` and the array ``found``, for groups that have values.
+    ``value`` is a whole number, and each percentile is returned times 100, which keeps it one.
+    Null values are ignored, while null in ``by`` is a group. ``n`` counts a group's values and
+    ``total`` sums them; a group without values has no row.
     """
-    by = list(by)
+    n = F.col("n")
+    lower = [div((n - 1) * percent, 100) + 1 for percent in percents]
+    neighbours = [position for low in lower for position in (low, F.least(low + 1, n))]
+
+    interpolated = []
+    for index, percent in enumerate(percents):
+        low, high = F.col("found")[2 * index], F.col("found")[2 * index + 1]
+        way_up = (n - 1) * percent % 100
+        interpolated.append((low * 100 + way_up * (high - low)).alias(f"p{percent}"))
+    return _values_at(frame, value, by, neighbours).select(*by, n, "total", *interpolated)
+
+
+def percentile_amount(scaled: Column | str) -> Column:
+    """A percentile of hundredths, which comes times 100, as an amount."""
+    return as_column(scaled) / 10_000
+
+
+def _values_at(
+    frame: DataFrame, value: str, by: Sequence[str], positions: Sequence[Column]
+) -> DataFrame:
+    """Per group, the array ``found`` of its values at the positions, which are terms in ``n``."""
     number = F.col(value).cast("double")
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
     counts = (
         frame.where(F.col(value).isNotNull())
         .groupBy(*by, value)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD))
+        .agg(F.count("*").alias("_copies"), band.alias("_band"))
     )
 
-    group = Window.partitionBy(*by)
-    bands = (
+    group, size = Window.partitionBy(*by), F.col("_size")
+    first, last = F.col("_below") + 1, F.col("_below") + size
+    wanted_bands = (
         counts.groupBy(*by, "_band")
-        .agg(
-            F.sum("_copies").alias("_size"),
-            F.sum(F.col(value) * F.col("_copies")).alias("total"),
-        )
+        .agg(F.sum("_copies").alias("_size"), F.sum(F.col(value) * F.col("_copies")).alias("total"))
         .withColumns(
             {
-                "_below": F.sum("_size").over(group.orderBy("_band")) - F.col("_size"),
-                "n": F.sum("_size").over(group),
+                "_below": F.sum(size).over(group.orderBy("_band")) - size,
+                "n": F.sum(size).over(group),
                 "total": F.sum("total").over(group),
             }
         )
-    )
-    wanted = list(positions(F.col("n")))
-    first, last = F.col("_below") + 1, F.col("_below") + F.col("_size")
-    bands = bands.withColumn("_wanted", F.array(*wanted)).where(
-        F.exists("_wanted", lambda position: position.between(first, last))
+        .where(F.exists(F.array(*positions), lambda position: position.between(first, last)))
     )
 
-    band = Window.partitionBy(*by, "_band").orderBy(value)
-    located = join_null_safe(counts, bands, [*by, "_band"]).withColumn(
-        "_up_to", F.col("_below") + F.sum("_copies").over(band)
+    in_band = Window.partitionBy(*by, "_band").orderBy(value)
+    located = join_null_safe(counts, wanted_bands, [*by, "_band"]).withColumn(
+        "_up_to", F.col("_below") + F.sum("_copies").over(in_band)
     )
-    found = [
-        F.min(F.when(F.col("_up_to") >= F.col("_wanted")[index], F.col(value)))
-        for index in range(len(wanted))
-    ]
+    found = [F.min(F.when(F.col("_up_to") >= position, F.col(value))) for position in positions]
     return located.groupBy(*by, "n", "total").agg(F.array(*found).alias("found"))
-
-
-def percentiles(
-    frame: DataFrame, value: str, by: Sequence[str], percents: Sequence[int]
-) -> DataFrame:
-    """Linearly interpolated percentiles per group, as columns ``p50``, ``p95`` and so on.
-
-    Each is returned times 100, which keeps it a whole number and so exact. ``n`` and ``total``
-    are as in ``order_statistics``.
-    """
-
-    def neighbours(n: Column) -> list[Column]:
-        lower = [div((n - 1) * percent, 100) + 1 for percent in percents]
-        return [position for low in lower for position in (low, F.least(low + 1, n))]
-
-    interpolated = []
-    for index, percent in enumerate(percents):
-        low, high = F.col("found")[2 * index], F.col("found")[2 * index + 1]
-        way_up = (F.col("n") - 1) * percent % 100
-        interpolated.append((low * 100 + way_up * (high - low)).alias(f"p{percent}"))
-    return order_statistics(frame, value, by, neighbours).select(*by, "n", "total", *interpolated)
-
-
-def overall_percentile(frame: DataFrame, value: Column, percent: int) -> int | None:
-    """One percentile over a whole table, times 100 as in ``percentiles``; None without values."""
-    found = percentiles(frame.select(value.alias("value")), "value", [], [percent]).collect()
-    return found[0][f"p{percent}"] if found else None
-
-
-def percentile_amount(scaled: Column | str) -> Column:
-    """A result of ``percentiles`` over hundredths, as an amount."""
-    return as_column(scaled) / 10_000

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import join_null_safe, lookup_join
+from holdfast.operators.joins import join_null_safe
 from holdfast.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -38,9 +38,7 @@ def with_running_totals(frame: DataFrame, order: Sequence[Column], **totals: Run
         name: F.lit(1) if total.amount is None else total.amount for name, total in totals.items()
     }
     groups = sorted({column for total in totals.values() for column in total.within})
-
-    # Range bounds come from a sample, so the slices are written down before anything counts on them.
-    sliced = materialize(frame.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = _cut_into_slices(frame, order)
 
     # At most one row per shuffle partition and group, whatever the size of the table.
     offsets = sliced.groupBy(_SLICE, *groups).agg(
@@ -56,14 +54,37 @@ def with_running_totals(frame: DataFrame, order: Sequence[Column], **totals: Run
         so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running[name] = F.col(name) + F.sum(amounts[name]).over(so_far)
     offsets = offsets.select(_SLICE, *groups, *carried)
+    return _with_offsets(sliced, offsets, groups).withColumns(running).drop(_SLICE)
 
-    one_task_per_slice = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
-    joined = join_null_safe(one_task_per_slice, F.broadcast(offsets), [_SLICE, *groups])
-    return joined.withColumns(running).drop(_SLICE)
 
+def with_dense_rank(frame: DataFrame, value: str, unique: str, name: str) -> DataFrame:
+    """Rank rows by a non-null ``value`` from the top; equal values share a rank, none is skipped.
+
+    The column ``unique`` lets a frequent value run on over several slices.
+    """
+    sliced = _cut_into_slices(frame, [F.desc(value), F.asc(unique)])
+    in_order = Window.orderBy(_SLICE)
+    runs_on = F.lag("last").over(in_order).eqNullSafe(F.col("first"))
+    offsets = (
+        sliced.groupBy(_SLICE)
+        .agg(
+            F.count_distinct(value).alias("values"),
+            F.max(value).alias("first"),
+            F.min(value).alias("last"),
+        )
+        .withColumn("new_values", F.col("values") - runs_on.cast("long"))
+        .select(_SLICE, (F.sum("new_values").over(in_order) - F.col("values")).alias(name))
+    )
+    in_slice = F.dense_rank().over(Window.partitionBy(_SLICE).orderBy(F.desc(value)))
+    return _with_offsets(sliced, offsets, []).withColumn(name, F.col(name) + in_slice).drop(_SLICE)
 
-def with_dense_rank(frame: DataFrame, value: str, name: str) -> DataFrame:
-    """Rank rows by a non-null ``value`` from the top; equal values share a rank, none is skipped."""
-    ranks = with_running_totals(frame.select(value).distinct(), [F.desc(value)], **{name: Running()})
-    ranked = lookup_join(frame, materialize(ranks.select(value, name)), [value])
-    return ranked.select(*frame.columns, name)
+
+def _cut_into_slices(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Range bounds come from a sample, so the slices are written before anything counts on them."""
+    return materialize(frame.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _with_offsets(sliced: DataFrame, offsets: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Give each slice a task and its offsets, which are one row per slice and group."""
+    one_task_per_slice = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    return join_null_safe(one_task_per_slice, F.broadcast(offsets), [_SLICE, *groups])

@@ -5,7 +5,7 @@ A piece is a row with whole-number ``start`` and ``end`` columns and totals that
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.exact import floor_div
@@ -45,22 +45,31 @@ def merge_runs(pieces: DataFrame, key: Sequence[str], gap: int, totals: Sequence
 
 
 def find_runs(
-    points: DataFrame, key: Sequence[str], at: str, gap: int, totals: Sequence[str], period: int
+    points: DataFrame,
+    key: Sequence[str],
+    at: str,
+    gap: int,
+    totals: Sequence[str],
+    period: int,
+    wanted: Column,
 ) -> DataFrame:
-    """All runs of points, for gaps so short that even a key's slots are too many for one task.
+    """The ``wanted`` runs, for gaps so short that even a key's slots are too many for one task.
 
-    Runs are merged within each ``period`` first. Only those near its edges, a few per period,
-    can continue in another, and only they meet in their key's task.
+    Runs are merged within each ``period``, a multiple of the gap, first. Only those near its
+    edges, a few per period, can continue in another, and only they meet in their key's task.
     """
     pieces = condense(points, key, at, gap, totals).withColumn(
         "_period", floor_div(F.col("start"), period)
     )
-    within_periods = merge_runs(pieces, [*key, "_period"], gap, totals)
     opening = F.col("_period") * period
     is_inner = (F.col("start") >= opening + gap) & (F.col("end") < opening + period - gap)
-    edges_together = within_periods.withColumn("_period", F.when(is_inner, F.col("_period")))
-    return merge_runs(edges_together, [*key, "_period"], gap, totals).drop("_period")
+    edges_together = (
+        merge_runs(pieces, [*key, "_period"], gap, totals)
+        .where(wanted | ~is_inner)
+        .withColumn("_period", F.when(is_inner, F.col("_period")))
+    )
+    return merge_runs(edges_together, [*key, "_period"], gap, totals).where(wanted).drop("_period")
 
 
-def _sums(totals: Sequence[str]) -> list:
+def _sums(totals: Sequence[str]) -> list[Column]:
     return [F.sum(total).alias(total) for total in totals]

@@ -1,0 +1,63 @@
+"""Meeting a large stored table with a smaller set of changes, without shuffling the table.
+
+Keys under the broadcast threshold are broadcast as they are. More keys are condensed to a Bloom
+filter of fixed size, and only the stored rows that pass it are shuffled for the exact comparison.
+Null is a key value like any other.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.operators.joins import fits_broadcast, join_null_safe, union_all
+
+# The filter has at most 2 ** 21 words of 64 bits. With 25 million keys it lets a tenth of the
+# other rows pass; with more it saves less of the shuffle, and the results stay the same.
+_WORD_INDEX_BITS = 21
+_BITS_PER_KEY = 3
+
+
+def narrowed_to(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``changes``, and perhaps some others, by a mere scan."""
+    keys = changes.select(*key)
+    if fits_broadcast(keys):
+        return join_null_safe(stored, keys, key, "left_semi")
+    return _sift(stored, keys, "left_semi")
+
+
+def with_keys_of(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the stored rows whose key occurs in ``changes``."""
+    keys = changes.select(*key)
+    candidates = stored if fits_broadcast(keys) else _sift(stored, keys, "left_semi")
+    return join_null_safe(candidates, keys, key, "left_semi")
+
+
+def without_keys_of(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the stored rows whose key does not occur in ``changes``."""
+    keys = changes.select(*key)
+    if fits_broadcast(keys):
+        return join_null_safe(stored, keys, key, "left_anti")
+    false_alarms = join_null_safe(_sift(stored, keys, "left_semi"), keys, key, "left_anti")
+    return union_all(_sift(stored, keys, "left_anti"), false_alarms)
+
+
+def absent_from(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes whose key is not stored yet. A stored key may repeat any number of times."""
+    taken = narrowed_to(stored.select(*key), changes, key).distinct()
+    return join_null_safe(changes, taken, key, "left_anti")
+
+
+def _sift(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows that pass (left_semi) or fail (left_anti) the Bloom filter of ``keys``."""
+    types = dict(stored.dtypes)
+    hashed = F.xxhash64(*[F.col(column).try_cast(types[column]) for column in keys.columns])
+    word = F.shiftrightunsigned(hashed, 64 - _WORD_INDEX_BITS)
+    places = [F.pmod(F.shiftright(hashed, 6 * nth), 64).cast("int") for nth in range(_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    mask = reduce(lambda some, other: some.bitwiseOR(other), bits)
+
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return stored.join(F.broadcast(words), passes, how)

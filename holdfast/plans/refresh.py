@@ -2,8 +2,8 @@
 
 Only the users whom a delivery touches get new features. Their events are added to their totals.
 Orders can be corrected or moved to another buyer, and a last order date cannot be subtracted, so
-buyers whose orders changed have theirs counted again. History is scanned for the delivered keys,
-and shuffled only when a delivery is too large to broadcast.
+buyers whose orders changed have theirs counted again. History is scanned for the delivered keys
+and users, but not shuffled.
 """
 
 from dataclasses import replace
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.ingest.loading import Loader
-from holdfast.operators.joins import absent_from, lookup_join, union_all, with_keys_of
+from holdfast.operators.joins import lookup_join, union_all
+from holdfast.operators.sieve import absent_from, narrowed_to, with_keys_of, without_keys_of
 from holdfast.plans.build import features_are_current, rebuild_features, store_features
 from holdfast.session import concurrently
 from holdfast.sources.schemas import EVENTS, ORDERS, SHOP_TABLES
@@ -52,15 +53,16 @@ def apply_deliveries(tables: Transaction, data_dir: str) -> None:
         lambda: now.snapshot_date,
     )
 
-    previous = stored.join(touched, _USER)
+    previous = narrowed_to(stored, touched, _USER).join(touched, _USER)
     recounted = features.order_totals(_of_users(now.orders, touched.where("recount")))
     of_orders = union_all(recounted, previous.where("NOT recount").select(*recounted.columns))
 
     gained = _gained_engagement(old_events, events, touched.where("is_new"))
-    of_events = add_up([gained, previous.select(*gained.columns)], _USER, {"last_event_date": F.max})
+    so_far = previous.select(*gained.columns)
+    of_events = add_up([gained, so_far], _USER, {"last_event_date": F.max})
 
     renewed = features.user_totals(_of_users(now.users, touched), of_orders, of_events)
-    everyone = union_all(stored.join(touched, _USER, "left_anti"), renewed)
+    everyone = union_all(without_keys_of(stored, touched, _USER), renewed)
     store_features(tables, features.as_of_snapshot(everyone, snapshot_date))
 
 
@@ -70,7 +72,8 @@ def _touched_users(
     """Who is named in the changed rows, who ``is_new``, and whose orders need a ``recount``."""
 
     def mentions(rows: DataFrame, is_new: bool = False, recount: bool = False) -> DataFrame:
-        return rows.select("user_id", F.lit(is_new).alias("is_new"), F.lit(recount).alias("recount"))
+        flags = {"is_new": F.lit(is_new), "recount": F.lit(recount)}
+        return rows.select("user_id").withColumns(flags)
 
     return (
         union_all(
@@ -86,16 +89,15 @@ def _touched_users(
 
 
 def _of_users(records: Records, users: DataFrame) -> Records:
-    return replace(records, frame=lookup_join(records.frame, users.select(_USER), _USER, "left_semi"))
+    candidates = narrowed_to(records.frame, users, _USER)
+    return replace(records, frame=lookup_join(candidates, users.select(_USER), _USER, "left_semi"))
 
 
-def _gained_engagement(old_events: Records, delivered: DataFrame, newcomers: DataFrame) -> DataFrame:
+def _gained_engagement(old: Records, delivered: DataFrame, newcomers: DataFrame) -> DataFrame:
     """Totals of the delivered events, and of the old ones whose user has only now turned up."""
-    added = replace(old_events, frame=delivered.select(*EVENTS.columns))
-    adopted = _of_users(old_events, newcomers)
-    new_sessions = absent_from(
-        features.user_sessions(added), features.user_sessions(old_events), [*_USER, "session_id"]
-    )
+    added = replace(old, frame=delivered.select(*EVENTS.columns))
+    adopted = _of_users(old, newcomers)
+    new_sessions = absent_from(features.user_sessions(added), old.frame, [*_USER, "session_id"])
     return features.event_totals(
         replace(added, frame=union_all(added.frame, adopted.frame)),
         union_all(new_sessions, features.user_sessions(adopted)),

@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.exact import amount_mean, amount_sum, amount_sum_or_zero, div, hundredths
+from holdfast.functions.exact import amount_mean, amount_sum, amount_sum_or_zero, hundredths
 from holdfast.operators.joins import join_null_safe
-from holdfast.operators.quantiles import order_statistics, percentile_amount, percentiles
+from holdfast.operators.quantiles import percentile_amount, percentiles
+from holdfast.operators.selection import values_at
 from holdfast.warehouse import rules
 from holdfast.warehouse.revenue import exposure, to_cent
 from holdfast.warehouse.rules import FACTORS
@@ -53,10 +54,11 @@ def score_points(scores: DataFrame) -> DataFrame:
 def reweighted(scores: DataFrame, scenarios: Mapping[str, Sequence[int]] = SCENARIOS) -> DataFrame:
     """Under each set of weights, where each segment's users land and what is then at risk."""
     new_scores = [weighted_score(weights).alias(name) for name, weights in scenarios.items()]
+    new_segment = segment_of(F.col("score")).alias("scenario_segment")
     return (
         scores.select(F.col("segment").alias("current_segment"), "total_revenue", *new_scores)
         .unpivot(["current_segment", "total_revenue"], None, "scenario", "score")
-        .groupBy("scenario", "current_segment", segment_of(F.col("score")).alias("scenario_segment"))
+        .groupBy("scenario", "current_segment", new_segment)
         .agg(
             F.count("*").alias("user_count"),
             amount_sum(hundredths(to_cent(exposure("score")))).alias("total_revenue_at_risk"),
@@ -76,15 +78,16 @@ def rfm_grades(buyers: DataFrame) -> DataFrame:
         "monetary_grade": hundredths("total_revenue"),
     }
 
-    def fifths(n: Column) -> list[Column]:
-        return [div(n * step + GRADES - 1, GRADES) for step in range(1, GRADES)]
+    def fifths(n: int) -> list[int]:
+        return [(n * step + GRADES - 1) // GRADES for step in range(1, GRADES)]
 
-    values = buyers.unpivot([], [merit.alias(name) for name, merit in merits.items()], "name", "merit")
-    hurdles = dict(order_statistics(values, "merit", ["name"], fifths).select("name", "found").collect())
-    grades = [
-        sum([(merit > hurdle).cast("int") for hurdle in hurdles.get(name, [])], F.lit(1)).alias(name)
-        for name, merit in merits.items()
-    ]
+    named = [merit.alias(name) for name, merit in merits.items()]
+    selected = values_at(buyers.unpivot([], named, "name", "merit"), "merit", ["name"], fifths)
+    hurdles = {name: values.found for (name,), values in selected.items()}
+    grades = []
+    for name, merit in merits.items():
+        cleared = [(merit > hurdle).cast("int") for hurdle in hurdles.get(name, [])]
+        grades.append(sum(cleared, F.lit(1)).alias(name))
     return buyers.select("user_id", *grades).withColumn("rfm_code", F.concat_ws("", *merits))
 
 

@@ -23,10 +23,16 @@ from holdfast.operators.joins import union_all
 from holdfast.session import concurrently
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records, small_table
-from holdfast.warehouse.features import completed, counted, days_before
+from holdfast.warehouse.features import (
+    build_features,
+    completed,
+    counted,
+    days_before,
+    find_snapshot_date,
+)
 from holdfast.warehouse.layers import Warehouse
 from holdfast.warehouse.rules import FACTORS, SEGMENTS
-from holdfast.warehouse.scoring import bounds_per_group, is_buyer, with_scores
+from holdfast.warehouse.scoring import bounds_per_group, exact_bounds, is_buyer, with_scores
 
 HISTORY_MONTHS = 12
 PROJECTION_MONTHS = 12
@@ -72,7 +78,7 @@ def scores_as_of(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
         .withColumn("recency_days", days_before(_of_period(snapshots, "date"), "last_order_date"))
         .where(is_buyer())
     )
-    found = {(row.name, row.period): row.bound for row in bounds_per_group(buyers, ["period"]).collect()}
+    found = bounds_per_group(buyers, ["period"])
     bounds = {
         factor.bound: _of_period([found.get((factor.bound, p)) for p in range(len(days))], "long")
         for factor in FACTORS
@@ -142,13 +148,14 @@ def migrations(history: DataFrame) -> DataFrame:
     period, segment = F.col("period"), F.col("segment")
     own_months = Window.partitionBy("user_id").orderBy(period)
     was_scored = F.lag(period).over(own_months) == period - 1
+    earlier = F.when(was_scored, F.lag(segment).over(own_months)).otherwise(UNSCORED)
     stays = (
         history.select(
             "as_of_date",
             period,
             segment,
             "total_revenue",
-            F.when(was_scored, F.lag(segment).over(own_months)).otherwise(UNSCORED).alias("earlier"),
+            earlier.alias("earlier"),
             F.lead(period).over(own_months).eqNullSafe(period + 1).alias("scored_next"),
         )
         .groupBy("as_of_date", period, "earlier", segment, "scored_next")
@@ -204,7 +211,8 @@ def project_segments(warehouse: Warehouse) -> DataFrame:
             to: sum(size * moves[start][to] / moves[start].total() for start, size in sizes.items())
             for to in SEGMENTS
         }
-    return small_table(warehouse.spark, rows, "months_ahead int, segment string, expected_users double")
+    schema = "months_ahead int, segment string, expected_users double"
+    return small_table(warehouse.spark, rows, schema)
 
 
 def backtest_cutoff(warehouse: Warehouse) -> date | None:
@@ -213,8 +221,12 @@ def backtest_cutoff(warehouse: Warehouse) -> date | None:
 
 
 def outcomes(warehouse: Warehouse) -> DataFrame:
-    """The scores at the backtest cutoff, with ``lapsed`` and the ``later_cents`` spent since."""
+    """Buyers' features at the backtest cutoff, with ``lapsed`` and the ``later_cents`` since."""
     cutoff = backtest_cutoff(warehouse)
+    orders = warehouse.orders.where(up_to("created_at", cutoff))
+    events = warehouse.events.where(up_to("event_ts", cutoff))
+    then = build_features(warehouse.users, orders, events, find_snapshot_date(orders))
+
     since = ~up_to("created_at", cutoff) & up_to("created_at", warehouse.snapshot_date)
     later = (
         counted(warehouse.orders.having("user_id").where(since))
@@ -222,12 +234,22 @@ def outcomes(warehouse: Warehouse) -> DataFrame:
         .groupBy("user_id")
         .agg(F.sum("cents").alias("later_cents"), F.lit(False).alias("lapsed"))
     )
-    then = scores_as_of(warehouse, [cutoff] if cutoff else [])
-    return then.join(later, "user_id", "left").fillna({"later_cents": 0, "lapsed": True})
+    return (
+        then.where(is_buyer())
+        .select("user_id", *(factor.feature for factor in FACTORS))
+        .join(later, "user_id", "left")
+        .fillna({"later_cents": 0, "lapsed": True})
+    )
+
+
+def scored_outcomes(warehouse: Warehouse) -> DataFrame:
+    """The ``outcomes`` with the scores that these buyers had at the cutoff."""
+    buyers = materialize(outcomes(warehouse))
+    return with_scores(buyers, exact_bounds(buyers))
 
 
 def backtest(scored: DataFrame) -> DataFrame:
-    """From ``outcomes``, how many of each segment lapsed and what the others spent."""
+    """From ``scored_outcomes``, how many of each segment lapsed and what the others spent."""
     return scored.groupBy("segment").agg(
         F.count("*").alias("user_count"),
         F.count_if("lapsed").alias("lapsed_users"),

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.text import folder_name
-from holdfast.retention import campaigns, explanations, history, purchases
+from holdfast.ingest.loading import delivered_records
+from holdfast.retention import campaigns, explanations, history, purchases, validation
+from holdfast.session import concurrently
+from holdfast.sources.schemas import ORDERS
 from holdfast.sources.store import Store
 from holdfast.sources.tables import small_table
 from holdfast.warehouse.layers import Warehouse
@@ -45,10 +48,9 @@ def churn_score_history(
     days = history.month_ends_before(warehouse.snapshot_date)
     scores = history.scores_as_of(warehouse, days).select(*history.HISTORY_COLUMNS)
     dates = small_table(spark, [(day,) for day in days], "as_of_date date")
+    key = dates.columns
     with Store(spark, output_dir).transaction() as tables:
-        return tables.merge(
-            "churn_score_history", scores, dates.columns, replacing=dates, partition_by=dates.columns
-        )
+        return tables.merge("churn_score_history", scores, key, replacing=dates, partition_by=key)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,17 @@ def segment_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the score against what happened: who of each segment of 180 days ago has lapsed."""
-    return history.backtest(history.outcomes(Warehouse.open(spark, data_dir)))
+    return history.backtest(history.scored_outcomes(Warehouse.open(spark, data_dir)))
+
+
+def score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each score threshold how well it would have told who lapses, to place the lines."""
+    return validation.threshold_tradeoffs(history.scored_outcomes(Warehouse.open(spark, data_dir)))
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the distribution of scores has shifted from each month end to the next."""
+    return validation.drift(history.monthly_history(Warehouse.open(spark, data_dir)))
 
 
 def score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +131,16 @@ def overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable control group of a tenth of each action and tier."""
-    return campaigns.draw_holdout(Warehouse.open(spark, data_dir).ranked_risks)
+    ranked = Warehouse.open(spark, data_dir).ranked_risks
+    return campaigns.draw_holdout(ranked, "global_priority_rank")
+
+
+def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare contacted customers with the control group on the orders delivered since scoring."""
+    warehouse = Warehouse.of_exports(spark, data_dir)
+    drawn, orders = concurrently(
+        spark,
+        lambda: campaigns.draw_holdout(warehouse.risks, "revenue_at_risk"),
+        lambda: delivered_records(spark, data_dir, ORDERS),
+    )
+    return campaigns.measure_lift(drawn, orders, warehouse.snapshot_date)

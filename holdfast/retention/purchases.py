@@ -29,9 +29,10 @@ def leakage(users: Records, orders: Records) -> DataFrame:
         (F.col("status") == rules.CANCELLED).alias("cancelled"),
     )
     known = lookup_join(rows, users.keys(), ["user_id"], "left_semi", keys_like=attributed.frame)
-    everything = F.zeroifnull(F.sum("cents"))
+    cents = F.col("cents")
+    everything = F.zeroifnull(F.sum(cents))
     returned, cancelled = (
-        F.zeroifnull(F.sum(F.when(F.col(flag), F.col("cents")))) for flag in ("returned", "cancelled")
+        F.zeroifnull(F.sum(F.when(F.col(flag), cents))) for flag in ("returned", "cancelled")
     )
     return (
         known.groupBy(F.col("month").alias("order_month"), "category")
@@ -126,9 +127,10 @@ def survival_curves(users: Records, orders: Records, snapshot_date: date | None)
         .where(F.col("day") <= snapshot)
         .distinct()
     )
+    own_days = Window.partitionBy("user_id").orderBy("day")
     second_day = F.when(F.count("*") > 1, F.max("day"))
     waits = (
-        order_days.withColumn("nth", F.row_number().over(Window.partitionBy("user_id").orderBy("day")))
+        order_days.withColumn("nth", F.row_number().over(own_days))
         .where(F.col("nth") <= 2)
         .groupBy("user_id")
         .agg(

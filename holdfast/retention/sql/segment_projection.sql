@@ -1,4 +1,6 @@
-WITH RECURSIVE segments AS (SELECT unnest(['Active', 'At Risk', 'High Risk', 'Churned']) AS segment),
+WITH RECURSIVE segments AS (
+    SELECT unnest(['Active', 'At Risk', 'High Risk', 'Churned']) AS segment
+),
 pooled AS (
     SELECT
         from_segment,

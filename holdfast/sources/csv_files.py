@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,9 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return _strict_reader(spark, schema).csv(path, lineSep=CRLF)
 
 
-def read_upload(spark: SparkSession, path: str, schema: T.StructType, line_end: str = "\n") -> DataFrame:
+def read_upload(
+    spark: SparkSession, path: str, schema: T.StructType, line_end: str = "\n"
+) -> DataFrame:
     """Read CSV files whose values may span lines; an empty field is null and ``""`` empty text.
 
     Such files cannot be split, so a large dataset should come as many.
@@ -51,7 +53,7 @@ def read_upload(spark: SparkSession, path: str, schema: T.StructType, line_end:
     return _strict_reader(spark, schema).csv(path, lineSep=line_end, nullValue=uuid.uuid4().hex)
 
 
-def _strict_reader(spark: SparkSession, schema: T.StructType):
+def _strict_reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
     """A reader that fails on a header or a value that does not fit the schema."""
     return spark.read.schema(schema).options(
         header=True,

@@ -19,20 +19,29 @@ def has_landing_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Files(spark, data_dir).exists(table_path(data_dir, name))
 
 
+def dataset_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The folders and landing tables of CSV files, which are named like ``orders_csv``."""
+    names = {entry.removesuffix(".parquet") for entry in Files(spark, data_dir).names(data_dir)}
+    return sorted(name for name in names if name.endswith("_csv"))
+
+
 def read_lines(
     spark: SparkSession, data_dir: str, name: str, skipping: DataFrame | None = None
 ) -> DataFrame:
     """The lines delivered under ``name``, but for the files in ``skipping.file_name``."""
     if has_landing_table(spark, data_dir, name):
         lines = conform(spark.read.parquet(table_path(data_dir, name)), LINES, name)
-        return lines if skipping is None else lookup_join(lines, skipping, ["file_name"], "left_anti")
+        if skipping is None:
+            return lines
+        return lookup_join(lines, skipping, ["file_name"], "left_anti")
 
     folder = f"{data_dir}/{name}"
     located = locate_lines(spark.read.text(folder))
     if skipping is not None:
         # A filter on the name keeps Spark from opening the other files at all.
-        listing = [(entry,) for entry in Files(spark, folder).names(folder)]
-        new = small_table(spark, listing, "file_name string").join(skipping, "file_name", "left_anti")
+        entries = [(entry,) for entry in Files(spark, folder).names(folder)]
+        listing = small_table(spark, entries, "file_name string")
+        new = listing.join(skipping, "file_name", "left_anti")
         located = located.where(F.col("file_name").isin([row.file_name for row in new.collect()]))
     return number_lines(spark, located)
 

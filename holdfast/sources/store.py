@@ -10,6 +10,7 @@ Nothing is ever overwritten or deleted; ``Store.unused_folders`` lists what can
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,7 +19,8 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from holdfast.operators.joins import join_null_safe, union_all
+from holdfast.operators.joins import union_all
+from holdfast.operators.sieve import without_keys_of
 from holdfast.sources.files import Files
 from holdfast.sources.scratch import scratch_path
 from holdfast.sources.tables import conform
@@ -26,6 +28,12 @@ from holdfast.sources.tables import conform
 # A table with more parts than this has its newest, smallest ones rewritten as one.
 MAX_PARTS = 8
 
+_PART_NAME = re.compile("write-[0-9a-f]{32}")
+
+
+def _new_part_folder(table: str) -> str:
+    return f"{table}/write-{uuid.uuid4().hex}"
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -91,7 +99,7 @@ class Snapshot:
         for index, part in enumerate(parts):
             rows = self._load(table, part.rows)
             if replaced := self._replaced_keys(table, parts[index + 1 :]):
-                rows = join_null_safe(rows, union_all(*replaced), table.key, "left_anti")
+                rows = without_keys_of(rows, union_all(*replaced), table.key)
             current.append(rows)
         return union_all(*current)
 
@@ -147,13 +155,13 @@ class Transaction(Snapshot):
         return {"tables": tables, "notes": self.notes}
 
     def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
+        folder = _new_part_folder(name)
         rows = conform(rows, T.StructType.fromJson(table.schema), name)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
     def _write_keys(self, name: str, table: _Table, rows: DataFrame) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
+        folder = _new_part_folder(name)
         rows.select(*table.key).distinct().write.parquet(f"{self.root}/{folder}")
         return folder
 
@@ -212,14 +220,13 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or never committed data, safe to delete while no job is running."""
-        tables = self._latest()[1]["tables"]
-        parts = [part for table in tables.values() for part in table["parts"]]
+        parts = [part for table in self._latest()[1]["tables"].values() for part in table["parts"]]
         used = {folder for part in parts for folder in part.values()}
         return [
             f"{self.root}/{name}/{folder}"
-            for name in sorted(tables)
+            for name in self._files.names(self.root)
             for folder in self._files.names(f"{self.root}/{name}")
-            if f"{name}/{folder}" not in used
+            if _PART_NAME.fullmatch(folder) and f"{name}/{folder}" not in used
         ]
 
     def _commit_path(self, number: int) -> str:

@@ -52,7 +52,8 @@ class Records:
         """One row per record, with its key and the given columns (all, if none are given).
 
         Copies agree in every column, so texts and lists can be grouped by along with the key.
-        Unlike ``dropDuplicates`` that needs no sort, and copies collapse before the shuffle.
+        Unlike ``dropDuplicates`` that needs no sort, and copies collapse before the shuffle. The
+        other columns are aggregated, which lets Spark prune those that nobody reads afterwards.
         """
         rows = self._select(columns)
         if not self.has_copies:
@@ -63,7 +64,14 @@ class Records:
             if field.name == self.key or isinstance(field.dataType, T.StringType | T.ArrayType)
         ]
         others = [F.max(name).alias(name) for name in rows.columns if name not in grouped]
-        return rows.groupBy(*grouped).agg(*others).select(rows.columns) if others else rows.distinct()
+        if not others:
+            return rows.distinct()
+        return rows.groupBy(*grouped).agg(*others).select(rows.columns)
+
+    def distinct(self, *columns: Column | str) -> DataFrame:
+        """Like ``unique``, for a later filter on a number that should run before the shuffle."""
+        rows = self._select(columns)
+        return rows.distinct() if self.has_copies else rows
 
     def keys(self) -> DataFrame:
         """Every key once."""

@@ -5,7 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import union_all, with_keys_of
+from holdfast.operators.joins import union_all
+from holdfast.operators.sieve import with_keys_of
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Snapshot
 
@@ -15,8 +16,8 @@ Combiners = Mapping[str, Callable[[str], Column]]
 def add_up(parts: Sequence[DataFrame], key: Sequence[str], combine: Combiners) -> DataFrame:
     """One row per key from several sets of totals. Columns not named in ``combine`` are summed."""
     rows = union_all(*parts)
-    totals = [combine.get(name, F.sum)(name).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*totals)
+    totals = [name for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*[combine.get(name, F.sum)(name).alias(name) for name in totals])
 
 
 def added_to_stored(

@@ -1,5 +1,6 @@
-"""Structured Streaming jobs whose results do not depend on lateness, batching or restarts.
+"""Structured Streaming jobs that resume after a stop without losing or doubling rows.
 
-A watermark bounds state by dropping late rows, and these jobs may not drop any. Their state is
-therefore kept in tables, which each micro-batch updates in one commit together with its number.
+A watermark bounds state by dropping late rows, which only the final alerts in ``alerts`` can
+afford. The other jobs count every row however late. Their state is therefore kept in tables, which
+each micro-batch updates in one commit together with its number.
 """

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from holdfast.functions.clock import DAY, micros
 from holdfast.functions.exact import floor_div
 from holdfast.operators.joins import lookup_join, union_all
+from holdfast.operators.sieve import narrowed_to
 from holdfast.session import concurrently
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Transaction
-from holdfast.sources.tables import Records
 from holdfast.sources.totals import added_to_stored
 from holdfast.warehouse.rules import ADD_TO_CART
 
@@ -42,6 +42,7 @@ def update_carts(tables: Transaction, batch: DataFrame) -> None:
     A cart without an order waits until the latest order of all lies beyond its 24 hours, and is
     abandoned from then on, unless a late order redeems it.
     """
+    batch = materialize(batch.distinct(), tables.spark)
     orders = batch.where(F.col("event_id").isNull())
     so_far = F.lit(tables.notes.get(_LATEST_ORDER_NOTE)).cast("long")
     order_time = F.when(F.col("event_id").isNull(), F.col("at"))
@@ -54,16 +55,17 @@ def update_carts(tables: Transaction, batch: DataFrame) -> None:
     affected = F.col("day") >= F.lit(first_day)
 
     carts = batch.where(F.col("event_id").isNotNull())
+    times = tables.read(_ORDER_TIMES).where(affected)
     if tables.has(_WAITING):
-        carts = union_all(tables.read(_WAITING), carts)
-    judged = _judge(Records(carts, "event_id").unique(), tables.read(_ORDER_TIMES).where(affected), carts)
-    unanswered = materialize(judged.where("NOT followed").select(*carts.columns), tables.spark)
+        carts = union_all(tables.read(_WAITING), carts).distinct()
+        times = narrowed_to(times, carts, _USER_DAY)
+    unanswered = materialize(_judge(carts, times).where("NOT followed").select(*carts.columns))
 
     expired = (F.col("at") + DAY < F.lit(latest)).eqNullSafe(True)
     abandoned, outdated = unanswered.where(expired), None
     if tables.has(ABANDONED):
-        earlier = tables.read(ABANDONED).where(affected)
-        outdated = union_all(_judge(earlier, changed_times, earlier).where("followed"), abandoned)
+        earlier = narrowed_to(tables.read(ABANDONED).where(affected), changed_times, _USER_DAY)
+        outdated = union_all(_judge(earlier, changed_times).where("followed"), abandoned)
     concurrently(
         tables.spark,
         lambda: tables.merge(ABANDONED, abandoned, ["event_id"], replacing=outdated),
@@ -88,9 +90,9 @@ def _record_order_times(tables: Transaction, orders: DataFrame) -> DataFrame:
     return tables.merge(_ORDER_TIMES, times, _USER_DAY)
 
 
-def _judge(carts: DataFrame, order_times: DataFrame, keys_like: DataFrame) -> DataFrame:
+def _judge(carts: DataFrame, order_times: DataFrame) -> DataFrame:
     """Add whether each cart is ``followed`` by an order in time."""
     at = F.col("at")
     followed = (F.col("last_that_day") >= at) | (F.col("first_next_day") <= at + DAY)
-    joined = lookup_join(carts, order_times, _USER_DAY, "left", keys_like)
+    joined = lookup_join(carts, order_times, _USER_DAY, "left")
     return joined.withColumn("followed", followed.eqNullSafe(True))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.clock import day_of
 from holdfast.functions.exact import from_hundredths, hundredths
 from holdfast.ingest.loading import Loader
-from holdfast.operators.joins import lookup_join, union_all, with_keys_of
+from holdfast.operators.joins import lookup_join, union_all
+from holdfast.operators.sieve import with_keys_of
 from holdfast.sources.schemas import EVENTS, ORDERS
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Transaction
@@ -48,7 +49,8 @@ def _revenue_changes(signed_orders: DataFrame) -> DataFrame:
 
 
 def _as_revenue(totals: DataFrame) -> DataFrame:
-    return totals.where(F.col("order_count") > 0).withColumn("net_revenue", from_hundredths("cents"))
+    remaining = totals.where(F.col("order_count") > 0)
+    return remaining.withColumn("net_revenue", from_hundredths("cents"))
 
 
 def seed_watchlist(tables: Transaction, warehouse: Warehouse) -> None:

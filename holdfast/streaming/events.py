@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.clock import MINUTE, from_micros, micros
-from holdfast.operators.joins import absent_from, union_all
+from holdfast.operators.joins import union_all
 from holdfast.operators.runs import condense, merge_runs
+from holdfast.operators.sieve import absent_from, narrowed_to
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Transaction
 from holdfast.sources.tables import Records
@@ -70,8 +71,8 @@ def update_sessions(tables: Transaction, batch: DataFrame) -> None:
             (F.min("at") - SESSION_GAP).alias("from"), (F.max("at") + SESSION_GAP).alias("to")
         )
         within_reach = (F.col("end") >= F.col("from")) & (F.col("start") <= F.col("to"))
-        stored = tables.read(SESSIONS).join(reach, user).where(within_reach)
-        reopened = materialize(stored.select(*pieces.columns))
+        stored = narrowed_to(tables.read(SESSIONS), points, user).join(reach, user)
+        reopened = materialize(stored.where(within_reach).select(*pieces.columns))
         pieces = union_all(pieces, reopened)
     sessions = merge_runs(pieces, user, SESSION_GAP, totals).select(
         "user_id", *[from_micros(edge).alias(f"session_{edge}") for edge in SPAN], *totals, *SPAN

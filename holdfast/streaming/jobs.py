@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.sources.schemas import COLLECTED_EVENTS, EVENTS, ORDERS, QUERY_LOG
 from holdfast.sources.store import Store, Transaction
 from holdfast.sources.tables import small_table
-from holdfast.streaming import carts, deliveries, events, log_metrics
-from holdfast.streaming.runner import CATCH_UP, Pace, run_stream, stream_deliveries, stream_table
+from holdfast.streaming import alerts, carts, deliveries, events, log_metrics
+from holdfast.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    append_stream,
+    run_stream,
+    stream_deliveries,
+    stream_table,
+)
 from holdfast.warehouse.layers import Warehouse
 
 
@@ -45,6 +52,14 @@ def stream_slow_query_alerts(
     return _maintain(store, log_metrics.ALERTS, source, log_metrics.update_alerts, pace)
 
 
+def stream_error_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Raise a final alert for each closed one-hour window in which a database failed too often."""
+    raised = alerts.error_alerts(stream_table(spark, data_dir, QUERY_LOG, pace))
+    return append_stream(Store(spark, output_dir), alerts.ERROR_ALERTS, raised, pace)
+
+
 def stream_event_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -132,8 +132,9 @@ def update_alerts(tables: Transaction, batch: DataFrame) -> None:
     baselines = tables.read(_BASELINES).where(F.col("day") >= first_day)
 
     if earlier is not None:
-        ahead = earlier.where(F.col("arrival_micros") >= (first_day + 1) * DAY).withColumn("day", day)
-        outdated = materialize(lookup_join(ahead, changed, _FORM_DAY, "left_semi"))
+        ahead = earlier.where(F.col("arrival_micros") >= (first_day + 1) * DAY)
+        judged_too_soon = lookup_join(ahead.withColumn("day", day), changed, _FORM_DAY, "left_semi")
+        outdated = materialize(judged_too_soon)
         if not outdated.isEmpty():
             alerts = _alerts(union_all(queries, outdated), baselines)
             tables.merge(ALERTS, alerts, ["query_id"], replacing=outdated)

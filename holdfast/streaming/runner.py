@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from holdfast.functions.clock import micros
-from holdfast.operators.joins import absent_from
+from holdfast.operators.sieve import absent_from
 from holdfast.sources.deliveries import has_landing_table, locate_lines, number_lines
 from holdfast.sources.files import Files
 from holdfast.sources.schemas import LINES, Table
@@ -81,7 +81,7 @@ def run_stream(
     Spark repeats a batch whose end it did not see, and the number tells whether it took effect.
     Select and filter on ``source``: only that is pushed down to the files.
     """
-    note, checkpoint = f"{name}_batch", f"{store.root}/_checkpoints/{name}"
+    note, checkpoint = f"{name}_batch", _checkpoint(store, name)
     if note in store.snapshot().notes and not Files(store.spark, store.root).exists(checkpoint):
         raise RuntimeError(f"{checkpoint} is gone, so new batches would pass for applied ones")
 
@@ -94,6 +94,18 @@ def run_stream(
     pace.run(source.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint))
 
 
+def append_stream(store: Store, name: str, rows: DataFrame, pace: Pace) -> DataFrame:
+    """Write rows that never change through Spark's own file sink, and return all written so far."""
+    folder = f"{store.root}/{name}"
+    writer = rows.writeStream.format("parquet").outputMode("append")
+    pace.run(writer.options(path=folder, checkpointLocation=_checkpoint(store, name)))
+    return store.spark.read.schema(rows.schema).parquet(folder)
+
+
+def _checkpoint(store: Store, name: str) -> str:
+    return f"{store.root}/_checkpoints/{name}"
+
+
 def first_arrivals(tables: Transaction, name: str, batch: Records, arrival: str) -> Records:
     """Append to the table ``name`` the records it does not hold yet, and return them.
 

@@ -1,4 +1,6 @@
-WITH measured AS (SELECT *, logged_at::DATE AS day FROM ${logged_queries} WHERE latency IS NOT NULL),
+WITH measured AS (
+    SELECT *, logged_at::DATE AS day FROM ${logged_queries} WHERE latency IS NOT NULL
+),
 baselines AS (
     SELECT fingerprint, day + 1 AS day, count(*) AS baseline_count, sum(latency) AS spent
     FROM measured

@@ -9,7 +9,8 @@ from holdfast.warehouse.views import loss_order
 
 def export_action_list(explained: DataFrame, root: str) -> str:
     """Publish the explained action list under ``root`` and return the file's path."""
-    return export_report(explained, [F.asc("global_priority_rank")], f"{root}/exports", "action_list")
+    by_rank = [F.asc("global_priority_rank")]
+    return export_report(explained, by_rank, f"{root}/exports", "action_list")
 
 
 def export_loss_summary(summary: DataFrame, root: str) -> str:

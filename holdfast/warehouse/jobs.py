@@ -13,7 +13,7 @@ from holdfast.warehouse import views
 from holdfast.warehouse.cleaning import read_export
 from holdfast.warehouse.exports import export_action_list, export_loss_summary
 from holdfast.warehouse.layers import FEATURES, RISKS, SCORES, Warehouse
-from holdfast.warehouse.rules import FACTORS
+from holdfast.warehouse.rules import ACTION_LIST_LENGTH, FACTORS
 from holdfast.warehouse.scoring import SCORE_COLUMNS, Bounds, estimated_bounds, with_scores
 
 
@@ -52,7 +52,7 @@ def score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score churn against estimated percentiles, which take one pass and no shuffle of users."""
+    """Score churn against estimated percentiles, which take a single pass over the buyers."""
     buyers = Warehouse.open(spark, data_dir).buyers
     bounds = estimated_bounds(buyers)
     features = [factor.feature for factor in FACTORS]
@@ -63,8 +63,7 @@ def approx_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 100 endangered customers to contact first, with name and e-mail."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return views.action_list(warehouse.ranked_risks, warehouse.users)
+    return _action_list(Warehouse.open(spark, data_dir))
 
 
 def churn_risk_export(
@@ -72,8 +71,7 @@ def churn_risk_export(
 ) -> DataFrame:
     """Export the action list with its sub-scores as one CSV file, and return what it holds."""
     warehouse = Warehouse.open(spark, data_dir)
-    actions = views.action_list(warehouse.ranked_risks, warehouse.users)
-    explained = views.explained_action_list(actions, warehouse.scores)
+    explained = views.explained_action_list(_action_list(warehouse), warehouse.scores)
     path = export_action_list(explained, output_dir or scratch_path(spark))
     return read_report(spark, path, explained.schema)
 
@@ -105,6 +103,11 @@ def cohort_revenue_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.cohort_summary(Warehouse.open(spark, data_dir).scores)
 
 
+def _action_list(warehouse: Warehouse) -> DataFrame:
+    leading = warehouse.leading_risks(views.needs_contact(), ACTION_LIST_LENGTH)
+    return views.action_list(leading, warehouse.users)
+
+
 def _bounds_and_vip_threshold(warehouse: Warehouse) -> list:
     profiles = warehouse.profiles
     return concurrently(

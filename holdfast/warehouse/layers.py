@@ -3,8 +3,10 @@
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.session import concurrently
 from holdfast.sources.schemas import EVENTS, ORDERS, USERS, Table
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Snapshot, Store
@@ -70,7 +72,10 @@ class Warehouse:
         """One row per user. Unless it is stored, every action on it computes it anew."""
         if self._stored.has(FEATURES):
             return self._stored.read(FEATURES)
-        return build_features(self.users, self.orders, self.events, self.snapshot_date)
+        users, events, snapshot_date = concurrently(
+            self.spark, lambda: self.users, lambda: self.events, lambda: self.snapshot_date
+        )
+        return build_features(users, self.orders, events, snapshot_date)
 
     def feature_table(self, *columns: str) -> DataFrame:
         """Some columns of the features, cheap to read repeatedly."""
@@ -107,3 +112,15 @@ class Warehouse:
     def ranked_risks(self) -> DataFrame:
         """The revenue-at-risk table."""
         return self._stored.read(RISKS) if self._stored.has(RISKS) else with_ranks(self.risks)
+
+    def leading_risks(self, wanted: Column, length: int) -> DataFrame:
+        """The head of ``ranked_risks``, at least as far as its first ``length`` wanted rows.
+
+        Those below cannot change any rank above, so a short list need not sort all customers.
+        """
+        if self._stored.has(RISKS):
+            return self.ranked_risks
+        value = F.col("revenue_at_risk")
+        first = self.risks.where(wanted).select(value).orderBy(value.desc()).take(length)
+        least = first[-1].revenue_at_risk if first else None
+        return with_ranks(self.risks if least is None else self.risks.where(value >= least))

@@ -1,8 +1,8 @@
 """The churn score: four sub-scores from 0 (loyal) to 100 (gone), weighted and cut into segments.
 
 A sub-score compares a feature with its *bound*, the 95th percentile over all buyers. Bounds are
-whole numbers of ten-thousandths, as ``percentiles`` returns them for hundredths, and scores are
-rounded as in exact arithmetic, halves away from zero.
+whole numbers of ten-thousandths, and scores are rounded as in exact arithmetic, halves away from
+zero.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.exact import from_hundredths, hundredths, scale_rounded
-from holdfast.operators.quantiles import percentiles
+from holdfast.operators.selection import overall_percentiles
 from holdfast.warehouse import rules
 from holdfast.warehouse.rules import FACTORS, Factor
 
@@ -41,25 +41,20 @@ def is_buyer() -> Column:
     return F.col("recency_days") < rules.NEVER
 
 
-def bounds_per_group(buyers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The exact bounds of each group of buyers, as rows of ``by``, ``name`` and ``bound``."""
-    values = buyers.unpivot(
-        list(by),
-        [hundredths(factor.feature).alias(factor.bound) for factor in FACTORS],
-        "name",
-        "value",
-    )
-    found = percentiles(values, "value", [*by, "name"], [rules.BOUND_PERCENTILE])
-    return found.select(*by, "name", F.col(f"p{rules.BOUND_PERCENTILE}").alias("bound"))
+def bounds_per_group(buyers: DataFrame, by: Sequence[str]) -> dict[tuple, int]:
+    """The exact bounds of a few fixed groups of buyers, keyed by the bound's name and ``by``."""
+    measures = [hundredths(factor.feature).alias(factor.bound) for factor in FACTORS]
+    values = buyers.unpivot(list(by), measures, "name", "value")
+    return overall_percentiles(values, "value", ["name", *by], rules.BOUND_PERCENTILE)
 
 
 def exact_bounds(buyers: DataFrame) -> Bounds:
     """The four bounds by name; none without buyers."""
-    return dict(bounds_per_group(buyers, []).collect())
+    return {name: bound for (name,), bound in bounds_per_group(buyers, []).items()}
 
 
 def estimated_bounds(buyers: DataFrame) -> Bounds:
-    """Like ``exact_bounds``, from one pass that shuffles nothing but fixed-size sketches."""
+    """Like ``exact_bounds``, estimated from a single pass with fixed-size sketches."""
     share = rules.BOUND_PERCENTILE / 100
     estimates = [
         F.approx_percentile(hundredths(factor.feature), share, _ESTIMATE_ACCURACY) * 100
@@ -94,9 +89,8 @@ def _sub_score(factor: Factor, bound: Column | int | None) -> Column:
 
 def weighted_score(weight_percents: Sequence[int]) -> Column:
     """The churn score from the rounded sub-scores; null if any of them is."""
-    points = sum(
-        hundredths(score) * weight for score, weight in zip(SUB_SCORES, weight_percents, strict=True)
-    )
+    weighted = zip(SUB_SCORES, weight_percents, strict=True)
+    points = sum(hundredths(score) * weight for score, weight in weighted)
     return F.round(points, -2) / 10_000
 
 

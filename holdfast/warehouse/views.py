@@ -10,9 +10,9 @@ from holdfast.functions.exact import (
     rounded_mean,
     scale_rounded,
 )
-from holdfast.operators.quantiles import overall_percentile, percentile_amount
+from holdfast.operators.quantiles import percentile_amount
 from holdfast.operators.running import with_dense_rank
-from holdfast.sources.scratch import materialize
+from holdfast.operators.selection import overall_percentile
 from holdfast.sources.tables import Records
 from holdfast.warehouse import rules
 from holdfast.warehouse.scoring import SUB_SCORES
@@ -24,11 +24,15 @@ def _with_contacts(shortlist: DataFrame, users: Records) -> DataFrame:
     return contacts.join(F.broadcast(shortlist), "user_id").distinct()
 
 
+def needs_contact() -> Column:
+    """Whether a customer is endangered and worth the effort."""
+    return ~F.col("recommended_action").isin(rules.UPSELL, rules.IGNORE)
+
+
 def action_list(ranked_risks: DataFrame, users: Records) -> DataFrame:
     """The customers to contact first. ``rank`` is that among all customers, so it has gaps."""
-    needs_contact = ~F.col("recommended_action").isin(rules.UPSELL, rules.IGNORE)
     first = (
-        ranked_risks.where(needs_contact)
+        ranked_risks.where(needs_contact())
         .orderBy("global_priority_rank")
         .limit(rules.ACTION_LIST_LENGTH)
     )
@@ -103,10 +107,9 @@ def vip_list(scores: DataFrame, users: Records, threshold: Column) -> DataFrame:
         "churn_score",
         "segment",
     )
-    named = materialize(
-        users.by_key("name", "email").join(vips.select("user_id", *figures), "user_id")
-    )
-    return with_dense_rank(named, "total_revenue", "revenue_rank").orderBy("revenue_rank", "user_id")
+    named = users.by_key("name", "email").join(vips.select("user_id", *figures), "user_id")
+    ranked = with_dense_rank(named, "total_revenue", "user_id", "revenue_rank")
+    return ranked.orderBy("revenue_rank", "user_id")
 
 
 def win_back_list(risks: DataFrame, users: Records) -> DataFrame:

@@ -8,16 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from holdfast.definitions import definition, expand
-
-INPUTS = (
-    "users_raw",
-    "orders_raw",
-    "events_raw",
-    "users_csv",
-    "orders_csv",
-    "events_csv",
-    "query_log",
-)
+from tests.inputs import SCHEMAS
 
 # Spark's name for each type that the definitions return.
 _SPARK_TYPES = {
@@ -32,8 +23,8 @@ _SPARK_TYPES = {
 
 
 def _connect(data_dir: str):
-    connection = duckdb.connect()
-    for name in INPUTS:
+    connection = duckdb.connect(config={"threads": 2})
+    for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
@@ -76,6 +67,19 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_near_rank(
+    estimate: float | None, ordered: Sequence[float] | None, share: float, error: float
+) -> None:
+    """An estimated percentile lies within ``error`` of its rank, give or take one value."""
+    if not ordered:
+        assert estimate is None, f"{estimate} estimated from no values"
+        return
+    n = len(ordered)
+    low = ordered[max(math.floor((share - error) * n - 1), 1) - 1]
+    high = ordered[min(math.ceil((share + error) * n + 1), n) - 1]
+    assert low <= estimate <= high, f"{estimate} is not between {low} and {high}"
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
