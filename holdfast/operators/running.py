@@ -86,5 +86,6 @@ def _cut_into_slices(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 def _with_offsets(sliced: DataFrame, offsets: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Give each slice a task and its offsets, which are one row per slice and group."""
-    one_task_per_slice = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    tasks = max(len(sliced.inputFiles()), sliced.sparkSession.sparkContext.defaultParallelism)
+    one_task_per_slice = sliced.repartitionById(tasks, _SLICE)
     return join_null_safe(one_task_per_slice, F.broadcast(offsets), [_SLICE, *groups])

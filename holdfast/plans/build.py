@@ -71,7 +71,7 @@ def rebuild_features(tables: Transaction) -> None:
     store_features(tables, Warehouse(tables).features)
 
 
-def before_deliveries(tables: Transaction, data_dir: str) -> Warehouse:
+def before_deliveries(tables: Snapshot, data_dir: str) -> Warehouse:
     """The warehouse by the exports alone: the stored one for as long as it has loaded nothing."""
     has_loaded = any(tables.has(Loader.of_clean(tables, table).ledger) for table in SHOP_TABLES)
     return Warehouse.of_exports(tables.spark, data_dir) if has_loaded else Warehouse(tables)

@@ -45,9 +45,13 @@ def warehouse_refresh(
     """
     with Store(spark, output_dir).transaction() as tables:
         ensure_features(tables, data_dir)
-        if not tables.has(build.INITIAL_SEGMENTS):
-            build.store_initial_segments(tables, build.before_deliveries(tables, data_dir))
-        apply_deliveries(tables, data_dir)
+        before = tables.snapshot()
+
+        def record_first_segments() -> None:
+            if not before.has(build.INITIAL_SEGMENTS):
+                build.store_initial_segments(tables, build.before_deliveries(before, data_dir))
+
+        concurrently(spark, record_first_segments, lambda: apply_deliveries(tables, data_dir))
         build.store_scores(tables)
     build.export_reports(tables)
 

@@ -150,6 +150,10 @@ class Transaction(Snapshot):
         for name in names:
             self._tables.pop(name, None)
 
+    def snapshot(self) -> Snapshot:
+        """The tables as they stand now, whatever this transaction goes on to write."""
+        return Snapshot(self.spark, self.root, self.as_commit())
+
     def as_commit(self) -> dict:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return {"tables": tables, "notes": self.notes}

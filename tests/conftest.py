@@ -10,6 +10,12 @@ from pyspark.sql import SparkSession
 from holdfast.session import build_session
 from tests.awkward import awkward_tables
 from tests.inputs import write_inputs
+from tests.side_by_side import MARK, SideBySide
+
+
+def pytest_configure(config: pytest.Config) -> None:
+    config.addinivalue_line("markers", f"{MARK}: runs in a thread, beside others so marked")
+    config.pluginmanager.register(SideBySide())
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +69,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory, awkward: dict[str, lis
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def folders(sample_dir: str, large_sample_dir: str, awkward_dir: str) -> dict[str, str]:
+    """The input folders by name, for tests that run on several."""
+    return {"sample": sample_dir, "large_sample": large_sample_dir, "awkward": awkward_dir}

@@ -1,18 +1,11 @@
-"""The command line, and what holds for every job."""
+"""The command line."""
 
 import pytest
 
 from holdfast.catalog import JOBS
 from holdfast.cli import main
-from holdfast.definitions import has_definition
 from tests.compare import assert_matches_definition
 
-ESTIMATING = [
-    name
-    for name in JOBS
-    if not has_definition(name) and name not in ("csv_auto_load", "query_dashboard_refresh")
-]
-
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
@@ -47,8 +40,3 @@ def test_unsuitable_arguments_are_explained(capsys, arguments, complaint):
     with pytest.raises(SystemExit, match="2"):
         main(["run", *arguments])
     assert complaint in capsys.readouterr().err
-
-
-@pytest.mark.parametrize("name", ESTIMATING)
-def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []

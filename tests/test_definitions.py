@@ -1,15 +1,15 @@
 """Every job with a SQL definition returns what it says, on sample, awkward and empty tables."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from holdfast.catalog import JOBS
 from holdfast.definitions import has_definition
 from tests.compare import assert_matches_definition
 
+pytestmark = pytest.mark.side_by_side
+
 DEFINED = [name for name in JOBS if has_definition(name)]
+ESTIMATING = sorted(set(JOBS) - {*DEFINED, "csv_auto_load", "query_dashboard_refresh"})
 ORDERED = {
     "churn_risk_users",
     "churn_risk_export",
@@ -20,29 +20,25 @@ ORDERED = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(
-    request, spark, strained, sample_dir, awkward_dir, empty_dir
-) -> Iterator[dict[str, Future]]:
-    """The selected comparisons, run side by side since one small job leaves most cores idle."""
-    setups = {
-        "sample": (spark, sample_dir),
-        "awkward": (strained, awkward_dir),
-        "empty": (spark, empty_dir),
-    }
+def compare(spark, name: str, data_dir: str) -> None:
+    assert_matches_definition(JOBS[name](spark, data_dir), name, data_dir, in_order=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_sample_tables(spark, sample_dir, name):
+    compare(spark, name, sample_dir)
 
-    def compare(name: str, tables: str) -> None:
-        session, data_dir = setups[tables]
-        result = JOBS[name](session, data_dir)
-        assert_matches_definition(result, name, data_dir, in_order=name in ORDERED)
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+@pytest.mark.parametrize("name", DEFINED)
+def test_awkward_tables_planned_as_if_huge(strained, awkward_dir, name):
+    compare(strained, name, awkward_dir)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(request, comparisons, name, tables):
-    comparisons[request.node.name].result()
+def test_empty_tables(spark, empty_dir, name):
+    compare(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", ESTIMATING)
+def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []

@@ -12,17 +12,17 @@ from holdfast.sources.tables import small_table
 from holdfast.warehouse.rules import FACTORS
 from tests.compare import assert_near_rank, assert_same_rows, sql_rows
 
-
-@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+pytestmark = pytest.mark.side_by_side
+on_both = pytest.mark.parametrize("tables", ["large_sample", "awkward"])
 
 
 def to_cent(value: Decimal) -> Decimal:
     return value.quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
-def test_approximate_scores_follow_exactly_from_close_bounds(spark, data_dir):
+@on_both
+def test_approximate_scores_follow_exactly_from_close_bounds(spark, folders, tables):
+    data_dir = folders[tables]
     rows = JOBS["approx_churn_scores"](spark, data_dir).collect()
     exact = "SELECT user_id, recency_days, frequency, total_revenue, total_events"
     assert_same_rows([row[:5] for row in rows], sql_rows(data_dir, exact + " FROM ${churn_scores}"))
@@ -34,11 +34,14 @@ def test_approximate_scores_follow_exactly_from_close_bounds(spark, data_dir):
         for factor in FACTORS:
             value, bound = (Decimal(str(row[name])) for name in (factor.feature, factor.bound))
             part = min(Decimal(100), 100 * value / bound)
-            points += to_cent(part if factor.more_is_riskier else 100 - part) * factor.weight_percent
+            sub_score = to_cent(part if factor.more_is_riskier else 100 - part)
+            points += sub_score * factor.weight_percent
         assert row.churn_score == float(to_cent(points / 100))
 
 
-def test_distinct_users_and_sessions_are_close_in_every_period(spark, data_dir):
+@on_both
+def test_distinct_users_and_sessions_are_close_in_every_period(spark, folders, tables):
+    data_dir = folders[tables]
     exact = sql_rows(
         data_dir,
         """
@@ -50,11 +53,14 @@ def test_distinct_users_and_sessions_are_close_in_every_period(spark, data_dir):
         GROUP BY ALL
         """,
     )
-    estimates = {row[1:3]: row[3:] for row in JOBS["approx_active_users"](spark, data_dir).collect()}
+    rows = JOBS["approx_active_users"](spark, data_dir).collect()
+    estimates = {row[1:3]: row[3:] for row in rows}
     assert estimates == {row[:2]: pytest.approx(row[2:], rel=0.04) for row in exact}
 
 
-def test_rolled_up_percentiles_are_within_a_percent_of_their_rank(spark, data_dir):
+@on_both
+def test_rolled_up_percentiles_are_within_a_percent_of_their_rank(spark, folders, tables):
+    data_dir = folders[tables]
     exact = sql_rows(
         data_dir,
         """
@@ -78,7 +84,9 @@ def test_rolled_up_percentiles_are_within_a_percent_of_their_rank(spark, data_di
             assert_near_rank(row[f"p{percent}_latency_ms"], latencies, percent / 100, 0.01)
 
 
-def test_all_heavy_and_no_light_statement_forms_are_reported(spark, data_dir):
+@on_both
+def test_all_heavy_and_no_light_statement_forms_are_reported(spark, folders, tables):
+    data_dir = folders[tables]
     logged = sql_rows(data_dir, "SELECT started_at::DATE, fingerprint FROM query_log")
     counts = Counter(pair for pair in logged if None not in pair)
     totals = Counter(day for day, _ in counts.elements())
@@ -108,7 +116,9 @@ def test_the_holdout_is_a_tenth_of_each_stratum_balanced_and_repeatable(spark, s
     assert drawn == held_out(strained, rows[::-1]) != held_out(spark, rows, campaign="another")
 
 
-def test_lift_compares_the_two_arms_of_the_published_draw(spark, data_dir):
+@on_both
+def test_lift_compares_the_two_arms_of_the_published_draw(spark, folders, tables):
+    data_dir = folders[tables]
     drawn = JOBS["campaign_holdout"](spark, data_dir).collect()
     customers = sql_rows(
         data_dir,

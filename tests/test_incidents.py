@@ -76,6 +76,7 @@ def test_exactly_the_planted_hours_are_unusual(spark, log_dir):
     }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ["incident_root_causes", "learned_query_anomalies"])
 def test_an_awkward_log_gives_finite_figures(strained, awkward_dir, name):
     rows = JOBS[name](strained, awkward_dir).collect()

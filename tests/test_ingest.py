@@ -1,4 +1,4 @@
-"""Loading deliveries: what is quarantined, and that grouping and repeating files changes nothing."""
+"""Loading deliveries: what is quarantined, and that regrouping or repeating files is harmless."""
 
 import pytest
 
@@ -8,6 +8,8 @@ from holdfast.sources.store import Store
 from tests.compare import assert_matches_definition, assert_same_rows
 from tests.inputs import add_file, at, delivery, write_csv_files, write_inputs
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_each_broken_line_is_quarantined_alone_and_unchanged(spark, tmp_path):
     # Deliberately corrupted lines, made up for this test.

@@ -13,6 +13,8 @@ from holdfast.warehouse.scoring import SUB_SCORES
 from tests.compare import assert_same_rows, sql_rows
 from tests.inputs import write_inputs
 
+pytestmark = pytest.mark.side_by_side
+
 
 def area_under_curve(scores: pd.Series, positive: pd.Series) -> float:
     n = positive.sum()
@@ -37,9 +39,9 @@ def test_clusters_are_settled_and_tighter_than_the_segments(spark, sample_dir):
     assert users.squared_distance.sum() <= (from_segment**2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_learned_weights_are_the_optimum_that_newtons_method_finds(request, spark, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_learned_weights_are_the_optimum_that_newtons_method_finds(spark, folders, tables):
+    data_dir = folders[tables]
     users = scored_outcomes(Warehouse.open(spark, data_dir)).toPandas()
     x = np.column_stack([np.ones(len(users)), users[list(SUB_SCORES)] / 100])
     weights, penalty = np.zeros(5), np.diag([0, *[0.001] * 4])
@@ -81,7 +83,10 @@ def test_customer_models_use_nothing_from_after_the_cutoff(
 
     def reassigned(rows: list[dict], column: str) -> list[dict]:
         cutoff = snapshot_date - LAPSE_HORIZON
-        return [r | {"user_id": "u1"} if r[column] and r[column].date() > cutoff else r for r in rows]
+        return [
+            row | {"user_id": "u1"} if row[column] and row[column].date() > cutoff else row
+            for row in rows
+        ]
 
     hindsight = {"last_login_at": None, "is_active": 0, "lifetime_value": 0.0}
     changed_dir = write_inputs(
@@ -106,7 +111,8 @@ def test_expected_latency_beats_each_forms_median(spark, sample_dir):
         usual AS (SELECT fingerprint, ln(latency_ms) AS time FROM successes WHERE NOT test)
         SELECT query_id, abs(ln(latency_ms) - coalesce(own, (SELECT median(time) FROM usual)))
         FROM successes
-        LEFT JOIN (SELECT fingerprint, median(time) AS own FROM usual GROUP BY 1) USING (fingerprint)
+        LEFT JOIN (SELECT fingerprint, median(time) AS own FROM usual GROUP BY 1)
+            USING (fingerprint)
         WHERE test
         """,
     )

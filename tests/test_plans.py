@@ -1,13 +1,15 @@
 """Building and refreshing: stops, reruns, and reports on what was stored."""
 
 import csv
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from holdfast.catalog import JOBS
 from holdfast.ingest.jobs import upsert_orders
-from holdfast.plans import build, jobs
+from holdfast.plans import jobs
 from holdfast.sources.schemas import UPLOADED_QUERY_LOG, USERS
 from holdfast.sources.store import Store
 from holdfast.sources.tables import SchemaError
@@ -17,16 +19,20 @@ from tests.inputs import add_file, write_inputs, write_rows
 FEEDS = ("users_csv", "orders_csv", "events_csv")
 
 
-def stop(*_):
-    raise InterruptedError
+@contextmanager
+def failing_at(table_folder: Path) -> Iterator[None]:
+    """Stop a job when it comes to write a table, by putting a file in the place of its folder."""
+    table_folder.touch()
+    with pytest.raises(Exception, match=table_folder.name):
+        yield
+    table_folder.unlink()
 
 
 @pytest.fixture(scope="module")
 def built_dir(spark, awkward_dir, tmp_path_factory) -> str:
     """A warehouse whose first build was stopped half way."""
     output_dir = str(tmp_path_factory.mktemp("built"))
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(build, "rebuild_features", stop)
+    with failing_at(Path(output_dir, "user_features")):
         jobs.warehouse_build(spark, awkward_dir, output_dir)
     assert Store(spark, output_dir).snapshot().names() == []
     jobs.warehouse_build(spark, awkward_dir, output_dir)
@@ -73,15 +79,15 @@ def test_a_build_checks_all_inputs_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_refreshes_in_steps_with_a_stop_equal_one_refresh(spark, awkward, tmp_path, monkeypatch):
+@pytest.mark.side_by_side
+def test_refreshes_in_steps_with_a_stop_equal_one_refresh(spark, awkward, tmp_path):
     first = {feed: [row for row in awkward[feed] if "_0" in row["file_name"]] for feed in FEEDS}
     data_dir, output_dir = write_inputs(tmp_path, **awkward | first), tmp_path / "out"
     jobs.user_features_incremental(spark, data_dir, output_dir)
 
     for feed in FEEDS:
         add_file(data_dir, feed, [row for row in awkward[feed] if row not in first[feed]])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(build, "store_scores", stop)
+    with failing_at(output_dir / "churn_scores"):
         jobs.warehouse_refresh(spark, data_dir, output_dir)
 
     for _ in range(2):
@@ -91,6 +97,7 @@ def test_refreshes_in_steps_with_a_stop_equal_one_refresh(spark, awkward, tmp_pa
     assert_matches_definition(features, "user_features_incremental", data_dir)
 
 
+@pytest.mark.side_by_side
 def test_features_catch_up_with_a_table_that_another_job_changed(spark, awkward, tmp_path):
     data_dir = write_inputs(tmp_path, **awkward | dict.fromkeys(FEEDS, ()))
     jobs.user_features_incremental(spark, data_dir, tmp_path / "out")
@@ -100,6 +107,7 @@ def test_features_catch_up_with_a_table_that_another_job_changed(spark, awkward,
     assert_matches_definition(features, "user_features_incremental", data_dir)
 
 
+@pytest.mark.side_by_side
 def test_the_dashboard_stores_every_table_from_an_upload(spark, awkward, awkward_dir, tmp_path):
     (tmp_path / "upload").mkdir()
     with (tmp_path / "upload/log.csv").open("w", encoding="utf-8", newline="") as file:

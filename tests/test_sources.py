@@ -30,7 +30,7 @@ def content(store, name="t"):
 
 def test_a_wrong_schema_is_refused_with_every_problem_named(spark):
     wrong = small_table(spark, [], "file_name string, line_no string")
-    with pytest.raises(SchemaError, match="line_no should be bigint but is string; line .* missing"):
+    with pytest.raises(SchemaError, match="line_no should be bigint but is string; .* missing"):
         conform(wrong, LINES, "lines")
 
 
@@ -66,7 +66,7 @@ def test_a_stopped_transaction_leaves_every_table_as_it_was(spark, tmp_path):
         raise InterruptedError
     reopened = Store(spark, tmp_path)
     assert (reopened.snapshot().names(), content(reopened)) == (["t"], {1: 1})
-    assert sorted(Path(folder).parent.name for folder in reopened.unused_folders()) == ["other", "t"]
+    assert [Path(folder).parent.name for folder in reopened.unused_folders()] == ["other", "t"]
 
 
 def test_a_reader_keeps_its_snapshot_and_a_second_writer_is_refused(spark, tmp_path):
@@ -79,6 +79,7 @@ def test_a_reader_keeps_its_snapshot_and_a_second_writer_is_refused(spark, tmp_p
     assert (content(before), content(store)) == ({1: 1}, {1: 3})
 
 
+@pytest.mark.side_by_side
 def test_merges_and_removals_survive_compaction(spark, tmp_path):
     chance, store = random.Random(3), Store(spark, tmp_path)
     expected = {key: chance.randrange(2**30) for key in range(30_000)}

@@ -14,6 +14,8 @@ from holdfast.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 from tests.compare import assert_matches_definition, assert_near_rank, assert_same_rows, sql_rows
 from tests.inputs import add_file, at, event, order, query, write_csv_files, write_inputs
 
+pytestmark = pytest.mark.side_by_side
+
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
@@ -45,7 +47,8 @@ def test_rows_in_random_order_give_the_batch_result(strained, awkward, tmp_path,
 
 
 def test_hourly_metrics_are_exact_but_for_bounded_percentiles(spark, awkward, tmp_path):
-    hours = sorted(run_in_instalments(spark, jobs.stream_query_metrics, awkward, tmp_path).collect())
+    metrics = run_in_instalments(spark, jobs.stream_query_metrics, awkward, tmp_path)
+    hours = sorted(metrics.collect())
     expected = sorted(sql_rows(str(tmp_path), "FROM ${punctual_latencies}"))
     assert_same_rows([hour[:6] for hour in hours], [hour[:6] for hour in expected])
     for hour, (*_, latencies) in zip(hours, expected, strict=True):
