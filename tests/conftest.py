@@ -8,14 +8,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from holdfast.session import build_session
+from tests import side_by_side
 from tests.awkward import awkward_tables
 from tests.inputs import write_inputs
-from tests.side_by_side import MARK, SideBySide
 
 
 def pytest_configure(config: pytest.Config) -> None:
-    config.addinivalue_line("markers", f"{MARK}: runs in a thread, beside others so marked")
-    config.pluginmanager.register(SideBySide())
+    config.pluginmanager.register(side_by_side)
 
 
 @pytest.fixture(scope="session")

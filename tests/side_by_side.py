@@ -14,37 +14,40 @@ MARK = "side_by_side"
 THREADS = 6
 
 
-class SideBySide:
-    def __init__(self) -> None:
-        self._outcomes: dict[pytest.Item, Future] = {}
-
-    def pytest_collection_modifyitems(self, items: list[pytest.Function]) -> None:
-        items.sort(key=_is_marked)
-        for item in filter(_is_marked, items):
-            item.fixturenames.append("running_side_by_side")
-
-    @pytest.fixture(scope="session")
-    def running_side_by_side(self, request, tmp_path_factory) -> Iterator[None]:
-        def argument(item: pytest.Function, name: str) -> object:
-            if hasattr(item, "callspec") and name in item.callspec.params:
-                return item.callspec.params[name]
-            if name == "tmp_path":
-                return tmp_path_factory.mktemp("case")
-            return request.getfixturevalue(name)
-
-        pool = ThreadPoolExecutor(THREADS)
-        for item in filter(_is_marked, request.session.items):
-            names = inspect.signature(item.function).parameters
-            self._outcomes[item] = pool.submit(item.function, *[argument(item, n) for n in names])
-        yield
-        pool.shutdown(cancel_futures=True)
-
-    @pytest.hookimpl(tryfirst=True)
-    def pytest_pyfunc_call(self, pyfuncitem: pytest.Function) -> bool | None:
-        if pyfuncitem not in self._outcomes:
-            return None
-        self._outcomes[pyfuncitem].result()
-        return True
+def pytest_configure(config: pytest.Config) -> None:
+    config.addinivalue_line("markers", f"{MARK}: runs in a thread, beside others so marked")
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=_is_marked)
+    for item in filter(_is_marked, items):
+        item.fixturenames.append("started_tests")
+
+
+@pytest.fixture(scope="session")
+def started_tests(request, tmp_path_factory) -> Iterator[dict[pytest.Item, Future]]:
+    def argument(item: pytest.Function, name: str) -> object:
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("case")
+        return request.getfixturevalue(name)
+
+    def start(item: pytest.Function) -> Future:
+        names = inspect.signature(item.function).parameters
+        return pool.submit(item.function, *[argument(item, name) for name in names])
+
+    pool = ThreadPoolExecutor(THREADS)
+    yield {item: start(item) for item in filter(_is_marked, request.session.items)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if not _is_marked(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["started_tests"][pyfuncitem].result()
+    return True
 
 
 def _is_marked(item: pytest.Item) -> bool:
