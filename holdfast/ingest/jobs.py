@@ -17,7 +17,14 @@ from holdfast.sources.schemas import EVENTS, HEADER_LINE, ORDERS, SHOP_TABLES, U
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Records, read_records
-from holdfast.warehouse.cleaning import read_export
+from holdfast.warehouse.cleaning import read_clean, read_export
+
+
+def clean_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the user export with one row per user and defaults for e-mail and country."""
+    with Store(spark, output_dir).transaction() as tables:
+        Loader.of_clean(tables, USERS).start_from(read_export(spark, data_dir, USERS))
+    return read_clean(tables, USERS).frame
 
 
 def load_users_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

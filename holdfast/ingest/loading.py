@@ -61,6 +61,8 @@ class Loader:
         """Apply the delivered files that were not loaded before, and return the rows stored."""
         loaded = self.tables.read(self.ledger) if self.tables.has(self.ledger) else None
         lines = read_lines(self.tables.spark, data_dir, self.table.deliveries_name, loaded)
+        if loaded is not None and lines.isEmpty():
+            return self.tables.read(self.target).limit(0)
         store = self._append if self.table.immutable else self._merge
         stored, _ = concurrently(
             self.tables.spark,

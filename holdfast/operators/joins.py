@@ -12,7 +12,10 @@ SALT = "_salt"
 
 # A key is hot from this share of the rows on, so at most 1 / HOT_SHARE keys can be.
 HOT_SHARE = 0.002
-MAX_SALTS = 1024
+
+# The hottest key is cut into pieces of which this many make an average partition.
+PIECES_PER_PARTITION = 16
+MAX_SALTS = 8192
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -51,7 +54,9 @@ class Salting:
         ).first()
         hot = tuple(item for item, count in frequent if count >= max(total * HOT_SHARE, 2))
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(dict(rows.select(*key).dtypes), hot, min(4 * partitions, MAX_SALTS))
+        hottest = max((count for _, count in frequent), default=1)
+        pieces = 1 + PIECES_PER_PARTITION * partitions * hottest // max(total, 1)
+        return cls(dict(rows.select(*key).dtypes), hot, min(pieces, hottest, MAX_SALTS))
 
     def _is_hot(self) -> Column:
         # Equal numbers of different types hash differently, and both sides of a join must agree.

@@ -17,14 +17,21 @@ from holdfast.sources.tables import Records
 from holdfast.warehouse import views
 from holdfast.warehouse.cleaning import read_export
 from holdfast.warehouse.exports import export_action_list, export_loss_summary
-from holdfast.warehouse.layers import BOUNDS_NOTE, FEATURES, RISKS, SCORES, Warehouse
+from holdfast.warehouse.layers import (
+    BOUNDS_NOTE,
+    FEATURES,
+    LAYERS,
+    RISKS,
+    SCORES,
+    SOURCES_NOTE,
+    Warehouse,
+    retire,
+)
 from holdfast.warehouse.scoring import SCORE_COLUMNS
 
 # Each buyer's segment by the exports alone, which later refreshes are compared with.
 INITIAL_SEGMENTS = "initial_segments"
-TABLES = (*(table.clean_name for table in SHOP_TABLES), FEATURES, SCORES, RISKS)
-
-_SOURCES_NOTE = "feature_sources"
+TABLES = (*(table.clean_name for table in SHOP_TABLES), *LAYERS)
 
 
 def read_exports(tables: Snapshot, data_dir: str) -> list[Records]:
@@ -55,19 +62,18 @@ def _clean_state(tables: Snapshot) -> list[list[str]]:
 
 def features_are_current(tables: Snapshot) -> bool:
     """Whether the stored features reflect the clean tables, which other jobs may have changed."""
-    return tables.has(FEATURES) and tables.notes.get(_SOURCES_NOTE) == _clean_state(tables)
+    return tables.has(FEATURES) and tables.notes.get(SOURCES_NOTE) == _clean_state(tables)
 
 
 def store_features(tables: Transaction, features: DataFrame) -> None:
     """Store the features of the clean tables as they are now, and retire what rested on the old."""
+    retire(tables, FEATURES)
     tables.replace(FEATURES, features)
-    tables.forget(SCORES, RISKS)
-    tables.notes.pop(BOUNDS_NOTE, None)
-    tables.notes[_SOURCES_NOTE] = _clean_state(tables)
+    tables.notes[SOURCES_NOTE] = _clean_state(tables)
 
 
 def rebuild_features(tables: Transaction) -> None:
-    tables.forget(FEATURES)
+    retire(tables, FEATURES)
     store_features(tables, Warehouse(tables).features)
 
 

@@ -41,7 +41,7 @@ def warehouse_refresh(
     """Load new CSV deliveries, rescore all buyers, and show their segment then and now.
 
     A warehouse that does not exist yet is started from the raw exports. ``previous_segment`` is
-    the segment by those exports alone.
+    the segment by those exports alone. Without new files, nothing is rescored.
     """
     with Store(spark, output_dir).transaction() as tables:
         ensure_features(tables, data_dir)
@@ -52,7 +52,8 @@ def warehouse_refresh(
                 build.store_initial_segments(tables, build.before_deliveries(before, data_dir))
 
         concurrently(spark, record_first_segments, lambda: apply_deliveries(tables, data_dir))
-        build.store_scores(tables)
+        if not tables.has(RISKS):
+            build.store_scores(tables)
     build.export_reports(tables)
 
     previous = tables.read(build.INITIAL_SEGMENTS).withColumnRenamed("segment", "previous_segment")

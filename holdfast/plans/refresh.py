@@ -44,6 +44,8 @@ def apply_deliveries(tables: Transaction, data_dir: str) -> None:
     users, orders, events = concurrently(
         tables.spark, *[partial(loader.load_new_files, data_dir) for loader in loaders]
     )
+    if features_are_current(tables):
+        return
 
     now, stored = Warehouse(tables), tables.read(FEATURES)
     displaced = with_keys_of(old_orders.frame, orders, [ORDERS.key])

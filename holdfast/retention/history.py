@@ -45,6 +45,9 @@ HISTORY_COLUMNS = (
     "segment",
 )
 
+# Scoring as of this day takes every row, undated ones too, as today's scores do.
+_EVER = date.max
+
 # A customer who does not order for this long has lapsed.
 LAPSE_HORIZON = timedelta(days=180)
 
@@ -60,6 +63,8 @@ def month_ends_before(day: date | None) -> list[date]:
 
 def up_to(timestamp: str, day: date | None) -> Column:
     """Whether a timestamp lies on or before ``day``; never without one."""
+    if day == _EVER:
+        return F.lit(True)
     return F.col(timestamp) < moment(day + timedelta(days=1)) if day else F.lit(False)
 
 
@@ -187,17 +192,18 @@ def project_segments(warehouse: Warehouse) -> DataFrame:
 
     Spark reduces the data to a four-by-four matrix and four sizes; the rest is arithmetic.
     """
-    history = month_ends_before(warehouse.snapshot_date)
+    days = month_ends_before(warehouse.snapshot_date)
+    scores, is_today = scores_as_of(warehouse, [*days, _EVER]), F.col("period") == len(days)
     pooled, today = concurrently(
         warehouse.spark,
         lambda: (
-            migrations(scores_as_of(warehouse, history))
+            migrations(scores.where(~is_today))
             .where(F.col("from_segment").isin(*SEGMENTS) & F.col("to_segment").isin(*SEGMENTS))
             .groupBy("from_segment", "to_segment")
             .sum("user_count")
             .collect()
         ),
-        lambda: warehouse.scores.groupBy("segment").count().collect(),
+        lambda: scores.where(is_today).groupBy("segment").count().collect(),
     )
     moves = {
         segment: Counter({to: n for start, to, n in pooled if start == segment} or {segment: 1})

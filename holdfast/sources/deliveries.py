@@ -35,11 +35,14 @@ def read_lines(
             return lines
         return lookup_join(lines, skipping, ["file_name"], "left_anti")
 
-    folder = f"{data_dir}/{name}"
+    files, folder = Files(spark, data_dir), f"{data_dir}/{name}"
+    if files.exists(data_dir) and not files.exists(folder):
+        # This feed has had no delivery yet.
+        return small_table(spark, [], LINES.toDDL())
     located = locate_lines(spark.read.text(folder))
     if skipping is not None:
         # A filter on the name keeps Spark from opening the other files at all.
-        entries = [(entry,) for entry in Files(spark, folder).names(folder)]
+        entries = [(entry,) for entry in files.names(folder)]
         listing = small_table(spark, entries, "file_name string")
         new = listing.join(skipping, "file_name", "left_anti")
         located = located.where(F.col("file_name").isin([row.file_name for row in new.collect()]))

@@ -80,6 +80,11 @@ class Snapshot:
         table = self._table(name)
         return self._combine(table, table.parts)
 
+    def forget(self, *names: str) -> None:
+        """Take tables out of this view, and of the next commit if there is one. Files stay."""
+        for name in names:
+            self._tables.pop(name, None)
+
     def _table(self, name: str) -> _Table:
         if not self.has(name):
             raise KeyError(f"{self.root} holds no table {name}")
@@ -145,11 +150,6 @@ class Transaction(Snapshot):
         keys = folder if replacing is None else self._write_keys(name, table, replacing)
         return self._add(name, table, _Part(folder, keys))
 
-    def forget(self, *names: str) -> None:
-        """Take tables out of the next commit. Their files stay."""
-        for name in names:
-            self._tables.pop(name, None)
-
     def snapshot(self) -> Snapshot:
         """The tables as they stand now, whatever this transaction goes on to write."""
         return Snapshot(self.spark, self.root, self.as_commit())

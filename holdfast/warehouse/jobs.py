@@ -6,37 +6,31 @@ from pyspark.sql import functions as F
 from holdfast.operators.quantiles import percentile_amount
 from holdfast.session import concurrently
 from holdfast.sources.csv_files import read_report
-from holdfast.sources.schemas import USERS
 from holdfast.sources.scratch import scratch_path
 from holdfast.sources.store import Store
 from holdfast.warehouse import views
-from holdfast.warehouse.cleaning import read_export
 from holdfast.warehouse.exports import export_action_list, export_loss_summary
-from holdfast.warehouse.layers import FEATURES, RISKS, SCORES, Warehouse
+from holdfast.warehouse.layers import FEATURES, RISKS, SCORES, Warehouse, retire
 from holdfast.warehouse.rules import ACTION_LIST_LENGTH, FACTORS
 from holdfast.warehouse.scoring import SCORE_COLUMNS, Bounds, estimated_bounds, with_scores
 
 
-def clean_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the user export with one row per user and defaults for e-mail and country."""
-    users = read_export(spark, data_dir, USERS).unique()
-    return Store(spark, output_dir).replace(USERS.clean_name, users)
-
-
 def user_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each user's recency, frequency, revenue, engagement and sign-up cohort."""
-    return Store(spark, output_dir).replace(FEATURES, Warehouse.open(spark, data_dir).features)
+    features = Warehouse.open(spark, data_dir, rebuilding=FEATURES).features
+    return _replace_layer(Store(spark, output_dir), FEATURES, features)
 
 
 def churn_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each buyer's churn score, the four sub-scores behind it and the segment."""
-    scores = Warehouse.open(spark, data_dir).scores.select(*SCORE_COLUMNS)
-    return Store(spark, output_dir).replace(SCORES, scores)
+    scores = Warehouse.open(spark, data_dir, rebuilding=SCORES).scores.select(*SCORE_COLUMNS)
+    return _replace_layer(Store(spark, output_dir), SCORES, scores)
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each buyer's revenue at risk, priority ranks, revenue tier and recommended action."""
-    return Store(spark, output_dir).replace(RISKS, Warehouse.open(spark, data_dir).ranked_risks)
+    risks = Warehouse.open(spark, data_dir, rebuilding=RISKS).ranked_risks
+    return _replace_layer(Store(spark, output_dir), RISKS, risks)
 
 
 def score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +97,12 @@ def cohort_revenue_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.cohort_summary(Warehouse.open(spark, data_dir).scores)
 
 
+def _replace_layer(store: Store, layer: str, rows: DataFrame) -> DataFrame:
+    with store.transaction() as tables:
+        retire(tables, layer)
+        return tables.replace(layer, rows)
+
+
 def _action_list(warehouse: Warehouse) -> DataFrame:
     leading = warehouse.leading_risks(views.needs_contact(), ACTION_LIST_LENGTH)
     return views.action_list(leading, warehouse.users)

@@ -17,13 +17,23 @@ from holdfast.warehouse.features import build_features, find_snapshot_date
 from holdfast.warehouse.revenue import with_ranks, with_risk
 from holdfast.warehouse.scoring import Bounds, exact_bounds, is_buyer, with_scores
 
-FEATURES, SCORES, RISKS = "user_features", "churn_scores", "revenue_at_risk"
-BOUNDS_NOTE = "score_bounds"
+LAYERS = FEATURES, SCORES, RISKS = "user_features", "churn_scores", "revenue_at_risk"
+
+# Committed with a layer: the state of the clean tables behind the features, and the score bounds.
+SOURCES_NOTE, BOUNDS_NOTE = "feature_sources", "score_bounds"
+_NOTES = {FEATURES: SOURCES_NOTE, SCORES: BOUNDS_NOTE}
 
 # No score or report needs these features, and they are the costliest to compute.
 _EVENT_DETAILS = ("total_sessions", "total_time_sec", *rules.EVENT_FEATURES)
 
 
+def retire(tables: Snapshot, layer: str) -> None:
+    """Forget a layer and those that rest on it, so that old and new ones are never mixed."""
+    for name in LAYERS[LAYERS.index(layer) :]:
+        tables.forget(name)
+        tables.notes.pop(_NOTES.get(name), None)
+
+
 class Warehouse:
     """Each layer is read from ``stored`` if it is there, and else derived on first use.
 
@@ -37,9 +47,15 @@ class Warehouse:
         self._exports_dir = exports_dir or stored.root
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
-        """The warehouse built in ``data_dir``, or that of the raw exports lying there."""
-        return cls(Store(spark, data_dir).snapshot())
+    def open(cls, spark: SparkSession, data_dir: str, rebuilding: str | None = None) -> "Warehouse":
+        """The warehouse built in ``data_dir``, or that of the raw exports lying there.
+
+        The layers from ``rebuilding`` upwards are derived anew even if they are stored.
+        """
+        stored = Store(spark, data_dir).snapshot()
+        if rebuilding:
+            retire(stored, rebuilding)
+        return cls(stored)
 
     @classmethod
     def of_exports(cls, spark: SparkSession, data_dir: str) -> "Warehouse":

@@ -90,9 +90,12 @@ def test_refreshes_in_steps_with_a_stop_equal_one_refresh(spark, awkward, tmp_pa
     with failing_at(output_dir / "churn_scores"):
         jobs.warehouse_refresh(spark, data_dir, output_dir)
 
+    commits = []
     for _ in range(2):
         refreshed = jobs.warehouse_refresh(spark, data_dir, output_dir)
         assert_matches_definition(refreshed, "warehouse_refresh", data_dir)
+        commits.append(set(output_dir.glob("_commits/*.json")))
+    assert commits[0] == commits[1]
     features = Store(spark, output_dir).read("user_features")
     assert_matches_definition(features, "user_features_incremental", data_dir)
 
@@ -107,6 +110,32 @@ def test_features_catch_up_with_a_table_that_another_job_changed(spark, awkward,
     assert_matches_definition(features, "user_features_incremental", data_dir)
 
 
+@pytest.mark.side_by_side
+def test_without_deliveries_nobody_changes_segment(spark, awkward, tmp_path):
+    for table in ("users_raw", "orders_raw", "events_raw"):
+        add_file(tmp_path, table, awkward[table])
+    users = jobs.warehouse_refresh(spark, str(tmp_path)).collect()
+    assert users and all(user.segment == user.previous_segment for user in users)
+
+
+@pytest.mark.side_by_side
+def test_a_layer_stored_beside_its_inputs_is_rebuilt_and_not_copied(spark, awkward, tmp_path):
+    folder = write_inputs(tmp_path, **awkward | {"orders_raw": awkward["orders_raw"][:300]})
+    for name in ("user_features", "revenue_at_risk"):
+        JOBS[name](spark, folder, folder)
+    add_file(folder, "orders_raw", awkward["orders_raw"][300:])
+    assert_matches_definition(JOBS["user_features"](spark, folder, folder), "user_features", folder)
+    assert_matches_definition(JOBS["churn_risk_users"](spark, folder), "churn_risk_users", folder)
+
+
+@pytest.mark.side_by_side
+def test_deliveries_merge_into_the_table_that_clean_users_stored(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        JOBS["clean_users"](spark, awkward_dir, tmp_path)
+        merged = JOBS["upsert_users"](spark, awkward_dir, tmp_path)
+        assert_matches_definition(merged, "upsert_users", awkward_dir)
+
+
 @pytest.mark.side_by_side
 def test_the_dashboard_stores_every_table_from_an_upload(spark, awkward, awkward_dir, tmp_path):
     (tmp_path / "upload").mkdir()
