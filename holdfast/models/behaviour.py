@@ -3,7 +3,8 @@
 Volume, latency, errors and rows scanned are each turned into a deviation from the form's own
 norm, in units of the form's own noise. How the four usually move together is then learned from all
 forms, and an hour's score is its Mahalanobis distance: more rows and more time is an ordinary
-pair, while more time for the same rows is not.
+pair, while more time for the same rows is not. Latency has a long tail, so no single query makes
+its hour unusual.
 """
 
 from itertools import combinations
@@ -79,6 +80,8 @@ def _observe(log: Records) -> DataFrame:
             F.count_if("failed").alias("errors"),
             *[F.avg(name).alias(name) for name in ("time", "work")],
             *[F.count(name).alias(f"{name}_count") for name in ("time", "work")],
+            F.min("time").alias("least_time"),
+            F.max("time").alias("most_time"),
         )
     )
 
@@ -123,13 +126,17 @@ def _with_deviations(hours: DataFrame, overall_error_rate: float) -> DataFrame:
         "rows_scanned": (F.col("work") - F.col("usual_work")) * F.sqrt("work_count"),
     }
 
-    def in_units_of_noise(signal: str, least_noise: float = 0.0) -> Column:
+    def noise(signal: str) -> Column:
         seen = F.count(signal).over(form)
         spread = _MAD_TO_DEVIATION * F.median(F.abs(signal)).over(form)
-        noise = F.sqrt((seen * spread**2 + _PRIOR_HOURS) / (seen + _PRIOR_HOURS))
-        deviation = F.col(signal) / F.greatest(noise, F.lit(least_noise))
-        return F.zeroifnull(deviation).alias(f"{signal}_deviation")
+        return F.sqrt((seen * spread**2 + _PRIOR_HOURS) / (seen + _PRIOR_HOURS))
 
+    deviations = {
+        "volume": F.col("volume") / F.greatest(noise("volume"), F.lit(1.0)),
+        "latency": _corroborated_latency(noise("latency")),
+        "errors": _excess_of(errors, F.col("usual_errors")),
+        "rows_scanned": F.col("rows_scanned") / noise("rows_scanned"),
+    }
     return (
         hours.withColumns(norms)
         .withColumns(surprises)
@@ -141,14 +148,21 @@ def _with_deviations(hours: DataFrame, overall_error_rate: float) -> DataFrame:
             errors.alias("error_count"),
             F.exp("time").alias("latency_ms"),
             F.exp("usual_time").alias("usual_latency_ms"),
-            in_units_of_noise("volume", least_noise=1.0),
-            in_units_of_noise("latency"),
-            _excess_of(errors, F.col("usual_errors")).alias("errors_deviation"),
-            in_units_of_noise("rows_scanned"),
+            *[F.zeroifnull(deviations[signal]).alias(f"{signal}_deviation") for signal in SIGNALS],
         )
     )
 
 
+def _corroborated_latency(noise: Column) -> Column:
+    """The latency deviation, beyond the ordinary only if it holds without the extreme query."""
+    mean, usual, n = F.col("time"), F.col("usual_time"), F.col("time_count")
+    extreme = F.when(mean > usual, F.col("most_time")).otherwise(F.col("least_time"))
+    of_the_rest = (F.try_divide(mean * n - extreme, n - 1) - usual) * F.sqrt(n - 1) / noise
+    direction = F.signum("latency")
+    credible = F.greatest(direction * of_the_rest, F.lit(_ORDINARY_DEVIATION))
+    return direction * F.least(F.abs("latency") / noise, credible)
+
+
 def _excess_of(count: Column, expected: Column) -> Column:
     """How far a count of rare events is above expectation: the root of its Poisson deviance."""
     deviance = 2 * (count * F.log(count / expected) - (count - expected))
@@ -157,7 +171,7 @@ def _excess_of(count: Column, expected: Column) -> Column:
 
 def _mahalanobis(judged: DataFrame, deviations: list[str]) -> Column:
     """A row's distance from the centre, given how the deviations of ordinary rows correlate."""
-    ordinary = judged.where(F.greatest(*map(F.abs, deviations)) <= _ORDINARY_DEVIATION)
+    ordinary = judged.where(F.greatest(*map(F.abs, deviations)) < _ORDINARY_DEVIATION)
     pairs = list(combinations(range(len(deviations)), 2))
     found = ordinary.agg(*[_correlation(deviations[i], deviations[j]) for i, j in pairs]).first()
     correlation = np.identity(len(deviations))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.exact import from_hundredths
 from holdfast.monitoring.hourly import has_failed, whole_latency
 from holdfast.operators.quantiles import percentile_amount
-from holdfast.operators.running import Running, with_running_totals
+from holdfast.operators.running import with_running_totals
 from holdfast.operators.selection import overall_percentile
 from holdfast.sources.tables import Records
 
@@ -61,7 +61,7 @@ def time_shares(log: Records) -> DataFrame:
         .agg(F.count("*").alias("query_count"), F.sum("latency").alias("spent"))
     )
     order = [F.desc("spent"), F.asc_nulls_last("fingerprint")]
-    ranked = with_running_totals(forms, order, time_rank=Running(), so_far=Running(F.col("spent")))
+    ranked = with_running_totals(forms, order, time_rank=F.lit(1), so_far=F.col("spent"))
     return ranked.select(
         "fingerprint",
         "query_count",

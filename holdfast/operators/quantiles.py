@@ -71,8 +71,10 @@ def _values_at(
     )
 
     in_band = Window.partitionBy(*by, "_band").orderBy(value)
-    located = join_null_safe(counts, wanted_bands, [*by, "_band"]).withColumn(
-        "_up_to", F.col("_below") + F.sum("_copies").over(in_band)
+    located = (
+        join_null_safe(counts, wanted_bands, [*by, "_band"])
+        .repartition(*by)
+        .withColumn("_up_to", F.col("_below") + F.sum("_copies").over(in_band))
     )
     found = [F.min(F.when(F.col("_up_to") >= position, F.col(value))) for position in positions]
     return located.groupBy(*by, "n", "total").agg(F.array(*found).alias("found"))

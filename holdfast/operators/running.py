@@ -1,12 +1,15 @@
 """Ranks and running totals over a whole table.
 
 A window without partitions sorts the table in one task, and one partitioned by a handful of
-segments is hardly better. Here the table is cut into ordered slices that are numbered side by
+segments is hardly better. Here the table is cut into ordered slices that are worked on side by
 side, and each slice adds what lies before it.
+
+An ``order`` must end in a unique column. Slices are cut on the whole of it, so a value that a
+third of the rows share is split like any other. Their bounds come from a sample, which is why
+the slices are written down before anything counts on them.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,44 +20,54 @@ from holdfast.sources.scratch import materialize
 _SLICE = "_slice"
 
 
-class Running(NamedTuple):
-    """A total to accumulate: of ``amount``, or of rows if there is none.
+def with_row_numbers(
+    frame: DataFrame, order: Sequence[Column], **numberings: Sequence[str]
+) -> DataFrame:
+    """Number the rows from 1 as ``name``, and add the last number as ``name_overall``.
 
-    It restarts for each value of ``within``, which must be columns with a fixed, small set of
-    values such as a segment or a tier.
+    Each numbering restarts for every value of the columns given for it. These must have a fixed,
+    small set of values, such as a segment or a tier. The table is shuffled once for all of them.
     """
-
-    amount: Column | None = None
-    within: tuple[str, ...] = ()
+    rows = _cut_into_slices(frame, order)
+    for name, within in numberings.items():
+        in_order = rows.sortWithinPartitions(*within, *order)
+        rows = in_order.withColumn(name, F.monotonically_increasing_id())
+    sliced = materialize(rows)
+
+    # Ids are consecutive within a slice, and its last row's number is the count of rows so far.
+    shifts = []
+    for name, within in numberings.items():
+        group = Window.partitionBy(*within)
+        so_far = group.orderBy(_SLICE)
+        shifts.append((F.sum("_rows").over(so_far) - F.max(name).over(so_far)).alias(f"_{name}"))
+        shifts.append(F.sum("_rows").over(group).alias(f"{name}_overall"))
+    groups = sorted({column for within in numberings.values() for column in within})
+    last_ids = [F.max(name).alias(name) for name in numberings]
+    cells = _per_slice(sliced, groups, F.count("*").alias("_rows"), *last_ids)
+    offsets = F.broadcast(cells.select(_SLICE, *groups, *shifts))
+    return (
+        join_null_safe(sliced, offsets, [_SLICE, *groups])
+        .withColumns({name: F.col(name) + F.col(f"_{name}") for name in numberings})
+        .drop(_SLICE, *[f"_{name}" for name in numberings])
+    )
 
 
-def with_running_totals(frame: DataFrame, order: Sequence[Column], **totals: Running) -> DataFrame:
-    """Add each total up to and including the row as ``name``, and in all as ``name_overall``.
+def with_running_totals(frame: DataFrame, order: Sequence[Column], **amounts: Column) -> DataFrame:
+    """Sum each amount up to and including the row as ``name``, and in all as ``name_overall``.
 
-    ``order`` must end in a unique column. Slices are cut on the whole of it, so a value that a
-    third of the rows share is split like any other. Amounts must not be null.
+    Amounts must not be null.
     """
-    amounts = {
-        name: F.lit(1) if total.amount is None else total.amount for name, total in totals.items()
-    }
-    groups = sorted({column for total in totals.values() for column in total.within})
-    sliced = _cut_into_slices(frame, order)
-
-    # At most one row per shuffle partition and group, whatever the size of the table.
-    offsets = sliced.groupBy(_SLICE, *groups).agg(
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
-    )
+    sliced = materialize(_cut_into_slices(frame.withColumns(amounts), order))
+    own_slice = Window.partitionBy(_SLICE).orderBy(*order)
+    so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried, running = [], {}
-    for name, total in totals.items():
-        group = Window.partitionBy(*total.within)
-        earlier_slices = group.orderBy(_SLICE).rangeBetween(Window.unboundedPreceding, -1)
-        carried.append(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(name))
-        carried.append(F.sum(name).over(group).alias(f"{name}_overall"))
-        own_slice = Window.partitionBy(_SLICE, *total.within).orderBy(*order)
-        so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running[name] = F.col(name) + F.sum(amounts[name]).over(so_far)
-    offsets = offsets.select(_SLICE, *groups, *carried)
-    return _with_offsets(sliced, offsets, groups).withColumns(running).drop(_SLICE)
+    for name in amounts:
+        carried.append((F.sum(name).over(Window.orderBy(_SLICE)) - F.col(name)).alias(f"_{name}"))
+        carried.append(F.sum(name).over(Window.partitionBy()).alias(f"{name}_overall"))
+        running[name] = F.col(f"_{name}") + F.sum(name).over(so_far)
+    sums = _per_slice(sliced, [], *[F.sum(name).alias(name) for name in amounts])
+    joined = _regroup_with(sliced, sums.select(_SLICE, *carried))
+    return joined.withColumns(running).drop(_SLICE, *[f"_{name}" for name in amounts])
 
 
 def with_dense_rank(frame: DataFrame, value: str, unique: str, name: str) -> DataFrame:
@@ -62,30 +75,33 @@ def with_dense_rank(frame: DataFrame, value: str, unique: str, name: str) -> Dat
 
     The column ``unique`` lets a frequent value run on over several slices.
     """
-    sliced = _cut_into_slices(frame, [F.desc(value), F.asc(unique)])
+    sliced = materialize(_cut_into_slices(frame, [F.desc(value), F.asc(unique)]))
+    spans = _per_slice(
+        sliced,
+        [],
+        F.count_distinct(value).alias("values"),
+        F.max(value).alias("first"),
+        F.min(value).alias("last"),
+    )
     in_order = Window.orderBy(_SLICE)
     runs_on = F.lag("last").over(in_order).eqNullSafe(F.col("first"))
-    offsets = (
-        sliced.groupBy(_SLICE)
-        .agg(
-            F.count_distinct(value).alias("values"),
-            F.max(value).alias("first"),
-            F.min(value).alias("last"),
-        )
-        .withColumn("new_values", F.col("values") - runs_on.cast("long"))
-        .select(_SLICE, (F.sum("new_values").over(in_order) - F.col("values")).alias(name))
+    offsets = spans.withColumn("new_values", F.col("values") - runs_on.cast("long")).select(
+        _SLICE, (F.sum("new_values").over(in_order) - F.col("values")).alias(name)
     )
     in_slice = F.dense_rank().over(Window.partitionBy(_SLICE).orderBy(F.desc(value)))
-    return _with_offsets(sliced, offsets, []).withColumn(name, F.col(name) + in_slice).drop(_SLICE)
+    return _regroup_with(sliced, offsets).withColumn(name, F.col(name) + in_slice).drop(_SLICE)
 
 
 def _cut_into_slices(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Range bounds come from a sample, so the slices are written before anything counts on them."""
-    return materialize(frame.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    return frame.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+
+
+def _per_slice(sliced: DataFrame, groups: Sequence[str], *figures: Column) -> DataFrame:
+    """At most one row per shuffle partition and group, whatever the size of the table."""
+    return sliced.groupBy(_SLICE, *groups).agg(*figures).coalesce(1)
 
 
-def _with_offsets(sliced: DataFrame, offsets: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Give each slice a task and its offsets, which are one row per slice and group."""
+def _regroup_with(sliced: DataFrame, per_slice: DataFrame) -> DataFrame:
+    """Bring each slice into a task of its own, beside its one row of ``per_slice``."""
     tasks = max(len(sliced.inputFiles()), sliced.sparkSession.sparkContext.defaultParallelism)
-    one_task_per_slice = sliced.repartitionById(tasks, _SLICE)
-    return join_null_safe(one_task_per_slice, F.broadcast(offsets), [_SLICE, *groups])
+    return sliced.repartitionById(tasks, _SLICE).join(F.broadcast(per_slice), _SLICE)

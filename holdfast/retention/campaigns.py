@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.clock import day_of
 from holdfast.functions.exact import amount_mean, amount_sum, div, from_hundredths, hundredths
-from holdfast.operators.running import Running, with_running_totals
-from holdfast.sources.scratch import materialize
+from holdfast.operators.running import with_row_numbers, with_running_totals
 from holdfast.sources.tables import Records
 from holdfast.warehouse import rules
 from holdfast.warehouse.revenue import priority_order
@@ -50,7 +49,7 @@ def concentration(risks: DataFrame) -> DataFrame:
         "user_id", "total_revenue", "churn_score", "revenue_at_risk"
     )
     running = with_running_totals(
-        exposed, priority_order(), rank=Running(), cents=Running(hundredths("revenue_at_risk"))
+        exposed, priority_order(), rank=F.lit(1), cents=hundredths("revenue_at_risk")
     )
     return running.select(
         "user_id",
@@ -111,9 +110,9 @@ def draw_holdout(risks: DataFrame, *carried: str, campaign: str = "holdout") ->
     """
     stratum = ("recommended_action", "revenue_tier")
     worked = risks.where(F.col("recommended_action") != rules.IGNORE)
-    targets = materialize(worked.select("user_id", *stratum, *carried))
+    targets = worked.select("user_id", *stratum, *carried)
     by_lot = [F.xxhash64(F.lit(campaign), "user_id").asc(), F.asc("user_id")]
-    drawn = with_running_totals(targets, by_lot, turn=Running(within=stratum))
+    drawn = with_row_numbers(targets, by_lot, turn=stratum)
     places = div(F.col("turn_overall") * HOLDOUT_PERCENT, 100)
     return drawn.select(*targets.columns, (F.col("turn") <= places).alias("is_holdout"))
 

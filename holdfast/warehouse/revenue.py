@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.running import Running, with_running_totals
+from holdfast.operators.running import with_row_numbers
 from holdfast.warehouse import rules
 from holdfast.warehouse.scoring import grade
 
@@ -68,9 +68,6 @@ def priority_order() -> list[Column]:
 def with_ranks(risks: DataFrame) -> DataFrame:
     """The revenue-at-risk table: all customers numbered by priority, overall and per segment."""
     unranked = risks.select(*[column for column in RISK_COLUMNS if column not in RANKS])
-    return with_running_totals(
-        unranked,
-        priority_order(),
-        priority_rank_in_segment=Running(within=("segment",)),
-        global_priority_rank=Running(),
+    return with_row_numbers(
+        unranked, priority_order(), priority_rank_in_segment=["segment"], global_priority_rank=[]
     ).select(*RISK_COLUMNS)

@@ -10,13 +10,16 @@ from holdfast.catalog import JOBS
 from tests.inputs import at, query, write_inputs
 
 START = at("2025-06-02")
-SURGE, SLOW, FAILING, LOCKED, SILENT = 40, 70, 100, 130, 160
+ONE_STRAGGLER, SURGE, SLOW, FAILING, LOCKED, SILENT = 10, 40, 70, 100, 130, 160
 
 
 @pytest.fixture(scope="module")
 def log_dir(tmp_path_factory) -> str:
     chance = random.Random(5)
-    rows = [query(0, START + timedelta(hours=LOCKED), fingerprint="migration")]
+    rows = [
+        query(0, START + timedelta(hours=LOCKED), fingerprint="migration"),
+        query(1, START + timedelta(hours=ONE_STRAGGLER), 3_600_000.0, fingerprint="a"),
+    ]
     for hour in range(180):
         for form in "abcde":
             usual = chance.randrange(18, 23)

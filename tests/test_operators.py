@@ -12,7 +12,7 @@ from holdfast.operators.graphs import connected_components, follow_chains
 from holdfast.operators.joins import SALT, Salting, lookup_join
 from holdfast.operators.nearest import nearest_join
 from holdfast.operators.quantiles import percentiles
-from holdfast.operators.running import Running, with_dense_rank, with_running_totals
+from holdfast.operators.running import with_dense_rank, with_row_numbers, with_running_totals
 from holdfast.operators.runs import find_runs
 from holdfast.operators.selection import overall_percentile, values_at
 from holdfast.sources.tables import small_table
@@ -71,21 +71,21 @@ def test_an_overall_percentile_interpolates_and_needs_a_value(spark):
     assert overall_percentile(spark.range(0), F.col("id"), 95) is None
 
 
-def test_running_totals_continue_across_slices(strained, chance):
+def test_row_numbers_and_running_totals_continue_across_slices(strained, chance):
     rows = [(key, skewed(chance, 50), chance.choice(["a", "b", None])) for key in range(600)]
-    result = with_running_totals(
-        small_table(strained, rows, "key int, value bigint, part string"),
-        [F.desc("value"), F.asc("key")],
-        place=Running(within=("part",)),
-        total=Running(F.col("value")),
-    )
-    expected, places, total = [], Counter(), 0
-    sizes = Counter(part for *_, part in rows)
+    rows += [(600, 99, "only at both ends"), (601, -1, "only at both ends")]
+    frame = small_table(strained, rows, "key int, value bigint, part string")
+    order = [F.desc("value"), F.asc("key")]
+
+    numbers, totals, places, total = [], [], Counter(), 0
+    sizes, overall = Counter(part for *_, part in rows), sum(value for _, value, _ in rows)
     for key, value, part in sorted(rows, key=lambda row: (-row[1], row[0])):
         places[part] += 1
         total += value
-        expected.append((key, places[part], sizes[part], total))
-    assert_same_rows(result.select("key", "place", "place_overall", "total").collect(), expected)
+        numbers.append((key, value, part, places[part], places.total(), sizes[part], len(rows)))
+        totals.append((key, value, part, total, overall))
+    assert_same_rows(with_row_numbers(frame, order, place=["part"], rank=[]).collect(), numbers)
+    assert_same_rows(with_running_totals(frame, order, total=F.col("value")).collect(), totals)
 
 
 def test_a_value_that_fills_several_slices_has_one_dense_rank(strained, chance):

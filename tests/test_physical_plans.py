@@ -40,7 +40,9 @@ def test_the_slowest_runs_are_chosen_before_the_first_shuffle(spark, sample_dir,
 
 def test_only_the_slice_totals_of_a_ranking_meet_in_one_task(spark, sample_dir, plan_of):
     plan = plan_of(Warehouse.open(spark, sample_dir).ranked_risks, "simple")
-    for below in plan.split("Exchange SinglePartition")[1:]:
+    _, *single_tasks = re.split("Exchange SinglePartition|Coalesce 1", plan)
+    assert single_tasks
+    for below in single_tasks:
         assert "HashAggregate(keys=[_slice" in below[: below.index("FileScan")]
 
 
