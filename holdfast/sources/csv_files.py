@@ -42,13 +42,14 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return _strict_reader(spark, schema).csv(path, lineSep=CRLF)
 
 
-def read_upload(
-    spark: SparkSession, path: str, schema: T.StructType, line_end: str = "\n"
-) -> DataFrame:
+def read_upload(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files whose values may span lines; an empty field is null and ``""`` empty text.
 
-    Such files cannot be split, so a large dataset should come as many.
+    Such files cannot be split, so a large dataset should come as many. Their lines must all end
+    alike, in LF or in CRLF; left to guess, Spark would also rewrite the line breaks in values.
     """
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = CRLF if header and header.value.endswith("\r") else "\n"
     # Spark reads "" as null too, unless null is given a spelling, so it gets one no file contains.
     return _strict_reader(spark, schema).csv(path, lineSep=line_end, nullValue=uuid.uuid4().hex)
 

@@ -55,7 +55,10 @@ def stream_slow_query_alerts(
 def stream_error_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Raise a final alert for each closed one-hour window in which a database failed too often."""
+    """Raise a final alert for each closed one-hour window in which a database failed too often.
+
+    The alerts are a plain Parquet folder, so that a notifier can read them as a stream in turn.
+    """
     raised = alerts.error_alerts(stream_table(spark, data_dir, QUERY_LOG, pace))
     return append_stream(Store(spark, output_dir), alerts.ERROR_ALERTS, raised, pace)
 

@@ -137,10 +137,11 @@ def test_deliveries_merge_into_the_table_that_clean_users_stored(spark, awkward_
 
 
 @pytest.mark.side_by_side
-def test_the_dashboard_stores_every_table_from_an_upload(spark, awkward, awkward_dir, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_upload_fills_every_dashboard_table(spark, awkward, awkward_dir, tmp_path, line_end):
     (tmp_path / "upload").mkdir()
     with (tmp_path / "upload/log.csv").open("w", encoding="utf-8", newline="") as file:
-        writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_NOTNULL)
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NOTNULL)
         columns = UPLOADED_QUERY_LOG.columns
         writer.writerows([columns, *([row[c] for c in columns] for row in awkward["query_log"])])
 

@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from holdfast.sources.store import Store
 from holdfast.sources.tables import small_table
