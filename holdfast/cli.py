@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.catalog import JOBS, summary
@@ -23,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (UsageError, SchemaError) as problem:
+    except (UsageError, SchemaError, FileNotFoundError, AnalysisException) as problem:
         parser.exit(2, f"holdfast: {problem}\n")
 
 

@@ -132,7 +132,7 @@ def _update_clean(
         if not tables.has(loader.target):
             loader.start_from(export)
         loader.load_new_files(data_dir)
-    return with_change_type(tables.read(loader.target), export)
+    return with_change_type(tables.read(loader.target), export, table)
 
 
 def _raw_exports(spark: SparkSession, data_dir: str) -> list[Records]:

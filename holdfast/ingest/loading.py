@@ -112,13 +112,18 @@ def delivered_records(spark: SparkSession, data_dir: str, table: Table) -> DataF
     return with_defaults(winning_rows(judged, table), table)
 
 
-def with_change_type(stored: DataFrame, export: Records) -> DataFrame:
+def with_change_type(stored: DataFrame, export: Records, table: Table) -> DataFrame:
     """Mark each stored row as inserted, updated or unchanged since the export.
 
     Only delivered rows can differ, so only they are joined.
     """
     columns, key = export.frame.columns, export.key
-    delivered = stored.where(F.col("file_name").isNotNull())
+    was_delivered = F.col("file_name").isNotNull()
+    if table.immutable:
+        change_type = F.when(was_delivered, "inserted").otherwise("unchanged")
+        return stored.select(*columns, change_type.alias("change_type"))
+
+    delivered = stored.where(was_delivered)
     replaced = replace(export, frame=narrowed_to(export.frame, delivered, [key]))
     originals = replaced.by_key(F.struct(*columns).alias("_original"))
     change_type = (
@@ -127,6 +132,6 @@ def with_change_type(stored: DataFrame, export: Records) -> DataFrame:
         .otherwise("updated")
     )
     return union_all(
-        stored.where(F.col("file_name").isNull()).withColumn("change_type", F.lit("unchanged")),
+        stored.where(~was_delivered).withColumn("change_type", F.lit("unchanged")),
         delivered.join(originals, key, "left").withColumn("change_type", change_type),
     ).select(*columns, "change_type")

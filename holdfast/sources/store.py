@@ -196,8 +196,7 @@ class Store:
         self.spark = spark
         self.root = str(root) if root else scratch_path(spark)
         self._files = Files(spark, self.root)
-        commits = self._files.names(f"{self.root}/_commits", ".json")
-        self._last_seen = int(commits[-1].removesuffix(".json")) if commits else 0
+        self._last_seen = 0
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.root, self._latest()[1])
@@ -237,9 +236,13 @@ class Store:
         return f"{self.root}/_commits/{number:012d}.json"
 
     def _latest(self) -> tuple[int, dict]:
-        number = self._last_seen
-        while self._files.exists(self._commit_path(number + 1)):
-            number += 1
+        # Commits are numbered without gaps, and a stream leaves too many of them to list.
+        number, step = self._last_seen, 1
+        while step:
+            if self._files.exists(self._commit_path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
         self._last_seen = number
         if not number:
             return 0, {"tables": {}, "notes": {}}

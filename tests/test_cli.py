@@ -34,8 +34,10 @@ def test_a_result_can_be_saved(spark, awkward_dir, tmp_path):
         (["slow_queries", "in", "--output", "out"], "keeps no tables"),
         (["clean_users", "in", "--every", "1 minute"], "is not a stream"),
         (["stream_sessions", "in", "--every", "1 minute"], "needs --output"),
+        (["slow_queries", "no-such-folder"], "Path does not exist"),
     ],
 )
+@pytest.mark.usefixtures("spark")
 def test_unsuitable_arguments_are_explained(capsys, arguments, complaint):
     with pytest.raises(SystemExit, match="2"):
         main(["run", *arguments])

@@ -25,9 +25,10 @@ def predictions(job, spark, data_dir) -> dict:
     return {row[0]: row[-1] for row in job(spark, data_dir).collect()}
 
 
-def test_clusters_are_settled_and_tighter_than_the_segments(spark, sample_dir):
-    scores = Warehouse.open(spark, sample_dir).scores.select("user_id", *SUB_SCORES)
-    users = jobs.customer_clusters(spark, sample_dir).join(scores, "user_id").toPandas()
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_clusters_are_settled_and_tighter_than_the_segments(spark, folders, tables):
+    scores = Warehouse.open(spark, folders[tables]).scores.select("user_id", *SUB_SCORES)
+    users = jobs.customer_clusters(spark, folders[tables]).join(scores, "user_id").toPandas()
     columns = list(SUB_SCORES)
     centres = users.groupby("cluster_id")[columns].mean().to_numpy()
     distances = ((users[columns].to_numpy()[:, None] - centres) ** 2).sum(axis=2)

@@ -9,7 +9,7 @@ from holdfast.sources.tables import small_table
 from holdfast.warehouse import jobs, rules
 from holdfast.warehouse.layers import Warehouse
 from holdfast.warehouse.revenue import with_risk
-from holdfast.warehouse.scoring import SUB_SCORES, segment_of, weighted_score
+from holdfast.warehouse.scoring import SUB_SCORES, segment_of, weighted_score, with_scores
 from holdfast.warehouse.views import needs_contact
 from tests.inputs import event, order, user, write_inputs
 
@@ -128,6 +128,22 @@ def test_value_tier_and_action(spark, customer, expected):
     assert with_risk(row).drop(*row.columns).first() == expected
 
 
+@pytest.mark.parametrize(
+    ("customer", "expected"),
+    [
+        ((624, 6, 22_974.05, 9), (91.63, 25.0, 0.0, 40.0, 48.9, "At Risk", 11_234.31, 2808.58)),
+        ((403, 4, 23_694.91, 9), (59.18, 50.0, 0.0, 40.0, 42.17, "At Risk", 9992.14, 2498.04)),
+        ((900, 1, 100.0, 0), (100.0, 87.5, 99.28, 100.0, 96.73, "Churned", 96.73, 24.18)),
+    ],
+)
+def test_from_features_and_bounds_to_revenue_at_risk(spark, customer, expected):
+    bounds = {"p95_recency": 681, "p95_frequency": 8, "p95_revenue": 13_924.351, "p95_events": 15}
+    schema = "recency_days long, frequency long, total_revenue double, total_events long"
+    row = small_table(spark, [customer], schema)
+    scored = with_scores(row, {name: round(bound * 10_000) for name, bound in bounds.items()})
+    assert with_risk(scored).drop(*row.columns).first()[: len(expected)] == expected
+
+
 def test_a_bound_of_zero_leaves_everyone_active_and_ranked_by_id(spark, tmp_path):
     names = [f"u{number:02}" for number in range(30)]
     data_dir = write_inputs(
