@@ -10,7 +10,7 @@ from holdfast.operators.sieve import narrowed_to
 from holdfast.session import concurrently
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records
-from holdfast.warehouse.rules import UNKNOWN_EMAIL
+from holdfast.warehouse.rules import CHURNED, HIGH_RISK, UNKNOWN_EMAIL
 
 
 def account_groups(users: Records, events: Records) -> DataFrame:
@@ -37,6 +37,32 @@ def account_groups(users: Records, events: Records) -> DataFrame:
     )
 
 
+def moves(groups: DataFrame, risks: DataFrame) -> DataFrame:
+    """The seemingly lost customers whose group's most recent buyer is in good standing.
+
+    ``groups`` are the ``account_groups``. A large group hints at a shared device instead.
+    """
+    members = materialize(
+        risks.select("user_id", "segment", "recency_days", "revenue_at_risk").join(
+            groups.where(F.col("group_size") > 1), "user_id"
+        )
+    )
+    lost = (HIGH_RISK, CHURNED)
+    still_buying = (
+        members.groupBy("group_id")
+        .agg(F.min(F.struct("recency_days", "user_id", "segment")).alias("current"))
+        .where(~F.col("current.segment").isin(*lost))
+    )
+    compared = ("user_id", "segment", "recency_days")
+    seemingly_lost = members.where(F.col("segment").isin(*lost))
+    return lookup_join(seemingly_lost, still_buying, ["group_id"]).select(
+        *compared,
+        "revenue_at_risk",
+        *[F.col("current")[name].alias(f"current_{name}") for name in compared],
+        "group_size",
+    )
+
+
 def _address_holders(users: Records) -> DataFrame:
     return (
         users.frame.select("user_id", folded("email").alias("token"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.engagement import active_users
-from holdfast.engagement.accounts import account_groups
+from holdfast.engagement.accounts import account_groups, moves
 from holdfast.engagement.funnel import funnel
 from holdfast.engagement.tracking import match_orders
+from holdfast.session import concurrently
 from holdfast.sources.store import Store
 from holdfast.warehouse.layers import Warehouse
 
@@ -39,3 +40,13 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts that share an e-mail or a session, so that a move is not taken for churn."""
     warehouse = Warehouse.open(spark, data_dir)
     return account_groups(warehouse.users, warehouse.events)
+
+
+def moved_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List customers who look lost but keep buying under a linked account, and need no call."""
+    warehouse = Warehouse.open(spark, data_dir)
+    users, events = warehouse.users, warehouse.events
+    groups, risks = concurrently(
+        spark, lambda: account_groups(users, events), lambda: warehouse.risks
+    )
+    return moves(groups, risks)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.ingest import quality
+from holdfast.ingest.drift import empty_value_drift
 from holdfast.ingest.inference import load_inferred, profile_columns
 from holdfast.ingest.loading import Loader, delivered_records, with_change_type
 from holdfast.ingest.parsing import ORIGIN, count_outcomes, judge_lines, rejected_lines
@@ -116,6 +117,16 @@ def dq_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.value_checks(*_raw_exports(spark, data_dir))
 
 
+def dq_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag delivered files that leave a column empty far more or less often than the export."""
+
+    def check(table: Table) -> DataFrame:
+        lines = read_lines(spark, data_dir, table.deliveries_name)
+        return empty_value_drift(read_records(spark, data_dir, table), lines, table)
+
+    return union_all(*concurrently(spark, *[partial(check, table) for table in SHOP_TABLES]))
+
+
 def _load(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> DataFrame:
     target = f"{table.feed}_delivered"
     with Store(spark, output_dir).transaction() as tables:

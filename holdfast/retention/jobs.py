@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.text import folder_name
 from holdfast.ingest.loading import delivered_records
 from holdfast.retention import campaigns, explanations, history, purchases, validation
+from holdfast.retention.experiences import lapses_after
 from holdfast.session import concurrently
 from holdfast.sources.schemas import ORDERS
 from holdfast.sources.store import Store
@@ -73,6 +74,13 @@ def score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.threshold_tradeoffs(history.scored_outcomes(Warehouse.open(spark, data_dir)))
 
 
+def lapse_by_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare lapse rates by how a buyer's last order went: status, delivery, discount and more."""
+    warehouse = Warehouse.open(spark, data_dir)
+    cutoff = history.backtest_cutoff(warehouse)
+    return lapses_after(history.outcomes(warehouse), warehouse.orders, cutoff)
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the distribution of scores has shifted from each month end to the next."""
     return validation.drift(history.monthly_history(Warehouse.open(spark, data_dir)))

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from holdfast.engagement import jobs as engagement
+from holdfast.engagement.accounts import moves
 from holdfast.retention import jobs as retention
 from holdfast.retention.explanations import rfm_grades
 from holdfast.sources.store import Store
@@ -108,3 +109,18 @@ def test_accounts_link_through_chains_but_not_through_strangers_or_blanks(spark,
         ("d", "d", 1),
         ("e", "e", 1),
     ]
+
+
+def test_a_customer_has_moved_only_if_the_linked_account_is_doing_well(spark):
+    groups = small_table(
+        spark,
+        [("a", "a", 2), ("b", "a", 2), ("c", "c", 2), ("d", "c", 2), ("e", "e", 1)],
+        "user_id string, group_id string, group_size long",
+    )
+    lost = [(name, "Churned", 500, 9.0) for name in "ace"]
+    risks = small_table(
+        spark,
+        [*lost, ("b", "Active", 3, 1.0), ("d", "High Risk", 300, 1.0)],
+        "user_id string, segment string, recency_days long, revenue_at_risk double",
+    )
+    assert moves(groups, risks).collect() == [("a", "Churned", 500, 9.0, "b", "Active", 3, 2)]

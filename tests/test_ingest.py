@@ -6,7 +6,7 @@ from holdfast.ingest import jobs
 from holdfast.sources.schemas import EVENTS
 from holdfast.sources.store import Store
 from tests.compare import assert_matches_definition, assert_same_rows
-from tests.inputs import add_file, at, delivery, write_csv_files, write_inputs
+from tests.inputs import add_file, at, delivery, event, write_csv_files, write_inputs
 
 pytestmark = pytest.mark.side_by_side
 
@@ -63,6 +63,17 @@ def test_a_folder_of_files_loads_like_a_landing_table_in_any_order(
     assert_matches_definition(loaded, "load_orders_csv", awkward_dir)
 
 
+def test_a_file_that_stops_filling_a_column_has_drifted(spark, tmp_path):
+    usual = [event(str(number), "u", "2025-01-01", platform="web") for number in range(50)]
+    blanked = [row | {"platform": None} for row in usual]
+    lines = delivery("1.csv", EVENTS, usual) + delivery("2.csv", EVENTS, blanked)
+    data_dir = write_inputs(tmp_path, events_raw=usual, events_csv=lines)
+    assert_same_rows(
+        jobs.dq_delivery_drift(spark, data_dir).where("has_drifted").collect(),
+        [("events", "2.csv", "platform", 50, 1.0, 0.0, 10.0, True)],
+    )
+
+
 def test_a_dataset_without_a_schema_gets_usable_names_and_the_types_that_fit(spark, tmp_path):
     rows = [f"{n},{n}.5,2025-01-01 00:00:{n:02},x" for n in range(19)]
     folder = tmp_path / "things_csv"
