@@ -1,11 +1,12 @@
 """Carrying deliveries into the clean tables and the features without starting over.
 
-Only the users whom a delivery touches get new features. Their events are added to their totals.
-Orders can be corrected or moved to another buyer, and a last order date cannot be subtracted, so
-buyers whose orders changed have theirs counted again. History is scanned for the delivered keys
-and users, but not shuffled.
+Only the users whom a delivery touches get new features. Their events are added to their totals,
+and a new user adopts the events that came before their account. Orders can be corrected or moved
+to another buyer, and a last order date cannot be subtracted, so buyers whose orders changed have
+theirs counted again. History is scanned for the delivered keys and users, but not shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.ingest.loading import Loader
-from holdfast.operators.joins import lookup_join, union_all
+from holdfast.operators.joins import union_all
 from holdfast.operators.sieve import absent_from, narrowed_to, with_keys_of, without_keys_of
 from holdfast.plans.build import features_are_current, rebuild_features, store_features
 from holdfast.session import concurrently
@@ -56,14 +57,16 @@ def apply_deliveries(tables: Transaction, data_dir: str) -> None:
     )
 
     previous = narrowed_to(stored, touched, _USER).join(touched, _USER)
-    recounted = features.order_totals(_of_users(now.orders, touched.where("recount")))
+    recounted = _totals_of(touched.where("recount"), now.orders, features.order_totals)
     of_orders = union_all(recounted, previous.where("NOT recount").select(*recounted.columns))
 
-    gained = _gained_engagement(old_events, events, touched.where("is_new"))
-    so_far = previous.select(*gained.columns)
-    of_events = add_up([gained, so_far], _USER, {"last_event_date": F.max})
+    gained = _delivered_engagement(old_events, events)
+    adopted = _totals_of(touched.where("is_new"), old_events, features.event_totals)
+    parts = [previous.select(*gained.columns), gained, adopted]
+    of_events = add_up(parts, _USER, {"last_event_date": F.max})
 
-    renewed = features.user_totals(_of_users(now.users, touched), of_orders, of_events)
+    accounts = replace(now.users, frame=with_keys_of(now.users.frame, touched, _USER))
+    renewed = features.user_totals(accounts, of_orders, of_events)
     everyone = union_all(without_keys_of(stored, touched, _USER), renewed)
     store_features(tables, features.as_of_snapshot(everyone, snapshot_date))
 
@@ -90,17 +93,16 @@ def _touched_users(
     )
 
 
-def _of_users(records: Records, users: DataFrame) -> Records:
-    candidates = narrowed_to(records.frame, users, _USER)
-    return replace(records, frame=lookup_join(candidates, users.select(_USER), _USER, "left_semi"))
+def _totals_of(
+    users: DataFrame, history: Records, totals: Callable[[Records], DataFrame]
+) -> DataFrame:
+    """Some users' totals over all history. Joining only the totals keeps a busy user harmless."""
+    candidates = replace(history, frame=narrowed_to(history.frame, users, _USER))
+    return totals(candidates).join(users, _USER, "left_semi")
 
 
-def _gained_engagement(old: Records, delivered: DataFrame, newcomers: DataFrame) -> DataFrame:
-    """Totals of the delivered events, and of the old ones whose user has only now turned up."""
+def _delivered_engagement(old: Records, delivered: DataFrame) -> DataFrame:
+    """Totals of the delivered events, counting only the sessions that began with them."""
     added = replace(old, frame=delivered.select(*EVENTS.columns))
-    adopted = _of_users(old, newcomers)
     new_sessions = absent_from(features.user_sessions(added), old.frame, [*_USER, "session_id"])
-    return features.event_totals(
-        replace(added, frame=union_all(added.frame, adopted.frame)),
-        union_all(new_sessions, features.user_sessions(adopted)),
-    )
+    return features.event_totals(added, new_sessions)

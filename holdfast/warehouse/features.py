@@ -80,16 +80,13 @@ def user_sessions(events: Records) -> DataFrame:
     return events.having("user_id", "session_id").frame.select("user_id", "session_id").distinct()
 
 
-def event_totals(events: Records, sessions: DataFrame) -> DataFrame:
-    """Engagement of each user who has events, counting the given ``user_sessions``."""
-    rows = events.having("user_id").unique(
-        "user_id",
-        "event_ts",
-        "duration_sec",
-        F.array_position(F.lit(list(rules.EVENT_FEATURES.values())), F.col("event_type")).alias(
-            "kind"
-        ),
-    )
+def event_totals(events: Records, sessions: DataFrame | None = None) -> DataFrame:
+    """Engagement of each user who has events, counting all their sessions or the given ones."""
+    if sessions is None:
+        sessions = user_sessions(events)
+    kinds = F.lit(list(rules.EVENT_FEATURES.values()))
+    own_kind = F.array_position(kinds, F.col("event_type")).alias("kind")
+    rows = events.having("user_id").unique("user_id", "event_ts", "duration_sec", own_kind)
     totals = rows.groupBy("user_id").agg(
         F.count("*").alias("total_events"),
         F.zeroifnull(F.sum("duration_sec")).alias("total_time_sec"),
@@ -146,5 +143,5 @@ def build_features(
     users: Records, orders: Records, events: Records, snapshot_date: date | None
 ) -> DataFrame:
     """The feature table: one row per user, with or without orders and events."""
-    totals = user_totals(users, order_totals(orders), event_totals(events, user_sessions(events)))
+    totals = user_totals(users, order_totals(orders), event_totals(events))
     return as_of_snapshot(totals, snapshot_date)
