@@ -45,7 +45,8 @@ def _orphaned_rows(users: Records, records: Records, *columns: str) -> DataFrame
     """The unknown ids are found first. While they are few, only their rows are shuffled."""
     attributed = records.having("user_id")
     ids = attributed.frame.select("user_id")
-    unknown = materialize(ids.distinct().join(users.keys(), "user_id", "left_anti"))
+    marked = ids.distinct().join(users.keys().withColumn("known", F.lit(True)), "user_id", "left")
+    unknown = materialize(marked.where(F.col("known").isNull()).select("user_id"))
     rows = attributed.unique("user_id", *columns)
     return lookup_join(rows, unknown, ["user_id"], "left_semi", keys_like=ids)
 

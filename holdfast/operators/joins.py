@@ -75,7 +75,7 @@ class Salting:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark knows ``frame`` to be under the session's broadcast threshold."""
+    """Whether ``frame``, going by the size of its files, is under the broadcast threshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
@@ -89,12 +89,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``lookup`` with few rows per key.
 
-    A lookup under the broadcast threshold is left for Spark to broadcast. A larger one is
-    shuffled with the hot keys salted. They are measured on ``keys_like`` if that is cheaper to
-    read than ``rows``. ``how`` is inner, left, left_semi or left_anti.
+    A lookup under the broadcast threshold is broadcast. A larger one is shuffled with the hot
+    keys salted. They are measured on ``keys_like`` if that is cheaper to read than ``rows``.
+    ``how`` is inner, left, left_semi or left_anti.
     """
     if fits_broadcast(lookup):
-        return rows.join(lookup, list(key), how)
+        # Without the hint, adaptive execution may still turn this into a shuffle, unsalted.
+        return rows.join(F.broadcast(lookup), list(key), how)
     salting = Salting.measure(rows if keys_like is None else keys_like, key)
     if not salting.hot_hashes:
         return rows.join(lookup, list(key), how)

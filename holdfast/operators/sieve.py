@@ -23,22 +23,23 @@ def narrowed_to(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     """The stored rows whose key occurs in ``changes``, and perhaps some others, by a mere scan."""
     keys = changes.select(*key)
     if fits_broadcast(keys):
-        return join_null_safe(stored, keys, key, "left_semi")
+        return join_null_safe(stored, F.broadcast(keys), key, "left_semi")
     return _sift(stored, keys, "left_semi")
 
 
 def with_keys_of(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Exactly the stored rows whose key occurs in ``changes``."""
     keys = changes.select(*key)
-    candidates = stored if fits_broadcast(keys) else _sift(stored, keys, "left_semi")
-    return join_null_safe(candidates, keys, key, "left_semi")
+    if fits_broadcast(keys):
+        return join_null_safe(stored, F.broadcast(keys), key, "left_semi")
+    return join_null_safe(_sift(stored, keys, "left_semi"), keys, key, "left_semi")
 
 
 def without_keys_of(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Exactly the stored rows whose key does not occur in ``changes``."""
     keys = changes.select(*key)
     if fits_broadcast(keys):
-        return join_null_safe(stored, keys, key, "left_anti")
+        return join_null_safe(stored, F.broadcast(keys), key, "left_anti")
     false_alarms = join_null_safe(_sift(stored, keys, "left_semi"), keys, key, "left_anti")
     return union_all(_sift(stored, keys, "left_anti"), false_alarms)
 

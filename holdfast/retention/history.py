@@ -129,7 +129,7 @@ def _totals_by_span(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     in_order = Window.partitionBy("user_id").orderBy("period")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        per_period.join(warehouse.users.keys(), "user_id", "left_semi")
+        per_period.join(warehouse.users.keys(), "user_id")
         .select(
             "user_id",
             F.col("period").alias("first_period"),

@@ -65,7 +65,7 @@ def monthly_movement(users: Records, orders: Records) -> DataFrame:
     arrival = F.when(before.isNull(), "new").when(before == month - 1, "retained")
     buyers = (
         _buying_months(orders)
-        .join(users.keys(), "user_id", "left_semi")
+        .join(users.keys(), "user_id")
         .select(
             month,
             "cents",

@@ -74,7 +74,11 @@ class Records:
         return rows.distinct() if self.has_copies else rows
 
     def keys(self) -> DataFrame:
-        """Every key once."""
+        """Every key once.
+
+        Join aggregates to it with an inner or left join. Spark may move a semi or anti join below
+        the aggregate, where one key can still hold most of the rows.
+        """
         keys = self.frame.select(self.key)
         return keys.distinct() if self.has_copies else keys
 

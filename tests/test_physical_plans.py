@@ -61,3 +61,16 @@ def test_only_the_slice_totals_of_a_ranking_meet_in_one_task(spark, sample_dir,
 def test_no_step_pairs_all_rows_runs_in_one_task_or_in_python(strained, sample_dir, plan_of, name):
     plan = plan_of(JOBS[name](strained, sample_dir))
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Broadcast", plan)
+
+
+@pytest.mark.parametrize("name", ["revenue_leakage", "monthly_revenue_movement", "dq_value_checks"])
+def test_orders_are_not_shuffled_by_user_when_the_users_only_seemed_small(
+    spark, sample_dir, plan_of, name
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    result = JOBS[name](session, sample_dir)
+    result.collect()
+    by_user = r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(user_id#\d+, \d+\)"
+    for shuffled in re.findall(by_user, plan_of(result)):
+        assert not re.search("order_id|category|status", shuffled)
