@@ -2,7 +2,7 @@
 
 Each pass counts the values in cells that share their leading bits, so tasks exchange nothing but
 histograms of bounded size. The counts tell which cells hold the wanted positions, and the next
-pass divides only those. Two passes settle values up to 16 million, and five settle any.
+pass divides only those. Two passes settle values up to a million, and three up to 17 billion.
 """
 
 from bisect import bisect_left
@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The first pass has under 15,000 cells per measure, later ones 65,536 per wanted position.
-_FIRST_BITS = 8
-_MORE_BITS = 16
+# The first pass has under 4,000 cells per measure, later ones 16,384 per wanted position.
+_FIRST_BITS = 6
+_MORE_BITS = 14
 
 
 class Selected(NamedTuple):

@@ -1,5 +1,7 @@
 """The five business views, and the action list in its published layout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ from holdfast.warehouse import rules
 from holdfast.warehouse.scoring import SUB_SCORES
 
 
-def _with_contacts(shortlist: DataFrame, users: Records) -> DataFrame:
-    """Add name and e-mail to a list of limited length; the users are scanned, not shuffled."""
-    contacts = users.frame.select("user_id", "name", "email")
-    return contacts.join(F.broadcast(shortlist), "user_id").distinct()
+def _shortlist(rows: DataFrame, users: Records, order: Sequence[Column], length: int) -> DataFrame:
+    """The first rows in order, with name and e-mail. The users are scanned, not shuffled."""
+    first = F.broadcast(rows.orderBy(*order).limit(length))
+    named = users.frame.select("user_id", "name", "email").join(first, "user_id").distinct()
+    return named.coalesce(1).orderBy(*order)
 
 
 def needs_contact() -> Column:
@@ -31,32 +34,24 @@ def needs_contact() -> Column:
 
 def action_list(ranked_risks: DataFrame, users: Records) -> DataFrame:
     """The customers to contact first. ``rank`` is that among all customers, so it has gaps."""
-    first = (
-        ranked_risks.where(needs_contact())
-        .orderBy("global_priority_rank")
-        .limit(rules.ACTION_LIST_LENGTH)
-    )
-    return (
-        _with_contacts(first, users)
-        .select(
-            F.col("global_priority_rank").alias("rank"),
-            "user_id",
-            "name",
-            "email",
-            "plan",
-            "country",
-            "segment",
-            "churn_score",
-            "total_revenue",
-            "revenue_at_risk",
-            "potential_recovery_value",
-            "recommended_action",
-            "recency_days",
-            "frequency",
-            "avg_order_value",
-            "revenue_tier",
-        )
-        .orderBy("rank")
+    ranked = ranked_risks.where(needs_contact()).withColumnRenamed("global_priority_rank", "rank")
+    return _shortlist(ranked, users, [F.asc("rank")], rules.ACTION_LIST_LENGTH).select(
+        "rank",
+        "user_id",
+        "name",
+        "email",
+        "plan",
+        "country",
+        "segment",
+        "churn_score",
+        "total_revenue",
+        "revenue_at_risk",
+        "potential_recovery_value",
+        "recommended_action",
+        "recency_days",
+        "frequency",
+        "avg_order_value",
+        "revenue_tier",
     )
 
 
@@ -115,23 +110,18 @@ def vip_list(scores: DataFrame, users: Records, threshold: Column) -> DataFrame:
 def win_back_list(risks: DataFrame, users: Records) -> DataFrame:
     """The churned customers with the most revenue to recover."""
     order = [F.desc("potential_recovery_value"), F.asc("user_id")]
-    first = (
-        risks.where(F.col("recommended_action") == rules.WIN_BACK)
-        .select(
-            "user_id",
-            "plan",
-            "country",
-            "total_revenue",
-            "recency_days",
-            "churn_score",
-            "revenue_at_risk",
-            "potential_recovery_value",
-            "recommended_action",
-        )
-        .orderBy(*order)
-        .limit(rules.WIN_BACK_LIST_LENGTH)
+    targets = risks.where(F.col("recommended_action") == rules.WIN_BACK).select(
+        "user_id",
+        "plan",
+        "country",
+        "total_revenue",
+        "recency_days",
+        "churn_score",
+        "revenue_at_risk",
+        "potential_recovery_value",
+        "recommended_action",
     )
-    return _with_contacts(first, users).orderBy(*order)
+    return _shortlist(targets, users, order, rules.WIN_BACK_LIST_LENGTH)
 
 
 def loss_order() -> list[Column]:
@@ -139,7 +129,7 @@ def loss_order() -> list[Column]:
 
 
 def loss_summary(risks: DataFrame) -> DataFrame:
-    """Customers, revenue, revenue at risk and possible recovery per segment."""
+    """Customers, revenue, revenue at risk and possible recovery for each of the four segments."""
     revenue = hundredths("total_revenue")
     return (
         risks.groupBy("segment")
@@ -151,6 +141,7 @@ def loss_summary(risks: DataFrame) -> DataFrame:
             amount_sum(hundredths("potential_recovery_value")).alias("total_potential_recovery"),
             rounded_mean(revenue).alias("avg_customer_revenue"),
         )
+        .coalesce(1)
         .orderBy(*loss_order())
     )
 
