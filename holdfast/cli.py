@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,9 @@ class UsageError(ValueError):
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
         options.command(options)
     except (UsageError, SchemaError, FileNotFoundError, AnalysisException) as problem:
@@ -30,6 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description=__doc__)
+    parser.add_argument("--verbose", action="store_true", help="log writes, commits and hot keys")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="show every job").set_defaults(command=_list)
 

@@ -1,5 +1,6 @@
 """Joins for hot keys and null keys."""
 
+import logging
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ HOT_SHARE = 0.002
 PIECES_PER_PARTITION = 16
 MAX_SALTS = 8192
 
+_log = logging.getLogger(__name__)
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames by column name; a column that a frame lacks is null there."""
@@ -56,6 +59,7 @@ class Salting:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hottest = max((count for _, count in frequent), default=1)
         pieces = 1 + PIECES_PER_PARTITION * partitions * hottest // max(total, 1)
+        _log.info("%d hot values of %s, with up to %d of %d rows", len(hot), key, hottest, total)
         return cls(dict(rows.select(*key).dtypes), hot, min(pieces, hottest, MAX_SALTS))
 
     def _is_hot(self) -> Column:

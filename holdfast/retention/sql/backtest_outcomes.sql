@@ -1,10 +1,20 @@
-WITH all_orders AS (FROM orders_raw), all_events AS (FROM events_raw),
+WITH cutoff AS (SELECT ${snapshot_date} - 180 AS as_of_date),
+earlier_orders AS (FROM orders_raw WHERE created_at::DATE <= (FROM cutoff)),
+earlier_events AS (FROM events_raw WHERE event_ts::DATE <= (FROM cutoff)),
 later AS (
     SELECT user_id, sum(revenue) AS revenue
     FROM ${counted_orders}
-    WHERE ${snapshot_date} - order_date BETWEEN 0 AND 179
+    WHERE order_date - (FROM cutoff) BETWEEN 1 AND 180
     GROUP BY 1
 ),
-scored AS (FROM (SELECT ${snapshot_date} - 180 AS as_of_date), LATERAL ${scores_as_of})
-SELECT scored.*, later.user_id IS NULL AS lapsed, coalesce(revenue, 0)::DOUBLE AS later_revenue
+scored AS MATERIALIZED (
+    WITH orders_raw AS (FROM earlier_orders), events_raw AS (FROM earlier_events)
+    SELECT user_id, recency_days, frequency, total_revenue, total_events, churn_score, segment
+    FROM ${churn_scores}
+)
+SELECT
+    (FROM cutoff) AS as_of_date,
+    scored.*,
+    later.user_id IS NULL AS lapsed,
+    coalesce(revenue, 0)::DOUBLE AS later_revenue
 FROM scored LEFT JOIN later USING (user_id)

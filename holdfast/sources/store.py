@@ -10,6 +10,7 @@ Nothing is ever overwritten or deleted; ``Store.unused_folders`` lists what can
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -30,6 +31,8 @@ MAX_PARTS = 8
 
 _PART_NAME = re.compile("write-[0-9a-f]{32}")
 
+_log = logging.getLogger(__name__)
+
 
 def _new_part_folder(table: str) -> str:
     return f"{table}/write-{uuid.uuid4().hex}"
@@ -162,6 +165,7 @@ class Transaction(Snapshot):
         folder = _new_part_folder(name)
         rows = conform(rows, T.StructType.fromJson(table.schema), name)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
+        _log.info("wrote %s", folder)
         return folder
 
     def _write_keys(self, name: str, table: _Table, rows: DataFrame) -> str:
@@ -220,6 +224,7 @@ class Store:
         yield transaction
         if (after := transaction.as_commit()) != before:
             self._files.create_text(self._commit_path(number + 1), json.dumps(after))
+            _log.info("commit %d in %s, with the notes %s", number + 1, self.root, after["notes"])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or never committed data, safe to delete while no job is running."""

@@ -86,7 +86,8 @@ def event_totals(events: Records, sessions: DataFrame | None = None) -> DataFram
         sessions = user_sessions(events)
     kinds = F.lit(list(rules.EVENT_FEATURES.values()))
     own_kind = F.array_position(kinds, F.col("event_type")).alias("kind")
-    rows = events.having("user_id").unique("user_id", "event_ts", "duration_sec", own_kind)
+    day = day_of("event_ts").alias("day")
+    rows = events.having("user_id").unique("user_id", day, "duration_sec", own_kind)
     totals = rows.groupBy("user_id").agg(
         F.count("*").alias("total_events"),
         F.zeroifnull(F.sum("duration_sec")).alias("total_time_sec"),
@@ -94,7 +95,7 @@ def event_totals(events: Records, sessions: DataFrame | None = None) -> DataFram
             F.count_if(F.col("kind") == kind).alias(feature)
             for kind, feature in enumerate(rules.EVENT_FEATURES, start=1)
         ],
-        day_of(F.max("event_ts")).alias("last_event_date"),
+        F.max("day").alias("last_event_date"),
     )
     session_counts = sessions.groupBy("user_id").agg(F.count("*").alias("total_sessions"))
     return (
