@@ -38,11 +38,14 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a file appear whole or not at all; refuse if the name is taken."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
@@ -62,6 +65,11 @@ class Files:
         """Remove a file or folder that this run created under a name it generated."""
         self._fs.delete(self._path(path), True)
 
+    def create_folder(self, folder: str) -> str:
+        """Make sure that a folder exists, and return its name with the file system's in front."""
+        self._fs.mkdirs(self._path(folder))
+        return self._fs.makeQualified(self._path(folder)).toString()
+
     def create_temporary(self, folder: str) -> None:
         """Create a folder that is removed when this application ends."""
         self._fs.mkdirs(self._path(folder))

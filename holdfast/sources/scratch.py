@@ -36,10 +36,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path whose content lasts until the enclosing scope or the application ends."""
-    return f"{_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder within the shared one, removed when it ends."""
     with _lock:
         shared = shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
