@@ -9,7 +9,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.catalog import JOBS, summary
-from holdfast.plans.build import TABLES, define_views
 from holdfast.session import build_session
 from holdfast.sources.store import Store
 from holdfast.sources.tables import SchemaError
@@ -89,10 +88,7 @@ def _sql(options: argparse.Namespace) -> None:
     tables = Store(_session(), options.store).snapshot()
     if not tables.names():
         raise UsageError(f"{options.store} holds no tables")
-    for name in tables.names():
-        tables.read(name).createOrReplaceTempView(name)
-    if all(map(tables.has, TABLES)):
-        define_views(tables)
+    tables.register()
     _deliver(tables.spark.sql(options.statement), options)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from holdfast.functions.text import folded
 from holdfast.operators.graphs import connected_components
 from holdfast.operators.joins import lookup_join, union_all
-from holdfast.operators.sieve import narrowed_to
 from holdfast.session import concurrently
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records
@@ -78,7 +77,8 @@ def _session_holders(users: Records, events: Records) -> DataFrame:
         .frame.select("user_id", F.col("session_id").alias("token"))
         .where(F.col("token") != "")
     )
-    holders = materialize(narrowed_to(visits, _shared_tokens(visits), ["token"]).distinct())
+    shared = lookup_join(visits, _shared_tokens(visits).select("token"), ["token"], "left_semi")
+    holders = materialize(shared.distinct())
     return lookup_join(holders, users.keys(), ["user_id"], "left_semi")
 
 

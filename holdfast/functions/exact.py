@@ -1,21 +1,41 @@
 """Exact arithmetic on amounts with two decimals.
 
 Money, latencies and scores are doubles in the tables but whole hundredths in between. Sums then
-do not depend on how rows are partitioned, and a half is recognised as a half when rounding.
-A 64-bit sum of hundredths holds amounts up to 9e16.
+do not depend on how rows are partitioned, and a half is recognised as a half when rounding. That
+holds up to 9e13, beyond which a double has no cents; no amount, however absurd, raises an error.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LARGEST_WHOLE = float(2**53)
+_LARGEST_WIDE = 1e30
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def to_cents(amount: Column | str) -> Column:
+    """A two-decimal double as a whole number of hundredths, still a double, to be summed."""
+    return F.rint(as_column(amount) * 100)
+
+
 def hundredths(amount: Column | str) -> Column:
-    """A two-decimal double as a whole number of hundredths."""
-    return F.rint(as_column(amount) * 100).cast("long")
+    """Like ``to_cents`` as an integer, to compare or rank. Amounts beyond 9e13 count as that."""
+    return _within(to_cents(amount), _LARGEST_WHOLE).cast("long")
+
+
+def wide_cents(amount: Column | str) -> Column:
+    """Like ``to_cents`` as a decimal, so that a total is exact again once a huge amount is gone.
+
+    Amounts beyond 1e28 count as that.
+    """
+    return _within(to_cents(amount), _LARGEST_WIDE).cast("decimal(38,0)")
+
+
+def _within(value: Column, limit: float) -> Column:
+    return F.signum(value) * F.least(F.abs(value), F.lit(limit))
 
 
 def from_hundredths(whole: Column | str) -> Column:
@@ -43,7 +63,7 @@ def amount_mean(whole: Column | str) -> Column:
 
 def rounded_mean(whole: Column | str) -> Column:
     """Like ``amount_mean``, rounded to two decimals."""
-    return from_hundredths(scale_rounded(F.sum(whole), 1, F.nullifzero(F.count(whole))))
+    return from_hundredths(F.round(F.avg(whole)))
 
 
 def div(dividend: Column, divisor: Column | int) -> Column:

@@ -1,5 +1,6 @@
 """Entry points for loading deliveries and checking inputs."""
 
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,17 @@ from holdfast.ingest.drift import empty_value_drift
 from holdfast.ingest.inference import load_inferred, profile_columns
 from holdfast.ingest.loading import Loader, delivered_records, with_change_type
 from holdfast.ingest.parsing import ORIGIN, count_outcomes, judge_lines, rejected_lines
+from holdfast.ingest.profiling import profile_values
 from holdfast.ingest.restatements import monthly_restatements
+from holdfast.ingest.versions import HISTORY, update_history
 from holdfast.operators.joins import union_all
 from holdfast.session import concurrently
+from holdfast.sources.csv_files import read_texts
 from holdfast.sources.deliveries import dataset_names, read_lines
 from holdfast.sources.schemas import EVENTS, HEADER_LINE, ORDERS, SHOP_TABLES, USERS, Table
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
-from holdfast.sources.tables import Records, read_records
+from holdfast.sources.tables import Records, read_records, small_table
 from holdfast.warehouse.cleaning import read_clean, read_export
 
 
@@ -58,6 +62,13 @@ def append_events(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _update_clean(spark, data_dir, output_dir, EVENTS)
 
 
+def user_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every version of each user's plan, country and active flag as deliveries arrive."""
+    with Store(spark, output_dir).transaction() as tables:
+        update_history(tables, data_dir)
+    return tables.read(HISTORY)
+
+
 def csv_load_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each delivered file's lines by outcome, and store the rejected ones with the reason."""
     verdicts, headers = [], []
@@ -84,16 +95,35 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_auto_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load every dataset whose name ends in ``_csv`` into a table of its inferred types."""
+    """Load every ``*.csv`` file and every dataset named ``*_csv`` into a table of inferred types."""
     names = dataset_names(spark, data_dir)
     if not names:
-        raise FileNotFoundError(f"{data_dir} holds no dataset whose name ends in _csv")
+        raise FileNotFoundError(f"{data_dir} holds nothing whose name ends in .csv or _csv")
+    targets = {}
+    for name in names:
+        target = re.sub(r"\W", "_", name)
+        while target in targets:
+            target += "_"
+        targets[target] = name
     with Store(spark, output_dir).transaction() as tables:
 
-        def load(name: str) -> DataFrame:
-            return load_inferred(tables, name, read_lines(spark, data_dir, name))
+        def load(target: str) -> DataFrame:
+            return load_inferred(tables, target, read_lines(spark, data_dir, targets[target]))
+
+        return union_all(*concurrently(spark, *[partial(load, target) for target in targets]))
 
-        return union_all(*concurrently(spark, *[partial(load, name) for name in names]))
+
+def dataset_profile(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """Profile every column of any CSV file, or folder of them: gaps, range and commonest value.
+
+    The dataset is named after the file or folder, and its earlier profile is replaced.
+    """
+    path = str(path).rstrip("/")
+    name = re.sub(r"(?i)\.csv$", "", path.rpartition("/")[2])
+    profile = profile_values(read_texts(spark, path)).select(F.lit(name).alias("dataset"), "*")
+    earlier = small_table(spark, [(name,)], "dataset string")
+    with Store(spark, output_dir).transaction() as tables:
+        return tables.merge("dataset_profile", profile, ["dataset"], removing=earlier)
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +170,7 @@ def _update_clean(
     export = read_export(spark, data_dir, table)
     with Store(spark, output_dir).transaction() as tables:
         loader = Loader.of_clean(tables, table)
-        if not tables.has(loader.target):
-            loader.start_from(export)
+        loader.seed(data_dir)
         loader.load_new_files(data_dir)
     return with_change_type(tables.read(loader.target), export, table)
 

@@ -1,43 +1,55 @@
 """Applying deliveries to stored tables.
 
 Every stored row remembers its origin, which is null for rows of the initial export. A delivered
-row is compared with that, so files may be applied in any order, together or twice.
+row is compared with that, so files may be applied in any order, together or twice. Only the clean
+events are simply added to: an event that is stored there stays, whatever file comes later.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.ingest.parsing import ORIGIN, judge_lines, rejected_lines, winning_rows
-from holdfast.operators.joins import union_all
-from holdfast.operators.sieve import absent_from, narrowed_to
+from holdfast.operators.joins import absent_from, lookup_join, union_all, with_keys_of
 from holdfast.session import concurrently
-from holdfast.sources.deliveries import read_lines
+from holdfast.sources.deliveries import delivered_files, read_lines
 from holdfast.sources.schemas import LINES, Table
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Transaction
 from holdfast.sources.tables import Records
 from holdfast.warehouse.cleaning import read_export, with_defaults
 
+# In how many rows of the export a stored row came; null once a delivery has replaced it.
+EXPORTED_COPIES = "exported_copies"
+
+
+class Changes(NamedTuple):
+    """The rows that a load has stored, and the earlier versions that they displaced."""
+
+    added: DataFrame
+    displaced: DataFrame
+
+    def signed(self) -> DataFrame:
+        """Both, with a ``sign`` of 1 or -1 by which totals can follow them."""
+        added, displaced = (rows.withColumn("sign", F.lit(n)) for rows, n in zip(self, (1, -1)))
+        return union_all(added, displaced)
+
 
 @dataclass(frozen=True)
-class Loader:
-    """Loads records of ``table`` into the stored table ``target``.
+class Intake:
+    """Takes in delivered lines of ``table`` on behalf of the stored table ``target``.
 
-    Rejected lines go to the ``quarantine`` and the names of loaded files to the ``ledger``, in the
-    same commit as the rows.
+    Rejected lines go to the ``quarantine``, and how much of each file was seen to the ``ledger``,
+    in the same commit as whatever is done with the accepted ones.
     """
 
     tables: Transaction
     table: Table
     target: str
 
-    @classmethod
-    def of_clean(cls, tables: Transaction, table: Table) -> "Loader":
-        return cls(tables, table, table.clean_name)
-
     @property
     def quarantine(self) -> str:
         return f"{self.target}_quarantine"
@@ -46,63 +58,108 @@ class Loader:
     def ledger(self) -> str:
         return f"{self.target}_files"
 
-    def start_from(self, export: Records) -> None:
+    def take_new_files[R](self, data_dir: str, apply: Callable[[DataFrame], R]) -> R | None:
+        """Like ``take_lines`` for the files that are new or have grown; None if there are none."""
+        tables, feed = self.tables, self.table.deliveries_name
+        files = delivered_files(tables.spark, data_dir, feed)
+        pending = None
+        if tables.has(self.ledger):
+            seen = tables.read(self.ledger)
+            files = pending = materialize(files.join(seen, files.columns, "left_anti"))
+            if pending.isEmpty():
+                return None
+        lines = read_lines(tables.spark, data_dir, feed, pending)
+        outcome, _ = concurrently(
+            tables.spark,
+            lambda: self.take_lines(lines, apply),
+            lambda: tables.merge(self.ledger, files, ["file_name"]),
+        )
+        return outcome
+
+    def take_lines[R](self, lines: DataFrame, apply: Callable[[DataFrame], R]) -> R:
+        """Pass the judged lines to ``apply``, which must bear getting a line a second time."""
+        tables = self.tables
+        judged = materialize(judge_lines(lines, self.table.schema, self.table.key), tables.spark)
+        rejected = rejected_lines(judged)
+        outcome, _ = concurrently(
+            tables.spark,
+            lambda: apply(judged),
+            lambda: tables.merge(self.quarantine, rejected, ORIGIN, judged, ["file_name"]),
+        )
+        return outcome
+
+
+class Loader(Intake):
+    """Keeps the winning version of each record in ``target``."""
+
+    @classmethod
+    def of_clean(cls, tables: Transaction, table: Table) -> "Loader":
+        return (_Appender if table.immutable else cls)(tables, table, table.clean_name)
+
+    def start_from(self, export: Records) -> DataFrame:
         """Make the export the whole table, as if nothing had been delivered yet."""
-        no_origin = {column: F.lit(None).cast(LINES[column].dataType) for column in ORIGIN}
-        self.tables.replace(self.target, export.unique().withColumns(no_origin))
         self.tables.forget(self.quarantine, self.ledger)
+        return self.tables.replace(self.target, _as_stored(export))
 
     def seed(self, data_dir: str) -> None:
-        """Start from the raw export in ``data_dir``, unless the table exists."""
+        """Start from the raw export in ``data_dir``, laid out for loads, unless the table exists."""
         if not self.tables.has(self.target):
-            self.start_from(read_export(self.tables.spark, data_dir, self.table))
-
-    def load_new_files(self, data_dir: str) -> DataFrame:
-        """Apply the delivered files that were not loaded before, and return the rows stored."""
-        loaded = self.tables.read(self.ledger) if self.tables.has(self.ledger) else None
-        lines = read_lines(self.tables.spark, data_dir, self.table.deliveries_name, loaded)
-        if loaded is not None and lines.isEmpty():
-            return self.tables.read(self.target).limit(0)
-        store = self._append if self.table.immutable else self._merge
-        stored, _ = concurrently(
-            self.tables.spark,
-            lambda: self._load(lines, store),
-            lambda: self.tables.append(self.ledger, lines.select("file_name").distinct()),
-        )
-        return stored
-
-    def merge_lines(self, lines: DataFrame) -> DataFrame:
-        """Apply lines that may come in any order, and return the rows stored."""
-        return self._load(lines, self._merge)
-
-    def _load(self, lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        verdicts = judge_lines(lines, self.table.schema, self.table.key)
-        judged = materialize(verdicts, self.tables.spark)
-        stored, _ = concurrently(
-            self.tables.spark,
-            lambda: store(with_defaults(winning_rows(judged, self.table), self.table)),
-            lambda: self.tables.append(self.quarantine, rejected_lines(judged)),
-        )
-        return stored
+            self._store(_as_stored(read_export(self.tables.spark, data_dir, self.table)))
+
+    def load_new_files(self, data_dir: str) -> Changes:
+        """Apply what was delivered since the last load."""
+        changes = self.take_new_files(data_dir, self._load)
+        nothing = self.tables.read(self.target).limit(0)
+        return changes or Changes(nothing, nothing)
+
+    def load_lines(self, lines: DataFrame) -> Changes:
+        return self.take_lines(lines, self._load)
 
-    def _append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose key is new."""
+    def _load(self, judged: DataFrame) -> Changes:
+        rows = with_defaults(winning_rows(judged, self.table), self.table)
+        rivals = rows.limit(0)
         if self.tables.has(self.target):
-            rows = absent_from(rows, self.tables.read(self.target), [self.table.key])
+            like_stored = union_all(self.tables.read(self.target).limit(0), rows)
+            rows, rivals = self._prevailing(materialize(like_stored))
+        added = self._store(rows)
+        return Changes(added, with_keys_of(rivals, added, [self.table.key]))
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        return self.tables.merge(self.target, rows, [self.table.key])
+
+    def _prevailing(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that no stored version beats, and the stored versions of all."""
+        key = self.table.key
+        rivals = materialize(with_keys_of(self.tables.read_near(self.target, rows), rows, [key]))
+        delivered = rivals.where(F.col("file_name").isNotNull()).select(
+            F.col(key).alias("_key"), F.struct(*ORIGIN).alias("_origin")
+        )
+        theirs, ours = F.col("_origin"), F.struct(*ORIGIN)
+        beaten = theirs < ours if self.table.immutable else theirs > ours
+        return rows.join(delivered, (F.col(key) == F.col("_key")) & beaten, "left_anti"), rivals
+
+
+class _Appender(Loader):
+    """Adds the records whose key is new and never rewrites any, which suits the largest table."""
+
+    def _store(self, rows: DataFrame) -> DataFrame:
         return self.tables.append(self.target, rows)
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        """Add or substitute the rows that no stored version beats."""
+    def _prevailing(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One pass over the stored keys, in which Parquet statistics skip those out of range."""
         key = self.table.key
-        if self.tables.has(self.target):
-            delivered = self.tables.read(self.target).where(F.col("file_name").isNotNull())
-            rivals = narrowed_to(delivered, rows, [key]).select(
-                F.col(key).alias("_key"), F.struct(*ORIGIN).alias("_origin")
-            )
-            theirs, ours = F.col("_origin"), F.struct(*ORIGIN)
-            beaten = theirs <= ours if self.table.immutable else theirs >= ours
-            rows = rows.join(rivals, (F.col(key) == F.col("_key")) & beaten, "left_anti")
-        return self.tables.merge(self.target, rows, [key])
+        span = rows.agg(F.min(key), F.max(key)).first()
+        in_range = self.tables.read(self.target).where(F.col(key).between(*span))
+        return absent_from(rows, in_range, [key]), rows.limit(0)
+
+
+def no_origin() -> dict[str, Column]:
+    """The origin of a row that comes from the export."""
+    return {column: F.lit(None).cast(LINES[column].dataType) for column in ORIGIN}
+
+
+def _as_stored(export: Records) -> DataFrame:
+    return export.counted(EXPORTED_COPIES).withColumns(no_origin())
 
 
 def delivered_records(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -124,8 +181,8 @@ def with_change_type(stored: DataFrame, export: Records, table: Table) -> DataFr
         return stored.select(*columns, change_type.alias("change_type"))
 
     delivered = stored.where(was_delivered)
-    replaced = replace(export, frame=narrowed_to(export.frame, delivered, [key]))
-    originals = replaced.by_key(F.struct(*columns).alias("_original"))
+    replaced = lookup_join(export.frame, delivered.select(key), [key], "left_semi")
+    originals = replace(export, frame=replaced).by_key(F.struct(*columns).alias("_original"))
     change_type = (
         F.when(F.col("_original").isNull(), "inserted")
         .when(F.col("_original") == F.struct(*columns), "unchanged")

@@ -5,24 +5,29 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.exact import amount_sum_or_zero, hundredths
+from holdfast.functions.exact import amount_sum_or_zero, to_cents
 from holdfast.functions.text import folded
 from holdfast.operators.joins import lookup_join, union_all
 from holdfast.session import concurrently
-from holdfast.sources.schemas import EVENTS, ORDERS, USERS, Table
+from holdfast.sources.schemas import EVENTS, ORDERS, SHOP_TABLES, USERS, Table
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records
 from holdfast.warehouse import rules
 
 
-def repeated_keys(users: Records, orders: Records, events: Records) -> DataFrame:
-    """Every primary key that is in more than one row, with the number of its copies."""
+def repeated_keys(*exports: Records) -> DataFrame:
+    """Every primary key that is in more than one row of users, orders or events, and how often."""
+    copies = F.count("*").alias("copies")
+    return report_copies(*[export.frame.groupBy(export.key).agg(copies) for export in exports])
+
+
+def report_copies(*counted: DataFrame) -> DataFrame:
+    """Like ``repeated_keys``, from tables that have one row per key and its number of ``copies``."""
     reports = [
-        records.frame.groupBy(F.col(table.key).alias("key_value"))
-        .agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(_name_of(table), "*")
-        for table, records in ((USERS, users), (ORDERS, orders), (EVENTS, events))
+        rows.where("copies > 1").select(
+            _name_of(table), F.col(table.key).alias("key_value"), "copies"
+        )
+        for table, rows in zip(SHOP_TABLES, counted, strict=True)
     ]
     return union_all(*reports)
 
@@ -34,7 +39,7 @@ def orphans(users: Records, orders: Records, events: Records) -> DataFrame:
         lambda: _orphaned_rows(users, orders, "created_at", "status", "net_amount"),
         lambda: _orphaned_rows(users, events, "event_ts"),
     )
-    lost = F.when(F.col("status").isin(*rules.COUNTED_STATUSES), hundredths("net_amount"))
+    lost = F.when(F.col("status").isin(*rules.COUNTED_STATUSES), to_cents("net_amount"))
     return union_all(
         _per_user(of_orders, ORDERS, "created_at", amount_sum_or_zero(lost).alias("lost_revenue")),
         _per_user(of_events, EVENTS, "event_ts"),

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.clock import month_index, month_label
-from holdfast.functions.exact import amount_sum_or_zero, hundredths
-from holdfast.operators.joins import union_all
-from holdfast.operators.sieve import with_keys_of
+from holdfast.functions.exact import amount_sum_or_zero, wide_cents
+from holdfast.operators.joins import lookup_join, union_all
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records
 from holdfast.warehouse.rules import COUNTED_STATUSES
@@ -22,8 +21,8 @@ def monthly_restatements(export: Records, delivered: DataFrame) -> DataFrame:
     """
     bookings = export.with_columns(**_booking())
     delivered = materialize(delivered.withColumns(_booking()).select("order_id", *_booking()))
-    corrected = replace(bookings, frame=with_keys_of(bookings.frame, delivered, ["order_id"]))
-    originals = materialize(corrected.unique(*_booking()))
+    corrected = lookup_join(bookings.frame, delivered.select("order_id"), ["order_id"], "left_semi")
+    originals = materialize(replace(bookings, frame=corrected).unique(*_booking()))
 
     cents = F.col("cents")
     known = originals.select("order_id", F.lit("corrected").alias("part"))
@@ -47,4 +46,4 @@ def monthly_restatements(export: Records, delivered: DataFrame) -> DataFrame:
 def _booking() -> dict[str, Column]:
     """The month of an order and the cents that it counts for, if any."""
     counts = F.col("status").isin(*COUNTED_STATUSES)
-    return {"month": month_index("created_at"), "cents": F.when(counts, hundredths("net_amount"))}
+    return {"month": month_index("created_at"), "cents": F.when(counts, wide_cents("net_amount"))}

@@ -7,7 +7,6 @@ from holdfast.functions.clock import HOUR, MINUTE, from_micros, hour_start, micr
 from holdfast.functions.exact import floor_div
 from holdfast.operators.graphs import follow_chains
 from holdfast.operators.joins import lookup_join
-from holdfast.operators.sieve import narrowed_to
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records
 
@@ -95,7 +94,7 @@ def lock_chains(log: Records) -> DataFrame:
     unblocked = log.frame.where(F.col("blocked_by").isNull()).select(
         F.col("query_id").alias("root"), "fingerprint", F.lit(True).alias("logged")
     )
-    heads = narrowed_to(unblocked, victims, ["root"]).distinct()
+    heads = lookup_join(unblocked, victims.select("root"), ["root"], "left_semi").distinct()
     roots = materialize(victims.join(heads, "root", "left"))
 
     outcome = F.when(F.col("root").isNull(), "cycle").when(F.col("logged"), "resolved")

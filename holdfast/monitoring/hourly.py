@@ -25,10 +25,14 @@ def has_failed() -> Column:
 
 
 def all_hours(log: Records) -> DataFrame:
-    """Every ``hour`` from the first query's to the last one's, unfolded a day at a time."""
+    """Every ``hour`` from the first query's to the last one's.
+
+    One placeholder date stretches this over decades, so the days are dealt out before they unfold.
+    """
     first, last = hour_index(F.min("started_at")), hour_index(F.max("started_at"))
-    days = log.frame.agg(F.sequence(first, last, F.lit(24)).alias("starts"), last.alias("last"))
-    return days.select(F.explode("starts").alias("start"), "last").select(
+    span = log.frame.agg(F.sequence(first, last, F.lit(24)).alias("starts"), last.alias("last"))
+    days = span.select(F.explode("starts").alias("start"), "last")
+    return days.repartition(days.sparkSession.sparkContext.defaultParallelism, "start").select(
         F.explode(F.sequence("start", F.least(F.col("start") + 23, "last"))).alias("hour")
     )
 

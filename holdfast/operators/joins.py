@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-# A key is hot from this share of the rows on, so at most 1 / HOT_SHARE keys can be.
-HOT_SHARE = 0.002
+# A key is hot from this share of an average partition on, unless it has only a few rows.
+HOT_SHARE_OF_PARTITION = 0.25
+LEAST_HOT_ROWS = 32
 
 # The hottest key is cut into pieces of which this many make an average partition.
 PIECES_PER_PARTITION = 16
 MAX_SALTS = 8192
 
+_LARGEST_SKETCH = 1_000_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -50,13 +53,13 @@ class Salting:
 
         Keys are recognised by hash. A miss or a collision costs balance, never a row.
         """
-        most = round(1 / HOT_SHARE)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most = min(round(partitions / HOT_SHARE_OF_PARTITION), _LARGEST_SKETCH // 8)
         total, frequent = rows.agg(
             F.count("*"),
-            F.call_function("approx_top_k", F.xxhash64(*key), F.lit(most), F.lit(4 * most)),
+            F.call_function("approx_top_k", F.xxhash64(*key), F.lit(most), F.lit(8 * most)),
         ).first()
-        hot = tuple(item for item, count in frequent if count >= max(total * HOT_SHARE, 2))
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = tuple(item for item, count in frequent if count >= max(total / most, LEAST_HOT_ROWS))
         hottest = max((count for _, count in frequent), default=1)
         pieces = 1 + PIECES_PER_PARTITION * partitions * hottest // max(total, 1)
         _log.info("%d hot values of %s, with up to %d of %d rows", len(hot), key, hottest, total)
@@ -84,6 +87,21 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def with_keys_of(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows, of which a key has few, whose key occurs in ``changes``; null counts."""
+    return join_null_safe(stored, changes.select(*key), key, "left_semi")
+
+
+def without_keys_of(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that ``with_keys_of`` leaves out."""
+    return join_null_safe(stored, changes.select(*key), key, "left_anti")
+
+
+def absent_from(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes whose key is not stored. While they are few, stored keys are not shuffled."""
+    return without_keys_of(changes, with_keys_of(stored.select(*key), changes, key), key)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,21 +1,22 @@
 """Building the warehouse from the raw exports, layer by layer."""
 
-from collections.abc import Mapping
+import hashlib
 from functools import partial
+from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.exact import amount_sum_or_zero, hundredths
+from holdfast.functions.exact import amount_sum_or_zero, to_cents
 from holdfast.ingest import quality
-from holdfast.ingest.loading import Loader
+from holdfast.ingest.loading import EXPORTED_COPIES, Loader
 from holdfast.operators.joins import union_all
 from holdfast.session import concurrently
 from holdfast.sources.schemas import SHOP_TABLES
 from holdfast.sources.store import Snapshot, Transaction
 from holdfast.sources.tables import Records
-from holdfast.warehouse import views
-from holdfast.warehouse.cleaning import read_export
+from holdfast.warehouse import rules, views
+from holdfast.warehouse.cleaning import read_clean, read_export
 from holdfast.warehouse.exports import export_action_list, export_loss_summary
 from holdfast.warehouse.layers import (
     BOUNDS_NOTE,
@@ -24,6 +25,7 @@ from holdfast.warehouse.layers import (
     RISKS,
     SCORES,
     SOURCES_NOTE,
+    VIP_RANKS,
     Warehouse,
     retire,
 )
@@ -32,15 +34,30 @@ from holdfast.warehouse.scoring import SCORE_COLUMNS
 # Each buyer's segment by the exports alone, which later refreshes are compared with.
 INITIAL_SEGMENTS = "initial_segments"
 TABLES = (*(table.clean_name for table in SHOP_TABLES), *LAYERS)
+VIEWS = (
+    "churn_risk_users",
+    "vip_customers",
+    "reengagement_targets",
+    "revenue_loss_summary",
+    "cohort_revenue_analysis",
+)
+
 
+def build_warehouse(tables: Transaction, data_dir: str) -> None:
+    """Store everything. All schemas are checked and all files listed before any work."""
+    spark = tables.spark
+    exports = concurrently(spark, *[partial(read_export, spark, data_dir, t) for t in SHOP_TABLES])
+    _store_clean_tables(tables, exports)
 
-def read_exports(tables: Snapshot, data_dir: str) -> list[Records]:
-    """Users, orders and events. All schemas are checked and all files listed before any work."""
-    steps = [partial(read_export, tables.spark, data_dir, table) for table in SHOP_TABLES]
-    return concurrently(tables.spark, *steps)
+    def store_layers() -> None:
+        retire(tables, FEATURES)
+        store_features(tables, Warehouse(tables).features)
+        store_scores(tables, initial=True)
 
+    concurrently(spark, store_layers, partial(_store_quality_reports, tables))
 
-def store_clean_tables(tables: Transaction, exports: list[Records]) -> None:
+
+def _store_clean_tables(tables: Transaction, exports: list[Records]) -> None:
     steps = [
         partial(Loader.of_clean(tables, table).start_from, export)
         for table, export in zip(SHOP_TABLES, exports, strict=True)
@@ -48,33 +65,40 @@ def store_clean_tables(tables: Transaction, exports: list[Records]) -> None:
     concurrently(tables.spark, *steps)
 
 
-def store_quality_reports(tables: Transaction, exports: list[Records]) -> None:
+def _store_quality_reports(tables: Transaction) -> None:
+    """The copies were counted as they were dropped, so the exports are not read again."""
+    counted = [
+        tables.read(table.clean_name).withColumnRenamed(EXPORTED_COPIES, "copies")
+        for table in SHOP_TABLES
+    ]
+    clean = [read_clean(tables, table) for table in SHOP_TABLES]
     concurrently(
         tables.spark,
-        lambda: tables.replace("repeated_keys", quality.repeated_keys(*exports)),
-        lambda: tables.replace("orphans", quality.orphans(*exports)),
+        lambda: tables.replace("repeated_keys", quality.report_copies(*counted)),
+        lambda: tables.replace("orphans", quality.orphans(*clean)),
     )
 
 
-def _clean_state(tables: Snapshot) -> list[list[str]]:
-    return [tables.version(table.clean_name) for table in SHOP_TABLES]
+def clean_state(tables: Snapshot) -> str:
+    """A digest that changes whenever one of the clean tables does."""
+    folders = [tables.folders(table.clean_name) for table in SHOP_TABLES]
+    return hashlib.sha256(repr(folders).encode()).hexdigest()
 
 
 def features_are_current(tables: Snapshot) -> bool:
     """Whether the stored features reflect the clean tables, which other jobs may have changed."""
-    return tables.has(FEATURES) and tables.notes.get(SOURCES_NOTE) == _clean_state(tables)
+    return tables.has(FEATURES) and tables.notes.get(SOURCES_NOTE) == clean_state(tables)
 
 
 def store_features(tables: Transaction, features: DataFrame) -> None:
-    """Store the features of the clean tables as they are now, and retire what rested on the old."""
-    retire(tables, FEATURES)
     tables.replace(FEATURES, features)
-    tables.notes[SOURCES_NOTE] = _clean_state(tables)
+    note_features(tables)
 
 
-def rebuild_features(tables: Transaction) -> None:
-    retire(tables, FEATURES)
-    store_features(tables, Warehouse(tables).features)
+def note_features(tables: Transaction) -> None:
+    """Record that the features now reflect the clean tables, and retire what rested on the old."""
+    retire(tables, SCORES)
+    tables.notes[SOURCES_NOTE] = clean_state(tables)
 
 
 def before_deliveries(tables: Snapshot, data_dir: str) -> Warehouse:
@@ -87,16 +111,27 @@ def store_initial_segments(tables: Transaction, warehouse: Warehouse) -> None:
     tables.replace(INITIAL_SEGMENTS, warehouse.scores.select("user_id", "segment"))
 
 
-def store_scores(tables: Transaction) -> None:
-    """Score the stored features, and store the scores, their bounds and the revenue at risk."""
+def store_scores(tables: Transaction, initial: bool = False) -> None:
+    """Score the stored features, and store all that follows from the scores, and the views.
+
+    The VIP ranks get a table, because a percentile and a rank over all customers are too costly
+    to be worked out whenever their view is read.
+    """
     warehouse = Warehouse(tables)
-    tables.notes[BOUNDS_NOTE] = warehouse.bounds
-    scores = warehouse.scores.select(*SCORE_COLUMNS)
+    tables.notes[BOUNDS_NOTE], threshold = concurrently(
+        tables.spark, lambda: warehouse.bounds, lambda: views.vip_threshold(warehouse.profiles)
+    )
+    scores = warehouse.scores
     concurrently(
         tables.spark,
-        lambda: tables.replace(SCORES, scores),
         lambda: tables.replace(RISKS, warehouse.ranked_risks),
+        lambda: tables.replace(VIP_RANKS, views.vip_ranks(scores, threshold)),
+        lambda: tables.replace(SCORES, scores.select(*SCORE_COLUMNS)),
+        *[partial(store_initial_segments, tables, warehouse)] * initial,
     )
+    for name in VIEWS:
+        template = resources.files(__package__).joinpath(f"views/{name}.sql").read_text()
+        tables.views[name] = template.format_map(vars(rules))
 
 
 def export_reports(tables: Snapshot) -> list[str]:
@@ -111,32 +146,16 @@ def export_reports(tables: Snapshot) -> list[str]:
     )
 
 
-def define_views(tables: Snapshot) -> dict[str, DataFrame]:
-    """Make the six stored tables and the five business views available to ``spark.sql``."""
-    warehouse = Warehouse(tables)
-    risks, users = warehouse.ranked_risks, warehouse.users
-    threshold = views.vip_threshold(warehouse.profiles)
-    objects = {name: tables.read(name) for name in TABLES} | {
-        "churn_risk_users": views.action_list(risks, users),
-        "vip_customers": views.vip_list(warehouse.scores, users, threshold),
-        "reengagement_targets": views.win_back_list(risks, users),
-        "revenue_loss_summary": views.loss_summary(risks),
-        "cohort_revenue_analysis": views.cohort_summary(warehouse.scores),
-    }
-    for name, rows in objects.items():
-        rows.createOrReplaceTempView(name)
-    return objects
-
-
-def control_totals(objects: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of each object and, if it has any, its revenue."""
+def control_totals(tables: Snapshot) -> DataFrame:
+    """The rows of each stored table and view and, if it has any, its revenue."""
     reports = []
-    for name, rows in objects.items():
+    for name, rows in tables.register([*TABLES, VIP_RANKS]).items():
         revenue = [
-            amount_sum_or_zero(hundredths(column)).alias("total_revenue")
+            amount_sum_or_zero(to_cents(column)).alias("total_revenue")
             for column in ("total_revenue", "net_amount")
             if column in rows.columns
         ]
         count = F.count("*").alias("row_count")
-        reports.append(rows.agg(F.lit(name).alias("object_name"), count, *revenue))
+        if name != VIP_RANKS:
+            reports.append(rows.agg(F.lit(name).alias("object_name"), count, *revenue))
     return union_all(*reports)

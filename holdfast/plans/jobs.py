@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.plans import build
+from holdfast.plans import build, publication
 from holdfast.plans.dashboard import refresh_dashboard
 from holdfast.plans.refresh import apply_deliveries, ensure_features
 from holdfast.session import concurrently
 from holdfast.sources.csv_files import read_upload
 from holdfast.sources.schemas import UPLOADED_QUERY_LOG
+from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Records
 from holdfast.warehouse.layers import FEATURES, RISKS, Warehouse
@@ -20,19 +21,13 @@ def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     summary are exported. All tables appear in one commit, so a stopped run is simply run again.
     """
     with Store(spark, output_dir).transaction() as tables:
-        exports = build.read_exports(tables, data_dir)
-
-        def store_layers() -> None:
-            build.store_clean_tables(tables, exports)
-            build.rebuild_features(tables)
-            build.store_scores(tables)
-            build.store_initial_segments(tables, Warehouse(tables))
-
-        concurrently(spark, store_layers, lambda: build.store_quality_reports(tables, exports))
-    objects, _ = concurrently(
-        spark, lambda: build.define_views(tables), lambda: build.export_reports(tables)
+        build.build_warehouse(tables, data_dir)
+    totals, _ = concurrently(
+        spark,
+        lambda: materialize(build.control_totals(tables)),
+        lambda: build.export_reports(tables),
     )
-    return build.control_totals(objects)
+    return totals
 
 
 def warehouse_refresh(
@@ -52,7 +47,7 @@ def warehouse_refresh(
                 build.store_initial_segments(tables, build.before_deliveries(before, data_dir))
 
         concurrently(spark, record_first_segments, lambda: apply_deliveries(tables, data_dir))
-        if not tables.has(RISKS):
+        if not tables.views:
             build.store_scores(tables)
     build.export_reports(tables)
 
@@ -73,6 +68,26 @@ def warehouse_refresh(
     )
 
 
+def warehouse_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the warehouse as plain Parquet tables and SQL views that any client can open.
+
+    A warehouse that does not exist yet is built and published first. It is then refreshed and
+    published again. Returns figures per column, as a new session reads them from the publication.
+    """
+    store = Store(spark, output_dir)
+    if not store.snapshot().names():
+        with store.transaction() as tables:
+            build.build_warehouse(tables, data_dir)
+        publication.publish(tables)
+    warehouse_refresh(spark, data_dir, store.root)
+    publication.publish(store.snapshot())
+    published = publication.open_published(spark.newSession(), store.root)
+    objects = {name: published[name] for name in (*build.TABLES, *build.VIEWS)}
+    return materialize(publication.column_totals(objects), spark)
+
+
 def user_features_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,46 +1,62 @@
-"""Carrying deliveries into the clean tables and the features without starting over.
+"""Carrying deliveries into the clean tables and the features without reading the history.
 
-Only the users whom a delivery touches get new features. Their events are added to their totals,
-and a new user adopts the events that came before their account. Orders can be corrected or moved
-to another buyer, and a last order date cannot be subtracted, so buyers whose orders changed have
-theirs counted again. History is scanned for the delivered keys and users, but not shuffled.
+Beside the features lie the totals that they follow from: engagement per user and the sessions
+counted so far, counted orders per buyer and day, and completed orders per day. These are kept for
+unknown users too, who may get an account later. A corrected order is taken back from its day,
+which is why the days are kept: a last order date cannot be subtracted.
+
+A delivery reads and rewrites the partitions of these tables that it touches. Of the events it reads
+nothing but the keys, once.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.clock import day_of
+from holdfast.functions.exact import amount_sum, wide_cents
 from holdfast.ingest.loading import Loader
-from holdfast.operators.joins import union_all
-from holdfast.operators.sieve import absent_from, narrowed_to, with_keys_of, without_keys_of
-from holdfast.plans.build import features_are_current, rebuild_features, store_features
+from holdfast.operators.joins import union_all, with_keys_of, without_keys_of
+from holdfast.plans.build import clean_state, features_are_current, note_features, store_features
 from holdfast.session import concurrently
-from holdfast.sources.schemas import EVENTS, ORDERS, SHOP_TABLES
+from holdfast.sources.schemas import EVENTS, ORDERS, SHOP_TABLES, USERS
 from holdfast.sources.scratch import materialize
-from holdfast.sources.store import Transaction
+from holdfast.sources.store import Snapshot, Transaction
 from holdfast.sources.tables import Records
-from holdfast.sources.totals import add_up
-from holdfast.warehouse import features
+from holdfast.sources.totals import added_to_stored
+from holdfast.warehouse import features, rules
 from holdfast.warehouse.cleaning import read_clean
-from holdfast.warehouse.layers import FEATURES, Warehouse
+from holdfast.warehouse.engagement import add_engagement, sessions_table
+from holdfast.warehouse.layers import FEATURES
+
+ENGAGEMENT, BUYER_DAYS, COMPLETED_DAYS = "user_engagement", "buyer_days", "completed_days"
 
-_USER = ["user_id"]
+_TOTALS_NOTE = "total_sources"
+_USER, _DAY = ["user_id"], ["day"]
 
 
 def ensure_features(tables: Transaction, data_dir: str) -> None:
-    """Create whichever clean table is missing, and the features if they are missing or stale."""
+    """Create whichever clean table is missing, and the totals and features if missing or stale."""
     loaders = [Loader.of_clean(tables, table) for table in SHOP_TABLES]
     concurrently(tables.spark, *[partial(loader.seed, data_dir) for loader in loaders])
+    if tables.notes.get(_TOTALS_NOTE) != clean_state(tables):
+        tables.forget(ENGAGEMENT, sessions_table(ENGAGEMENT), BUYER_DAYS, COMPLETED_DAYS)
+        orders = read_clean(tables, ORDERS).frame.withColumn("sign", F.lit(1))
+        _add_to_totals(tables, orders, read_clean(tables, EVENTS))
     if not features_are_current(tables):
-        rebuild_features(tables)
+        of_orders, of_events = _order_totals(tables.read(BUYER_DAYS)), tables.read(ENGAGEMENT)
+        totals = features.user_totals(read_clean(tables, USERS), of_orders, of_events)
+        tables.forget(FEATURES)
+        tables.merge(FEATURES, features.as_of_snapshot(totals, _snapshot_date(tables)), _USER)
+        note_features(tables)
 
 
 def apply_deliveries(tables: Transaction, data_dir: str) -> None:
-    """Load the files that are new in ``data_dir``, and bring the current features up to date."""
-    old_orders, old_events = read_clean(tables, ORDERS), read_clean(tables, EVENTS)
+    """Load the files that are new in ``data_dir``, and bring ``ensure_features`` up to date."""
+    before = tables.snapshot()
     loaders = [Loader.of_clean(tables, table) for table in SHOP_TABLES]
     users, orders, events = concurrently(
         tables.spark, *[partial(loader.load_new_files, data_dir) for loader in loaders]
@@ -48,61 +64,78 @@ def apply_deliveries(tables: Transaction, data_dir: str) -> None:
     if features_are_current(tables):
         return
 
-    now, stored = Warehouse(tables), tables.read(FEATURES)
-    displaced = with_keys_of(old_orders.frame, orders, [ORDERS.key])
-    touched, snapshot_date = concurrently(
+    named = union_all(*[rows.select(_USER) for rows in (users.added, *orders, events.added)])
+    new_events = Records(events.added, EVENTS.key, has_copies=False)
+    touched, earlier_date, _ = concurrently(
         tables.spark,
-        lambda: materialize(_touched_users(stored, users, union_all(orders, displaced), events)),
-        lambda: now.snapshot_date,
+        lambda: materialize(named.dropna().distinct()),
+        lambda: _snapshot_date(before),
+        lambda: _add_to_totals(tables, orders.signed(), new_events),
     )
 
-    previous = narrowed_to(stored, touched, _USER).join(touched, _USER)
-    recounted = _totals_of(touched.where("recount"), now.orders, features.order_totals)
-    of_orders = union_all(recounted, previous.where("NOT recount").select(*recounted.columns))
+    def of_touched(name: str) -> DataFrame:
+        return with_keys_of(tables.read_near(name, touched), touched, _USER)
 
-    gained = _delivered_engagement(old_events, events)
-    adopted = _totals_of(touched.where("is_new"), old_events, features.event_totals)
-    parts = [previous.select(*gained.columns), gained, adopted]
-    of_events = add_up(parts, _USER, {"last_event_date": F.max})
+    snapshot_date, accounts, days, engagement = concurrently(
+        tables.spark,
+        lambda: _snapshot_date(tables),
+        *[partial(of_touched, name) for name in (USERS.clean_name, BUYER_DAYS, ENGAGEMENT)],
+    )
+    accounts = replace(read_clean(tables, USERS), frame=accounts)
+    renewed = features.user_totals(accounts, _order_totals(days), engagement)
+    if snapshot_date == earlier_date:
+        tables.merge(FEATURES, features.as_of_snapshot(renewed, snapshot_date), _USER)
+        note_features(tables)
+    else:
+        # Everybody's two day counts move, which takes one pass over the features alone.
+        everyone = union_all(without_keys_of(tables.read(FEATURES), touched, _USER), renewed)
+        store_features(tables, features.as_of_snapshot(everyone, snapshot_date))
+
+
+def _add_to_totals(tables: Transaction, signed_orders: DataFrame, events: Records) -> None:
+    sign, status = F.col("sign"), F.col("status")
+    dated = signed_orders.withColumn("day", day_of("created_at"))
+    completed = dated.where(status == rules.COMPLETED).groupBy(_DAY).agg(F.sum(sign).alias("orders"))
+    bought = (
+        dated.where(status.isin(*rules.COUNTED_STATUSES) & F.col("user_id").isNotNull())
+        .groupBy(*_USER, *_DAY)
+        .agg(
+            F.sum(sign).alias("orders"),
+            F.sum(sign * F.col("net_amount").isNotNull().cast("int")).alias("amounts"),
+            F.sum(wide_cents(sign * F.col("net_amount"))).alias("cents"),
+            F.sum(sign * (status == rules.RETURNED).cast("int")).alias("returned"),
+            F.sum(sign * (status == rules.CANCELLED).cast("int")).alias("cancelled"),
+        )
+    )
 
-    accounts = replace(now.users, frame=with_keys_of(now.users.frame, touched, _USER))
-    renewed = features.user_totals(accounts, of_orders, of_events)
-    everyone = union_all(without_keys_of(stored, touched, _USER), renewed)
-    store_features(tables, features.as_of_snapshot(everyone, snapshot_date))
+    def add(name: str, additions: DataFrame, key: list[str]) -> None:
+        tables.merge(name, added_to_stored(tables, name, additions, key), key, spread_by=key[:1])
+
+    concurrently(
+        tables.spark,
+        lambda: add(BUYER_DAYS, bought, [*_USER, *_DAY]),
+        lambda: add(COMPLETED_DAYS, completed, _DAY),
+        lambda: add_engagement(tables, ENGAGEMENT, events),
+    )
+    tables.notes[_TOTALS_NOTE] = clean_state(tables)
 
 
-def _touched_users(
-    stored: DataFrame, users: DataFrame, orders: DataFrame, events: DataFrame
-) -> DataFrame:
-    """Who is named in the changed rows, who ``is_new``, and whose orders need a ``recount``."""
+def _snapshot_date(tables: Snapshot) -> date | None:
+    return tables.read(COMPLETED_DAYS).where("orders > 0").agg(F.max("day")).first()[0]
 
-    def mentions(rows: DataFrame, is_new: bool = False, recount: bool = False) -> DataFrame:
-        flags = {"is_new": F.lit(is_new), "recount": F.lit(recount)}
-        return rows.select("user_id").withColumns(flags)
 
+def _order_totals(buyer_days: DataFrame) -> DataFrame:
+    """``features.order_totals``, from the totals per day."""
     return (
-        union_all(
-            mentions(users),
-            mentions(events),
-            mentions(orders, recount=True),
-            mentions(absent_from(users, stored, _USER), is_new=True, recount=True),
+        buyer_days.where("orders > 0")
+        .groupBy(_USER)
+        .agg(
+            F.sum("orders").alias("frequency"),
+            amount_sum("cents").alias("total_revenue"),
+            F.try_divide(amount_sum("cents"), F.sum("amounts")).alias("avg_order_value"),
+            F.max("day").alias("last_order_date"),
+            F.min("day").alias("first_order_date"),
+            F.sum("returned").alias("return_count"),
+            F.sum("cancelled").alias("cancel_count"),
         )
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.max("is_new").alias("is_new"), F.max("recount").alias("recount"))
     )
-
-
-def _totals_of(
-    users: DataFrame, history: Records, totals: Callable[[Records], DataFrame]
-) -> DataFrame:
-    """Some users' totals over all history. Joining only the totals keeps a busy user harmless."""
-    candidates = replace(history, frame=narrowed_to(history.frame, users, _USER))
-    return totals(candidates).join(users, _USER, "left_semi")
-
-
-def _delivered_engagement(old: Records, delivered: DataFrame) -> DataFrame:
-    """Totals of the delivered events, counting only the sessions that began with them."""
-    added = replace(old, frame=delivered.select(*EVENTS.columns))
-    new_sessions = absent_from(features.user_sessions(added), old.frame, [*_USER, "session_id"])
-    return features.event_totals(added, new_sessions)

@@ -1,12 +1,9 @@
 """Planning campaigns: where the risk lies, who works which customers, and who is left alone."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.clock import day_of
-from holdfast.functions.exact import amount_mean, amount_sum, div, from_hundredths, hundredths
+from holdfast.functions.exact import amount_mean, amount_sum, div, from_hundredths, to_cents
 from holdfast.operators.running import with_row_numbers, with_running_totals
 from holdfast.sources.tables import Records
 from holdfast.warehouse import rules
@@ -26,9 +23,9 @@ def risk_cube(risks: DataFrame) -> DataFrame:
     figures = {
         "customer_count": F.count("*"),
         "churned_users": F.count_if(F.col("segment") == rules.CHURNED),
-        "total_revenue": amount_sum(hundredths("total_revenue")),
-        "total_revenue_at_risk": amount_sum(hundredths("revenue_at_risk")),
-        "avg_churn_score": amount_mean(hundredths("churn_score")),
+        "total_revenue": amount_sum(to_cents("total_revenue")),
+        "total_revenue_at_risk": amount_sum(to_cents("revenue_at_risk")),
+        "avg_churn_score": amount_mean(to_cents("churn_score")),
     }
     return (
         risks.cube(*dimensions)
@@ -49,7 +46,7 @@ def concentration(risks: DataFrame) -> DataFrame:
         "user_id", "total_revenue", "churn_score", "revenue_at_risk"
     )
     running = with_running_totals(
-        exposed, priority_order(), rank=F.lit(1), cents=hundredths("revenue_at_risk")
+        exposed, priority_order(), rank=F.lit(1), cents=to_cents("revenue_at_risk")
     )
     return running.select(
         "user_id",
@@ -115,45 +112,3 @@ def draw_holdout(risks: DataFrame, *carried: str, campaign: str = "holdout") ->
     drawn = with_row_numbers(targets, by_lot, turn=stratum)
     places = div(F.col("turn_overall") * HOLDOUT_PERCENT, 100)
     return drawn.select(*targets.columns, (F.col("turn") <= places).alias("is_holdout"))
-
-
-def measure_lift(drawn: DataFrame, orders: DataFrame, scored_on: date | None) -> DataFrame:
-    """Per action, what contacted customers did after ``scored_on`` beyond the control group.
-
-    ``z_score`` tests the difference in the share who completed an order. ``recovery_rate`` is the
-    extra revenue per contacted customer over their mean revenue at risk: the measured counterpart
-    of the assumed 25 percent.
-    """
-    since = (F.col("status") == rules.COMPLETED) & (day_of("created_at") > F.lit(scored_on))
-    spending = (
-        orders.where(since)
-        .groupBy("user_id")
-        .agg(F.zeroifnull(F.sum(hundredths("net_amount"))).alias("cents"))
-    )
-    ordered, spent = F.col("cents").isNotNull().cast("int"), F.zeroifnull("cents")
-    held_out = F.col("is_holdout")
-    figures = []
-    for arm, belongs in (("contacted", ~held_out), ("holdout", held_out)):
-        figures += [
-            F.count_if(belongs).alias(f"{arm}_users"),
-            F.avg(F.when(belongs, ordered)).alias(f"{arm}_order_rate"),
-            amount_mean(F.when(belongs, spent)).alias(f"{arm}_revenue_per_user"),
-        ]
-    at_risk = amount_mean(F.when(~held_out, hundredths("revenue_at_risk")))
-    arms = (
-        drawn.join(spending, "user_id", "left")
-        .groupBy("recommended_action")
-        .agg(*figures, F.avg(ordered).alias("pooled"), at_risk.alias("at_risk"))
-    )
-
-    def difference(figure: str) -> Column:
-        return F.col(f"contacted_{figure}") - F.col(f"holdout_{figure}")
-
-    inverse_sizes = sum(F.try_divide(F.lit(1), n) for n in ("contacted_users", "holdout_users"))
-    standard_error = F.sqrt(F.col("pooled") * (1 - F.col("pooled")) * inverse_sizes)
-    return arms.withColumns(
-        {
-            "z_score": F.try_divide(difference("order_rate"), standard_error),
-            "recovery_rate": F.try_divide(difference("revenue_per_user"), "at_risk"),
-        }
-    ).drop("pooled", "at_risk")

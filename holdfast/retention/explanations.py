@@ -5,12 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.exact import amount_mean, amount_sum, amount_sum_or_zero, hundredths
+from holdfast.functions.exact import (
+    amount_mean,
+    amount_sum,
+    amount_sum_or_zero,
+    hundredths,
+    to_cents,
+)
 from holdfast.operators.joins import join_null_safe
 from holdfast.operators.quantiles import percentile_amount, percentiles
 from holdfast.operators.selection import values_at
 from holdfast.warehouse import rules
-from holdfast.warehouse.revenue import exposure, to_cent
+from holdfast.warehouse.revenue import rounded_exposure
 from holdfast.warehouse.rules import FACTORS
 from holdfast.warehouse.scoring import Bounds, is_buyer, segment_of, weighted_score, with_scores
 
@@ -61,7 +67,7 @@ def reweighted(scores: DataFrame, scenarios: Mapping[str, Sequence[int]] = SCENA
         .groupBy("scenario", "current_segment", new_segment)
         .agg(
             F.count("*").alias("user_count"),
-            amount_sum(hundredths(to_cent(exposure("score")))).alias("total_revenue_at_risk"),
+            amount_sum(to_cents(rounded_exposure("score"))).alias("total_revenue_at_risk"),
         )
     )
 

@@ -18,6 +18,7 @@ from holdfast.functions.exact import (
     amount_sum_or_zero,
     from_hundredths,
     hundredths,
+    to_cents,
 )
 from holdfast.operators.joins import union_all
 from holdfast.session import concurrently
@@ -113,7 +114,7 @@ def _totals_by_span(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
         "user_id",
         _period("created_at", days),
         day_of("created_at").alias("day"),
-        hundredths("net_amount").alias("cents"),
+        to_cents("net_amount").alias("cents"),
     )
     events = warehouse.events.having("user_id").where(up_to("event_ts", end))
     per_period = (
@@ -164,7 +165,7 @@ def migrations(history: DataFrame) -> DataFrame:
             F.lead(period).over(own_months).eqNullSafe(period + 1).alias("scored_next"),
         )
         .groupBy("as_of_date", period, "earlier", segment, "scored_next")
-        .agg(F.count("*").alias("users"), F.sum(hundredths("total_revenue")).alias("cents"))
+        .agg(F.count("*").alias("users"), F.sum(to_cents("total_revenue")).alias("cents"))
     )
 
     def move(day: Column, source: Column, target: Column, cents: Column) -> Column:
@@ -236,7 +237,7 @@ def outcomes(warehouse: Warehouse) -> DataFrame:
     since = ~up_to("created_at", cutoff) & up_to("created_at", warehouse.snapshot_date)
     later = (
         counted(warehouse.orders.having("user_id").where(since))
-        .unique("user_id", hundredths("net_amount").alias("cents"))
+        .unique("user_id", to_cents("net_amount").alias("cents"))
         .groupBy("user_id")
         .agg(F.sum("cents").alias("later_cents"), F.lit(False).alias("lapsed"))
     )
@@ -261,6 +262,6 @@ def backtest(scored: DataFrame) -> DataFrame:
         F.count_if("lapsed").alias("lapsed_users"),
         (F.count_if("lapsed") / F.count("*")).alias("lapse_rate"),
         amount_mean(hundredths("churn_score")).alias("avg_churn_score"),
-        amount_sum(hundredths("total_revenue")).alias("earlier_revenue"),
+        amount_sum(to_cents("total_revenue")).alias("earlier_revenue"),
         amount_sum_or_zero("later_cents").alias("later_revenue"),
     )

@@ -6,10 +6,11 @@ from holdfast.functions.text import folder_name
 from holdfast.ingest.loading import delivered_records
 from holdfast.retention import campaigns, explanations, history, purchases, validation
 from holdfast.retention.experiences import lapses_after
+from holdfast.retention.lift import measure_lift
 from holdfast.session import concurrently
-from holdfast.sources.schemas import ORDERS
+from holdfast.sources.schemas import CAMPAIGN_CONTACTS, ORDERS
 from holdfast.sources.store import Store
-from holdfast.sources.tables import small_table
+from holdfast.sources.tables import read_records
 from holdfast.warehouse.layers import Warehouse
 from holdfast.warehouse.scoring import is_buyer
 
@@ -48,10 +49,8 @@ def churn_score_history(
     warehouse = Warehouse.open(spark, data_dir)
     days = history.month_ends_before(warehouse.snapshot_date)
     scores = history.scores_as_of(warehouse, days).select(*history.HISTORY_COLUMNS)
-    dates = small_table(spark, [(day,) for day in days], "as_of_date date")
-    key = dates.columns
     with Store(spark, output_dir).transaction() as tables:
-        return tables.merge("churn_score_history", scores, key, replacing=dates, partition_by=key)
+        return tables.replace_partitions("churn_score_history", scores, "as_of_date", days)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,11 +143,9 @@ def campaign_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare contacted customers with the control group on the orders delivered since scoring."""
+    """Compare contacted customers with the control group on their orders of the next 30 days."""
     warehouse = Warehouse.of_exports(spark, data_dir)
-    drawn, orders = concurrently(
-        spark,
-        lambda: campaigns.draw_holdout(warehouse.risks, "revenue_at_risk"),
-        lambda: delivered_records(spark, data_dir, ORDERS),
+    risks, orders = concurrently(
+        spark, lambda: warehouse.risks, lambda: delivered_records(spark, data_dir, ORDERS)
     )
-    return campaigns.measure_lift(drawn, orders, warehouse.snapshot_date)
+    return measure_lift(read_records(spark, data_dir, CAMPAIGN_CONTACTS).frame, risks, orders)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.clock import day_of, month_index, month_label
-from holdfast.functions.exact import amount_sum, from_hundredths, hundredths
+from holdfast.functions.exact import amount_sum, from_hundredths, to_cents
 from holdfast.operators.joins import lookup_join
 from holdfast.sources.tables import Records
 from holdfast.warehouse import rules
@@ -24,7 +24,7 @@ def leakage(users: Records, orders: Records) -> DataFrame:
         "user_id",
         "category",
         month_index("created_at").alias("month"),
-        hundredths("net_amount").alias("cents"),
+        to_cents("net_amount").alias("cents"),
         (F.col("status") == rules.RETURNED).alias("returned"),
         (F.col("status") == rules.CANCELLED).alias("cancelled"),
     )
@@ -52,7 +52,7 @@ def leakage(users: Records, orders: Records) -> DataFrame:
 def _buying_months(orders: Records) -> DataFrame:
     """One row per buyer and ``month`` in which they ordered, with that month's ``cents``."""
     rows = counted(orders.having("user_id", "created_at")).unique(
-        "user_id", month_index("created_at").alias("month"), hundredths("net_amount").alias("cents")
+        "user_id", month_index("created_at").alias("month"), to_cents("net_amount").alias("cents")
     )
     return rows.groupBy("user_id", "month").agg(F.zeroifnull(F.sum("cents")).alias("cents"))
 

@@ -1,19 +1,11 @@
-WITH bands AS (
-    SELECT
-        least(greatest(floor(churn_score / 5) * 5, 0), 95)::INTEGER AS from_score,
-        count(*) FILTER (lapsed) AS gone,
-        count(*) FILTER (NOT lapsed) AS loyal
-    FROM ${backtest_outcomes}
-    WHERE churn_score IS NOT NULL
-    GROUP BY 1
-)
 SELECT
-    from_score,
-    (sum(gone + loyal) OVER above)::BIGINT AS flagged_users,
-    (sum(gone) OVER above)::BIGINT AS lapsed_users,
-    lapsed_users / flagged_users AS "precision",
-    lapsed_users / nullif(sum(gone) OVER (), 0) AS recall,
-    sum(loyal) OVER above / nullif(sum(loyal) OVER (), 0) AS false_alarm_rate,
-    recall * sum(gone + loyal) OVER () / flagged_users AS lift
-FROM bands
-WINDOW above AS (ORDER BY from_score DESC)
+    from_score::INTEGER AS from_score,
+    count(*) FILTER (churn_score >= from_score) AS flagged_users,
+    count(*) FILTER (churn_score >= from_score AND lapsed) AS lapsed_users,
+    lapsed_users / nullif(flagged_users, 0) AS "precision",
+    lapsed_users / nullif(count(*) FILTER (lapsed), 0) AS recall,
+    (flagged_users - lapsed_users) / nullif(count(*) FILTER (NOT lapsed), 0) AS false_alarm_rate,
+    recall * count(*) / nullif(flagged_users, 0) AS lift
+FROM (SELECT *, unnest(range(0, 100, 5)) AS from_score FROM ${backtest_outcomes})
+WHERE churn_score IS NOT NULL
+GROUP BY from_score

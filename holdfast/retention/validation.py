@@ -19,14 +19,21 @@ def _score_band(width: int) -> Column:
 def threshold_tradeoffs(scored_outcomes: DataFrame) -> DataFrame:
     """Had everyone from a given score on been flagged: how many of them lapsed, of how many.
 
-    ``lift`` is ``precision`` over the lapse rate of all customers.
+    Every threshold has a row, also one that flags nobody new. ``lift`` is ``precision`` over the
+    lapse rate of all scored customers, among whom those with a negative score are never flagged.
     """
+    band = F.when(F.col("churn_score") < 0, -1).otherwise(_score_band(THRESHOLD_STEP))
+    thresholds = F.explode(F.lit(list(range(-THRESHOLD_STEP, 100, THRESHOLD_STEP))))
+    is_own = (F.col("from_score") == F.col("band") * THRESHOLD_STEP).cast("int")
     bands = (
         scored_outcomes.where(F.col("churn_score").isNotNull())
-        .groupBy((_score_band(THRESHOLD_STEP) * THRESHOLD_STEP).alias("from_score"))
+        .groupBy(band.alias("band"))
         .agg(F.count("*").alias("users"), F.count_if("lapsed").alias("lapsed"))
+        .withColumn("from_score", thresholds)
+        .groupBy("from_score")
+        .agg(*[F.sum(is_own * F.col(name)).alias(name) for name in ("users", "lapsed")])
     )
-    # Twenty rows at most are left.
+    # Twenty-one rows at most are left.
     from_here_up, everyone = Window.orderBy(F.desc("from_score")), Window.partitionBy()
     flagged, caught = (F.sum(name).over(from_here_up) for name in ("users", "lapsed"))
     users, lapsed = (F.sum(name).over(everyone) for name in ("users", "lapsed"))
@@ -34,11 +41,11 @@ def threshold_tradeoffs(scored_outcomes: DataFrame) -> DataFrame:
         "from_score",
         flagged.alias("flagged_users"),
         caught.alias("lapsed_users"),
-        (caught / flagged).alias("precision"),
+        F.try_divide(caught, flagged).alias("precision"),
         F.try_divide(caught, lapsed).alias("recall"),
         F.try_divide(flagged - caught, users - lapsed).alias("false_alarm_rate"),
-        F.try_divide(caught / flagged, lapsed / users).alias("lift"),
-    )
+        F.try_divide(F.try_divide(caught, flagged), lapsed / users).alias("lift"),
+    ).where("from_score >= 0")
 
 
 def drift(history: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 
 from holdfast.functions.csv_fields import join_fields
 from holdfast.operators.joins import union_all
-from holdfast.sources.files import Files
+from holdfast.sources.files import Files, literal_path
+from holdfast.sources.scratch import scratch_path
 
 CRLF = "\r\n"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -48,12 +49,27 @@ def read_upload(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     Such files cannot be split, so a large dataset should come as many. Their lines must all end
     alike, in LF or in CRLF; left to guess, Spark would also rewrite the line breaks in values.
     """
-    header = spark.read.text(path, lineSep="\n").first()
-    line_end = CRLF if header and header.value.endswith("\r") else "\n"
+    line_end = _line_end(spark, path)
     # Spark reads "" as null too, unless null is given a spelling, so it gets one no file contains.
     return _strict_reader(spark, schema).csv(path, lineSep=line_end, nullValue=uuid.uuid4().hex)
 
 
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_upload`` for a file or folder of any name and layout, with all columns as text."""
+    if path.rpartition("/")[2].startswith(("_", ".")) or path != literal_path(path):
+        # Spark's CSV reader takes such names for metadata or for patterns, however they are spelt.
+        visible = scratch_path(spark)
+        Files(spark, path).copy(path, visible)
+        path = visible
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"')
+    return reader.csv(path, lineSep=_line_end(spark, path))
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    header = spark.read.text(path, lineSep="\n").first()
+    return CRLF if header and header.value.endswith("\r") else "\n"
+
+
 def _strict_reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
     """A reader that fails on a header or a value that does not fit the schema."""
     return spark.read.schema(schema).options(

@@ -5,11 +5,11 @@ name. Reading line by line keeps a large file splittable, and keeps an open quot
 the records after it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import lookup_join
-from holdfast.sources.files import Files
+from holdfast.sources.files import Files, literal_path
 from holdfast.sources.schemas import LINES
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import conform, small_table, table_path
@@ -20,43 +20,53 @@ def has_landing_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def dataset_names(spark: SparkSession, data_dir: str) -> list[str]:
-    """The folders and landing tables of CSV files, which are named like ``orders_csv``."""
+    """The CSV files, and the folders and landing tables of them, named like ``orders_csv``."""
     names = {entry.removesuffix(".parquet") for entry in Files(spark, data_dir).names(data_dir)}
-    return sorted(name for name in names if name.endswith("_csv"))
+    return sorted(name for name in names if name.lower().endswith(("_csv", ".csv")))
+
+
+def delivered_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Each ``file_name`` with its ``extent``, in lines or bytes, which shows when it has grown."""
+    folder = f"{data_dir}/{name}"
+    if has_landing_table(spark, data_dir, name) or not Files(spark, data_dir).exists(folder):
+        lines = read_lines(spark, data_dir, name)
+        return lines.groupBy("file_name").agg(F.count("*").alias("extent"))
+    listing = spark.read.format("binaryFile").load(literal_path(folder))
+    return listing.select(_file_name(), F.col("length").alias("extent"))
 
 
 def read_lines(
-    spark: SparkSession, data_dir: str, name: str, skipping: DataFrame | None = None
+    spark: SparkSession, data_dir: str, name: str, only: DataFrame | None = None
 ) -> DataFrame:
-    """The lines delivered under ``name``, but for the files in ``skipping.file_name``."""
+    """The lines delivered under ``name``: all, or those of the files in ``only.file_name``."""
     if has_landing_table(spark, data_dir, name):
         lines = conform(spark.read.parquet(table_path(data_dir, name)), LINES, name)
-        if skipping is None:
-            return lines
-        return lookup_join(lines, skipping, ["file_name"], "left_anti")
-
+        return _of_files(lines, only)
     files, folder = Files(spark, data_dir), f"{data_dir}/{name}"
     if files.exists(data_dir) and not files.exists(folder):
         # This feed has had no delivery yet.
         return small_table(spark, [], LINES.toDDL())
-    located = locate_lines(spark.read.text(folder))
-    if skipping is not None:
-        # A filter on the name keeps Spark from opening the other files at all.
-        entries = [(entry,) for entry in files.names(folder)]
-        listing = small_table(spark, entries, "file_name string")
-        new = listing.join(skipping, "file_name", "left_anti")
-        located = located.where(F.col("file_name").isin([row.file_name for row in new.collect()]))
-    return number_lines(spark, located)
+    return number_lines(spark, _of_files(locate_lines(spark.read.text(literal_path(folder))), only))
+
+
+def _of_files(lines: DataFrame, only: DataFrame | None) -> DataFrame:
+    """Names sort in delivery order, so a bound on them keeps Spark from opening the old files."""
+    if only is None:
+        return lines
+    earliest = only.agg(F.min("file_name")).first()[0]
+    recent = lines.where(F.col("file_name") >= F.lit(earliest))
+    return lookup_join(recent, only.select("file_name"), ["file_name"], "left_semi")
+
+
+def _file_name() -> Column:
+    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped_name).alias("file_name")
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Label the rows of a batch or streaming text source with their file and split."""
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.url_decode(escaped_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
+    split = F.col("_metadata.file_block_start").alias("split")
+    return text.select(_file_name(), split, F.col("value").alias("line"))
 
 
 def number_lines(spark: SparkSession, located: DataFrame) -> DataFrame:

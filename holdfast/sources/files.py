@@ -1,10 +1,16 @@
 """The few file operations that Spark has no API for, on whichever file system a path names."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, even if it looks like a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(path))
+
+
 class Files:
     """Hadoop's file system for ``root`` and the paths below it."""
 
@@ -30,6 +36,19 @@ class Files:
         names = [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
         return sorted(name for name in names if name.endswith(suffix))
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """Like ``names`` for the entries that match a pattern, which the JVM picks out."""
+        found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+        return sorted(entry.getPath().getName() for entry in found)
+
+    def copy(self, path: str, target: str) -> None:
+        """Copy a file or folder to a new path on any file system."""
+        target = self._path(target)
+        target_system = target.getFileSystem(self._configuration)
+        self._hadoop.FileUtil.copy(
+            self._fs, self._path(path), target_system, target, False, False, self._configuration
+        )
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -125,6 +125,18 @@ QUERY_LOG = Table(
 )
 UPLOADED_QUERY_LOG = QUERY_LOG.without("table_names")
 
+CAMPAIGN_CONTACTS = Table(
+    "campaign_contacts",
+    "contact_id",
+    _schema(
+        contact_id=_BIGINT,
+        user_id=_TEXT,
+        action=_TEXT,
+        contacted_at=_TIMESTAMP,
+        is_holdout=T.BooleanType(),
+    ),
+)
+
 # Delivered CSV files, one row per line.
 LINES = _schema(file_name=_TEXT, line_no=_BIGINT, line=_TEXT)
 HEADER_LINE = 1

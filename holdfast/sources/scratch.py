@@ -63,9 +63,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Files(spark, folder).remove_own(folder)
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, folder: str | None = None
+) -> DataFrame:
     """Compute ``frame`` once and read it back, in another session if one is given."""
     spark = spark or frame.sparkSession
-    folder = scratch_path(spark)
+    folder = folder or scratch_path(spark)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -3,68 +3,85 @@
 Overwriting Parquet in place leaves half a table behind when a job stops. Here writes go to new
 folders and become visible when a small JSON file naming them appears under ``_commits``. A run
 that stops earlier leaves the previous state intact, and a reader keeps a consistent view while a
-job is writing. A merge writes only the changed rows, so its cost follows the delivery and not the
-table. One job writes to a store at a time.
+job is writing. The named folders hold exactly a table's rows, so any Parquet reader can open them.
 
-Nothing is ever overwritten or deleted; ``Store.unused_folders`` lists what can be cleared away.
+A table that is merged into is partitioned by a hash of some columns, and a merge rewrites only the
+partitions that it touches. One job writes to a store at a time.
 """
 
 import json
 import logging
 import re
+import threading
+import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from holdfast.operators.joins import union_all
-from holdfast.operators.sieve import without_keys_of
+from holdfast.operators.joins import union_all, without_keys_of
 from holdfast.sources.files import Files
-from holdfast.sources.scratch import scratch_path
-from holdfast.sources.tables import conform
+from holdfast.sources.scratch import materialize, scratch_path
+from holdfast.sources.tables import conform, small_table
 
-# A table with more parts than this has its newest, smallest ones rewritten as one.
-MAX_PARTS = 8
+# A merged table is cut so that a partition has about BUCKET_BYTES. While that would make fewer
+# than FEW_BUCKETS, partitions may be as small as LEAST_BUCKET_BYTES.
+BUCKET_BYTES = 64 << 20
+LEAST_BUCKET_BYTES = 32 << 10
+FEW_BUCKETS, MAX_BUCKETS = 32, 1 << 16
 
-_PART_NAME = re.compile("write-[0-9a-f]{32}")
+# How long a running job leaves its own replaced folders to those who may still be reading them.
+GRACE_SECONDS = 3600
+
+_PART = "part"
+_WRITE_NAME = re.compile("write-[0-9a-f]{32}")
 
 _log = logging.getLogger(__name__)
+_registering = threading.Lock()
 
 
-def _new_part_folder(table: str) -> str:
-    return f"{table}/write-{uuid.uuid4().hex}"
+@dataclass(frozen=True)
+class _Table:
+    """A table's columns, its ``folders`` below the root with their bytes, and how it is cut."""
 
+    schema: dict
+    folders: Mapping[str, int] = field(default_factory=dict)
+    spread_by: Sequence[str] = field(default_factory=list)
+    buckets: int = 1
 
-@dataclass(frozen=True)
-class _Part:
-    """One write: a folder of rows, and a folder with the keys of the earlier rows it replaces."""
+    @property
+    def struct(self) -> T.StructType:
+        return T.StructType.fromJson(self.schema)
 
-    rows: str
-    replaces: str | None = None
+    def bucket(self) -> Column:
+        # Equal numbers of different types hash differently.
+        columns = [F.col(name).cast(self.struct[name].dataType) for name in self.spread_by]
+        return F.pmod(F.xxhash64(*columns), F.lit(self.buckets))
 
+    def folders_of(self, labels: Iterable[object]) -> list[str]:
+        names = {f"{_PART}={label}" for label in labels}
+        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
-@dataclass(frozen=True)
-class _Table:
-    schema: dict
-    partition_by: Sequence[str] = ()
-    key: Sequence[str] = ()
-    parts: Sequence[_Part] = ()
+    def folders_near(self, rows: DataFrame) -> list[str]:
+        if self.buckets == 1:
+            return list(self.folders)
+        return self.folders_of(row[0] for row in rows.select(self.bucket()).distinct().collect())
 
 
 class Snapshot:
-    """The tables of a store as of one commit, and the short ``notes`` committed with them."""
+    """The tables of a store as of one commit, with its SQL ``views`` and short ``notes``."""
 
     def __init__(self, spark: SparkSession, root: str, commit: dict):
         self.spark = spark
         self.root = root
+        self.views = dict(commit["views"])
         self.notes = dict(commit["notes"])
-        self._tables = {
-            name: _Table(**{**table, "parts": [_Part(**part) for part in table["parts"]]})
-            for name, table in commit["tables"].items()
-        }
+        self._tables = {name: _Table(**table) for name, table in commit["tables"].items()}
 
     def has(self, name: str) -> bool:
         return name in self._tables
@@ -72,16 +89,29 @@ class Snapshot:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def version(self, name: str) -> list[str]:
-        """The folders below the root that hold a table's rows; every write changes the list.
-
-        A table that was replaced whole is one plain Parquet folder, which any tool can read.
-        """
-        return [part.rows for part in self._table(name).parts]
+    def folders(self, name: str) -> list[str]:
+        """The folders below the root that hold a table's rows; every write changes the list."""
+        return list(self._table(name).folders)
 
     def read(self, name: str) -> DataFrame:
+        return self._scan(self._table(name), self.folders(name))
+
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """Only the partitions that ``rows``, which have the table's spread columns, fall into."""
         table = self._table(name)
-        return self._combine(table, table.parts)
+        return self._scan(table, table.folders_near(rows))
+
+    def register(self, names: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """Make the named tables, or all, and all views known to ``spark.sql``, and return them."""
+        objects = {name: self.read(name) for name in names or self.names()}
+        # Temporary views belong to the session, which other threads may be filling too.
+        with _registering:
+            for name, rows in objects.items():
+                rows.createOrReplaceTempView(f"`{name}`")
+            for name, statement in self.views.items():
+                objects[name] = self.spark.sql(statement)
+                objects[name].createOrReplaceTempView(name)
+        return objects
 
     def forget(self, *names: str) -> None:
         """Take tables out of this view, and of the next commit if there is one. Files stay."""
@@ -93,23 +123,13 @@ class Snapshot:
             raise KeyError(f"{self.root} holds no table {name}")
         return self._tables[name]
 
-    def _load(self, table: _Table, folder: str) -> DataFrame:
-        schema = T.StructType.fromJson(table.schema)
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
-        return rows.select(*schema.names) if table.partition_by else rows
-
-    def _replaced_keys(self, table: _Table, parts: Sequence[_Part]) -> list[DataFrame]:
-        folders = [part.replaces for part in parts if part.replaces]
-        return [self._load(table, folder).select(*table.key) for folder in folders]
-
-    def _combine(self, table: _Table, parts: Sequence[_Part]) -> DataFrame:
-        current = []
-        for index, part in enumerate(parts):
-            rows = self._load(table, part.rows)
-            if replaced := self._replaced_keys(table, parts[index + 1 :]):
-                rows = without_keys_of(rows, union_all(*replaced), table.key)
-            current.append(rows)
-        return union_all(*current)
+    def _scan(self, table: _Table, folders: Collection[str]) -> DataFrame:
+        schema = table.struct
+        if not folders:
+            return small_table(self.spark, [], schema.toDDL())
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 class Transaction(Snapshot):
@@ -119,79 +139,107 @@ class Transaction(Snapshot):
     """
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        table = _Table(rows.schema.jsonValue(), tuple(partition_by))
-        return self._add(name, table, _Part(self._write(name, table, rows)))
+        """Make ``rows`` the whole table, in one folder."""
+        table = _Table(rows.schema.jsonValue())
+        return self._swap(name, table, [], self._write_whole(name, rows, partition_by))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, creating the table if it is missing."""
+        """Add ``rows`` as one more folder, creating the table if it is missing."""
         if not self.has(name):
             return self.replace(name, rows)
-        table = self._tables[name]
-        return self._add(name, table, _Part(self._write(name, table, rows)))
+        table = replace(self._tables[name], buckets=1)
+        rows = conform(rows, table.struct, name)
+        return self._swap(name, table, [], self._write_whole(name, rows))
 
     def merge(
         self,
         name: str,
         rows: DataFrame,
         key: Sequence[str],
-        replacing: DataFrame | None = None,
-        partition_by: Sequence[str] = (),
+        removing: DataFrame | None = None,
+        spread_by: Sequence[str] | None = None,
     ) -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same key; null is a key value.
 
-        If ``replacing`` is given, the stored rows with its keys go instead, whether or not
-        ``rows`` brings successors. The table is created if it is missing.
+        The stored rows with a key in ``removing`` go too. The table is created if it is missing,
+        and partitioned by ``spread_by``, which defaults to the key and must be the same for a row
+        and its successor. It is cut anew once its partitions are four times too large.
         """
+        spread_by = list(spread_by or key)
         if not self.has(name):
-            return self.replace(name, rows, partition_by)
-        table = self._tables[name]
-        if table.key and list(table.key) != list(key):
-            raise ValueError(f"{name} is merged by {list(table.key)}, not by {list(key)}")
-        table = replace(table, key=tuple(key))
-        folder = self._write(name, table, rows)
-        keys = folder if replacing is None else self._write_keys(name, table, replacing)
-        return self._add(name, table, _Part(folder, keys))
+            return self._create(name, rows, spread_by)
+        before = self._tables[name]
+        folder = scratch_path(self.spark)
+        rows = materialize(conform(rows, before.struct, name), self.spark, folder)
+        size = sum(before.folders.values()) + Files(self.spark, folder).size(folder)
+        buckets = _buckets(size) if _buckets(size // 2) > before.buckets else before.buckets
+        table = replace(before, spread_by=spread_by, buckets=buckets)
+
+        located = list(dict.fromkeys([*key, *spread_by]))
+        outdated = union_all(*[own.select(located) for own in (rows, removing) if own is not None])
+        touched = table.folders_near(outdated) if table == before else list(before.folders)
+        kept = without_keys_of(self._scan(table, touched), outdated, key)
+        self._swap(name, table, touched, self._write_spread(name, table, union_all(kept, rows)))
+        return rows
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Collection[object]
+    ) -> DataFrame:
+        """In a table with a folder per date or number in ``column``, replace those of ``values``."""
+        table = self._tables.get(name) or _Table(rows.schema.jsonValue())
+        written = self._write_parts(name, conform(rows, table.struct, name), F.col(column))
+        return self._swap(name, table, table.folders_of(values), written)
 
     def snapshot(self) -> Snapshot:
         """The tables as they stand now, whatever this transaction goes on to write."""
         return Snapshot(self.spark, self.root, self.as_commit())
 
     def as_commit(self) -> dict:
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        return {"tables": tables, "notes": self.notes}
-
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
-        folder = _new_part_folder(name)
-        rows = conform(rows, T.StructType.fromJson(table.schema), name)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
+        tables = {name: asdict(table) for name, table in dict(self._tables).items()}
+        return {"tables": tables, "views": self.views, "notes": self.notes}
+
+    def _create(self, name: str, rows: DataFrame, spread_by: list[str]) -> DataFrame:
+        """Only once the rows are written does their size tell whether to partition them."""
+        rows = self.replace(name, rows)
+        ((whole, size),) = self._tables[name].folders.items()
+        table = replace(self._tables[name], spread_by=spread_by, buckets=_buckets(size))
+        if table.buckets > 1:
+            rows = self._swap(name, table, [whole], self._write_spread(name, table, rows))
+            Files(self.spark, self.root).remove_own(f"{self.root}/{whole}")
+        return rows
+
+    def _swap(
+        self, name: str, table: _Table, old: Collection[str], new: Mapping[str, int]
+    ) -> DataFrame:
+        old = set(old)
+        kept = {folder: size for folder, size in table.folders.items() if folder not in old}
+        self._tables[name] = replace(table, folders=kept | new)
+        return self._scan(table, new)
+
+    def _write_spread(self, name: str, table: _Table, rows: DataFrame) -> dict[str, int]:
+        if table.buckets == 1:
+            return self._write_whole(name, rows.coalesce(1))
+        return self._write_parts(name, rows, table.bucket())
+
+    def _write_parts(self, name: str, rows: DataFrame, label: Column) -> dict[str, int]:
+        """A rebalance gives each partition one file, but splits one that a hot value swells."""
+        folder = self._write(name, rows.withColumn(_PART, label).hint("rebalance", _PART), [_PART])
+        files, path = Files(self.spark, self.root), f"{self.root}/{folder}"
+        parts = [part for part in files.names(path) if part.startswith(f"{_PART}=")]
+        return {f"{folder}/{part}": files.size(f"{path}/{part}") for part in parts}
+
+    def _write_whole(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> dict[str, int]:
+        folder = self._write(name, rows, partition_by)
+        return {folder: Files(self.spark, self.root).size(f"{self.root}/{folder}")}
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        folder = f"{name}/write-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         _log.info("wrote %s", folder)
         return folder
 
-    def _write_keys(self, name: str, table: _Table, rows: DataFrame) -> str:
-        folder = _new_part_folder(name)
-        rows.select(*table.key).distinct().write.parquet(f"{self.root}/{folder}")
-        return folder
-
-    def _add(self, name: str, table: _Table, part: _Part) -> DataFrame:
-        parts = [*table.parts, part]
-        if len(parts) > MAX_PARTS:
-            parts = self._compact(name, table, parts)
-        self._tables[name] = replace(table, parts=parts)
-        return self._load(table, part.rows)
-
-    def _compact(self, name: str, table: _Table, parts: list[_Part]) -> list[_Part]:
-        """Rewrite the newest parts as one, sparing any older part that dwarfs them."""
-        files = Files(self.spark, self.root)
-        sizes = [files.size(f"{self.root}/{part.rows}") for part in parts]
-        start = len(parts) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        rows = self._write(name, table, self._combine(table, parts[start:]))
-        replaced = self._replaced_keys(table, parts[start:]) if start > 0 else []
-        keys = self._write_keys(name, table, union_all(*replaced)) if replaced else None
-        return [*parts[:start], _Part(rows, keys)]
-
 
 class Store:
     """The tables under ``root``. Without one they are scratch, gone when the application ends."""
@@ -201,6 +249,8 @@ class Store:
         self.root = str(root) if root else scratch_path(spark)
         self._files = Files(spark, self.root)
         self._last_seen = 0
+        self._own_folders: set[str] = set()
+        self._replaced: deque[tuple[float, str]] = deque()
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.root, self._latest()[1])
@@ -225,17 +275,29 @@ class Store:
         if (after := transaction.as_commit()) != before:
             self._files.create_text(self._commit_path(number + 1), json.dumps(after))
             _log.info("commit %d in %s, with the notes %s", number + 1, self.root, after["notes"])
+            self._clear_own_replaced(_folders_in(before), _folders_in(after))
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self) -> Iterator[str]:
         """Folders of replaced or never committed data, safe to delete while no job is running."""
-        parts = [part for table in self._latest()[1]["tables"].values() for part in table["parts"]]
-        used = {folder for part in parts for folder in part.values()}
-        return [
-            f"{self.root}/{name}/{folder}"
-            for name in self._files.names(self.root)
-            for folder in self._files.names(f"{self.root}/{name}")
-            if _PART_NAME.fullmatch(folder) and f"{name}/{folder}" not in used
-        ]
+        used = _folders_in(self._latest()[1])
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        for name in self._files.names(self.root):
+            for write in self._files.matching(f"{self.root}/{name}", "write-*"):
+                folder = f"{name}/{write}"
+                if folder in partly_used:
+                    parts = self._files.matching(f"{self.root}/{folder}", f"{_PART}=*")
+                    unused = {f"{folder}/{part}" for part in parts} - used
+                    yield from (f"{self.root}/{part}" for part in sorted(unused))
+                elif folder not in used and _WRITE_NAME.fullmatch(write):
+                    yield f"{self.root}/{folder}"
+
+    def _clear_own_replaced(self, before: set[str], after: set[str]) -> None:
+        """Keep a long-running stream from piling up folders. Those of other runs always stay."""
+        now, replaced = time.monotonic(), self._own_folders - after
+        self._own_folders = (self._own_folders - replaced) | (after - before)
+        self._replaced.extend((now, folder) for folder in replaced)
+        while self._replaced and self._replaced[0][0] + GRACE_SECONDS <= now:
+            self._files.remove_own(f"{self.root}/{self._replaced.popleft()[1]}")
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:012d}.json"
@@ -250,5 +312,15 @@ class Store:
                 step //= 2
         self._last_seen = number
         if not number:
-            return 0, {"tables": {}, "notes": {}}
+            return 0, {"tables": {}, "views": {}, "notes": {}}
         return number, json.loads(self._files.read_text(self._commit_path(number)))
+
+
+def _buckets(size: int) -> int:
+    """How many partitions a table of ``size`` bytes gets: a power of two."""
+    wanted = max(1, min(size // LEAST_BUCKET_BYTES, FEW_BUCKETS), size // BUCKET_BYTES)
+    return min(1 << (wanted.bit_length() - 1), MAX_BUCKETS)
+
+
+def _folders_in(commit: dict) -> set[str]:
+    return {folder for table in commit["tables"].values() for folder in table["folders"]}

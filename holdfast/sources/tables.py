@@ -56,17 +56,11 @@ class Records:
         other columns are aggregated, which lets Spark prune those that nobody reads afterwards.
         """
         rows = self._select(columns)
-        if not self.has_copies:
-            return rows
-        grouped = [
-            field.name
-            for field in rows.schema
-            if field.name == self.key or isinstance(field.dataType, T.StringType | T.ArrayType)
-        ]
-        others = [F.max(name).alias(name) for name in rows.columns if name not in grouped]
-        if not others:
-            return rows.distinct()
-        return rows.groupBy(*grouped).agg(*others).select(rows.columns)
+        return self._collapse(rows) if self.has_copies else rows
+
+    def counted(self, name: str) -> DataFrame:
+        """Like ``unique`` for all columns, with the number of each record's copies as ``name``."""
+        return self._collapse(self.frame, **{name: F.count("*")})
 
     def distinct(self, *columns: Column | str) -> DataFrame:
         """Like ``unique``, for a later filter on a number that should run before the shuffle."""
@@ -87,6 +81,18 @@ class Records:
         rows = self._select(columns)
         return rows.dropDuplicates([self.key]) if self.has_copies else rows
 
+    def _collapse(self, rows: DataFrame, **more: Column) -> DataFrame:
+        grouped = [
+            field.name
+            for field in rows.schema
+            if field.name == self.key or isinstance(field.dataType, T.StringType | T.ArrayType)
+        ]
+        figures = {name: F.max(name) for name in rows.columns if name not in grouped} | more
+        if not figures:
+            return rows.distinct()
+        named = [figure.alias(name) for name, figure in figures.items()]
+        return rows.groupBy(*grouped).agg(*named).select(*rows.columns, *more)
+
     def _select(self, columns: Sequence[Column | str]) -> DataFrame:
         return self.frame.select(self.key, *columns) if columns else self.frame
 

@@ -5,10 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import union_all
-from holdfast.operators.sieve import with_keys_of
+from holdfast.operators.joins import absent_from, union_all, with_keys_of
 from holdfast.sources.scratch import materialize
-from holdfast.sources.store import Snapshot
+from holdfast.sources.store import Snapshot, Transaction
 
 Combiners = Mapping[str, Callable[[str], Column]]
 
@@ -31,5 +30,19 @@ def added_to_stored(
     if not tables.has(name):
         return additions
     additions = materialize(additions)
-    stored = with_keys_of(tables.read(name).select(*additions.columns), additions, key)
-    return add_up([stored, additions], key, combine or {})
+    near = tables.read_near(name, additions).select(*additions.columns)
+    return add_up([with_keys_of(near, additions, key), additions], key, combine or {})
+
+
+def insert_unseen(
+    tables: Transaction,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store those of ``rows``, one per key, whose key the table lacks, and return them."""
+    if tables.has(name):
+        rows = materialize(rows, tables.spark)
+        rows = absent_from(rows, tables.read_near(name, rows), key)
+    return tables.merge(name, rows, key, spread_by=spread_by)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that resume after a stop without losing or doubling rows.
 
 A watermark bounds state by dropping late rows, which only the final alerts in ``alerts`` can
-afford. The other jobs count every row however late. Their state is therefore kept in tables, which
-each micro-batch updates in one commit together with its number.
+afford. The other jobs count every row however late. State is kept in partitioned tables, of which
+a micro-batch reads and rewrites the partitions that it names, in one commit with its number.
 """

@@ -1,46 +1,72 @@
 """Alerts on failing databases that are raised once, when their window closes, and never revised.
 
 Nobody can take back a page, so this stream trades waiting for finality: it runs on the
-collector's clock, and a watermark closes each window and lets Spark forget it.
+collector's clock, and a window closes once a query was logged ten minutes past its end. That
+watermark moves within a batch and not only after it, so however large a backlog is, only the
+queries of the last 70 minutes are kept. A late query counts in those of its windows that are still
+open, and is listed in a table of its own if none is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.clock import from_micros, micros
+from holdfast.functions.clock import HOUR, MINUTE, from_micros, micros
+from holdfast.functions.exact import floor_div
 from holdfast.monitoring.anomalies import BAD_HOUR_ODDS
 from holdfast.monitoring.hourly import has_failed
+from holdfast.operators.joins import union_all, without_keys_of
+from holdfast.session import concurrently
+from holdfast.sources.scratch import materialize
+from holdfast.sources.store import Transaction
 
 ERROR_ALERTS = "error_alerts"
+OPEN_QUERIES, LATE_QUERIES = f"{ERROR_ALERTS}_open", f"{ERROR_ALERTS}_late"
 
-WINDOW_LENGTH, WINDOW_STEP = "1 hour", "15 minutes"
-ALLOWED_DISORDER = "10 minutes"
+WINDOW_LENGTH, WINDOW_STEP = HOUR, 15 * MINUTE
+ALLOWED_DISORDER = 10 * MINUTE
 MIN_ERRORS = 3
 
+# Steps are numbered from 1970 on, and a window by its first step.
+_STEPS = WINDOW_LENGTH // WINDOW_STEP
+_FIRST_OPEN_NOTE = "first_open_window"
+_BEFORE_ALL = -(2**62)
 
-def error_alerts(log: DataFrame) -> DataFrame:
-    """The closed one-hour windows in which a tenth or more of a database's queries failed.
 
-    Copies are dropped by an aggregate, which unlike ``dropDuplicates`` on a stream collapses them
-    before the shuffle.
-    """
-    logged = F.timestamp_micros(micros("logged_at")).alias("logged")
-    queries = (
-        log.select("query_id", "db_name", has_failed(), logged)
-        .withWatermark("logged", ALLOWED_DISORDER)
-        .groupBy(F.window("logged", WINDOW_STEP), "db_name", "query_id")
-        .agg(F.max("failed").alias("failed"))
+def logged_outcomes(log: DataFrame) -> DataFrame:
+    """What ``update_error_alerts`` needs of the log."""
+    step = floor_div(micros("logged_at"), WINDOW_STEP).alias("step")
+    return log.select("query_id", "db_name", has_failed(), "logged_at", step)
+
+
+def update_error_alerts(tables: Transaction, batch: DataFrame) -> None:
+    """Raise an alert for each window that this batch closes in which a tenth of queries failed."""
+    first_open = tables.notes.get(_FIRST_OPEN_NOTE, _BEFORE_ALL)
+    waiting = tables.read(OPEN_QUERIES) if tables.has(OPEN_QUERIES) else batch.limit(0)
+    arrived = materialize(without_keys_of(batch.distinct(), waiting, ["query_id"]), tables.spark)
+    latest = arrived.agg(F.max(micros("logged_at"))).first()[0]
+    reached = _BEFORE_ALL if latest is None else (latest - ALLOWED_DISORDER) // WINDOW_STEP
+    still_open = tables.notes[_FIRST_OPEN_NOTE] = max(first_open, reached - _STEPS + 1)
+
+    queries, step = union_all(arrived, waiting), F.col("step")
+    closed = _alerts(queries, first_open, still_open - 1)
+    late = arrived.where(step < first_open)
+    concurrently(
+        tables.spark,
+        lambda: tables.merge(ERROR_ALERTS, closed, ["window_start", "db_name"]),
+        lambda: tables.merge(LATE_QUERIES, late, ["query_id"], spread_by=["step"]),
+        lambda: tables.replace(OPEN_QUERIES, queries.where(step >= still_open)),
     )
+
+
+def _alerts(queries: DataFrame, first_window: int, last_window: int) -> DataFrame:
     errors, total = F.col("error_count"), F.col("query_count")
     return (
-        queries.groupBy(F.window("window", WINDOW_LENGTH, WINDOW_STEP), "db_name")
-        .agg(F.count("*").alias("query_count"), F.count_if("failed").alias("error_count"))
+        queries.groupBy("step", "db_name")
+        .agg(F.count("*").alias("queries"), F.count_if("failed").alias("errors"))
+        .withColumn("window", F.explode(F.sequence(F.col("step") - (_STEPS - 1), "step")))
+        .where(F.col("window").between(first_window, last_window))
+        .groupBy(from_micros(F.col("window") * WINDOW_STEP).alias("window_start"), "db_name")
+        .agg(F.sum("queries").alias("query_count"), F.sum("errors").alias("error_count"))
         .where((errors >= MIN_ERRORS) & (errors * BAD_HOUR_ODDS >= total))
-        .select(
-            from_micros(F.unix_micros("window.start")).alias("window_start"),
-            "db_name",
-            total,
-            errors,
-            (errors / total).alias("error_rate"),
-        )
+        .withColumn("error_rate", errors / total)
     )

@@ -2,7 +2,8 @@
 
 Carts are never paired with orders. An order follows a cart within 24 hours exactly if the user's
 last order of that day comes after it, or their first order of the next day early enough. Those two
-times per user and day are all that is kept of the orders.
+times per user and day are all that is kept of the orders. They and the abandoned carts are
+partitioned by day.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from holdfast.functions.clock import DAY, micros
 from holdfast.functions.exact import floor_div
 from holdfast.operators.joins import lookup_join, union_all
-from holdfast.operators.sieve import narrowed_to
 from holdfast.session import concurrently
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Transaction
@@ -23,7 +23,7 @@ CART_COLUMNS = ("event_id", "user_id", "session_id", "event_ts")
 
 _WAITING, _ORDER_TIMES = "waiting_carts", "order_times"
 _LATEST_ORDER_NOTE = "latest_order_micros"
-_USER_DAY = ["user_id", "day"]
+_USER_DAY, _DAY = ["user_id", "day"], ["day"]
 
 
 def carts_and_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -45,30 +45,27 @@ def update_carts(tables: Transaction, batch: DataFrame) -> None:
     batch = materialize(batch.distinct(), tables.spark)
     orders = batch.where(F.col("event_id").isNull())
     so_far = F.lit(tables.notes.get(_LATEST_ORDER_NOTE)).cast("long")
-    order_time = F.when(F.col("event_id").isNull(), F.col("at"))
-    (first_day, latest), changed_times = concurrently(
+    latest, changed_times = concurrently(
         tables.spark,
-        lambda: batch.agg(F.min("day") - 1, F.greatest(F.max(order_time), so_far)).first(),
+        lambda: orders.agg(F.greatest(F.max("at"), so_far)).first()[0],
         lambda: _record_order_times(tables, orders),
     )
     tables.notes[_LATEST_ORDER_NOTE] = latest
-    affected = F.col("day") >= F.lit(first_day)
 
     carts = batch.where(F.col("event_id").isNotNull())
-    times = tables.read(_ORDER_TIMES).where(affected)
     if tables.has(_WAITING):
-        carts = union_all(tables.read(_WAITING), carts).distinct()
-        times = narrowed_to(times, carts, _USER_DAY)
+        carts = materialize(union_all(tables.read(_WAITING), carts).distinct())
+    times = tables.read_near(_ORDER_TIMES, carts)
     unanswered = materialize(_judge(carts, times).where("NOT followed").select(*carts.columns))
 
     expired = (F.col("at") + DAY < F.lit(latest)).eqNullSafe(True)
-    abandoned, outdated = unanswered.where(expired), None
+    abandoned, redeemed = unanswered.where(expired), None
     if tables.has(ABANDONED):
-        earlier = narrowed_to(tables.read(ABANDONED).where(affected), changed_times, _USER_DAY)
-        outdated = union_all(_judge(earlier, changed_times).where("followed"), abandoned)
+        earlier = tables.read_near(ABANDONED, changed_times)
+        redeemed = materialize(_judge(earlier, changed_times).where("followed"))
     concurrently(
         tables.spark,
-        lambda: tables.merge(ABANDONED, abandoned, ["event_id"], replacing=outdated),
+        lambda: tables.merge(ABANDONED, abandoned, ["event_id"], removing=redeemed, spread_by=_DAY),
         lambda: tables.replace(_WAITING, unanswered.where(~expired)),
     )
 
@@ -87,7 +84,7 @@ def _record_order_times(tables: Transaction, orders: DataFrame) -> DataFrame:
     )
     combine = {"last_that_day": F.max, "first_next_day": F.min}
     times = added_to_stored(tables, _ORDER_TIMES, additions, _USER_DAY, combine)
-    return tables.merge(_ORDER_TIMES, times, _USER_DAY)
+    return tables.merge(_ORDER_TIMES, times, _USER_DAY, spread_by=_DAY)
 
 
 def _judge(carts: DataFrame, order_times: DataFrame) -> DataFrame:

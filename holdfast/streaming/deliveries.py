@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.clock import day_of
-from holdfast.functions.exact import from_hundredths, hundredths
+from holdfast.functions.exact import from_hundredths, wide_cents
 from holdfast.ingest.loading import Loader
-from holdfast.operators.joins import lookup_join, union_all
-from holdfast.operators.sieve import with_keys_of
+from holdfast.operators.joins import lookup_join
 from holdfast.sources.schemas import EVENTS, ORDERS
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Transaction
@@ -19,6 +18,8 @@ from holdfast.warehouse.layers import Warehouse
 LIVE_ORDERS, DAILY_REVENUE = "live_orders", "daily_revenue"
 LIVE_EVENTS, WATCHLIST, RETURNING = "live_events", "watchlist", "returning_customers"
 
+_SIGHTINGS = f"{RETURNING}_sightings"
+_USER, _DAY = ["user_id"], ["order_date"]
 _DAY_AND_STATUS = ["order_date", "status"]
 _CUSTOMER = ["user_id", "recommended_action", "potential_recovery_value"]
 
@@ -27,30 +28,23 @@ def seed_revenue(tables: Transaction, data_dir: str) -> None:
     """Start the orders and their daily totals from the raw export, unless they exist."""
     if not tables.has(DAILY_REVENUE):
         Loader(tables, ORDERS, LIVE_ORDERS).seed(data_dir)
-        totals = _revenue_changes(tables.read(LIVE_ORDERS).withColumn("sign", F.lit(1)))
-        tables.replace(DAILY_REVENUE, _as_revenue(totals))
+        _add_revenue(tables, tables.read(LIVE_ORDERS).withColumn("sign", F.lit(1)))
 
 
 def update_revenue(tables: Transaction, batch: DataFrame) -> None:
     """Merge a batch of order lines. A correction takes its order out of its former group."""
-    before = tables.read(LIVE_ORDERS)
-    added = Loader(tables, ORDERS, LIVE_ORDERS).merge_lines(numbered(tables.spark, batch))
-    displaced = with_keys_of(before, added, [ORDERS.key])
-    signed = union_all(added.withColumn("sign", F.lit(1)), displaced.withColumn("sign", F.lit(-1)))
-    totals = added_to_stored(tables, DAILY_REVENUE, _revenue_changes(signed), _DAY_AND_STATUS)
-    tables.merge(DAILY_REVENUE, _as_revenue(totals), _DAY_AND_STATUS, replacing=totals)
+    changes = Loader(tables, ORDERS, LIVE_ORDERS).load_lines(numbered(tables.spark, batch))
+    _add_revenue(tables, changes.signed())
 
 
-def _revenue_changes(signed_orders: DataFrame) -> DataFrame:
-    return signed_orders.groupBy(day_of("created_at").alias("order_date"), "status").agg(
+def _add_revenue(tables: Transaction, signed_orders: DataFrame) -> None:
+    additions = signed_orders.groupBy(day_of("created_at").alias("order_date"), "status").agg(
         F.sum("sign").alias("order_count"),
-        F.zeroifnull(F.sum(F.col("sign") * hundredths("net_amount"))).alias("cents"),
+        F.sum(wide_cents(F.col("sign") * F.zeroifnull("net_amount"))).alias("cents"),
     )
-
-
-def _as_revenue(totals: DataFrame) -> DataFrame:
-    remaining = totals.where(F.col("order_count") > 0)
-    return remaining.withColumn("net_revenue", from_hundredths("cents"))
+    totals = materialize(added_to_stored(tables, DAILY_REVENUE, additions, _DAY_AND_STATUS))
+    remaining = totals.where("order_count > 0").withColumn("net_revenue", from_hundredths("cents"))
+    tables.merge(DAILY_REVENUE, remaining, _DAY_AND_STATUS, removing=totals, spread_by=_DAY)
 
 
 def seed_watchlist(tables: Transaction, warehouse: Warehouse) -> None:
@@ -58,7 +52,8 @@ def seed_watchlist(tables: Transaction, warehouse: Warehouse) -> None:
     if not tables.has(WATCHLIST):
         endangered = F.col("recommended_action").isin(rules.RETAIN_URGENT, rules.WIN_BACK)
         scored_on = F.lit(warehouse.snapshot_date).cast("date").alias("scored_on")
-        tables.replace(WATCHLIST, warehouse.risks.where(endangered).select(*_CUSTOMER, scored_on))
+        watched = warehouse.risks.where(endangered).select(*_CUSTOMER, scored_on)
+        tables.merge(WATCHLIST, watched, _USER)
 
 
 def update_returning(tables: Transaction, batch: DataFrame) -> None:
@@ -67,30 +62,29 @@ def update_returning(tables: Transaction, batch: DataFrame) -> None:
     An event is what its first line says. If that line arrives after a later one, the customers
     whom the later one named have their visits counted again.
     """
-    before = tables.read(LIVE_EVENTS) if tables.has(LIVE_EVENTS) else None
-    added = Loader(tables, EVENTS, LIVE_EVENTS).merge_lines(numbered(tables.spark, batch))
-    watchlist = tables.read(WATCHLIST)
+    changes = Loader(tables, EVENTS, LIVE_EVENTS).load_lines(numbered(tables.spark, batch))
+    seen, unseen = (materialize(_sightings(tables, events)) for events in changes)
+    tables.merge(_SIGHTINGS, seen, [*_USER, "event_id"], removing=unseen, spread_by=_USER)
     combine = {"first_seen": F.min, "last_seen": F.max}
-    totals = added_to_stored(tables, RETURNING, _visits(added, watchlist), _CUSTOMER, combine)
-    tables.merge(RETURNING, totals, ["user_id"])
-    if before is None:
-        return
-    misled = materialize(with_keys_of(before, added, [EVENTS.key]).select("user_id").distinct())
-    if not misled.isEmpty():
-        recounted = _visits(tables.read(LIVE_EVENTS), with_keys_of(watchlist, misled, ["user_id"]))
-        tables.merge(RETURNING, recounted, ["user_id"], replacing=misled)
-
-
-def _visits(events: DataFrame, watchlist: DataFrame) -> DataFrame:
-    sightings = events.select("event_id", "user_id", "event_type", "event_ts")
-    return (
-        lookup_join(sightings, watchlist, ["user_id"])
-        .where(day_of("event_ts") > F.col("scored_on"))
-        .groupBy(*_CUSTOMER)
-        .agg(
-            F.min("event_ts").alias("first_seen"),
-            F.max("event_ts").alias("last_seen"),
-            F.count("*").alias("event_count"),
-            F.count_if(F.col("event_type") == rules.PURCHASE).alias("purchase_events"),
-        )
+    totals = added_to_stored(tables, RETURNING, _visits(seen), _CUSTOMER, combine)
+    tables.merge(RETURNING, totals, _USER)
+    if not unseen.isEmpty():
+        misled = materialize(unseen.select(_USER).distinct())
+        theirs = lookup_join(tables.read_near(_SIGHTINGS, misled), misled, _USER, "left_semi")
+        tables.merge(RETURNING, _visits(theirs), _USER, removing=misled)
+
+
+def _sightings(tables: Transaction, events: DataFrame) -> DataFrame:
+    """The events of watched customers after the day that they were scored."""
+    events = events.select("event_id", "user_id", "event_type", "event_ts")
+    watched = lookup_join(events, tables.read_near(WATCHLIST, events), _USER)
+    return watched.where(day_of("event_ts") > F.col("scored_on"))
+
+
+def _visits(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_CUSTOMER).agg(
+        F.min("event_ts").alias("first_seen"),
+        F.max("event_ts").alias("last_seen"),
+        F.count("*").alias("event_count"),
+        F.count_if(F.col("event_type") == rules.PURCHASE).alias("purchase_events"),
     )

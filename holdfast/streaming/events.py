@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.clock import MINUTE, from_micros, micros
 from holdfast.operators.joins import union_all
 from holdfast.operators.runs import condense, merge_runs
-from holdfast.operators.sieve import absent_from, narrowed_to
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Transaction
 from holdfast.sources.tables import Records
-from holdfast.sources.totals import added_to_stored
 from holdfast.streaming.runner import first_arrivals
-from holdfast.warehouse.features import event_totals, user_sessions
+from holdfast.warehouse.engagement import add_engagement
 
 LANDED, ACTIVITY, SESSIONS = "landed_events", "event_activity", "rebuilt_sessions"
 
@@ -33,14 +31,8 @@ def attributed_events(events: DataFrame) -> DataFrame:
 
 
 def update_activity(tables: Transaction, batch: DataFrame) -> None:
-    """Add a batch to the engagement of its users. A session counts in its first batch only."""
-    events = land_events(tables, batch, f"{ACTIVITY}_seen")
-    counted_sessions, sessions = f"{ACTIVITY}_sessions", user_sessions(events)
-    if tables.has(counted_sessions):
-        sessions = absent_from(sessions, tables.read(counted_sessions), sessions.columns)
-    additions = event_totals(events, tables.append(counted_sessions, sessions))
-    totals = added_to_stored(tables, ACTIVITY, additions, ["user_id"], {"last_event_date": F.max})
-    tables.merge(ACTIVITY, totals, ["user_id"])
+    """Add a batch to the engagement of its users."""
+    add_engagement(tables, ACTIVITY, land_events(tables, batch, f"{ACTIVITY}_seen"))
 
 
 def sessionless_events(events: DataFrame) -> DataFrame:
@@ -71,10 +63,10 @@ def update_sessions(tables: Transaction, batch: DataFrame) -> None:
             (F.min("at") - SESSION_GAP).alias("from"), (F.max("at") + SESSION_GAP).alias("to")
         )
         within_reach = (F.col("end") >= F.col("from")) & (F.col("start") <= F.col("to"))
-        stored = narrowed_to(tables.read(SESSIONS), points, user).join(reach, user)
+        stored = tables.read_near(SESSIONS, points).join(reach, user)
         reopened = materialize(stored.where(within_reach).select(*pieces.columns))
         pieces = union_all(pieces, reopened)
     sessions = merge_runs(pieces, user, SESSION_GAP, totals).select(
         "user_id", *[from_micros(edge).alias(f"session_{edge}") for edge in SPAN], *totals, *SPAN
     )
-    tables.merge(SESSIONS, sessions, ["user_id", "start"], replacing=reopened)
+    tables.merge(SESSIONS, sessions, ["user_id", "start"], removing=reopened, spread_by=user)

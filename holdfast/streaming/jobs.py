@@ -12,14 +12,7 @@ from holdfast.sources.schemas import COLLECTED_EVENTS, EVENTS, ORDERS, QUERY_LOG
 from holdfast.sources.store import Store, Transaction
 from holdfast.sources.tables import small_table
 from holdfast.streaming import alerts, carts, deliveries, events, log_metrics
-from holdfast.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    append_stream,
-    run_stream,
-    stream_deliveries,
-    stream_table,
-)
+from holdfast.streaming.runner import CATCH_UP, Pace, run_stream, stream_deliveries, stream_table
 from holdfast.warehouse.layers import Warehouse
 
 
@@ -49,7 +42,7 @@ def stream_slow_query_alerts(
     """Alert on queries that run ten times longer than their statement form did the day before."""
     source = log_metrics.measured_queries(stream_table(spark, data_dir, QUERY_LOG, pace))
     store = Store(spark, output_dir)
-    return _maintain(store, log_metrics.ALERTS, source, log_metrics.update_alerts, pace)
+    return _maintain(store, log_metrics.ALERTS, source, log_metrics.update_alerts, pace).drop("day")
 
 
 def stream_error_alerts(
@@ -57,10 +50,11 @@ def stream_error_alerts(
 ) -> DataFrame:
     """Raise a final alert for each closed one-hour window in which a database failed too often.
 
-    The alerts are a plain Parquet folder, so that a notifier can read them as a stream in turn.
+    Queries that came too late for all of their windows are kept in ``error_alerts_late``.
     """
-    raised = alerts.error_alerts(stream_table(spark, data_dir, QUERY_LOG, pace))
-    return append_stream(Store(spark, output_dir), alerts.ERROR_ALERTS, raised, pace)
+    source = alerts.logged_outcomes(stream_table(spark, data_dir, QUERY_LOG, pace))
+    store = Store(spark, output_dir)
+    return _maintain(store, alerts.ERROR_ALERTS, source, alerts.update_error_alerts, pace)
 
 
 def stream_event_dedup(

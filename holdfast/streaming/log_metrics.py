@@ -7,12 +7,12 @@ from holdfast.functions.clock import DAY, HOUR, MINUTE, from_micros, hour_start,
 from holdfast.functions.exact import floor_div, from_hundredths, wide
 from holdfast.monitoring.hourly import has_failed, started_hour, whole_latency
 from holdfast.monitoring.sketches import estimated_latency, latency_sketch, merged_sketch
-from holdfast.operators.joins import lookup_join, union_all
+from holdfast.operators.joins import lookup_join, union_all, with_keys_of
 from holdfast.sources.scratch import materialize
-from holdfast.sources.store import Transaction
+from holdfast.sources.store import Snapshot, Transaction
 from holdfast.sources.tables import Records
 from holdfast.sources.totals import add_up, added_to_stored
-from holdfast.streaming.runner import first_arrivals
+from holdfast.streaming.runner import ARRIVAL_MINUTE, first_arrivals
 
 METRICS, WINDOWS, ALERTS = "hourly_metrics", "sliding_windows", "slow_query_alerts"
 
@@ -56,7 +56,7 @@ def update_metrics(tables: Transaction, batch: DataFrame) -> None:
     A query is late if it was logged over ten minutes after its hour ended, and then counts as
     nothing else. That is read from the row, not from when it reached this job.
     """
-    on_time = F.col("arrival_micros") <= (F.col("hour") + 1) * HOUR + ALLOWED_LATENESS
+    on_time = micros("logged_at") <= (F.col("hour") + 1) * HOUR + ALLOWED_LATENESS
     latency = F.when(on_time, F.col("latency"))
     additions = (
         _new_queries(tables, f"{METRICS}_seen", batch)
@@ -109,37 +109,45 @@ def update_windows(tables: Transaction, batch: DataFrame) -> None:
         from_micros(F.col("opening") * WINDOW_STEP).alias("window_start"), *steps.columns[1:]
     )
     totals = added_to_stored(tables, WINDOWS, add_up([shares], key, {}), key)
-    tables.merge(WINDOWS, _with_mean(totals), key)
+    tables.merge(WINDOWS, _with_mean(totals), key, spread_by=["window_start"])
 
 
 def update_alerts(tables: Transaction, batch: DataFrame) -> None:
-    """Append alerts for a batch's queries that took ten times their form's mean of the day before.
+    """Add alerts for a batch's queries that took ten times their form's mean of the day before.
 
     Should rows of a day arrive after those of the next, the baseline they change is applied anew
-    to the queries already judged by it.
+    to the queries already judged by it, whose alerts are added, revised or withdrawn.
     """
-    earlier = tables.read(_ALERT_INPUT) if tables.has(_ALERT_INPUT) else None
-    day = floor_div(F.col("arrival_micros"), DAY)
-    queries = _new_queries(tables, _ALERT_INPUT, batch).withColumn("day", day)
-
+    before = tables.snapshot()
+    queries = _with_day(_new_queries(tables, _ALERT_INPUT, batch))
     additions = queries.groupBy("fingerprint", (F.col("day") + 1).alias("day")).agg(
         F.count("*").alias("baseline_count"), F.sum(whole_latency()).alias("spent")
     )
-    changed = tables.merge(
-        _BASELINES, added_to_stored(tables, _BASELINES, additions, _FORM_DAY), _FORM_DAY
-    )
-    first_day = queries.agg(F.zeroifnull(F.min("day"))).first()[0]
-    baselines = tables.read(_BASELINES).where(F.col("day") >= first_day)
+    totals = added_to_stored(tables, _BASELINES, additions, _FORM_DAY)
+    changed = tables.merge(_BASELINES, totals, _FORM_DAY, spread_by=["day"])
+
+    outdated = _judged_by(before, changed) if before.has(ALERTS) else queries.limit(0)
+    queries = union_all(queries, outdated)
+    alerts = _alerts(queries, tables.read_near(_BASELINES, queries))
+    tables.merge(ALERTS, alerts, ["query_id"], removing=outdated, spread_by=["day"])
+
 
-    if earlier is not None:
-        ahead = earlier.where(F.col("arrival_micros") >= (first_day + 1) * DAY)
-        judged_too_soon = lookup_join(ahead.withColumn("day", day), changed, _FORM_DAY, "left_semi")
-        outdated = materialize(judged_too_soon)
-        if not outdated.isEmpty():
-            alerts = _alerts(union_all(queries, outdated), baselines)
-            tables.merge(ALERTS, alerts, ["query_id"], replacing=outdated)
-            return
-    tables.append(ALERTS, _alerts(queries, baselines))
+def _with_day(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("day", floor_div(micros("logged_at"), DAY))
+
+
+def _judged_by(before: Snapshot, baselines: DataFrame) -> DataFrame:
+    """The stored queries that rest on these baselines.
+
+    There are any only if they have left a baseline for the day after, so a stream that is in order
+    reads none of its past here.
+    """
+    day_after = baselines.withColumn("day", F.col("day") + 1)
+    begun = with_keys_of(before.read_near(_BASELINES, day_after), day_after, _FORM_DAY)
+    midnight = F.col("day") * (DAY // MINUTE)
+    minutes = F.explode(F.sequence(midnight - DAY // MINUTE, midnight - 1)).alias(ARRIVAL_MINUTE)
+    near = before.read_near(_ALERT_INPUT, begun.select("day").distinct().select(minutes))
+    return materialize(lookup_join(_with_day(near), baselines, _FORM_DAY, "left_semi"))
 
 
 def _alerts(queries: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -154,5 +162,6 @@ def _alerts(queries: DataFrame, baselines: DataFrame) -> DataFrame:
             "latency_ms",
             count,
             (from_hundredths(spent) / count).alias("baseline_avg_ms"),
+            "day",
         )
     )

@@ -1,22 +1,23 @@
 """Reading folders as streams, and applying each micro-batch to a store exactly once."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from holdfast.functions.clock import micros
-from holdfast.operators.sieve import absent_from
+from holdfast.functions.clock import MINUTE, micros
+from holdfast.functions.exact import floor_div
 from holdfast.sources.deliveries import has_landing_table, locate_lines, number_lines
-from holdfast.sources.files import Files
+from holdfast.sources.files import Files, literal_path
 from holdfast.sources.schemas import LINES, Table
 from holdfast.sources.scratch import scratch_scope
 from holdfast.sources.store import Store, Transaction
 from holdfast.sources.tables import Records, table_path
+from holdfast.sources.totals import insert_unseen
+
+ARRIVAL_MINUTE = "arrival_minute"
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,7 @@ CATCH_UP = Pace()
 
 def _stream_parquet(spark: SparkSession, path: str, schema: T.StructType, pace: Pace) -> DataFrame:
     # A stream takes a folder or a pattern but no single file, so the path is spelt as a pattern.
-    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path[:-1])
-    return pace.reader(spark).schema(schema).parquet(f"{literal}[{path[-1]}]")
+    return pace.reader(spark).schema(schema).parquet(f"{literal_path(path[:-1])}[{path[-1]}]")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
@@ -81,7 +81,7 @@ def run_stream(
     Spark repeats a batch whose end it did not see, and the number tells whether it took effect.
     Select and filter on ``source``: only that is pushed down to the files.
     """
-    note, checkpoint = f"{name}_batch", _checkpoint(store, name)
+    note, checkpoint = f"{name}_batch", f"{store.root}/_checkpoints/{name}"
     if note in store.snapshot().notes and not Files(store.spark, store.root).exists(checkpoint):
         raise RuntimeError(f"{checkpoint} is gone, so new batches would pass for applied ones")
 
@@ -94,29 +94,13 @@ def run_stream(
     pace.run(source.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint))
 
 
-def append_stream(store: Store, name: str, rows: DataFrame, pace: Pace) -> DataFrame:
-    """Write rows that never change through Spark's own file sink, and return all written so far."""
-    folder = f"{store.root}/{name}"
-    writer = rows.writeStream.format("parquet").outputMode("append")
-    pace.run(writer.options(path=folder, checkpointLocation=_checkpoint(store, name)))
-    return store.spark.read.schema(rows.schema).parquet(folder)
-
-
-def _checkpoint(store: Store, name: str) -> str:
-    return f"{store.root}/_checkpoints/{name}"
-
-
 def first_arrivals(tables: Transaction, name: str, batch: Records, arrival: str) -> Records:
-    """Append to the table ``name`` the records it does not hold yet, and return them.
+    """Add to the table ``name`` the records it does not hold yet, and return them.
 
-    Copies agree in their ``arrival`` time, so only stored rows from the batch's own span of time
-    can be copies, and Parquet statistics skip the others. A stream that is roughly in order thus
-    reads little of its past, and one that is not stays exact.
+    Copies agree in their ``arrival`` time, by whose minute the table is partitioned. A batch thus
+    reads only the partitions of its own minutes, however far apart these are.
     """
-    timed = batch.with_columns(arrival_micros=micros(arrival))
-    rows = timed.unique()
-    if tables.has(name):
-        span = timed.frame.agg(F.min("arrival_micros"), F.max("arrival_micros")).first()
-        same_span = tables.read(name).where(F.col("arrival_micros").between(*span))
-        rows = absent_from(rows, same_span, [batch.key])
-    return Records(tables.append(name, rows), batch.key, has_copies=False)
+    minute = floor_div(micros(arrival), MINUTE)
+    rows = batch.unique().withColumn(ARRIVAL_MINUTE, minute)
+    unseen = insert_unseen(tables, name, rows, [batch.key], [ARRIVAL_MINUTE])
+    return Records(unseen, batch.key, has_copies=False)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.clock import day_of, month_index, month_label
-from holdfast.functions.exact import amount_mean, amount_sum, hundredths
+from holdfast.functions.exact import amount_mean, amount_sum, to_cents
 from holdfast.sources.tables import Records
 from holdfast.warehouse import rules
 
@@ -60,7 +60,7 @@ def order_totals(orders: Records) -> DataFrame:
     rows = counted(orders.having("user_id")).unique(
         "user_id",
         day_of("created_at").alias("day"),
-        hundredths("net_amount").alias("cents"),
+        to_cents("net_amount").alias("cents"),
         (F.col("status") == rules.RETURNED).alias("returned"),
         (F.col("status") == rules.CANCELLED).alias("cancelled"),
     )

@@ -18,6 +18,7 @@ from holdfast.warehouse.revenue import with_ranks, with_risk
 from holdfast.warehouse.scoring import Bounds, exact_bounds, is_buyer, with_scores
 
 LAYERS = FEATURES, SCORES, RISKS = "user_features", "churn_scores", "revenue_at_risk"
+VIP_RANKS = "vip_ranks"
 
 # Committed with a layer: the state of the clean tables behind the features, and the score bounds.
 SOURCES_NOTE, BOUNDS_NOTE = "feature_sources", "score_bounds"
@@ -28,7 +29,9 @@ _EVENT_DETAILS = ("total_sessions", "total_time_sec", *rules.EVENT_FEATURES)
 
 
 def retire(tables: Snapshot, layer: str) -> None:
-    """Forget a layer and those that rest on it, so that old and new ones are never mixed."""
+    """Forget a layer and all that rests on it, so that old and new are never mixed."""
+    tables.forget(VIP_RANKS)
+    tables.views.clear()
     for name in LAYERS[LAYERS.index(layer) :]:
         tables.forget(name)
         tables.notes.pop(_NOTES.get(name), None)

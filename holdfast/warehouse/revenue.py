@@ -33,13 +33,16 @@ _PERCENT = Decimal("0.01")
 
 
 def exposure(score: str = "churn_score") -> Column:
-    """``score`` percent of the customer's revenue, as an exact decimal."""
-    revenue = F.col("total_revenue").cast("decimal(18,2)")
-    return revenue * F.col(score).cast("decimal(13,2)") * _PERCENT
+    """``score`` percent of the customer's revenue as an exact decimal; null if it fits none."""
+    revenue = F.col("total_revenue").try_cast("decimal(18,2)")
+    return revenue * F.col(score).try_cast("decimal(13,2)") * _PERCENT
 
 
-def to_cent(amount: Column) -> Column:
-    return F.round(amount, 2).cast("double")
+def rounded_exposure(score: str = "churn_score", percent: int = 100) -> Column:
+    """That many percent of the ``exposure``, to the cent. Larger amounts have no cents to round."""
+    exact = exposure(score) if percent == 100 else exposure(score) * (percent * _PERCENT)
+    rough = F.col("total_revenue") * (F.col(score) * (percent / 10_000))
+    return F.coalesce(F.round(exact, 2).cast("double"), rough)
 
 
 def with_risk(scores: DataFrame) -> DataFrame:
@@ -49,8 +52,8 @@ def with_risk(scores: DataFrame) -> DataFrame:
     if_churned = F.when(revenue >= rules.WIN_BACK_REVENUE, rules.WIN_BACK).otherwise(rules.IGNORE)
     return scores.withColumns(
         {
-            "revenue_at_risk": to_cent(exposure()),
-            "potential_recovery_value": to_cent(exposure() * (rules.RECOVERY_PERCENT * _PERCENT)),
+            "revenue_at_risk": rounded_exposure(),
+            "potential_recovery_value": rounded_exposure(percent=rules.RECOVERY_PERCENT),
             "revenue_tier": grade(revenue, rules.TIER_FLOORS, rules.LOWEST_TIER),
             "recommended_action": F.coalesce(by_segment[F.col("segment")], if_churned),
         }

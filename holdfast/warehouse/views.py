@@ -11,6 +11,7 @@ from holdfast.functions.exact import (
     hundredths,
     rounded_mean,
     scale_rounded,
+    to_cents,
 )
 from holdfast.operators.quantiles import percentile_amount
 from holdfast.operators.running import with_dense_rank
@@ -88,9 +89,19 @@ def vip_threshold(profiles: DataFrame) -> Column:
     return percentile_amount(F.lit(found).cast("long"))
 
 
+def _is_vip(threshold: Column) -> Column:
+    return (F.col("total_revenue") >= threshold) & (F.col("segment") == rules.ACTIVE)
+
+
+def vip_ranks(scores: DataFrame, threshold: Column) -> DataFrame:
+    """Only the ``user_id`` and ``revenue_rank`` of the ``vip_list``."""
+    vips = scores.where(_is_vip(threshold)).select("user_id", "total_revenue")
+    return with_dense_rank(vips, "total_revenue", "user_id", "revenue_rank").drop("total_revenue")
+
+
 def vip_list(scores: DataFrame, users: Records, threshold: Column) -> DataFrame:
     """All active customers whose revenue reaches the threshold, densely ranked by it."""
-    vips = scores.where((F.col("total_revenue") >= threshold) & (F.col("segment") == rules.ACTIVE))
+    vips = scores.where(_is_vip(threshold))
     figures = (
         "plan",
         "country",
@@ -130,15 +141,15 @@ def loss_order() -> list[Column]:
 
 def loss_summary(risks: DataFrame) -> DataFrame:
     """Customers, revenue, revenue at risk and possible recovery for each of the four segments."""
-    revenue = hundredths("total_revenue")
+    revenue = to_cents("total_revenue")
     return (
         risks.groupBy("segment")
         .agg(
             F.count("*").alias("customer_count"),
             amount_sum(revenue).alias("total_revenue"),
-            amount_sum(hundredths("revenue_at_risk")).alias("total_revenue_at_risk"),
+            amount_sum(to_cents("revenue_at_risk")).alias("total_revenue_at_risk"),
             rounded_mean(hundredths("churn_score")).alias("avg_churn_score"),
-            amount_sum(hundredths("potential_recovery_value")).alias("total_potential_recovery"),
+            amount_sum(to_cents("potential_recovery_value")).alias("total_potential_recovery"),
             rounded_mean(revenue).alias("avg_customer_revenue"),
         )
         .coalesce(1)
@@ -148,7 +159,7 @@ def loss_summary(risks: DataFrame) -> DataFrame:
 
 def cohort_summary(scores: DataFrame) -> DataFrame:
     """Revenue and churn of the scored users per sign-up month and plan."""
-    revenue = hundredths("total_revenue")
+    revenue = to_cents("total_revenue")
     churned = F.count_if(F.col("segment") == rules.CHURNED)
     return (
         scores.where(F.col("cohort_month").isNotNull())

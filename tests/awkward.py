@@ -33,7 +33,7 @@ _STATEMENTS = [
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """All seven input tables."""
+    """All input tables."""
     maker = _Maker(seed)
     users = [maker.user(user_id) for user_id in _KNOWN]
     orders = [maker.order(f"o{number}") for number in range(500)]
@@ -44,6 +44,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "events_raw": maker.with_copies(events),
         "query_log": maker.with_copies(maker.log()),
         **maker.deliveries(users, orders),
+        "campaign_contacts": maker.with_copies([maker.contact(n) for n in range(150)]),
     }
 
 
@@ -117,6 +118,16 @@ class _Maker(random.Random):
         }
         return self.with_nulls(row, "event_id", "received_at")
 
+    def contact(self, contact_id: int) -> dict:
+        row = {
+            "contact_id": contact_id,
+            "user_id": self.someone(),
+            "action": self.pick("Retain", "retain ", "WIN_BACK", ""),
+            "contacted_at": self.moment("2025-07-01", 40),
+            "is_holdout": self.random() < 0.3,
+        }
+        return self.with_nulls(row, "contact_id")
+
     def deliveries(self, users: list[dict], orders: list[dict]) -> dict[str, list[dict]]:
         feeds = {table.deliveries_name: [] for table in (USERS, ORDERS, EVENTS)}
         for number, latecomer in enumerate(_LATECOMERS):

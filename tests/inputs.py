@@ -9,10 +9,19 @@ import pyarrow.parquet as pq
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from holdfast.sources.schemas import COLLECTED_EVENTS, LINES, ORDERS, QUERY_LOG, USERS, Table
+from holdfast.sources.schemas import (
+    CAMPAIGN_CONTACTS,
+    COLLECTED_EVENTS,
+    LINES,
+    ORDERS,
+    QUERY_LOG,
+    USERS,
+    Table,
+)
 
 SCHEMAS = {
     **{table.name: table.schema for table in (USERS, ORDERS, COLLECTED_EVENTS, QUERY_LOG)},
+    CAMPAIGN_CONTACTS.name: CAMPAIGN_CONTACTS.schema,
     **dict.fromkeys(("users_csv", "orders_csv", "events_csv"), LINES),
 }
 
@@ -62,7 +71,7 @@ def write_rows(path: Path, schema: T.StructType, rows: Sequence[Mapping]) -> Non
 
 
 def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:
-    """Write all seven input tables, empty unless given, and return the folder."""
+    """Write all input tables, empty unless given, and return the folder."""
     for name, schema in SCHEMAS.items():
         write_rows(folder / f"{name}.parquet" / "part-000.parquet", schema, tables.get(name, []))
     return str(folder)

@@ -1,17 +1,23 @@
 """Retention and engagement reports on a few customers, with results worked out by hand."""
 
+import math
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.engagement import jobs as engagement
 from holdfast.engagement.accounts import moves
+from holdfast.ingest.jobs import revenue_restatements
 from holdfast.retention import jobs as retention
 from holdfast.retention.explanations import rfm_grades
+from holdfast.retention.lift import measure_lift
+from holdfast.retention.validation import drift, threshold_tradeoffs
+from holdfast.sources.schemas import CAMPAIGN_CONTACTS, ORDERS
 from holdfast.sources.store import Store
 from holdfast.sources.tables import small_table
 from tests.compare import assert_same_rows
-from tests.inputs import add_file, event, order, user, write_inputs
+from tests.inputs import add_file, at, delivery, event, order, user, write_inputs
 
 pytestmark = pytest.mark.side_by_side
 
@@ -80,6 +86,85 @@ def test_history_keeps_older_months_and_never_doubles_a_date(spark, tmp_path):
     assert set(stored) == {*first, *second}
 
 
+def test_every_threshold_has_a_row_and_a_negative_score_is_never_flagged(spark):
+    outcomes = [(-1.0, True), (0.0, False), (39.99, True), (40.0, True), (None, True)]
+    table = threshold_tradeoffs(small_table(spark, outcomes, "churn_score double, lapsed boolean"))
+    assert_same_rows(
+        table.collect(),
+        [
+            (0, 3, 2, 2 / 3, 2 / 3, 1.0, 8 / 9),
+            *[(score, 2, 2, 1.0, 2 / 3, 0.0, 4 / 3) for score in range(5, 40, 5)],
+            (40, 1, 1, 1.0, 1 / 3, 0.0, 4 / 3),
+            *[(score, 0, 0, None, 0.0, 0.0, None) for score in range(45, 100, 5)],
+        ],
+    )
+
+
+def test_scores_drift_when_users_change_bands_between_neighbouring_months(spark):
+    months = {date(2025, 1, 31): 5.0, date(2025, 2, 28): 9.9, date(2025, 3, 31): 10.0}
+    scores = [*months.items(), (date(2025, 5, 31), 99.0)] * 5
+    assert_same_rows(
+        drift(small_table(spark, scores, "as_of_date date, churn_score double")).collect(),
+        [(date(2025, 2, 28), 5, 0.0, False), (date(2025, 3, 31), 5, math.log(11), True)],
+    )
+
+
+def test_lift_counts_the_thirty_days_after_the_first_contact(spark):
+    contacts = [
+        (1, "bought", " retain", at("2025-07-01"), False),
+        (2, "too late", "Retain", at("2025-07-01"), False),
+        (3, "held out", "Retain", at("2025-07-01"), True),
+        (4, "held out", "Win_Back", at("2025-07-02"), False),
+        (5, "still open", "Retain", at("2025-07-20"), False),
+    ]
+    orders = [
+        ("bought", "completed", at("2025-07-31"), 60.0),
+        ("bought", "returned", at("2025-07-05"), 9.0),
+        ("too late", "completed", at("2025-07-31 00:00:01"), 9.0),
+        ("held out", "completed", at("2025-07-01"), 9.0),
+    ]
+    risks = list({(contact[1], 100.0) for contact in contacts})
+    lift = measure_lift(
+        small_table(spark, contacts * 2, CAMPAIGN_CONTACTS.schema.toDDL()),
+        small_table(spark, risks, "user_id string, revenue_at_risk double"),
+        small_table(
+            spark, orders, "user_id string, status string, created_at timestamp_ntz, net_amount double"
+        ),
+    )
+    z_score, margin = 0.5 / math.sqrt(2 / 9 * 1.5), 1.96 * math.sqrt(1200 * 1.5) / 100
+    assert_same_rows(lift.collect(), [("Retain", 2, 0.5, 30.0, 1, 0.0, 0.0, z_score, 0.3, margin)])
+
+
+def test_a_correction_moves_revenue_from_one_month_to_another(spark, tmp_path):
+    data_dir = shop(tmp_path, a=["01-05", "01-20"])
+    delivered = [order("a0", "a", "2025-02-01", 7.0), order("new", "a", "2025-02-02", 5.0)]
+    add_file(data_dir, "orders_csv", delivery("a.csv", ORDERS, delivered))
+    assert sorted(revenue_restatements(spark, data_dir).collect()) == [
+        ("2025-01", 20.0, 0.0, -10.0, 10.0),
+        ("2025-02", 0.0, 5.0, 7.0, 12.0),
+    ]
+
+
+def test_only_the_last_order_before_the_cutoff_explains_a_lapse(spark, tmp_path):
+    data_dir = shop(tmp_path, loyal=["01-10", "12-31"], gone=["01-10"], let_down=["01-10"])
+    returns = [("1", "let_down", "2025-02-01"), ("2", "gone", "2025-01-01")]
+    add_file(data_dir, "orders_raw", [order(*row, status="returned") for row in returns])
+    by_status = retention.lapse_by_last_order(spark, data_dir).where("trait = 'status'")
+    assert_same_rows(
+        by_status.drop("trait").collect(), [("completed", 2, 1, 0.5, 0.75), ("returned", 1, 1, 1.0, 1.5)]
+    )
+
+
+def test_each_country_and_action_has_a_folder_with_its_list(spark, awkward_dir, tmp_path):
+    lists = retention.country_worklists(spark, awkward_dir, tmp_path).collect()
+    found = {}
+    for folder in tmp_path.glob("country_worklists/*/team=*/recommended_action=*"):
+        rows = pq.read_table(folder).to_pylist()
+        (country,) = {row["country"] for row in rows}
+        found[country, folder.name.partition("=")[2]] = {row["user_id"] for row in rows}
+    assert found == {row[:2]: {r.user_id for r in lists if r[:2] == row[:2]} for row in lists}
+
+
 def test_a_purchase_counts_only_after_a_cart_that_follows_a_view(spark, tmp_path):
     kinds = {"v": "page_view", "c": "add_to_cart", "p": "purchase"}
     reached = {"cp": 0, "cvp": 1, "vpc": 2, "cvpc": 2, "cvcpc": 3, "vcp": 3}

@@ -9,7 +9,8 @@ from tests.compare import assert_matches_definition
 pytestmark = pytest.mark.side_by_side
 
 DEFINED = [name for name in JOBS if has_definition(name)]
-ESTIMATING = sorted(set(JOBS) - {*DEFINED, "csv_auto_load", "query_dashboard_refresh"})
+TESTED_APART = {"csv_auto_load", "dataset_profile", "query_dashboard_refresh", "warehouse_publish"}
+ESTIMATING = sorted(set(JOBS) - {*DEFINED, *TESTED_APART})
 ORDERED = {
     "churn_risk_users",
     "churn_risk_export",

@@ -1,13 +1,15 @@
 """Approximate and randomised jobs stay within their stated errors of a brute-force answer."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
-from statistics import mean
 
 import pytest
 
 from holdfast.catalog import JOBS
+from holdfast.engagement.active_users import estimate_periods
+from holdfast.monitoring.sketches import roll_up_latency
 from holdfast.retention.campaigns import draw_holdout
+from holdfast.sources.store import Store
 from holdfast.sources.tables import small_table
 from holdfast.warehouse.rules import FACTORS
 from tests.compare import assert_near_rank, assert_same_rows, sql_rows
@@ -117,38 +119,29 @@ def test_the_holdout_is_a_tenth_of_each_stratum_balanced_and_repeatable(spark, s
 
 
 @on_both
-def test_lift_compares_the_two_arms_of_the_published_draw(spark, folders, tables):
-    data_dir = folders[tables]
-    drawn = JOBS["campaign_holdout"](spark, data_dir).collect()
+def test_the_draw_covers_every_customer_who_is_worked(spark, folders, tables):
     customers = sql_rows(
-        data_dir,
+        folders[tables],
         """
-        SELECT
-            user_id, recommended_action, revenue_tier, global_priority_rank, revenue_at_risk,
-            (
-                SELECT sum(coalesce(net_amount, 0)) FROM ${load_orders_csv} AS later
-                WHERE later.user_id = risks.user_id
-                    AND status = 'completed' AND created_at::DATE > ${snapshot_date}
-            )
-        FROM ${revenue_at_risk} AS risks WHERE recommended_action <> 'Ignore'
+        SELECT user_id, recommended_action, revenue_tier, global_priority_rank
+        FROM ${revenue_at_risk} WHERE recommended_action <> 'Ignore'
         """,
     )
-    assert_same_rows([row[:4] for row in drawn], [row[:4] for row in customers])
-    held_out, arms = {row.user_id for row in drawn if row.is_holdout}, defaultdict(list)
-    for user_id, action, _, _, at_risk, spent in customers:
-        arms[action, user_id in held_out].append((spent is not None, spent or 0, at_risk))
-
-    lifts = JOBS["campaign_lift"](spark, data_dir).collect()
-    assert {row.recommended_action for row in lifts} == {action for action, _ in arms}
-    for row in lifts:
-        contacted, control = arms[row.recommended_action, False], arms[row.recommended_action, True]
-        assert (row.contacted_users, row.holdout_users) == (len(contacted), len(control))
-        if not control:
-            assert row.z_score is row.recovery_rate is None
-            continue
-        rate, revenue, at_risk = map(mean, zip(*contacted, strict=True))
-        control_rate, control_revenue, _ = map(mean, zip(*control, strict=True))
-        pooled = mean(ordered for ordered, *_ in contacted + control)
-        error = (pooled * (1 - pooled) * (1 / len(contacted) + 1 / len(control))) ** 0.5
-        assert row.z_score == (pytest.approx((rate - control_rate) / error) if error else None)
-        assert row.recovery_rate == pytest.approx((revenue - control_revenue) / at_risk)
+    drawn = JOBS["campaign_holdout"](spark, folders[tables]).drop("is_holdout")
+    assert_same_rows(drawn.collect(), customers)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "combine"),
+    [
+        ("approx_active_users", "active_user_sketches", estimate_periods),
+        ("approx_latency_rollup", "latency_sketches", roll_up_latency),
+    ],
+)
+def test_the_stored_sketches_alone_give_the_answers(
+    spark, awkward_dir, tmp_path, name, table, combine
+):
+    answers = JOBS[name](spark, awkward_dir, tmp_path)
+    counts = [column for column in answers.columns if not column.startswith(("p5", "p9"))]
+    again = combine(Store(spark, tmp_path).read(table))
+    assert_same_rows(again.select(counts).collect(), answers.select(counts).collect())

@@ -3,10 +3,12 @@
 import pytest
 
 from holdfast.ingest import jobs
-from holdfast.sources.schemas import EVENTS
+from holdfast.ingest.versions import versions
+from holdfast.sources.schemas import EVENTS, ORDERS, USERS
 from holdfast.sources.store import Store
+from holdfast.sources.tables import small_table
 from tests.compare import assert_matches_definition, assert_same_rows
-from tests.inputs import add_file, at, delivery, event, write_csv_files, write_inputs
+from tests.inputs import add_file, at, delivery, event, order, user, write_csv_files, write_inputs
 
 pytestmark = pytest.mark.side_by_side
 
@@ -53,14 +55,94 @@ def test_files_loaded_in_turn_and_again_give_the_same_table(spark, awkward, tmp_
     assert 0 < quarantine.count() == quarantine.distinct().count()
 
 
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (jobs.load_orders_csv, "orders"),
+        (jobs.load_events_csv, "events"),
+        (jobs.user_history, "users"),
+    ],
+)
 def test_a_folder_of_files_loads_like_a_landing_table_in_any_order(
-    spark, awkward, awkward_dir, tmp_path
+    spark, awkward, awkward_dir, tmp_path, job, feed
 ):
-    late = [line for line in awkward["orders_csv"] if line["file_name"] == "orders_0.csv"]
-    for lines in ([line for line in awkward["orders_csv"] if line not in late], late):
-        write_csv_files(tmp_path / "orders_csv", lines, "\r\n")
+    add_file(tmp_path, "users_raw", awkward["users_raw"])
+    late = [line for line in awkward[f"{feed}_csv"] if line["file_name"] == f"{feed}_0.csv"]
+    for lines in ([line for line in awkward[f"{feed}_csv"] if line not in late], late):
+        write_csv_files(tmp_path / f"{feed}_csv", lines, "\r\n")
+        loaded = job(spark, str(tmp_path), tmp_path / "out")
+    assert_matches_definition(loaded, job.__name__, awkward_dir)
+
+
+def test_a_file_that_reaches_the_landing_table_in_two_parts_is_loaded_whole(spark, tmp_path):
+    lines = delivery("a.csv", ORDERS, [*(order(str(n), "u", None) for n in range(10)), "broken"])
+    for part in (lines[6:], lines[:6]):
+        add_file(tmp_path, "orders_csv", part)
         loaded = jobs.load_orders_csv(spark, str(tmp_path), tmp_path / "out")
-    assert_matches_definition(loaded, "load_orders_csv", awkward_dir)
+    assert loaded.count() == 10
+    assert Store(spark, tmp_path / "out").read("orders_delivered_quarantine").count() == 1
+
+
+def test_a_line_that_was_caught_half_written_leaves_the_quarantine(spark, tmp_path):
+    lines = delivery("a.csv", ORDERS, [order(str(n), "u", None) for n in range(3)])
+    for state in ([*lines[:2], lines[2] | {"line": "1,u"}], lines):
+        write_csv_files(tmp_path / "orders_csv", state)
+        loaded = jobs.load_orders_csv(spark, str(tmp_path), tmp_path / "out")
+    assert loaded.count() == 3
+    assert Store(spark, tmp_path / "out").read("orders_delivered_quarantine").isEmpty()
+
+
+def test_the_load_report_stores_the_rejected_lines(spark, tmp_path):
+    lines = delivery("a.csv", USERS, [user("u"), " cut,off"])
+    jobs.csv_load_report(spark, write_inputs(tmp_path, users_csv=lines), tmp_path / "out")
+    rejected = Store(spark, tmp_path / "out").read("rejected_lines").collect()
+    assert rejected == [("users", "a.csv", 3, " cut,off", "bad_shape")]
+
+
+@pytest.mark.parametrize("stretch_lines", [1, 2, 3, 100])
+def test_versions_continue_across_stretches_and_files(spark, stretch_lines):
+    plans = {(None, None): "x", ("a", 2): "x", ("a", 3): None, ("a", 4): None, ("a", 5): None}
+    plans |= {("b", 2): None, ("b", 3): "x", ("b", 4): "y", ("c", 2): "y"}
+    records = small_table(
+        spark,
+        [("u", *origin, plan, "Peru", None) for origin, plan in plans.items()],
+        "user_id string, file_name string, line_no long, plan string, country string, is_active int",
+    )
+    found = versions(records, stretch_lines).drop("user_id", "country", "is_active")
+    assert sorted(found.collect()) == [
+        (1, "x", None, None, "a", 3, False),
+        (2, None, "a", 3, "b", 3, False),
+        (3, "x", "b", 3, "b", 4, False),
+        (4, "y", "b", 4, None, None, True),
+    ]
+
+
+@pytest.mark.parametrize("name", ["sales [1].CSV", "_sales"])
+def test_any_csv_file_is_profiled_and_a_rerun_replaces_its_profile(strained, tmp_path, name):
+    (tmp_path / name).write_text("gone,too,three,four,five\n")
+    header_only = jobs.dataset_profile(strained, tmp_path / name, tmp_path / "out").first()
+    assert header_only[3:] == (0, 0, 0, False, *[None] * 5)
+
+    lines = ["unit.price,note,id,empty", '1.0,"b,""\\\n",9007199254740993,', '1,"",,']
+    lines += ['-.5e1, a ,9007199254740992,""', '20,"b,""\\\n",,', "3, a ,,", "4,7,,"]
+    (tmp_path / name).write_bytes("\r\n".join(lines).encode())
+    jobs.dataset_profile(strained, tmp_path / name, tmp_path / "out")
+    stored = Store(strained, tmp_path / "out").read("dataset_profile").orderBy("position")
+    assert stored.select("dataset").distinct().collect() == [(name.removesuffix(".CSV"),)]
+    assert stored.drop("dataset").collect() == [
+        ("unit.price", 1, 6, 0, 5, True, -5.0, 2.0, 20.0, None, None),
+        ("note", 2, 6, 1, 3, False, None, None, None, " a ", 2),
+        ("id", 3, 6, 4, 2, True, *[2.0**53] * 3, None, None),
+        ("empty", 4, 6, 6, 0, False, *[None] * 5),
+    ]
+
+
+def test_an_ordinary_csv_file_is_loaded_under_its_name(spark, tmp_path):
+    (tmp_path / "any thing.csv").write_text("n,word\n1,a\n2,b\n")
+    report = jobs.csv_auto_load(spark, str(tmp_path), tmp_path / "out")
+    assert report.collect() == [("any_thing_csv", "n bigint, word string", 2, 0)]
+    stored = Store(spark, tmp_path / "out").read("any_thing_csv").select("n", "word")
+    assert sorted(stored.collect()) == [(1, "a"), (2, "b")]
 
 
 def test_a_file_that_stops_filling_a_column_has_drifted(spark, tmp_path):

@@ -107,3 +107,17 @@ def test_waits_resolve_run_out_of_the_log_or_go_in_circles(spark, tmp_path):
         (4, "cycle", None, None, None, None),
         (5, "cycle", None, None, None, None),
     ]
+
+
+def test_the_error_budget_forgets_a_day_after_a_week(spark, tmp_path):
+    queries = [{"started_at": START, "latency_ms": ms} for ms in [1000.01, *[1000.0] * 18]]
+    queries.append({"started_at": START, "latency_ms": 5000.0, "error_code": "timeout"})
+    queries += [{"started_at": after(days=days)} for days in (6, 7) for _ in range(20)]
+    assert_same_rows(
+        run(jobs.error_budget, spark, tmp_path, queries),
+        [
+            ("shop", date(2025, 6, 1), 20, 1, 1, 2.0, -1.0),
+            ("shop", date(2025, 6, 7), 20, 0, 0, 0.0, 0.0),
+            ("shop", date(2025, 6, 8), 20, 0, 0, 0.0, 1.0),
+        ],
+    )

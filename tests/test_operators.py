@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import sieve
+from holdfast.operators import joins
 from holdfast.operators.graphs import connected_components, follow_chains
 from holdfast.operators.joins import SALT, Salting, lookup_join
 from holdfast.operators.nearest import nearest_join
@@ -119,8 +119,7 @@ def test_a_salted_join_equals_a_plain_one_even_if_key_types_differ(strained, cha
 
 
 @pytest.mark.parametrize("session", ["spark", "strained"])
-def test_the_sieve_is_exact_even_when_its_filter_is_overfull(request, monkeypatch, session):
-    monkeypatch.setattr(sieve, "_WORD_INDEX_BITS", 2)
+def test_stored_keys_meet_changed_ones_with_null_as_a_value(request, session):
     spark = request.getfixturevalue(session)
     old, new = {None, *range(1000)}, {None, *range(950, 1050)}
     stored = small_table(spark, [(key,) for key in old], "key bigint")
@@ -129,15 +128,19 @@ def test_the_sieve_is_exact_even_when_its_filter_is_overfull(request, monkeypatc
     def keys(frame):
         return Counter(row.key for row in frame.collect())
 
-    assert keys(sieve.with_keys_of(stored, changes, ["key"])) == Counter(old & new)
-    assert keys(sieve.without_keys_of(stored, changes, ["key"])) == Counter(old - new)
-    assert keys(sieve.absent_from(changes, stored, ["key"])) == Counter(new - old)
-    assert old & new <= set(keys(sieve.narrowed_to(stored, changes, ["key"]))) < old
+    assert keys(joins.with_keys_of(stored, changes, ["key"])) == Counter(old & new)
+    assert keys(joins.without_keys_of(stored, changes, ["key"])) == Counter(old - new)
+    assert keys(joins.absent_from(changes, stored, ["key"])) == Counter(new - old)
 
 
-def test_the_sieve_lets_hardly_any_other_row_pass(strained):
-    stored, changes = strained.range(300_000), strained.range(30_000)
-    assert 30_000 <= sieve.narrowed_to(stored, changes, ["id"]).count() < 30_100
+def test_which_keys_are_hot_depends_on_the_number_of_partitions(spark):
+    def hot_keys(partitions: int) -> int:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        key = F.when(F.col("id") % 1000 == 0, -1).otherwise(F.col("id")).alias("key")
+        return len(Salting.measure(session.range(100_000).select(key), ["key"]).hot_hashes)
+
+    assert (hot_keys(8), hot_keys(20_000)) == (0, 1)
 
 
 def test_nearest_join_prefers_the_earlier_of_two_equally_near(strained, chance):

@@ -1,20 +1,23 @@
 """Building and refreshing: stops, reruns, and reports on what was stored."""
 
 import csv
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from holdfast.catalog import JOBS
 from holdfast.ingest.jobs import upsert_orders
 from holdfast.plans import jobs
-from holdfast.sources.schemas import UPLOADED_QUERY_LOG, USERS
+from holdfast.plans.build import TABLES, VIEWS
+from holdfast.sources.schemas import ORDERS, UPLOADED_QUERY_LOG, USERS
 from holdfast.sources.store import Store
 from holdfast.sources.tables import SchemaError
-from tests.compare import assert_matches_definition, assert_matches_sql
-from tests.inputs import add_file, write_inputs, write_rows
+from tests.compare import assert_matches_definition, assert_matches_sql, assert_same_rows, sql_rows
+from tests.inputs import add_file, delivery, event, order, user, write_inputs, write_rows
 
 FEEDS = ("users_csv", "orders_csv", "events_csv")
 
@@ -61,6 +64,98 @@ def test_reports_run_on_a_built_warehouse_alone(spark, built_dir, awkward_dir, n
     assert_matches_definition(JOBS[name](spark, built_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_new_session_finds_the_views_in_the_folder_alone(spark, built_dir, awkward_dir, name):
+    session = spark.newSession()
+    Store(session, built_dir).snapshot().register()
+    view = session.sql(f"SELECT * FROM {name}")
+    assert all(built_dir in file for file in view.inputFiles())
+    assert_matches_definition(view, name, awkward_dir, in_order=True)
+
+
+def test_opening_the_views_runs_nothing(spark, built_dir):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    Store(spark.newSession(), built_dir).snapshot().register()
+    assert scheduler.numTotalJobs() == jobs_before
+
+
+def open_in_duckdb(folder: Path) -> tuple[duckdb.DuckDBPyConnection, list[dict]]:
+    client, catalog = duckdb.connect(), json.loads((folder / "catalog.json").read_text())
+    for entry in catalog:
+        if entry["kind"] == "table":
+            statement = f"FROM '{folder / entry['folder']}/*.parquet'"
+        else:
+            statement = (folder / entry["file"]).read_text()
+        client.sql(f"CREATE VIEW {entry['name']} AS {statement}")
+    return client, catalog
+
+
+@pytest.mark.side_by_side
+def test_another_engine_reads_the_publication_and_a_stop_changes_nothing(spark, awkward, tmp_path):
+    data_dir, folder = write_inputs(tmp_path, **awkward | {"users_csv": []}), tmp_path / "out"
+    jobs.warehouse_publish(spark, data_dir, folder)
+    _, first = open_in_duckdb(folder)
+    add_file(data_dir, "users_csv", awkward["users_csv"])
+    (folder / "published").rename(tmp_path / "aside")
+    with failing_at(folder / "published"):
+        jobs.warehouse_publish(spark, data_dir, folder)
+    (tmp_path / "aside").rename(folder / "published")
+    assert open_in_duckdb(folder)[1] == first
+
+    figures = jobs.warehouse_publish(spark, data_dir, folder).collect()
+    client, catalog = open_in_duckdb(folder)
+    assert [entry["name"] for entry in catalog if entry in first] == ["orders_clean", "events_clean"]
+    merged = {"users": "upsert_users", "orders": "upsert_orders", "events": "append_events"}
+    clean = [f"{f}_clean AS (SELECT * EXCLUDE change_type FROM ${{{q}}})" for f, q in merged.items()]
+    as_raw = ", ".join(f"{feed}_raw AS (FROM {feed}_clean)" for feed in merged)
+    expected_figures = []
+    for entry in (entry for entry in catalog if entry["name"] in (*TABLES, *VIEWS)):
+        name = entry["name"]
+        source = name if name.endswith("_clean") else f"(WITH {as_raw} FROM ${{{name}}})"
+        expected = sql_rows(data_dir, f"WITH {', '.join(clean)} FROM {source}")
+        assert_same_rows(client.view(name).fetchall(), expected, in_order=name in VIEWS)
+        for position, column in enumerate(entry["columns"]):
+            values = [row[position] for row in expected if row[position] is not None]
+            distinct = len(set(values)) if column["type"] == "string" else None
+            is_number = values and column["type"] in ("int", "bigint", "double")
+            counts = (len(expected), len(expected) - len(values), distinct)
+            total = float(sum(values)) if is_number else None
+            expected_figures.append((name, column["name"], *counts, total))
+    assert_same_rows(figures, expected_figures)
+
+
+@pytest.mark.side_by_side
+def test_an_empty_warehouse_is_published_with_all_its_columns(spark, empty_dir):
+    figures = jobs.warehouse_publish(spark, empty_dir).collect()
+    assert {row.object_name for row in figures} == {*TABLES, *VIEWS}
+    assert {(row.row_count, row.null_count, row.value_sum) for row in figures} == {(0, 0, None)}
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("amount", ["99999999999999999", "-99999999999999999"])
+def test_a_huge_amount_passes_and_its_correction_restores_the_cents(spark, tmp_path, amount):
+    data_dir = write_inputs(
+        tmp_path,
+        users_raw=[user(f"u{n}") for n in range(30)],
+        orders_raw=[order(f"o{n}", f"u{n}", "2025-01-01", 10.01) for n in range(30)],
+        events_raw=[event(f"e{n}", f"u{n}", "2025-01-01") for n in range(30)],
+    )
+    later = order("later", None, "2025-02-01")
+    for file_name, stated in (("a.csv", amount), ("b.csv", "0.02")):
+        lines = delivery(file_name, ORDERS, [order("typo", "u0", "2025-01-01", stated), later])
+        add_file(data_dir, "orders_csv", lines)
+        days = JOBS["stream_order_revenue"](spark, data_dir, tmp_path / "live")
+        months = JOBS["revenue_restatements"](spark, data_dir)
+        buyers = jobs.warehouse_refresh(spark, data_dir, tmp_path / "out")
+        day, month, buyer = (min(rows.collect()) for rows in (days, months, buyers))
+        totals = (day.net_revenue, month.current_revenue, buyer.total_revenue)
+        expected = [float(stated) + before for before in (300.3, 300.3, 10.01)]
+        assert totals == pytest.approx(expected, rel=1e-15)
+        at_risk = buyer.total_revenue * buyer.churn_score / 100
+        assert buyer.revenue_at_risk == pytest.approx(at_risk, rel=1e-12, abs=0.005)
+
+
 def test_a_build_exports_both_reports_in_order(built_dir):
     def column(report: str, name: str) -> list[float]:
         with Path(built_dir, "exports", report).open(encoding="utf-8", newline="") as file:

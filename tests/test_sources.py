@@ -4,6 +4,7 @@ import csv
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from holdfast.sources import scratch
 from holdfast.sources.csv_files import export_report, read_report
 from holdfast.sources.deliveries import read_lines
 from holdfast.sources.schemas import LINES
-from holdfast.sources.store import MAX_PARTS, Store
+from holdfast.sources.store import Store
 from holdfast.sources.tables import SchemaError, conform, small_table
 from tests.compare import assert_same_rows
 from tests.inputs import write_csv_files
@@ -80,21 +81,36 @@ def test_a_reader_keeps_its_snapshot_and_a_second_writer_is_refused(spark, tmp_p
 
 
 @pytest.mark.side_by_side
-def test_merges_and_removals_survive_compaction(spark, tmp_path):
-    chance, store = random.Random(3), Store(spark, tmp_path)
-    expected = {key: chance.randrange(2**30) for key in range(30_000)}
-    store.replace("t", pairs(spark, expected))
-    (large_part,) = store.snapshot().version("t")
-    for step in range(MAX_PARTS + 3):
+def test_a_table_merged_ten_times_is_one_scan_of_plain_folders(strained, tmp_path):
+    chance, store = random.Random(3), Store(strained, tmp_path)
+    expected = {key: chance.randrange(2**30) for key in range(60_000)}
+    store.replace("t", pairs(strained, expected))
+    for step in range(10):
         *changed, removed = chance.sample([None, *range(-3, 8)], 4)
         with store.transaction() as tables:
-            outdated = pairs(spark, dict.fromkeys([*changed, removed]))
-            tables.merge("t", pairs(spark, dict.fromkeys(changed, step)), ["key"], outdated)
+            earlier, gone = tables.folders("t"), pairs(strained, {removed: None})
+            tables.merge("t", pairs(strained, dict.fromkeys(changed, step)), ["key"], gone)
         expected |= dict.fromkeys(changed, step)
         expected.pop(removed, None)
-    parts = store.snapshot().version("t")
     assert content(store) == expected
-    assert len(parts) <= MAX_PARTS and parts[0] == large_part
+
+    folders = tables.folders("t")
+    assert len(set(folders) - set(earlier)) <= 4 < len(folders)
+    rows = [row for folder in folders for row in pq.read_table(tmp_path / folder).to_pylist()]
+    assert_same_rows([tuple(row.values()) for row in rows], list(expected.items()))
+    plan = store.read("t")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_a_job_clears_away_only_what_it_wrote_and_replaced_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.store.GRACE_SECONDS", 0)
+    Store(spark, tmp_path).replace("t", pairs(spark, {1: 0}))
+    store = Store(spark, tmp_path)
+    (of_another_run,) = store.snapshot().folders("t")
+    for value in (1, 2, 3):
+        store.replace("t", pairs(spark, {1: value}))
+    assert content(store) == {1: 3}
+    assert list(store.unused_folders()) == [str(tmp_path / of_another_run)]
 
 
 def test_a_report_keeps_any_text_and_replaces_its_predecessor(spark, tmp_path):

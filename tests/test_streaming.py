@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from holdfast.catalog import JOBS
 from holdfast.sources.schemas import QUERY_LOG
 from holdfast.sources.store import Store
 from holdfast.streaming import jobs
+from holdfast.streaming.alerts import LATE_QUERIES, OPEN_QUERIES
 from holdfast.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 from tests.compare import assert_matches_definition, assert_near_rank, assert_same_rows, sql_rows
 from tests.inputs import add_file, at, event, order, query, write_csv_files, write_inputs
@@ -105,8 +107,28 @@ def test_error_alerts_wait_for_their_window_and_are_then_final(spark, tmp_path):
     assert alerts() == []
     add_file(tmp_path, "query_log", [failure(3, 2), failure(4, 20), failure(5, 45)])
     assert alerts() == [("09:15", 3), ("09:30", 4)]
-    add_file(tmp_path, "query_log", [failure(6, 3)])
+    add_file(tmp_path, "query_log", [failure(6, 3), failure(7, -60), failure(5, 45)])
     assert alerts() == [("09:15", 3), ("09:30", 4)]
+    assert Store(spark, tmp_path / "out").read(LATE_QUERIES).select("query_id").collect() == [(7,)]
+
+
+def test_error_alerts_keep_only_the_last_hour_of_a_backlog(spark, tmp_path):
+    backlog = [query(n, at("2025-01-01") + timedelta(minutes=n)) for n in range(5000)]
+    jobs.stream_error_alerts(spark, write_inputs(tmp_path, query_log=backlog), tmp_path / "out")
+    assert Store(spark, tmp_path / "out").read(OPEN_QUERIES).count() <= 70
+
+
+def test_a_late_row_adds_revises_and_withdraws_slow_query_alerts(spark, tmp_path):
+    def alerts(*latencies: float, day: int = 1) -> list[tuple]:
+        rows = [query(next(ids), at(f"2025-01-0{day}"), latency) for latency in latencies]
+        add_file(tmp_path, "query_log", rows)
+        raised = jobs.stream_slow_query_alerts(spark, str(tmp_path), tmp_path / "out")
+        return sorted(raised.select("latency_ms", "baseline_count", "baseline_avg_ms").collect())
+
+    ids = count()
+    assert alerts(10.0, 50.0, day=2) == alerts(1.0, 1.0, 1.0, 1.0) == []
+    assert alerts(1.0) == [(10.0, 5, 1.0), (50.0, 5, 1.0)]
+    assert alerts(7.0) == [(50.0, 6, 2.0)]
 
 
 @pytest.mark.parametrize("stop_after_commit", [False, True])
