@@ -1,34 +1,44 @@
 """Learning how each statement form normally behaves, and finding the hours in which it does not.
 
 Volume, latency, errors and rows scanned are each turned into a deviation from the form's own
-norm, in units of the form's own noise. How the four usually move together is then learned from all
-forms, and an hour's score is its Mahalanobis distance: more rows and more time is an ordinary
-pair, while more time for the same rows is not. Latency has a long tail, so no single query makes
-its hour unusual.
+norm, in units of the form's own noise. Both are learned from earlier hours only, so a change
+cannot hide by lasting. How the four usually move together is then learned from all forms, and an
+hour's score is its Mahalanobis distance: more rows and more time is an ordinary pair, while more
+time for the same rows is not. Latency has a long tail, so a single query makes its hour unusual
+only if the form's previous or next hour bears it out.
 """
 
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.clock import hour_start
-from holdfast.models.volume import learn_rhythm
+from holdfast.functions.exact import floor_div
+from holdfast.models.volume import WEEK_HOURS, weekly_rhythm
 from holdfast.monitoring.hourly import has_failed, started_hour
+from holdfast.operators.joins import union_all
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records
 
 SIGNALS = ("volume", "latency", "errors", "rows_scanned")
+DEVIATIONS = tuple(f"{signal}_deviation" for signal in SIGNALS)
 
 # Four normal deviations get this far from the centre about once in three million hours.
 ANOMALY_DISTANCE = 6.0
 
+# A norm rests on this many of the form's latest hours with queries.
+MEMORY_HOURS = WEEK_HOURS
+
 # What is assumed of a form before its own history outweighs it: unit noise for this many hours,
 # and the log's error rate for this many queries.
 _PRIOR_HOURS = 12
 _PRIOR_QUERIES = 50
 
+# A form that pauses after this share of its hours, such as every night, is expected to.
+_HABITUAL_SHARE = 0.05
+
 _MAD_TO_DEVIATION = 1.4826
 _ORDINARY_DEVIATION = 3.0
 _CORRELATION_TRUST = 0.9
@@ -37,30 +47,34 @@ _CORRELATION_TRUST = 0.9
 def unusual_hours(log: Records) -> DataFrame:
     """Every statement form and hour with its four deviations, their score and the verdict.
 
-    A form that usually runs at least once an hour is also judged in the hours it falls silent.
+    Each silence of a form, up to its next query or the end of the log, is one row of that many
+    ``hours``, judged by the rate at which the form ran until then.
     """
     observed = materialize(_observe(log))
-    first, last, error_rate = observed.agg(
+    first, last, days, error_rate = observed.agg(
         F.zeroifnull(F.min("hour")),
         F.zeroifnull(F.max("hour")),
+        F.count_distinct(floor_div(F.col("hour"), 24)),
         (F.zeroifnull(F.sum("errors")) + 1) / (F.zeroifnull(F.sum("queries")) + 2),
     ).first()
-    rhythm = learn_rhythm(observed, first, last)
-    hours = _with_silent_hours(observed, last).withColumn("rhythm", rhythm)
-    judged = materialize(_with_deviations(hours, error_rate))
-
-    deviations = [f"{signal}_deviation" for signal in SIGNALS]
-    score = _mahalanobis(judged, deviations)
+    # It takes three of each weekday to tell its habit from an incident.
+    rhythm = weekly_rhythm(observed, first, last, by_weekday=days >= 21)
+    hours = materialize(_with_deviations(_with_exposure(observed, rhythm, last), error_rate))
+    judged = union_all(_busy_hours(hours), _silences(hours))
+    judged = judged.fillna(0, ["query_count", "error_count", "credible_latency", *DEVIATIONS])
+
+    evidence = [name.replace("latency_deviation", "credible_latency") for name in DEVIATIONS]
+    score = _mahalanobis(hours, evidence)
     sizes = [
         F.struct(F.abs(deviation).alias("size"), F.lit(signal).alias("signal"))
-        for signal, deviation in zip(SIGNALS, deviations, strict=True)
+        for signal, deviation in zip(SIGNALS, evidence, strict=True)
     ]
     return judged.select(
         "*",
         F.greatest(*sizes)["signal"].alias("main_signal"),
         score.alias("anomaly_score"),
         (score >= ANOMALY_DISTANCE).alias("is_anomaly"),
-    )
+    ).drop("credible_latency")
 
 
 def _observe(log: Records) -> DataFrame:
@@ -86,81 +100,129 @@ def _observe(log: Records) -> DataFrame:
     )
 
 
-def _with_silent_hours(observed: DataFrame, last_hour: int) -> DataFrame:
-    """Add empty hours for busy forms. A form thereby never gets more rows than it has queries."""
-    form, hour = Window.partitionBy("fingerprint"), F.col("hour")
-    lifetime = last_hour - F.min(hour).over(form) + 1
-    next_hour = F.lead(hour, default=last_hour + 1).over(form.orderBy(hour))
-    queries, busy_hours = F.sum("queries").over(form), F.count("*").over(form)
-    is_steady = (queries >= lifetime) & (busy_hours * 4 >= lifetime)
-    spans = observed.withColumn("until", F.when(is_steady, next_hour - 1).otherwise(hour))
-    figures = observed.drop("fingerprint", "hour").columns
-    return (
-        spans.withColumn("judged", F.explode(F.sequence(hour, "until")))
-        .select(
-            "fingerprint",
-            F.col("judged").alias("hour"),
-            *[F.when(F.col("judged") == hour, F.col(name)).alias(name) for name in figures],
-        )
-        .fillna(0, ["queries", "errors"])
+def _with_exposure(observed: DataFrame, rhythm: list[float], last_hour: int) -> DataFrame:
+    """Add the ``silent_hours`` that follow each hour, and the log's usual traffic in both."""
+    running = list(accumulate((usual + 0.5 for usual in rhythm), initial=0.0))
+
+    def traffic_before(hour: Column) -> Column:
+        this_week = F.get(F.lit(running), F.pmod(hour, WEEK_HOURS))
+        return floor_div(hour, WEEK_HOURS) * running[-1] + this_week
+
+    hour = F.col("hour")
+    resumed = observed.withColumn("resumed", F.lead(hour, default=last_hour + 1).over(_in_order()))
+    return resumed.withColumns(
+        {
+            "silent_hours": F.col("resumed") - hour - 1,
+            "traffic": traffic_before(hour + 1) - traffic_before(hour),
+            "silent_traffic": traffic_before(F.col("resumed")) - traffic_before(hour + 1),
+        }
     )
 
 
 def _with_deviations(hours: DataFrame, overall_error_rate: float) -> DataFrame:
-    """Compare each hour with its form's medians. A form has at most one row per hour."""
-    form = Window.partitionBy("fingerprint")
-    queries, errors = F.col("queries"), F.col("errors")
+    """Compare each hour with the medians of its form's earlier ones."""
+    earlier = _in_order().rowsBetween(-MEMORY_HOURS, -1)
+    so_far = _in_order().rowsBetween(-MEMORY_HOURS, 0)
+    queries, errors, traffic = F.col("queries"), F.col("errors"), F.col("traffic")
+
+    # A rate that was seen only briefly says little about a long silence.
+    watched = F.sum(traffic).over(so_far) + F.zeroifnull(F.sum("silent_traffic").over(earlier))
+    stretch = F.col("silent_traffic") / watched
     norms = {
-        "expected_count": F.col("rhythm")
-        * F.zeroifnull(F.median(F.try_divide(queries, "rhythm")).over(form)),
-        "usual_time": F.median("time").over(form),
-        "usual_work": F.median("work").over(form),
+        "expected_count": traffic * _median(queries / traffic).over(earlier),
+        "steady_count": _median(queries).over(earlier),
+        "missed_count": F.sum(queries).over(so_far) * stretch,
+        "surely_missed": F.sum(queries).over(so_far) * F.log1p(stretch),
+        "usual_time": _median("time").over(earlier),
+        "usual_work": _median("work").over(earlier),
         "usual_errors": queries
-        * (F.sum(errors).over(form) + overall_error_rate * _PRIOR_QUERIES)
-        / (F.sum(queries).over(form) + _PRIOR_QUERIES),
+        * (F.zeroifnull(F.sum(errors).over(earlier)) + overall_error_rate * _PRIOR_QUERIES)
+        / (F.zeroifnull(F.sum(queries).over(earlier)) + _PRIOR_QUERIES),
     }
-    # Square roots give counts the same noise at every level; a mean's shrinks with its count.
+
+    def of_mean(name: str) -> Column:
+        count, known = F.col(f"{name}_count"), F.sum(f"{name}_count").over(earlier)
+        certainty = F.sqrt(F.try_divide(count * known, count + known))
+        return (F.col(name) - F.col(f"usual_{name}")) * certainty
+
+    # Some forms follow the traffic and others the clock, and either is normal.
+    expected = F.array_sort(F.array("expected_count", "steady_count", queries))[1]
     surprises = {
-        "volume": 2 * (F.sqrt(queries + 3 / 8) - F.sqrt(F.col("expected_count") + 3 / 8)),
-        "latency": (F.col("time") - F.col("usual_time")) * F.sqrt("time_count"),
-        "rows_scanned": (F.col("work") - F.col("usual_work")) * F.sqrt("work_count"),
+        "volume": _count_surprise(queries, expected),
+        "silence": _count_surprise(F.lit(0), F.col("surely_missed")),
+        "latency": of_mean("time"),
+        "rows_scanned": of_mean("work"),
     }
 
     def noise(signal: str) -> Column:
-        seen = F.count(signal).over(form)
-        spread = _MAD_TO_DEVIATION * F.median(F.abs(signal)).over(form)
+        seen = F.count(signal).over(earlier)
+        spread = _MAD_TO_DEVIATION * F.zeroifnull(_median(F.abs(signal)).over(earlier))
         return F.sqrt((seen * spread**2 + _PRIOR_HOURS) / (seen + _PRIOR_HOURS))
 
+    trust = 1 / (1 + (_PRIOR_HOURS / F.count("*").over(so_far)) ** 2)
+    habit = -F.approx_percentile("silence", _HABITUAL_SHARE).over(earlier) / _ORDINARY_DEVIATION
     deviations = {
-        "volume": F.col("volume") / F.greatest(noise("volume"), F.lit(1.0)),
-        "latency": _corroborated_latency(noise("latency")),
-        "errors": _excess_of(errors, F.col("usual_errors")),
-        "rows_scanned": F.col("rows_scanned") / noise("rows_scanned"),
+        "volume_deviation": trust * F.col("volume") / F.greatest(noise("volume"), F.lit(1.0)),
+        "silence_deviation": trust * F.col("silence") / F.greatest(habit, F.lit(1.0)),
+        "latency_deviation": F.col("latency") / noise("latency"),
+        "errors_deviation": _excess_of(errors, F.col("usual_errors")),
+        "rows_scanned_deviation": F.col("rows_scanned") / noise("rows_scanned"),
     }
-    return (
-        hours.withColumns(norms)
-        .withColumns(surprises)
-        .select(
-            "fingerprint",
-            hour_start("hour").alias("hour_start"),
-            queries.alias("query_count"),
-            "expected_count",
-            errors.alias("error_count"),
-            F.exp("time").alias("latency_ms"),
-            F.exp("usual_time").alias("usual_latency_ms"),
-            *[F.zeroifnull(deviations[signal]).alias(f"{signal}_deviation") for signal in SIGNALS],
-        )
+    judged = hours.withColumns(norms).withColumns(surprises).withColumns(deviations)
+    return judged.fillna(0, list(deviations)).withColumn("credible_latency", _credible_latency())
+
+
+def _busy_hours(hours: DataFrame) -> DataFrame:
+    return hours.select(
+        "fingerprint",
+        hour_start("hour").alias("hour_start"),
+        F.lit(1).cast("long").alias("hours"),
+        F.col("queries").alias("query_count"),
+        "expected_count",
+        F.col("errors").alias("error_count"),
+        F.exp("time").alias("latency_ms"),
+        F.exp("usual_time").alias("usual_latency_ms"),
+        *DEVIATIONS,
+        "credible_latency",
+    )
+
+
+def _silences(hours: DataFrame) -> DataFrame:
+    return hours.where("silent_hours > 0").select(
+        "fingerprint",
+        hour_start(F.col("hour") + 1).alias("hour_start"),
+        F.col("silent_hours").alias("hours"),
+        F.col("missed_count").alias("expected_count"),
+        F.col("silence_deviation").alias("volume_deviation"),
     )
 
 
-def _corroborated_latency(noise: Column) -> Column:
-    """The latency deviation, beyond the ordinary only if it holds without the extreme query."""
+def _in_order() -> WindowSpec:
+    """A form's rows, of which it has at most one per hour."""
+    return Window.partitionBy("fingerprint").orderBy("hour")
+
+
+def _median(value: Column | str) -> Column:
+    """Spark's exact median takes no window frame, and this one is exact for so few values."""
+    return F.approx_percentile(value, 0.5)
+
+
+def _count_surprise(count: Column, expected: Column) -> Column:
+    """Square roots give counts the same noise at every level."""
+    return 2 * (F.sqrt(count + 3 / 8) - F.sqrt(expected + 3 / 8))
+
+
+def _credible_latency() -> Column:
+    """The latency deviation, as far as the hour's other queries or a neighbouring hour share it."""
     mean, usual, n = F.col("time"), F.col("usual_time"), F.col("time_count")
+    deviation = F.col("latency_deviation")
     extreme = F.when(mean > usual, F.col("most_time")).otherwise(F.col("least_time"))
-    of_the_rest = (F.try_divide(mean * n - extreme, n - 1) - usual) * F.sqrt(n - 1) / noise
-    direction = F.signum("latency")
-    credible = F.greatest(direction * of_the_rest, F.lit(_ORDINARY_DEVIATION))
-    return direction * F.least(F.abs("latency") / noise, credible)
+    shift_of_the_rest = F.try_divide(mean * n - extreme, n - 1) - usual
+    share = F.try_divide(shift_of_the_rest, mean - usual) * F.sqrt(F.try_divide(n - 1, n))
+    neighbours = [shift(deviation).over(_in_order()) for shift in (F.lag, F.lead)]
+    direction = F.signum(deviation)
+    support = [direction * other for other in (deviation * share, *neighbours)]
+    return direction * F.least(F.abs(deviation), F.greatest(*support, F.lit(_ORDINARY_DEVIATION)))
 
 
 def _excess_of(count: Column, expected: Column) -> Column:

@@ -3,9 +3,14 @@
 Both models are validated in time. They learn from how customers stood 180 days before the cutoff
 and what they did up to it, and are then applied to how customers stand at the cutoff. Nothing
 dated after the cutoff is read, nor any user attribute, since those describe the day of the export.
+
+A shop without a year of history before the cutoff learns from the later half of what it has, and
+the odds of buying are stretched from that span to 180 days.
 """
 
+import logging
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -13,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.clock import day_of
-from holdfast.functions.exact import from_hundredths, hundredths
+from holdfast.functions.exact import from_hundredths, to_cents
 from holdfast.retention.history import (
     LAPSE_HORIZON,
     backtest_cutoff,
@@ -26,23 +31,39 @@ from holdfast.sources.scratch import materialize
 from holdfast.warehouse.features import counted
 from holdfast.warehouse.layers import Warehouse
 
-# Activity is recent for this many days. Longer spans than the cap say nothing more, and are
-# mostly placeholder dates.
+# Activity is recent for this many days.
 RECENT_DAYS = 90
-_DAYS_CAP = 1000
 
 _RIDGE_PENALTY = 0.002
-_MIN_EXAMPLES = 30
 _LARGEST_LOG_REVENUE = 40.0
 
+_log = logging.getLogger(__name__)
+
+
+class _Examples(NamedTuple):
+    """Buyers' ``traits`` some ``days`` before the cutoff, with what followed, and at the cutoff."""
+
+    training: DataFrame
+    current: DataFrame
+    days: int
+
+    def growth(self, lapses: Column) -> Column:
+        """By what factor a buyer's orders grow, and lapsing shrinks, from ``days`` to 180 days.
+
+        Some customers are gone for good, so the odds of buying grow more slowly than the span.
+        """
+        return lapses + (1 - lapses) * (LAPSE_HORIZON.days / self.days) ** 0.5
+
 
 def lapse_probabilities(warehouse: Warehouse) -> DataFrame:
     """Per user scored at the backtest cutoff: their score, the outcome and its prediction."""
     cutoff = backtest_cutoff(warehouse)
 
     def predict() -> DataFrame:
-        training, current = _examples(warehouse, cutoff)
-        return current.select("user_id", _lapse_model(training).alias("lapse_probability"))
+        examples = _examples(warehouse, cutoff)
+        lapses = _lapse_model(examples.training)
+        chance = (lapses / examples.growth(lapses)).alias("lapse_probability")
+        return examples.current.select("user_id", chance)
 
     actual, predicted = concurrently(warehouse.spark, lambda: scored_outcomes(warehouse), predict)
     return actual.select("user_id", "churn_score", "lapsed").join(predicted, "user_id")
@@ -54,7 +75,7 @@ def revenue_predictions(warehouse: Warehouse) -> DataFrame:
     The prediction is the chance of buying at all times what a buyer spends, both on the scale
     ln(1 + revenue). It is thus a typical amount, which a few huge orders do not inflate.
     """
-    training, current = _examples(warehouse, backtest_cutoff(warehouse))
+    training, current, _ = examples = _examples(warehouse, backtest_cutoff(warehouse))
     actual, lapses, spends = concurrently(
         warehouse.spark,
         lambda: outcomes(warehouse).select("user_id", _later_revenue().alias("actual_revenue")),
@@ -62,8 +83,9 @@ def revenue_predictions(warehouse: Warehouse) -> DataFrame:
         lambda: _fit(training.where("NOT lapsed"), F.log1p(_later_revenue()), "gaussian", 0.0),
     )
     plausible = F.least(F.greatest(spends, F.lit(0.0)), F.lit(_LARGEST_LOG_REVENUE))
-    predicted = F.expm1((1 - lapses) * plausible).alias("predicted_revenue")
-    return actual.join(current.select("user_id", predicted), "user_id")
+    growth = examples.growth(lapses)
+    predicted = F.expm1((1 - lapses / growth) * (plausible + F.log(growth)))
+    return actual.join(current.select("user_id", predicted.alias("predicted_revenue")), "user_id")
 
 
 def _later_revenue() -> Column:
@@ -77,11 +99,13 @@ def _lapse_model(training: DataFrame) -> Column:
 def _fit(training: DataFrame, label: Column, family: str, default: float) -> Column:
     """A linear or logistic model of ``label``, as an expression over the array ``traits``.
 
-    Too few or too uniform examples give their mean instead, and none at all the default.
+    If the examples all have one label, or there are none, nothing can be fitted. That is logged as
+    a warning, and everybody gets that label or the default.
     """
     summary = training.agg(F.count("*"), F.avg(label), F.min(label) < F.max(label))
     count, mean, varies = summary.first()
-    if count < _MIN_EXAMPLES or not varies:
+    if not varies:
+        _log.warning("no %s model can be fitted: %d examples, and none that differ", family, count)
         return F.lit(mean if count else default)
     regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE_PENALTY, tol=1e-4)
     model = regression.fit(
@@ -92,19 +116,24 @@ def _fit(training: DataFrame, label: Column, family: str, default: float) -> Col
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear
 
 
-def _examples(warehouse: Warehouse, cutoff: date | None) -> tuple[DataFrame, DataFrame]:
-    """The buyers' ``traits`` 180 days before the cutoff, with what followed, and at the cutoff."""
+def _training_days(orders: DataFrame, cutoff: date | None) -> int:
+    """180 days, or as many as leave half of the days with orders before them."""
+    ages = orders.select(F.datediff(F.lit(cutoff), "day").alias("age")).distinct()
+    middle = ages.agg(F.ceil(F.median("age"))).first()[0]
+    return min(middle or 1, LAPSE_HORIZON.days)
+
+
+def _examples(warehouse: Warehouse, cutoff: date | None) -> _Examples:
+    known = counted(warehouse.orders.having("user_id").where(up_to("created_at", cutoff)))
+    known = known.with_columns(day=day_of("created_at"), cents=to_cents("net_amount"))
+    orders, days = known.unique("user_id", "day", "cents"), _training_days(known.frame, cutoff)
 
     def seen_from_both_days(rows: DataFrame) -> DataFrame:
-        age = F.datediff(F.lit(cutoff), "day") - F.col("days_back")
-        both = rows.withColumn("days_back", F.explode(F.lit([LAPSE_HORIZON.days, 0])))
-        return both.withColumn("age", F.least(age, F.lit(_DAYS_CAP)))
+        both = rows.withColumn("days_back", F.explode(F.lit([days, 0])))
+        return both.withColumn("age", F.datediff(F.lit(cutoff), "day") - F.col("days_back"))
 
     age, key = F.col("age"), ["user_id", "days_back"]
     past, recent = age >= 0, age.between(0, RECENT_DAYS - 1)
-    orders = counted(warehouse.orders.having("user_id").where(up_to("created_at", cutoff))).unique(
-        "user_id", day_of("created_at").alias("day"), hundredths("net_amount").alias("cents")
-    )
     buying = (
         seen_from_both_days(orders)
         .groupBy(*key)
@@ -136,7 +165,7 @@ def _examples(warehouse: Warehouse, cutoff: date | None) -> tuple[DataFrame, Dat
         .fillna(0, ["visits", "recent_visits", "basket"])
         .select(*key, "lapsed", "later_cents", _traits().alias("traits"))
     )
-    return examples.where(F.col("days_back") > 0), examples.where(F.col("days_back") == 0)
+    return _Examples(examples.where("days_back > 0"), examples.where("days_back = 0"), days)
 
 
 def _traits() -> Column:

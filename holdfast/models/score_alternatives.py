@@ -1,5 +1,7 @@
 """What the data would make of the sub-scores: natural groups, and weights fitted to real lapses."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -21,6 +23,8 @@ _STARTS = 5
 _MAX_ITERATIONS = 200
 _SETTLED_POINTS = 0.02
 
+_log = logging.getLogger(__name__)
+
 
 def cluster_customers(scores: DataFrame) -> DataFrame:
     """Divide customers into four groups by k-means on their unscaled sub-scores.
@@ -43,6 +47,8 @@ def cluster_customers(scores: DataFrame) -> DataFrame:
             break
         attempt = min(attempt, _k_means(points, seed), key=lambda a: (-len(a[1]), _scatter(a[1])))
     assigned, clusters = attempt
+    if len(clusters) < CLUSTERS or _scatter(clusters) > _scatter(segments):
+        _log.warning("%d starts gave no %d clusters tighter than the segments", _STARTS, CLUSTERS)
 
     clusters.sort(key=lambda row: sum(f.weight_percent * row.centre[f.score] for f in FACTORS))
     centres = small_table(
@@ -60,7 +66,10 @@ def _k_means(points: DataFrame, seed: int) -> tuple[DataFrame, list[Row]]:
     k_means = KMeans(
         k=CLUSTERS, seed=seed, initSteps=2 + seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_POINTS
     )
-    assigned = k_means.fit(points).transform(points)
+    model = k_means.fit(points)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        _log.warning("k-means had not settled after %d iterations", _MAX_ITERATIONS)
+    assigned = model.transform(points)
     return assigned, _describe(assigned, "prediction")
 
 
@@ -93,6 +102,8 @@ def fit_weights(outcomes: DataFrame) -> DataFrame:
                 array_to_vector(F.array(*[F.col(s) / 100 for s in SUB_SCORES])).alias("features"),
             )
         )
+        if model.summary.totalIterations >= _MAX_ITERATIONS:
+            _log.warning("the weights had not settled after %d iterations", _MAX_ITERATIONS)
         names = ["intercept", *(factor.name for factor in FACTORS)]
         values = [model.intercept, *model.coefficients]
         terms = [(name, float(value), users) for name, value in zip(names, values, strict=True)]

@@ -1,6 +1,6 @@
 """Forecasting hourly query volume from the rhythm of the day and the week."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.clock import hour_start
@@ -10,10 +10,13 @@ from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records
 
 FORECAST_HOURS = 48
+WEEK_HOURS = 7 * 24
 
 
-def learn_rhythm(counts: DataFrame, first_hour: int, last_hour: int) -> Column:
-    """The usual total of ``queries`` as an expression over ``hour``, learned from the given hours.
+def weekly_rhythm(
+    counts: DataFrame, first_hour: int, last_hour: int, by_weekday: bool = True
+) -> list[float]:
+    """The usual total of ``queries`` for each ``hour`` modulo a week, learned from the given hours.
 
     It is the median for the time of day times the median factor of the weekday, so that surges
     and outages do not become the norm. Days without any query are gaps in the log and are skipped.
@@ -42,8 +45,8 @@ def learn_rhythm(counts: DataFrame, first_hour: int, last_hour: int) -> Column:
     )
     usual = {row.time_of_day: row.usual for row in hours_of_week}
     factors = {row.weekday: row.factor for row in hours_of_week if row.factor is not None}
-    by_time = F.get(F.lit([usual.get(index, 0.0) for index in range(24)]), time_of_day)
-    return by_time * F.get(F.lit([factors.get(index, 1.0) for index in range(7)]), weekday)
+    weekdays = [factors.get(day, 1.0) if by_weekday else 1.0 for day in range(7)]
+    return [factor * usual.get(index, 0.0) for factor in weekdays for index in range(24)]
 
 
 def forecast_volume(log: Records) -> DataFrame:
@@ -61,7 +64,7 @@ def forecast_volume(log: Records) -> DataFrame:
     first, last = counts.agg(F.zeroifnull(F.min("hour")), F.zeroifnull(F.max("hour"))).first()
     last_known = last - FORECAST_HOURS
     training = counts.where(F.col("hour") <= last_known)
-    rhythm = learn_rhythm(training, first, last_known)
+    rhythm = F.get(F.lit(weekly_rhythm(training, first, last_known)), F.pmod("hour", WEEK_HOURS))
 
     totals = training.groupBy("hour").agg(F.sum("queries").alias("total"))
     weight = totals.agg(F.sum(rhythm)).scalar()

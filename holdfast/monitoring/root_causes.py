@@ -9,7 +9,7 @@ expect:
 * errors: its failures, against its earlier failure rate.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.clock import hour_index, hour_start
@@ -18,12 +18,11 @@ from holdfast.monitoring.bottlenecks import touched_tables
 from holdfast.monitoring.contention import lock_chains
 from holdfast.monitoring.hourly import has_failed, hourly_latency, hourly_volume, started_hour
 from holdfast.operators.joins import lookup_join, union_all
+from holdfast.operators.running import with_row_numbers
 from holdfast.session import concurrently
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records
 
-CAUSES_PER_TYPE = 3
-
 _INCIDENT = ("anomaly_type", "scope", "first_hour", "last_hour", "rise")
 _COLUMNS_USED = (
     "started_at",
@@ -37,8 +36,8 @@ _COLUMNS_USED = (
 )
 
 
-def explain_incidents(log: Records, causes_per_type: int = CAUSES_PER_TYPE) -> DataFrame:
-    """For each incident and type of cause, the suspects that moved furthest in its direction.
+def explain_incidents(log: Records) -> DataFrame:
+    """For each incident and type of cause, all suspects that moved its way, the furthest first.
 
     ``share_of_change`` is a suspect's part of the movement of all statement forms that moved that
     way. A lock is named by the statement form at the head of its chain of waits. An incident in
@@ -62,12 +61,8 @@ def explain_incidents(log: Records, causes_per_type: int = CAUSES_PER_TYPE) -> D
         .groupBy(*_INCIDENT)
         .agg(F.sum("moved").alias("all_moved"))
     )
-    furthest = Window.partitionBy(*_INCIDENT, "cause_type").orderBy(F.desc("moved"), "cause")
-    leading = movements.withColumn("cause_rank", F.row_number().over(furthest)).where(
-        F.col("cause_rank") <= causes_per_type
-    )
     return (
-        incidents.join(leading, list(_INCIDENT), "left")
+        incidents.join(_ranked(movements), list(_INCIDENT), "left")
         .join(overall, list(_INCIDENT), "left")
         .select(
             "anomaly_type",
@@ -85,6 +80,16 @@ def explain_incidents(log: Records, causes_per_type: int = CAUSES_PER_TYPE) -> D
     )
 
 
+def _ranked(movements: DataFrame) -> DataFrame:
+    """Number all suspects in one distributed order, since an incident may have millions."""
+    own_list = F.struct(*_INCIDENT, "cause_type")
+    order = [F.asc("list"), F.desc("moved"), F.asc("cause")]
+    numbered = with_row_numbers(movements.withColumn("list", own_list), order, place=[])
+    heads = materialize(numbered.groupBy("list").agg(F.min("place").alias("head")))
+    rank = (F.col("place") - F.col("head") + 1).alias("cause_rank")
+    return lookup_join(numbered, heads, ["list"]).select(*movements.columns, rank)
+
+
 def _scope(db_name: Column | None = None) -> Column:
     """One database, which may be the nameless one, or without an argument the whole log."""
     whole_log = F.lit(db_name is None).alias("whole_log")

@@ -79,6 +79,61 @@ def test_exactly_the_planted_hours_are_unusual(spark, log_dir):
     }
 
 
+def hourly_log(folder, hours: int, **forms) -> str:
+    """A log in which each form runs with the latencies that its function gives for the hour."""
+    runs = [(h, form, ms) for h in range(hours) for form, own in forms.items() for ms in own(h)]
+    rows = [
+        query(number, START + timedelta(hours=hour), latency, fingerprint=form)
+        for number, (hour, form, latency) in enumerate(runs)
+    ]
+    return write_inputs(folder, query_log=rows)
+
+
+def flagged_hours(spark, data_dir: str) -> list[tuple]:
+    return sorted(
+        (row.fingerprint, (row.hour_start - START) // timedelta(hours=1), row.hours)
+        for row in JOBS["learned_query_anomalies"](spark, data_dir).where("is_anomaly").collect()
+    )
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("dead_days", [3, 11])
+def test_a_form_that_dies_is_flagged_however_long_it_stays_dead(spark, tmp_path, dead_days):
+    data_dir = hourly_log(
+        tmp_path,
+        72 + 24 * dead_days,
+        dying=lambda hour: [5.0] * 40 * (hour < 72),
+        heartbeat=lambda hour: [5.0],
+        one_off=lambda hour: [5.0] * 100 * (hour == 30),
+    )
+    assert flagged_hours(spark, data_dir) == [("dying", 72, 24 * dead_days)]
+
+
+@pytest.mark.side_by_side
+def test_an_hourly_job_that_stays_slow_is_flagged_but_not_one_slow_run(spark, tmp_path):
+    slow = {40, *range(72, 96)}
+    data_dir = hourly_log(tmp_path, 120, job=lambda hour: [3.6e6 if hour in slow else 10.0])
+    assert flagged_hours(spark, data_dir) == [("job", hour, 1) for hour in range(72, 96)]
+
+
+@pytest.mark.side_by_side
+def test_a_nightly_pause_becomes_a_habit(spark, tmp_path):
+    data_dir = hourly_log(
+        tmp_path, 240, office=lambda hour: [5.0] * 20 * (hour % 24 < 10), web=lambda _: [5.0] * 20
+    )
+    assert all(hour < 48 for _, hour, _ in flagged_hours(spark, data_dir))
+
+
+@pytest.mark.side_by_side
+def test_an_incident_with_ten_equal_causes_lists_all_ten(strained, tmp_path):
+    forms = dict.fromkeys("abcdefghij", lambda hour: [5.0] * (50 if hour == 30 else 2 + hour % 2))
+    causes = JOBS["incident_root_causes"](strained, hourly_log(tmp_path, 31, **forms))
+    statements = causes.where("cause_type = 'statement'")
+    assert sorted(statements.select("cause_rank", "cause", "share_of_change").collect()) == [
+        (rank, form, pytest.approx(0.1)) for rank, form in enumerate(forms, start=1)
+    ]
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ["incident_root_causes", "learned_query_anomalies"])
 def test_an_awkward_log_gives_finite_figures(strained, awkward_dir, name):

@@ -76,6 +76,20 @@ def test_predicted_revenue_beats_the_best_constant(spark, sample_dir):
     assert np.sqrt(((actual - predicted) ** 2).mean()) <= 0.9 * actual.std()
 
 
+def test_customer_models_learn_from_eleven_months_of_history(spark, large_sample_dir, tmp_path):
+    for name, at in (("users_raw", None), ("orders_raw", "created_at"), ("events_raw", "event_ts")):
+        rows = spark.read.parquet(f"{large_sample_dir}/{name}.parquet")
+        recent = rows.where(f"{at} >= '2024-08-01'") if at else rows
+        recent.write.parquet(str(tmp_path / f"{name}.parquet"))
+    users = jobs.churn_model(spark, str(tmp_path)).toPandas()
+    chance, lapsed = users.lapse_probability, users.lapsed
+    assert area_under_curve(chance, lapsed) >= area_under_curve(users.churn_score, lapsed)
+    assert ((chance - lapsed) ** 2).mean() < lapsed.var(ddof=0)
+    revenues = jobs.future_revenue_model(spark, str(tmp_path)).drop("user_id").toPandas()
+    actual, predicted = np.log1p(revenues.to_numpy()).T
+    assert np.sqrt(((actual - predicted) ** 2).mean()) <= 0.9 * actual.std()
+
+
 @pytest.mark.parametrize("job", [jobs.churn_model, jobs.future_revenue_model])
 def test_customer_models_use_nothing_from_after_the_cutoff(
     spark, awkward, awkward_dir, tmp_path, job
