@@ -3,6 +3,7 @@
 import hashlib
 import random
 import struct
+import unicodedata
 from functools import cache
 
 import pytest
@@ -40,8 +41,9 @@ def test_any_text(text):
     assert_agree([text], *coders())
 
 
-def test_every_character_is_split_alike():
-    points = [point for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+def test_every_established_character_is_split_alike():
+    # The two libraries follow different Unicode versions, both newer than Python's.
+    points = [n for n in range(0x110000) if unicodedata.category(chr(n)) not in ("Cn", "Cs")]
     # A contraction is a piece of its own only after a letter, a digit or white space.
     ranks = BYTES | {b"'s": 256}
     assert_agree(["".join(f"{chr(point)}'s\n" for point in points)], Coder(ranks), merging(ranks))
