@@ -20,6 +20,9 @@ from holdfast.sources.scratch import application_folder
 
 CHUNK_BYTES = 1 << 20
 
+# Spark's own bound of 64 MB is held several times over, in the JVM and in each Python worker.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
+
 type Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 _shipped: set[str] = set()
@@ -53,9 +56,10 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, T
         first = last
 
 
-def ship_library() -> None:
-    """Send this package to the executors once, so that it need not be installed on them."""
-    spark = SparkSession.active()
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, and keep batches small unless the session sizes them."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     with _lock:
         if spark.sparkContext.applicationId in _shipped:
             return
@@ -73,7 +77,7 @@ def ship_library() -> None:
 
 def arrow_function(function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
     """An Arrow UDF that Spark evaluates once, however often its result is used."""
-    ship_library()
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(function, result).asNondeterministic()
 
 
@@ -92,7 +96,7 @@ def map_batches(
     frame: DataFrame, kernel: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``kernel`` yields, as columns by name, for each batch of ``frame``."""
-    ship_library()
+    prepare_workers(frame.sparkSession)
     declared = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

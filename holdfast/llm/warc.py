@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.tables import one_per_id, stage
-from holdfast.llm.tasks import CHUNK_BYTES, Columns, map_batches, ship_library
+from holdfast.llm.tasks import CHUNK_BYTES, Columns, map_batches, prepare_workers
 from holdfast.llm.warc_records import Gap, Record, digest, encode_record, salvage
 from holdfast.operators.joins import lookup_join
 from holdfast.sources.files import Files
@@ -77,7 +77,7 @@ def write_warc(
         file_bytes=file_bytes,
         date=f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
     )
-    ship_library()
+    prepare_workers(pages.sparkSession)
     records = _with_originals(pages, min_revisit_bytes).sortWithinPartitions("page_id")
     return stage(records.mapInArrow(write, "file string, records long, bytes long"))
 
