@@ -8,8 +8,7 @@ lets a string automaton find all tokens of a piece in one pass.
 """
 
 import base64
-from array import array
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Mapping
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -51,7 +50,8 @@ class Tokenizer:
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text of any length; none for a null or empty one.
 
-        Each match of the pattern is encoded separately, and no string is a special token.
+        Each match of the pattern is encoded separately, and no string is a special token. Which
+        characters are letters and digits is up to the Unicode version of the ``regex`` package.
         """
         coder = self._coder
         return per_text(text, lambda texts: coder.value.encode(texts), "array<int>")
@@ -74,21 +74,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-class _Memo(dict):
-    """The results of a function for the keys worth keeping; it starts afresh when full."""
-
-    def __init__(self, function: Callable, worth_keeping: Callable[[Hashable], bool] = bool):
-        self._function, self._worth_keeping = function, worth_keeping
-
-    def __missing__(self, key: Hashable) -> object:
-        value = self._function(key)
-        if self._worth_keeping(key):
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class Coder:
     """The part of a tokenizer that runs in tasks. Each worker builds its tables on first use."""
 
@@ -100,8 +85,8 @@ class Coder:
 
     def encode(self, texts: Texts) -> pa.ListArray:
         split, ids_of = self._pattern.findall, self._pieces.__getitem__
-        packed = [b"".join(map(ids_of, split(text.decode(errors="replace")))) for text in texts]
-        return list_array([np.frombuffer(ids, np.int32) for ids in packed])
+        pieces = (split(text.decode(errors="replace"), concurrent=False) for text in texts)
+        return list_array([np.frombuffer(b"".join(map(ids_of, own)), "<i4") for own in pieces])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -110,35 +95,88 @@ class Coder:
         offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
-    def _encode_piece(self, text: str) -> bytes:
-        piece = text.encode().decode("latin-1")
-        tokens = [piece] if piece in self._ranks else self._backtrack(piece)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
-    def _backtrack(self, piece: str) -> list[str]:
-        longest = {end + 1 - len(token): token for end, token in self._automaton.iter(piece)}
-        shorter, compatible = self._shorter, self._compatible
-        tokens, dead_ends = [""], set()
-        position, token = 0, longest[0]
-        while position < len(piece):
-            if not token:
+    @cached_property
+    def _pieces(self) -> "_Pieces":
+        return _Pieces(self._ranks)
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        by_id = {rank: token.encode("latin-1") for token, rank in self._ranks.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+
+class _Token:
+    """A token, the next ``shorter`` one that it starts with, and which others may follow it."""
+
+    __slots__ = ("text", "size", "packed_id", "shorter", "may_precede")
+
+    def __init__(self, text: str, rank: int, shorter: "_Token | None"):
+        self.text, self.size, self.packed_id = text, len(text), rank.to_bytes(4, "little")
+        self.shorter = shorter
+        self.may_precede: dict[_Token, bool] = {}
+
+
+class _Pieces(dict):
+    """The packed ids of pieces of text, worked out when first asked for.
+
+    When it is full it forgets its newer half, since the frequent pieces have turned up early.
+    """
+
+    def __init__(self, ranks: Mapping[str, int]):
+        self._ranks, self._start, self._known_pairs = ranks, _Token("", 0, None), 0
+        self._automaton = automaton = ahocorasick.Automaton()
+        for text in sorted(ranks, key=len):
+            prefixes = (automaton.get(text[:end], None) for end in range(len(text) - 1, 0, -1))
+            automaton.add_word(text, _Token(text, ranks[text], next(filter(None, prefixes), None)))
+        automaton.make_automaton()
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._backtrack(text.encode().decode("latin-1"))
+        if len(text) <= MEMO_PIECE_LENGTH:
+            if len(self) >= MEMO_ENTRIES:
+                for _ in range(MEMO_ENTRIES // 2):
+                    self.popitem()
+            self[text] = ids
+        return ids
+
+    def _backtrack(self, piece: str) -> bytes:
+        size = len(piece)
+        longest = [None] * (size + 1)
+        for last, token in self._automaton.iter(piece):
+            longest[last + 1 - token.size] = token
+        position, previous, token = 0, self._start, longest[0]
+        if token.size == size:
+            return token.packed_id
+
+        tokens, dead_ends = [previous], set()
+        while position < size:
+            if token is None:
                 dead_ends.add(position)
-                position -= len(tokens[-1])
-                token = shorter[tokens.pop()]
-            elif position + len(token) in dead_ends or not compatible[tokens[-1], token]:
-                token = shorter[token]
-            else:
+                position -= previous.size
+                token, previous = tokens.pop().shorter, tokens[-1]
+                continue
+            end = position + token.size
+            fits = end not in dead_ends and previous.may_precede.get(token)
+            if fits or fits is None and self._learn(previous, token):
                 tokens.append(token)
-                position += len(token)
-                token = longest.get(position)
-        return tokens[1:]
-
-    def _survives_merging(self, pair: tuple[str, str]) -> bool:
+                position, previous, token = end, token, longest[end]
+            else:
+                token = token.shorter
+        return b"".join([token.packed_id for token in tokens[1:]])
+
+    def _learn(self, left: _Token, right: _Token) -> bool:
+        self._known_pairs = (self._known_pairs + 1) % MEMO_ENTRIES
+        if not self._known_pairs:
+            for token in self._automaton.values():
+                token.may_precede.clear()
+        fits = left.may_precede[right] = self._survive_merging(left.text, right.text)
+        return fits
+
+    def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, gives these two again.
 
         At the start of a piece, the left one is empty.
         """
-        left, right = pair
         parts, seam = list(left + right), len(left)
         rank_of, never = self._ranks.get, float("inf")
         ranks = [rank_of(one + other, never) for one, other in pairwise(parts)]
@@ -152,34 +190,3 @@ class Coder:
             for near in range(max(at - 1, 0), min(at + 1, len(ranks))):
                 ranks[near] = rank_of(parts[near] + parts[near + 1], never)
         return len(parts) == 1 + bool(left)
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            automaton.add_word(token, token)
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _shorter(self) -> dict[str, str]:
-        """For each token, the longest other token that it starts with, or the empty string."""
-
-        def longest_prefix(token: str) -> str:
-            prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
-            return next(filter(self._ranks.__contains__, prefixes), "")
-
-        return _Memo(longest_prefix)
-
-    @cached_property
-    def _compatible(self) -> dict[tuple[str, str], bool]:
-        return _Memo(self._survives_merging)
-
-    @cached_property
-    def _pieces(self) -> dict[str, bytes]:
-        return _Memo(self._encode_piece, lambda piece: len(piece) <= MEMO_PIECE_LENGTH)
-
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        by_id = {rank: token.encode("latin-1") for token, rank in self._ranks.items()}
-        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
