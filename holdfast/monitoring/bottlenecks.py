@@ -7,7 +7,8 @@ from holdfast.functions.exact import from_hundredths
 from holdfast.monitoring.hourly import has_failed, whole_latency
 from holdfast.operators.quantiles import percentile_amount
 from holdfast.operators.running import with_running_totals
-from holdfast.operators.selection import overall_percentile
+from holdfast.operators.selection import overall_percentiles
+from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Records
 
 SLOW_PERCENTILE = 95
@@ -15,9 +16,13 @@ SLOWEST_RUNS = 3
 
 
 def slow_threshold(log: Records) -> Column:
-    """The latency from which a query is slow: an exact percentile of the whole log."""
+    """The latency from which a query is slow: an exact percentile of the whole log.
+
+    The log is read once, for the number of queries per latency, and the search runs on those.
+    """
     measured = log.having("latency_ms").distinct(whole_latency())
-    found = overall_percentile(measured, F.col("latency"), SLOW_PERCENTILE)
+    counts = materialize(measured.groupBy("latency").count())
+    found = overall_percentiles(counts, "latency", [], SLOW_PERCENTILE, "count").get(())
     return percentile_amount(F.lit(found).cast("long"))
 
 

@@ -73,7 +73,8 @@ def with_running_totals(frame: DataFrame, order: Sequence[Column], **amounts: Co
 def with_dense_rank(frame: DataFrame, value: str, unique: str, name: str) -> DataFrame:
     """Rank rows by a non-null ``value`` from the top; equal values share a rank, none is skipped.
 
-    The column ``unique`` lets a frequent value run on over several slices.
+    The column ``unique`` lets a frequent value run on over several slices. The result is in
+    order of rank and ``unique``, partition after partition, so it needs no further sort.
     """
     sliced = materialize(_cut_into_slices(frame, [F.desc(value), F.asc(unique)]))
     spans = _per_slice(
@@ -89,7 +90,8 @@ def with_dense_rank(frame: DataFrame, value: str, unique: str, name: str) -> Dat
         _SLICE, (F.sum("new_values").over(in_order) - F.col("values")).alias(name)
     )
     in_slice = F.dense_rank().over(Window.partitionBy(_SLICE).orderBy(F.desc(value)))
-    return _regroup_with(sliced, offsets).withColumn(name, F.col(name) + in_slice).drop(_SLICE)
+    ranked = _regroup_with(sliced, offsets).withColumn(name, F.col(name) + in_slice)
+    return ranked.sortWithinPartitions(name, unique).drop(_SLICE)
 
 
 def _cut_into_slices(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -102,6 +104,6 @@ def _per_slice(sliced: DataFrame, groups: Sequence[str], *figures: Column) -> Da
 
 
 def _regroup_with(sliced: DataFrame, per_slice: DataFrame) -> DataFrame:
-    """Bring each slice into a task of its own, beside its one row of ``per_slice``."""
+    """Bring each slice into the task of its number, beside its one row of ``per_slice``."""
     tasks = max(len(sliced.inputFiles()), sliced.sparkSession.sparkContext.defaultParallelism)
     return sliced.repartitionById(tasks, _SLICE).join(F.broadcast(per_slice), _SLICE)

@@ -34,20 +34,26 @@ class _Cell(NamedTuple):
 
 
 def values_at(
-    frame: DataFrame, value: str, by: Sequence[str], positions: Callable[[int], Sequence[int]]
+    frame: DataFrame,
+    value: str,
+    by: Sequence[str],
+    positions: Callable[[int], Sequence[int]],
+    weight: str | None = None,
 ) -> dict[tuple, Selected]:
     """The values at given positions of each measure's ascending order.
 
     ``value`` is a whole number; nulls are ignored. ``by`` tells the measures apart and must have
     a fixed, small set of values; ``quantiles`` serves groups that come from the data.
-    ``positions`` turns the number of values into positions from 1 to that number.
+    ``positions`` turns the number of values into positions from 1 to that number. A row stands for
+    as many values as its ``weight`` says, or for one.
     """
+    size = F.sum(weight) if weight else F.count("*")
     rows = frame.where(F.col(value).isNotNull())
     cells: dict[tuple, list[_Cell]] = defaultdict(list)
     for bits in count(_FIRST_BITS, _MORE_BITS):
         leading = _leading_bits(F.col(value).cast("long"), bits)
         tag = F.xxhash64(*by, *leading)
-        histogram = rows.groupBy(*by, *leading).agg(F.min(value), F.max(value), F.count("*"), tag)
+        histogram = rows.groupBy(*by, *leading).agg(F.min(value), F.max(value), size, tag)
         for row in histogram.collect():
             cells[row[: len(by)]].append(_Cell(*row[len(by) + len(leading) :]))
 
@@ -65,7 +71,7 @@ def values_at(
 
 
 def overall_percentiles(
-    frame: DataFrame, value: str, by: Sequence[str], percent: int
+    frame: DataFrame, value: str, by: Sequence[str], percent: int, weight: str | None = None
 ) -> dict[tuple, int]:
     """Each measure's linearly interpolated percentile, times 100 so that it is a whole number."""
 
@@ -75,7 +81,7 @@ def overall_percentiles(
 
     return {
         measure: low * 100 + (n - 1) * percent % 100 * (high - low)
-        for measure, (n, (low, high)) in values_at(frame, value, by, neighbours).items()
+        for measure, (n, (low, high)) in values_at(frame, value, by, neighbours, weight).items()
     }
 
 

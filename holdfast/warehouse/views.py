@@ -114,8 +114,7 @@ def vip_list(scores: DataFrame, users: Records, threshold: Column) -> DataFrame:
         "segment",
     )
     named = users.by_key("name", "email").join(vips.select("user_id", *figures), "user_id")
-    ranked = with_dense_rank(named, "total_revenue", "user_id", "revenue_rank")
-    return ranked.orderBy("revenue_rank", "user_id")
+    return with_dense_rank(named, "total_revenue", "user_id", "revenue_rank")
 
 
 def win_back_list(risks: DataFrame, users: Records) -> DataFrame:
