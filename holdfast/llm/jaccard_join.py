@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.shingles import PROFILES, SEGMENTS, Shingling
-from holdfast.llm.tables import one_per_id, stage
+from holdfast.llm.tables import beside_texts, one_per_id, stage
 from holdfast.llm.tasks import map_batches
 from holdfast.operators.graphs import connected_components
 from holdfast.operators.joins import SALT, Salting, lookup_join
@@ -39,18 +39,8 @@ def similarity_classes(
     whole. Rows without a ``doc_id`` are left out, and of rows that share one, that with the
     greatest text stands for all. Other columns are ignored. An empty table gives an empty result.
     """
-    if words < 1 or fragments < 1 or not 0 < similarity <= 1:
-        raise ValueError("words and fragments must be positive, and similarity in (0, 1]")
-    shingling = Shingling(words, Fraction(similarity).limit_denominator(10**6))
-    docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
-    profiles = stage(map_batches(docs, shingling.profiles, PROFILES))
-    sets = _suspect_sets(profiles)
-    suspects = docs.join(sets.select("doc_id").hint("shuffle_hash"), "doc_id")
-    cut = partial(shingling.segments, fragments=fragments)
-    segments = stage(map_batches(suspects, cut, SEGMENTS))
-    components = _FragmentJoin(segments, fragments, shingling.similarity).components()
-
-    classes = stage(_with_component(sets, components).select("digest", "component"))
+    profiles, sets, join = _prepare(docs, words, similarity, fragments)
+    classes = stage(_with_component(sets, join.components()).select("digest", "component"))
     members = lookup_join(profiles.select("doc_id", "size", "digest"), classes, ["digest"], "left")
     return members.select(
         "doc_id",
@@ -59,12 +49,43 @@ def similarity_classes(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, words: int = 5, similarity: float = 0.8, fragments: int = 4
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of ``similarity_classes``, between the first documents of two different sets.
+
+    Returns the links (``doc_id``, a smaller ``other_doc_id``, ``overlap`` and ``similarity``) and
+    the later holders of each set (``doc_id`` and ``copy_of``). A crowd of near copies has
+    quadratically many links, so ask for the classes wherever they suffice.
+    """
+    profiles, sets, join = _prepare(docs, words, similarity, fragments)
+    firsts = sets.withColumnRenamed("doc_id", "copy_of")
+    holders = lookup_join(profiles.select("doc_id", "digest"), firsts, ["digest"])
+    return join.all_links(), holders.where("doc_id != copy_of").drop("digest")
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The first document of each of the ``similarity_classes``, with all its columns."""
     docs = one_per_id(docs, "doc_id", "text")
     classes = similarity_classes(docs, words, similarity)
     later = stage(classes.where("doc_id != component_id").select("doc_id"))
-    return docs.join(later.hint("shuffle_hash"), "doc_id", "left_anti")
+    return docs.join(beside_texts(later), "doc_id", "left_anti")
+
+
+def _prepare(
+    docs: DataFrame, words: int, similarity: float, fragments: int
+) -> tuple[DataFrame, DataFrame, "_FragmentJoin"]:
+    """All documents' profiles, the sets that may have a link, and the join of these."""
+    if words < 1 or fragments < 1 or not 0 < similarity <= 1:
+        raise ValueError("words and fragments must be positive, and similarity in (0, 1]")
+    shingling = Shingling(words, Fraction(similarity).limit_denominator(10**6))
+    docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
+    profiles = stage(map_batches(docs, shingling.profiles, PROFILES))
+    sets = _suspect_sets(profiles)
+    suspects = docs.join(beside_texts(sets.select("doc_id")), "doc_id")
+    cut = partial(shingling.segments, fragments=fragments)
+    segments = stage(map_batches(suspects, cut, SEGMENTS))
+    return profiles, sets, _FragmentJoin(segments, fragments, shingling.similarity)
 
 
 def _suspect_sets(profiles: DataFrame) -> DataFrame:
@@ -104,13 +125,20 @@ class _FragmentJoin:
         self._least, self._whole = similarity.as_integer_ratio()
 
     def components(self) -> DataFrame:
+        def edges(pairs: DataFrame) -> DataFrame:
+            return self._links(pairs).select("doc_id", "other_doc_id").toDF("node", "other")
+
         prefixes = self._prefixes()
-        components = connected_components(self._links(self._pairs_with_leaders(prefixes)))
+        components = connected_components(edges(self._pairs_with_leaders(prefixes)))
         open_pairs = self._pairs_across(_with_component(prefixes, components))
         if open_pairs.isEmpty():
             return components
         known = components.withColumnRenamed("component", "other")
-        return connected_components(known.unionByName(self._links(open_pairs)))
+        return connected_components(known.unionByName(edges(open_pairs)))
+
+    def all_links(self) -> DataFrame:
+        unconnected = self._prefixes().withColumn("component", F.col("doc_id"))
+        return self._links(self._pairs_across(unconnected))
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, and keep those whose sum suffices."""
@@ -119,11 +147,13 @@ class _FragmentJoin:
         one = lookup_join(parts, self._segments, ["doc_id", "fragment"])
         others = self._segments.withColumnsRenamed(_OTHER)
         both = lookup_join(one, others, ["other_doc_id", "fragment"], keys_like=parts)
+        union = F.col("size") + F.col("other_size") - F.col("overlap")
         return (
             both.groupBy("doc_id", "size", "other_doc_id", "other_size")
             .agg(F.sum(F.size(F.array_intersect("grams", "other_grams"))).alias("overlap"))
             .where(self._suffices(F.col("overlap"), F.col("other_size")))
-            .select(F.col("doc_id").alias("node"), F.col("other_doc_id").alias("other"))
+            .withColumn("similarity", F.col("overlap") / union)
+            .drop("size", "other_size")
         )
 
     def _prefixes(self) -> DataFrame:

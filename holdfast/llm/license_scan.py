@@ -56,7 +56,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     if unknown := {template.kind for template in templates} - CONFIDENCE.keys():
         raise ValueError(f"unknown kinds of template: {sorted(unknown)}")
     scanner = docs.sparkSession.sparkContext.broadcast(Scanner(templates))
-    scanned = with_fields(docs, per_text("text", lambda texts: scanner.value.scan(texts), _FINDINGS))
+    findings = per_text("text", lambda texts: scanner.value.scan(texts), _FINDINGS)
+    scanned = with_fields(docs, findings)
     proofs = [F.when(F.array_contains("matches.kind", kind), x) for kind, x in CONFIDENCE.items()]
     labels = F.array_sort(F.array_distinct("matches.label"))
     return scanned.withColumns({"labels": labels, "score": F.greatest(F.lit(0.0), *proofs)})

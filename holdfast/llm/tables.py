@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.operators.joins import fits_broadcast
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import table_path
 
@@ -31,6 +32,11 @@ def stage(frame: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def beside_texts(staged: DataFrame) -> DataFrame:
+    """Join this to documents without sorting texts, and without moving them if its size allows."""
+    return staged.hint("broadcast" if fits_broadcast(staged) else "shuffle_hash")
+
+
 def one_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     """The rows that operators can refer to: none without an id, and one of those that share one.
 

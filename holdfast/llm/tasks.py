@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -42,6 +43,17 @@ class Texts:
     def __iter__(self) -> Iterator[bytes]:
         return (self.data[start:end] for start, end in pairwise(self.offsets.tolist()))
 
+    def blocks(self, size: int, margin: int) -> Iterator[tuple[int, "Texts", slice]]:
+        """Cut into blocks, so that one huge text needs no more working memory than any other.
+
+        Yields each block's start, the texts' parts within ``margin`` bytes of it, and where the
+        block lies among these.
+        """
+        for start in range(0, max(len(self.data), 1), size):
+            low, high = max(start - margin, 0), start + size + margin
+            parts = Texts(self.data[low:high], np.clip(self.offsets, low, high) - low)
+            yield start, parts, slice(start - low, start - low + size)
+
 
 def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, Texts]]:
     """Cut a column into runs of about ``size`` bytes. No text is split, and null reads as empty."""
@@ -69,7 +81,7 @@ def prepare_workers(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
                 for source in package.rglob("*.py"):
                     archive.write(source, source.relative_to(package.parent))
-            path = f"{application_folder(spark)}/{package.name}-sources.zip"
+            path = f"{application_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
             Files(spark, path).create(path, content.getvalue())
             spark.sparkContext.addPyFile(path)
         _shipped.add(spark.sparkContext.applicationId)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm import jobs
-from holdfast.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from holdfast.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from holdfast.llm.shingles import Shingling
 from holdfast.sources.tables import small_table
 from tests.llm.corpora import assert_is_as_defined, by_id, documents, edited, prose, words
@@ -70,6 +70,20 @@ def test_families_against_brute_force(strained, width, similarity, vocabulary, f
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.side_by_side
+def test_no_link_between_different_sets_is_lost(strained):
+    texts = families(1000)
+    sets = [shingles(text, 3) for text in texts]
+    first = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    pairs, copies = similar_pairs(documents(strained, texts), 3, 0.8)
+    assert sorted(copies.collect()) == [(n, own) for n, own in enumerate(first) if own != n]
+    assert sorted(pairs.collect()) == sorted(
+        (b, a, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links(texts, 3, Fraction(4, 5))
+        if (first[a], first[b]) == (a, b)
+    )
+
+
 @pytest.mark.side_by_side
 def test_a_tie_with_the_threshold_links_and_only_ascii_is_folded(spark):
     one, other = words(12, "tie"), words(11, "below")

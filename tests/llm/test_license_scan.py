@@ -21,8 +21,8 @@ and the following disclaimer.
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution.{}
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY"""
-THIRD_CLAUSE = """ 3. Neither the name of Example Makers nor the names of its contributors may be used
-to endorse or promote products derived from this software without specific prior written
+THIRD_CLAUSE = """ 3. Neither the name of Example Makers nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written
 permission."""
 
 

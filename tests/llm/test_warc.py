@@ -100,7 +100,7 @@ def test_odd_rows(strained, tmp_path):
     folder = str(tmp_path / "a b%20c")
     files = write_warc(pages, folder, min_revisit_bytes=3, file_bytes=1).collect()
     assert [file.records for file in files] == [1] * 6
-    assert sum(file.bytes for file in files) == sum(f.stat().st_size for f in Path(folder).iterdir())
+    assert sum(f.bytes for f in files) == sum(f.stat().st_size for f in Path(folder).iterdir())
     found = by_id(read_warc(strained, folder).selectExpr("int(headers['page-id'])", "*"))
     assert [n for n, row in found.items() if row.record_type != "response"] == [4]
     assert found[4].headers["warc-refers-to"] == found[3].headers["warc-record-id"]
