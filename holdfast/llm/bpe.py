@@ -8,9 +8,10 @@ lets a string automaton find all tokens of a piece in one pass.
 """
 
 import base64
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Callable, Mapping
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -20,7 +21,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
-from holdfast.llm.tasks import Texts, arrow_function, list_array, per_text
+from holdfast.llm.tasks import (
+    CHUNK_BYTES,
+    Texts,
+    arrow_function,
+    list_array,
+    per_text,
+    struct_array,
+)
 
 # Contractions, then letters, digits and other signs with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,7 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MEMO_ENTRIES = 1 << 19
 MEMO_PIECE_LENGTH = 32
 
-_DECODED_ROWS = 256
+_ROWS_AT_ONCE = 256
 
 
 class Tokenizer:
@@ -58,14 +66,24 @@ class Tokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for; null if the list is, or has an id of no token."""
+        return self._per_list(ids, Coder.decode, "binary")
+
+    def digests(self, ids: Column | str) -> Column:
+        """The number of valid token ids, their SHA-256 and that of the bytes they decode to.
+
+        Applied directly to ``encode``, it runs in the same worker and the ids never leave it.
+        """
+        fields = "n_tokens: long, ids_sha256: string, decoded_sha256: string"
+        return self._per_list(ids, Coder.digests, f"struct<{fields}>")
+
+    def _per_list(self, ids: Column | str, method: Callable[..., pa.Array], result: str) -> Column:
         coder = self._coder
 
-        def decode(lists: pa.Array) -> pa.Array:
-            parts = range(0, len(lists), _DECODED_ROWS)
-            decoded = [coder.value.decode(lists.slice(first, _DECODED_ROWS)) for first in parts]
-            return pa.concat_arrays(decoded)
+        def evaluate(lists: pa.Array) -> pa.Array:
+            parts = (lists.slice(n, _ROWS_AT_ONCE) for n in range(0, len(lists), _ROWS_AT_ONCE))
+            return pa.concat_arrays([method(coder.value, part) for part in parts])
 
-        return arrow_function(decode, "binary")(ids)
+        return arrow_function(evaluate, result)(ids)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -84,9 +102,8 @@ class Coder:
             raise ValueError("the split pattern must not have capturing groups")
 
     def encode(self, texts: Texts) -> pa.ListArray:
-        split, ids_of = self._pattern.findall, self._pieces.__getitem__
-        pieces = (split(text.decode(errors="replace"), concurrent=False) for text in texts)
-        return list_array([np.frombuffer(b"".join(map(ids_of, own)), "<i4") for own in pieces])
+        packed = (self._encode(text.decode(errors="replace")) for text in texts)
+        return list_array([np.frombuffer(ids, "<i4") for ids in packed])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -95,6 +112,24 @@ class Coder:
         offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
+    def digests(self, lists: pa.ListArray) -> pa.StructArray:
+        """Ids are hashed as little-endian 32-bit integers."""
+        ids, offsets = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
+        packed, decoded = [ids[a:b] for a, b in pairwise(offsets)], self.decode(lists).to_pylist()
+        return struct_array(
+            n_tokens=np.diff(offsets),
+            ids_sha256=pa.array([hashlib.sha256(own).hexdigest() for own in packed]),
+            decoded_sha256=pa.array([hashlib.sha256(own).hexdigest() for own in decoded]),
+        )
+
+    def _encode(self, text: str) -> bytes:
+        """A huge text is split lazily, because its pieces would take many times its size."""
+        if len(text) <= CHUNK_BYTES:
+            groups = [self._pattern.findall(text, concurrent=False)]
+        else:
+            groups = batched((match[0] for match in self._pattern.finditer(text)), 1 << 16)
+        return b"".join([b"".join(map(self._pieces.__getitem__, pieces)) for pieces in groups])
+
     @cached_property
     def _pieces(self) -> "_Pieces":
         return _Pieces(self._ranks)

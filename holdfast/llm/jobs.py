@@ -1,11 +1,8 @@
 """Each corpus operator applied to a whole table, with its result in a form that can be audited."""
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.bpe import Tokenizer
@@ -17,7 +14,6 @@ from holdfast.llm.mixing import mix_sources
 from holdfast.llm.sharding import assign_shards, record_size
 from holdfast.llm.substring_dedup import remove_repeated_passages
 from holdfast.llm.tables import read_table
-from holdfast.llm.tasks import arrow_function
 from holdfast.llm.warc import read_warc, write_warc
 from holdfast.sources.scratch import scratch_path
 
@@ -42,12 +38,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
     """Per document, its number of tokens and digests of the ids and of what they decode to."""
     tokenizer = Tokenizer.load(spark, rank_file or default_rank_file())
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    digests = tokenizer.digests(tokenizer.encode("text")).alias("digests")
+    return docs.select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +105,3 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
 def default_rank_file() -> str:
     """The multilingual vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-
-
-def _digest_of_ids(ids: str) -> Column:
-    """SHA-256 of token ids as little-endian 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        values = lists.values.to_numpy().astype("<i4", copy=False)
-        bounds = pairwise(lists.offsets.to_pylist())
-        return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in bounds], pa.string())
-
-    return arrow_function(digests, "string")(ids)
