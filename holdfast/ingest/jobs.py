@@ -95,7 +95,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_auto_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load every ``*.csv`` file and every dataset named ``*_csv`` into a table of inferred types."""
+    """Load every CSV file, and every dataset named ``*_csv``, into a table of inferred types."""
     names = dataset_names(spark, data_dir)
     if not names:
         raise FileNotFoundError(f"{data_dir} holds nothing whose name ends in .csv or _csv")

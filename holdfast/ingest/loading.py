@@ -102,7 +102,7 @@ class Loader(Intake):
         return self.tables.replace(self.target, _as_stored(export))
 
     def seed(self, data_dir: str) -> None:
-        """Start from the raw export in ``data_dir``, laid out for loads, unless the table exists."""
+        """Start from the export in ``data_dir``, laid out for loads, unless the table exists."""
         if not self.tables.has(self.target):
             self._store(_as_stored(read_export(self.tables.spark, data_dir, self.table)))
 

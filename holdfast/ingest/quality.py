@@ -22,7 +22,7 @@ def repeated_keys(*exports: Records) -> DataFrame:
 
 
 def report_copies(*counted: DataFrame) -> DataFrame:
-    """Like ``repeated_keys``, from tables that have one row per key and its number of ``copies``."""
+    """Like ``repeated_keys``, from tables with one row per key and its number of ``copies``."""
     reports = [
         rows.where("copies > 1").select(
             _name_of(table), F.col(table.key).alias("key_value"), "copies"

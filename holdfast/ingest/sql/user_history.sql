@@ -1,5 +1,6 @@
 WITH records (user_id, plan, country, is_active, from_file, from_line) AS (
-    SELECT fields[1], fields[5], coalesce(fields[4], 'Unknown'), integers[10]::INTEGER, file_name, line_no
+    SELECT
+        fields[1], fields[5], coalesce(fields[4], 'Unknown'), integers[10]::INT, file_name, line_no
     FROM ${judged_lines}
     WHERE feed = 'users' AND verdict = 'accepted'
     UNION ALL

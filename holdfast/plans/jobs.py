@@ -11,7 +11,7 @@ from holdfast.sources.schemas import UPLOADED_QUERY_LOG
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Records
-from holdfast.warehouse.layers import FEATURES, RISKS, Warehouse
+from holdfast.warehouse.layers import FEATURES, RISKS
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

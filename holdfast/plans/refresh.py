@@ -95,12 +95,13 @@ def apply_deliveries(tables: Transaction, data_dir: str) -> None:
 def _add_to_totals(tables: Transaction, signed_orders: DataFrame, events: Records) -> None:
     sign, status = F.col("sign"), F.col("status")
     dated = signed_orders.withColumn("day", day_of("created_at"))
-    completed = dated.where(status == rules.COMPLETED).groupBy(_DAY).agg(F.sum(sign).alias("orders"))
+    orders = F.sum(sign).alias("orders")
+    completed = dated.where(status == rules.COMPLETED).groupBy(_DAY).agg(orders)
     bought = (
         dated.where(status.isin(*rules.COUNTED_STATUSES) & F.col("user_id").isNotNull())
         .groupBy(*_USER, *_DAY)
         .agg(
-            F.sum(sign).alias("orders"),
+            orders,
             F.sum(sign * F.col("net_amount").isNotNull().cast("int")).alias("amounts"),
             F.sum(wide_cents(sign * F.col("net_amount"))).alias("cents"),
             F.sum(sign * (status == rules.RETURNED).cast("int")).alias("returned"),

@@ -33,7 +33,9 @@ arms AS (
         nullif(sqrt(var_pop(ordered) * weight), 0) AS rate_error,
         sqrt(var_samp(spent) * weight) AS revenue_error,
         nullif(avg(revenue_at_risk) FILTER (NOT is_holdout), 0) AS at_risk
-    FROM (SELECT *, (bought IS NOT NULL)::INT AS ordered, coalesce(bought, 0) AS spent FROM customers)
+    FROM (
+        SELECT *, (bought IS NOT NULL)::INT AS ordered, coalesce(bought, 0) AS spent FROM customers
+    )
     GROUP BY action
 )
 SELECT

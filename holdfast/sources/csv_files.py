@@ -55,7 +55,7 @@ def read_upload(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_upload`` for a file or folder of any name and layout, with all columns as text."""
+    """Like ``read_upload`` for a file or folder of any name and layout, all columns as text."""
     if path.rpartition("/")[2].startswith(("_", ".")) or path != literal_path(path):
         # Spark's CSV reader takes such names for metadata or for patterns, however they are spelt.
         visible = scratch_path(spark)

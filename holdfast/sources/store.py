@@ -185,7 +185,7 @@ class Transaction(Snapshot):
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Collection[object]
     ) -> DataFrame:
-        """In a table with a folder per date or number in ``column``, replace those of ``values``."""
+        """In a table with a folder per date or number in ``column``, replace the named ones."""
         table = self._tables.get(name) or _Table(rows.schema.jsonValue())
         written = self._write_parts(name, conform(rows, table.struct, name), F.col(column))
         return self._swap(name, table, table.folders_of(values), written)

@@ -124,12 +124,11 @@ def test_lift_counts_the_thirty_days_after_the_first_contact(spark):
         ("held out", "completed", at("2025-07-01"), 9.0),
     ]
     risks = list({(contact[1], 100.0) for contact in contacts})
+    of_orders = "user_id string, status string, created_at timestamp_ntz, net_amount double"
     lift = measure_lift(
         small_table(spark, contacts * 2, CAMPAIGN_CONTACTS.schema.toDDL()),
         small_table(spark, risks, "user_id string, revenue_at_risk double"),
-        small_table(
-            spark, orders, "user_id string, status string, created_at timestamp_ntz, net_amount double"
-        ),
+        small_table(spark, orders, of_orders),
     )
     z_score, margin = 0.5 / math.sqrt(2 / 9 * 1.5), 1.96 * math.sqrt(1200 * 1.5) / 100
     assert_same_rows(lift.collect(), [("Retain", 2, 0.5, 30.0, 1, 0.0, 0.0, z_score, 0.3, margin)])
@@ -151,7 +150,8 @@ def test_only_the_last_order_before_the_cutoff_explains_a_lapse(spark, tmp_path)
     add_file(data_dir, "orders_raw", [order(*row, status="returned") for row in returns])
     by_status = retention.lapse_by_last_order(spark, data_dir).where("trait = 'status'")
     assert_same_rows(
-        by_status.drop("trait").collect(), [("completed", 2, 1, 0.5, 0.75), ("returned", 1, 1, 1.0, 1.5)]
+        by_status.drop("trait").collect(),
+        [("completed", 2, 1, 0.5, 0.75), ("returned", 1, 1, 1.0, 1.5)],
     )
 
 

@@ -106,7 +106,7 @@ def test_versions_continue_across_stretches_and_files(spark, stretch_lines):
     records = small_table(
         spark,
         [("u", *origin, plan, "Peru", None) for origin, plan in plans.items()],
-        "user_id string, file_name string, line_no long, plan string, country string, is_active int",
+        "user_id string, file_name string, line_no int, plan string, country string, is_active int",
     )
     found = versions(records, stretch_lines).drop("user_id", "country", "is_active")
     assert sorted(found.collect()) == [

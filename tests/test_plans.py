@@ -105,9 +105,13 @@ def test_another_engine_reads_the_publication_and_a_stop_changes_nothing(spark,
 
     figures = jobs.warehouse_publish(spark, data_dir, folder).collect()
     client, catalog = open_in_duckdb(folder)
-    assert [entry["name"] for entry in catalog if entry in first] == ["orders_clean", "events_clean"]
+    not_copied = [entry["name"] for entry in catalog if entry in first]
+    assert not_copied == ["orders_clean", "events_clean"]
     merged = {"users": "upsert_users", "orders": "upsert_orders", "events": "append_events"}
-    clean = [f"{f}_clean AS (SELECT * EXCLUDE change_type FROM ${{{q}}})" for f, q in merged.items()]
+    clean = [
+        f"{feed}_clean AS (SELECT * EXCLUDE change_type FROM ${{{job}}})"
+        for feed, job in merged.items()
+    ]
     as_raw = ", ".join(f"{feed}_raw AS (FROM {feed}_clean)" for feed in merged)
     expected_figures = []
     for entry in (entry for entry in catalog if entry["name"] in (*TABLES, *VIEWS)):
