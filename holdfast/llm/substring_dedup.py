@@ -1,12 +1,13 @@
 """Removing long passages that an earlier document already has.
 
 Recompression gives every window of words an anchor symbol, and the consecutive windows with one
-anchor form a stretch. Only stretches are shuffled, about one for fifteen words:
+anchor form a stretch. Only stretches are shuffled, about one for twelve words:
 
 * A symbol that a single document has proves that its windows are repeated nowhere else.
-* If all stretches of a shared symbol have the same name, every later one is a repeat as a whole.
-  This settles the interior of copied passages and all exact copies.
-* What remains, the edges of copied passages, is compared window by window.
+* A stretch that an earlier document has under the same name is a repeat as a whole. This settles
+  the interior of copied passages, and exact copies however many they are.
+* Where a symbol has stretches of several names, at the edges of copied passages, the first of each
+  name is compared window by window.
 
 Passages count as equal if both the 64-bit name of their anchor and their own agree.
 """
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import combine, owners, runs, starts_window
 from holdfast.llm.recompression import PassageNames, anchors
-from holdfast.llm.tables import one_per_id, spare_name, stage, with_fields
+from holdfast.llm.tables import beside_texts, one_per_id, spare_name, stage, with_fields
 from holdfast.llm.tasks import Columns, Texts, arrow_function, chunks, map_batches, struct_array
 from holdfast.llm.words import Words
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import lookup_join, union_all
 
+_BLOCK_WINDOWS = 1 << 19
 _STRETCHES = "doc_id long, start int, windows int, symbol long, name long"
 _CUT = (
     "struct<text: string, n_words: long, n_removed: long,"
@@ -66,16 +68,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """Runs of ``windows`` windows from word ``start`` on that an earlier document has as well."""
     stretches = stage(map_batches(docs, partial(_stretches, window=window), _STRETCHES))
-    shared = _shared(stretches, ["symbol"])
-    suspects = stage(lookup_join(stretches, shared, ["symbol"]))
+    suspects = stage(lookup_join(stretches, _shared(stretches, ["symbol"]), ["symbol"]))
 
-    edges = _by_document(suspects.where("NOT alike"), "edges", "symbol")
+    key, is_later = ["symbol", "name"], F.col("doc_id") > F.col("first_doc_id")
+    varied = suspects.where("NOT alike").select(stretches.columns)
+    varied = stage(lookup_join(varied, _shared(varied, key), key, "left"))
+    edges = _by_document(varied.where(~is_later.eqNullSafe(True)), "edges", "symbol")
     windows = stage(
         map_batches(docs.join(edges, "doc_id"), partial(_windows, window=window), _STRETCHES)
     )
-    key = ["symbol", "name"]
-    verified = suspects.where("alike").unionByName(lookup_join(windows, _shared(windows, key), key))
-    return verified.where("doc_id > first_doc_id").select("doc_id", "start", "windows")
+    judged = [suspects.where("alike"), varied, lookup_join(windows, _shared(windows, key), key)]
+    return union_all(*judged).where(is_later).select("doc_id", "start", "windows")
 
 
 def _shared(stretches: DataFrame, key: list[str]) -> DataFrame:
@@ -89,31 +92,31 @@ def _shared(stretches: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _by_document(stretches: DataFrame, name: str, *more: str) -> DataFrame:
-    """One list per document, no longer than the document, to be joined without sorting texts."""
+    """One list per document, no longer than the document."""
     listed = F.collect_list(F.struct("start", "windows", *more)).alias(name)
-    return stage(stretches.groupBy("doc_id").agg(listed)).hint("shuffle_hash")
+    return beside_texts(stage(stretches.groupBy("doc_id").agg(listed)))
 
 
 def _stretches(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
+    """A huge text is parsed in overlapping blocks, which no window's anchor can tell."""
     for rows, texts in chunks(batch["text"]):
         words = Words(texts)
-        is_window = starts_window(words.offsets, window)
-        if not is_window.any():
-            continue
-        hashes = words.hashes()
-        symbols, chosen = anchors(hashes, window)
-        chosen[~is_window[: len(chosen)]] = -1
-        start, length = runs(chosen)
-        start, length = start[is_window[start]], length[is_window[start]]
-        anchor, names = symbols.take(chosen[start]), PassageNames(hashes)
-        text = owners(words.offsets, start)
-        yield {
-            "doc_id": batch["doc_id"][rows].take(text),
-            "start": start - words.offsets[text],
-            "windows": length,
-            "symbol": combine(anchor.name, names.of(anchor.since, anchor.until)).view(np.int64),
-            "name": names.of(start, start + length + window - 1).view(np.int64),
-        }
+        hashes, fits = words.hashes(), starts_window(words.offsets, window)
+        for first in range(0, len(hashes) - window + 1, _BLOCK_WINDOWS):
+            block = hashes[first : first + _BLOCK_WINDOWS + window - 1]
+            symbols, chosen = anchors(block, window)
+            is_window = fits[first : first + len(chosen)]
+            start, length = runs(np.where(is_window, chosen, -1))
+            start, length = start[is_window[start]], length[is_window[start]]
+            anchor, names = symbols.take(chosen[start]), PassageNames(block)
+            text = owners(words.offsets, first + start)
+            yield {
+                "doc_id": batch["doc_id"][rows].take(text),
+                "start": first + start - words.offsets[text],
+                "windows": length,
+                "symbol": combine(anchor.name, names.of(anchor.since, anchor.until)).view(np.int64),
+                "name": names.of(start, start + length + window - 1).view(np.int64),
+            }
 
 
 def _windows(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:

@@ -96,7 +96,7 @@ def test_fifty_words_go_and_forty_nine_stay(spark):
 
 @pytest.mark.side_by_side
 def test_odd_rows(spark):
-    long, short = prose(300_000, "long"), prose(60, "short")
+    long, short = prose(600_000, "long"), prose(60, "short")
     rows = [(1, None), (2, ""), (3, " \n"), (4, long), (5, long), (None, short)]
     rows += [(6, short), (6, short), (7, "a"), (7, "b")]
     docs = small_table(spark, rows, "doc_id long, text string")
@@ -104,7 +104,7 @@ def test_odd_rows(spark):
     found = by_id(remove_repeated_passages(clashing))
     texts = {doc_id: row.text for doc_id, row in found.items()}
     assert texts == {1: None, 2: "", 3: " \n", 4: long, 5: "", 6: short, 7: "b"}
-    assert (found[5].n_removed, found[5].start, found[5]["a.b"]) == (300_000, "mine", "mine")
+    assert (found[5].n_removed, found[5].start, found[5]["a.b"]) == (600_000, "mine", "mine")
     assert remove_repeated_passages(docs.limit(0)).collect() == []
 
 
