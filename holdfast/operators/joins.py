@@ -72,7 +72,8 @@ class Salting:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt, derived from its content so that a retried task agrees."""
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(self.salts)).cast("int")
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        salt = F.pmod(F.xxhash64(*hashable), F.lit(self.salts)).cast("int")
         return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
