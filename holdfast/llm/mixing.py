@@ -2,76 +2,34 @@
 
 A source with the share ``p`` of all tokens gets a weight in proportion to ``p ** exponent``. At 1
 the corpus stays as it is, and at 0 all sources weigh the same. As the exponent falls, both the
-entropy of the weights and the repetition of the smallest source rise, so each limit is bisected.
+entropy of the weights and the repetition of the smallest source rise, so it can be bisected.
 
 A source's documents are dealt into blocks, and every epoch runs through the blocks in a new order.
 Only the last, partial epoch needs a cut, which is found on block totals and then within one block.
-The texts themselves are never shuffled.
+Sources are never collected, so they may be hosts as well as datasets, and while they are few
+enough to be broadcast the texts are never shuffled.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+import logging
+import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.exact import div
 from holdfast.llm.tables import draw, one_per_id, spare_name, stage, with_fields
-from holdfast.operators.joins import join_null_safe
-from holdfast.sources.tables import small_table
-
-# These bound what is collected and broadcast: one row per source, and the totals of the blocks.
-MAX_SOURCES = 100_000
-BLOCKS_PER_SOURCE = 1 << 16
+from holdfast.operators.joins import lookup_join
 
+# A block has about this many tokens, or more where a source would have too many for one task.
 BLOCK_TOKENS = 1 << 15
+BLOCKS_PER_SOURCE = 1 << 18
 
-_BISECTIONS = 60
-
-
-@dataclass(frozen=True)
-class Mixture:
-    """Per source, the ``tokens`` it has and its ``quotas`` of the budget."""
-
-    exponent: float
-    tokens: Mapping[str | None, int]
-    quotas: Mapping[str | None, int]
-
-    @classmethod
-    def solve(
-        cls,
-        tokens: Mapping[str | None, int],
-        target_entropy: float,
-        max_epochs: float,
-        budget: int | None = None,
-    ) -> "Mixture":
-        """Flatten until the entropy is met, or a source would be read over ``max_epochs`` times.
-
-        The entropy is a share of that of equal weights. The ``budget`` defaults to all tokens.
-        """
-        if not 0 <= target_entropy <= 1:
-            raise ValueError("the target entropy is a share from 0 to 1")
-        if not tokens:
-            return cls(1.0, {}, {})
-        tokens = dict(sorted(tokens.items(), key=lambda item: (item[0] is None, item[0])))
-        sizes = np.array(list(tokens.values()), np.float64)
-        budget = sum(tokens.values()) if budget is None else budget
-        if not 0 <= budget <= max_epochs * sizes.sum():
-            raise ValueError(f"{max_epochs} epochs of the corpus cannot fill a budget of {budget}")
-
-        def weights(exponent: float) -> np.ndarray:
-            return sizes**exponent / (sizes**exponent).sum()
+# Each pass over the sources tries the midpoints of five bisections at once.
+_PASSES, _MIDPOINTS = 6, 2**5 - 1
 
-        def even_enough(exponent: float) -> bool:
-            shares = weights(exponent)
-            return -(shares * np.log(shares)).sum() >= target_entropy * np.log(len(shares))
-
-        def fresh_enough(exponent: float) -> bool:
-            return (budget * weights(exponent) / sizes).max() <= max_epochs
-
-        exponent = max(_furthest(even_enough, 0.0, 1.0), _furthest(fresh_enough, 1.0, 0.0))
-        quotas = np.diff(np.rint(budget * np.cumsum(weights(exponent))), prepend=0)
-        return cls(exponent, tokens, dict(zip(tokens, map(int, quotas), strict=True)))
+_log = logging.getLogger(__name__)
 
 
 def word_count(text: str = "text") -> Column:
@@ -87,59 +45,93 @@ def mix_sources(
     tokens: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """One row for each time that a document is drawn into the ``Mixture`` of the ``source`` values.
+    """One row for each time that a document is drawn to fill the quota of its ``source``.
 
     Adds ``n_tokens`` (``tokens``, by default the words of ``text``), the source's ``weight``, the
     ``epoch`` from 0 and a ``position``; these replace columns of the same names. Sorting by
     position and ``doc_id`` gives the training order, with all sources spread evenly. Documents are
     never cut, so a source misses its quota by at most half a document.
 
-    A null source is a source like any other. Documents without tokens are never drawn. Rows
-    without a ``doc_id`` are left out, and of rows that share one, that with the greatest text
-    stands for all. An empty table gives an empty result; over ``MAX_SOURCES`` sources are refused.
+    A null source is a source like any other, and sources of equal size get equal weights.
+    Documents without tokens are never drawn. Rows without a ``doc_id`` are left out, and of rows
+    that share one, that with the greatest text stands for all. An empty table gives no rows.
     """
-    row = spare_name()
+    # A struct is never null, so the null source joins like any other.
     rows = one_per_id(docs, "doc_id", "text").select(
-        F.struct("*").alias(row),
+        F.struct("*").alias("row"),
         "doc_id",
-        F.col("source").cast("string"),
+        F.struct("source").alias("source"),
         (word_count() if tokens is None else tokens).cast("long").alias("n_tokens"),
     )
-    ledger = stage(rows.drop(row)).where("n_tokens > 0")
-    totals = ledger.groupBy("source").agg(F.sum("n_tokens")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"source has more than {MAX_SOURCES} values")
-    plan = _plan(docs, Mixture.solve(dict(totals), target_entropy, max_epochs, budget))
-    cuts = _cuts(join_null_safe(ledger, plan, ["source"]), seed)
-
-    planned = join_null_safe(join_null_safe(rows, plan, ["source"]), cuts, ["source"], "left")
+    ledger = stage(rows.drop("row"))
+    totals = ledger.where("n_tokens > 0").groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
+    plan = _plan(with_quotas(stage(totals), target_entropy, max_epochs, budget))
+    plan = stage(plan.join(_cuts(ledger.where("n_tokens > 0"), plan, seed), "source", "left"))
+
     in_last_epoch = F.coalesce(_place(F.col("whole_epochs"), seed) <= F.col("cut"), F.lit(False))
     times = (F.col("whole_epochs") + in_last_epoch.cast("int")) * F.sign("n_tokens").cast("int")
-    drawn = planned.select("*", F.posexplode(F.array_repeat(F.lit(0), times)).alias("epoch", "_"))
+    epochs = F.posexplode(F.array_repeat(F.lit(0), times)).alias("epoch", "_")
+    drawn = lookup_join(rows, plan, ["source"], keys_like=ledger).select("*", epochs)
     position = (F.col("epoch") + _place(F.col("epoch"), seed)["turn"]) / F.col("epochs")
     added = spare_name()
     fields = F.struct("n_tokens", "weight", "epoch", position.alias("position")).alias(added)
-    return with_fields(drawn.select(f"{row}.*", fields), F.col(added)).drop(added)
-
+    return with_fields(drawn.select("row.*", fields), F.col(added)).drop(added)
 
-def _furthest(holds: Callable[[float], bool], safe: float, wanted: float) -> float:
-    """The value nearest to ``wanted`` for which a condition that is true at ``safe`` still is."""
-    if holds(wanted):
-        return wanted
-    for _ in range(_BISECTIONS):
-        middle = (safe + wanted) / 2
-        safe, wanted = (middle, wanted) if holds(middle) else (safe, middle)
-    return safe
 
+def with_quotas(
+    sources: DataFrame, target_entropy: float, max_epochs: float, budget: int | None = None
+) -> DataFrame:
+    """To each source and its positive number of ``tokens``, add its ``weight`` and ``quota``.
 
-def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    budget, rows = sum(mixture.quotas.values()), []
-    for source, tokens in mixture.tokens.items():
-        if quota := mixture.quotas[source]:
-            blocks = min(1 + tokens // BLOCK_TOKENS, BLOCKS_PER_SOURCE)
-            rows.append((source, quota / budget, blocks, quota / tokens, *divmod(quota, tokens)))
-    schema = "source string, weight double, blocks int, epochs double, whole_epochs int, rest long"
-    return F.broadcast(small_table(docs.sparkSession, rows, schema))
+    Shares are flattened until their entropy is ``target_entropy`` times that of equal ones, or a
+    source would be read more than ``max_epochs`` times. The ``budget`` defaults to all tokens.
+    """
+    size = F.col("tokens")
+    count, total, smallest = sources.agg(F.count("*"), F.sum(size), F.min(size)).first()
+    budget = (total or 0) if budget is None else budget
+    if not 0 <= target_entropy <= 1:
+        raise ValueError("the target entropy is a share from 0 to 1")
+    if count and not 0 <= budget <= max_epochs * total:
+        raise ValueError(f"{max_epochs} epochs of the corpus cannot fill a budget of {budget}")
+
+    def flat_enough(exponents: list[float]) -> list[bool]:
+        exponent = F.col("exponent")
+        mass = F.sum(size**exponent)
+        entropy = F.log(mass) - exponent * F.sum(size**exponent * F.log(size)) / mass
+        most_epochs = budget * F.lit(smallest) ** (exponent - 1) / mass
+        verdict = (entropy >= target_entropy * math.log(count)) | (most_epochs > max_epochs)
+        tried = sources.withColumn("exponent", F.explode(F.lit(exponents)))
+        verdicts = dict(tried.groupBy("exponent").agg(verdict).collect())
+        return [verdicts[value] for value in exponents]
+
+    found = _greatest_with(flat_enough) if count > 1 else 1.0
+    _log.info("the shares of %d sources are raised to the power %.6f", count, found)
+    weight = size**found / sources.agg(F.sum(size**found)).first()[0]
+    return sources.withColumns({"weight": weight, "quota": F.round(weight * budget).cast("long")})
+
+
+def _greatest_with(holds: Callable[[list[float]], list[bool]]) -> float:
+    """Where between 0 and 1 a condition that is true for small values ceases to be."""
+    if holds([1.0])[0]:
+        return 1.0
+    low, high = 0.0, 1.0
+    for _ in range(_PASSES):
+        points = np.linspace(low, high, _MIDPOINTS + 2).tolist()
+        reached = sum(holds(points[1:-1]))
+        low, high = points[reached : reached + 2]
+    return high
+
+
+def _plan(sources: DataFrame) -> DataFrame:
+    quota, size = F.col("quota"), F.col("tokens")
+    return sources.where(quota > 0).select(
+        "source",
+        "weight",
+        F.least(1 + div(size, BLOCK_TOKENS), F.lit(BLOCKS_PER_SOURCE)).alias("blocks"),
+        (quota / size).alias("epochs"),
+        div(quota, size).cast("int").alias("whole_epochs"),
+        (quota % size).alias("rest"),
+    )
 
 
 def _place(epoch: Column, seed: int) -> Column:
@@ -148,24 +140,24 @@ def _place(epoch: Column, seed: int) -> Column:
     return F.struct(draw(F.lit(seed), "source", epoch, block).alias("turn"), "doc_id")
 
 
-def _cuts(ledger: DataFrame, seed: int) -> DataFrame:
-    """Per source, the last place that its partial epoch reaches."""
-    placed = ledger.where("rest > 0").select(
-        "source", "rest", "n_tokens", _place(F.col("whole_epochs"), seed).alias("place")
+def _cuts(ledger: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """Per source, the last place (``cut``) that its partial epoch reaches."""
+    placed = (
+        lookup_join(ledger, plan.where("rest > 0"), ["source"])
+        .select("source", "rest", "n_tokens", _place(F.col("whole_epochs"), seed).alias("place"))
+        .select("source", "rest", "n_tokens", "place.*")
     )
-    placed = placed.withColumn("turn", F.col("place.turn"))
     by_turn = Window.partitionBy("source").orderBy("turn")
-    last_blocks = (
+    last_blocks = stage(
         placed.groupBy("source", "rest", "turn")
         .agg(F.sum("n_tokens").alias("size"))
         .withColumn("room", F.col("rest") - F.sum("size").over(by_turn) + F.col("size"))
         .where("room > 0 AND room <= size")
         .select("source", "turn", "room")
     )
-    so_far = F.sum("n_tokens").over(Window.partitionBy("source").orderBy("place"))
+    so_far = F.sum("n_tokens").over(Window.partitionBy("source", "turn").orderBy("doc_id"))
     fits = so_far - F.col("n_tokens") / 2 <= F.col("room")
     # Null sorts first, so a block of which nothing fits is cut before its first document.
-    reached = F.struct("turn", F.when(fits, F.col("place.doc_id")).alias("doc_id"))
-    last = join_null_safe(placed, F.broadcast(last_blocks), ["source", "turn"])
-    cuts = last.select("source", reached.alias("cut")).groupBy("source").agg(F.max("cut"))
-    return F.broadcast(stage(cuts.toDF("source", "cut")))
+    reached = F.struct("turn", F.when(fits, F.col("doc_id")).alias("doc_id")).alias("cut")
+    last = placed.join(last_blocks, ["source", "turn"]).select("source", reached)
+    return last.groupBy("source").agg(F.max("cut").alias("cut"))

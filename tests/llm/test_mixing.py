@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm import jobs
-from holdfast.llm.mixing import Mixture, mix_sources
+from holdfast.llm.mixing import mix_sources, with_quotas
 from holdfast.sources.tables import small_table
 from tests.llm.corpora import stored
 
+pytestmark = pytest.mark.side_by_side
+
 TOKENS = {"web": 9_000_000, "books": 900_000, None: 100_000}
 
 
@@ -19,29 +21,41 @@ def entropy(amounts) -> float:
     return -sum(share * math.log(share, len(shares)) for share in shares)
 
 
-def test_the_exponent_meets_the_target_entropy():
-    mixture = Mixture.solve(TOKENS, 0.8, max_epochs=100)
-    assert entropy(mixture.quotas.values()) == pytest.approx(0.8, abs=1e-6)
-    assert sum(mixture.quotas.values()) == 10_000_000
-    ratio = mixture.quotas["web"] / mixture.quotas["books"]
-    assert ratio == pytest.approx(10**mixture.exponent, rel=1e-5)
+def quotas(spark, tokens: dict, *limits) -> dict:
+    sources = small_table(spark, list(tokens.items()), "source string, tokens long")
+    return dict(with_quotas(sources, *limits).select("source", "quota").collect())
+
+
+def test_the_exponent_meets_the_target_entropy(spark):
+    found = quotas(spark, TOKENS, 0.8, 100)
+    assert entropy(found.values()) == pytest.approx(0.8, abs=1e-6)
+    assert sum(found.values()) == pytest.approx(10_000_000, abs=len(found) / 2)
+    exponent = math.log(found["web"] / found["books"], 10)
+    assert found["books"] / found[None] == pytest.approx(9**exponent, rel=1e-5)
 
 
-def test_the_repetition_limit_comes_first():
-    mixture = Mixture.solve(TOKENS, 0.8, max_epochs=3)
-    assert mixture.quotas[None] == 300_000
-    assert entropy(mixture.quotas.values()) < 0.8
+def test_the_repetition_limit_comes_first(spark):
+    found = quotas(spark, TOKENS, 0.8, 3)
+    assert found[None] == 300_000
+    assert entropy(found.values()) < 0.8
 
 
-def test_the_ends_of_the_scale():
-    assert Mixture.solve(TOKENS, 0.1, 4).quotas == TOKENS
-    assert set(Mixture.solve(TOKENS, 1, 4, budget=300).quotas.values()) == {100}
-    assert Mixture.solve({"only": 5}, 1, 1).quotas == {"only": 5}
+def test_the_ends_of_the_scale(spark):
+    assert quotas(spark, TOKENS, 0.1, 4) == TOKENS
+    assert set(quotas(spark, TOKENS, 1, 4, 300).values()) == {100}
+    assert quotas(spark, {"only": 5}, 1, 1) == {"only": 5}
     with pytest.raises(ValueError, match="cannot fill"):
-        Mixture.solve(TOKENS, 0.5, 2, budget=20_000_001)
+        quotas(spark, TOKENS, 0.5, 2, 20_000_001)
+
+
+def test_very_many_sources_beside_a_hot_one(strained):
+    source = F.when(F.col("id") % 3 > 0, F.col("id")).alias("source")
+    docs = strained.range(300_000).select(F.col("id").alias("doc_id"), source)
+    docs = docs.withColumns({"text": F.lit("word"), "tags": F.create_map(F.lit(1), F.lit(2))})
+    draws = mix_sources(docs, 1.0, budget=2 * 200_001).groupBy("source").count()
+    assert draws.groupBy("count").count().collect() == [(2, 200_001)]
 
 
-@pytest.mark.side_by_side
 def test_draws_fill_the_quotas_evenly_and_repeatably(spark, strained):
     rows = [(n, "", "web" if n % 10 else "books" if n % 30 else None) for n in range(6000)]
     tokens = Counter()
@@ -56,7 +70,7 @@ def test_draws_fill_the_quotas_evenly_and_repeatably(spark, strained):
     draws = drawn(spark, 0)
     assert draws == drawn(strained, 0) != drawn(spark, 1)
     assert len({(row.doc_id, row.epoch) for row in draws}) == len(draws)
-    for source, quota in Mixture.solve(tokens, 0.8, 10).quotas.items():
+    for source, quota in quotas(spark, tokens, 0.8, 10).items():
         own = [row for row in draws if row.source == source]
         assert abs(sum(row.n_tokens for row in own) - quota) <= 3500
         times = Counter(row.doc_id for row in own)
@@ -64,7 +78,6 @@ def test_draws_fill_the_quotas_evenly_and_repeatably(spark, strained):
         assert 0.4 < sum(row.position < 0.5 for row in own) / len(own) < 0.6
 
 
-@pytest.mark.side_by_side
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " ", "wordless"), (3, "x " * 300_000, "a"), (None, "x", "a")]
     rows += [(4, "y " * 300_000, None)] * 2
@@ -75,7 +88,6 @@ def test_odd_rows(spark):
     assert mix_sources(docs, budget=0).collect() == mix_sources(docs.limit(0)).collect() == []
 
 
-@pytest.mark.side_by_side
 def test_an_even_corpus_stays_as_it_is(spark, sample_dir):
     draws = jobs.temperature_mixing(spark, sample_dir).select("doc_id", "n_tokens", "epoch")
     docs = stored(sample_dir, "documents")
