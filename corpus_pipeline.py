@@ -57,8 +57,11 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row by its ``token_ids``, none if it is null or empty."""
-    ids = Tokenizer.load(spark, default_rank_file()).encode("text")
+    """Replace each text by its ``token_ids``, after checking that they decode to it again.
+
+    Null and empty texts have no ids. All rows stay, repeated ones too. Extra columns are dropped.
+    """
+    ids = Tokenizer.load(spark, default_rank_file()).encode("text", verify=True)
     encoded = docs.select("doc_id", "lang", "source", ids.alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

@@ -55,14 +55,15 @@ class Tokenizer:
         """Read a rank file, which only the submitting machine needs to have."""
         return cls(spark, read_ranks(path), pattern)
 
-    def encode(self, text: Column | str) -> Column:
+    def encode(self, text: Column | str, verify: bool = False) -> Column:
         """The token ids of a whole text of any length; none for a null or empty one.
 
         Each match of the pattern is encoded separately, and no string is a special token. Which
         characters are letters and digits is up to the Unicode version of the ``regex`` package.
+        With ``verify`` the ids are decoded again, and the job fails if a text does not come back.
         """
         coder = self._coder
-        return per_text(text, lambda texts: coder.value.encode(texts), "array<int>")
+        return per_text(text, lambda texts: coder.value.encode(texts, verify), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for; null if the list is, or has an id of no token."""
@@ -101,9 +102,12 @@ class Coder:
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
 
-    def encode(self, texts: Texts) -> pa.ListArray:
-        packed = (self._encode(text.decode(errors="replace")) for text in texts)
-        return list_array([np.frombuffer(ids, "<i4") for ids in packed])
+    def encode(self, texts: Texts, verify: bool = False) -> pa.ListArray:
+        strings = [text.decode(errors="replace") for text in texts]
+        ids = list_array([np.frombuffer(self._encode(text), "<i4") for text in strings])
+        if verify and not self.decode(ids).equals(pa.array(strings, pa.binary())):
+            raise ValueError("a text does not decode to itself; the split pattern skips part of it")
+        return ids
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()

@@ -67,6 +67,13 @@ def test_vocabularies_with_unreachable_tokens_and_any_order_of_ranks(seed, monke
     assert_agree([letters(40) for _ in range(100)], Coder(ranks), merging(ranks))
 
 
+def test_verifying_notices_a_pattern_that_skips_text():
+    coder = Coder(BYTES, r"\w+")
+    assert coder.encode(one_chunk(["ab", None]), verify=True).to_pylist() == [[97, 98], []]
+    with pytest.raises(ValueError, match="does not decode"):
+        coder.encode(one_chunk(["a b"]), verify=True)
+
+
 @pytest.mark.side_by_side
 def test_odd_rows(spark):
     tokenizer = Tokenizer.load(spark, jobs.default_rank_file())
