@@ -4,6 +4,9 @@ Every distinct vector lives in its nearest cell and visits some of the next near
 visitors of a cell are compared as a matrix product, cut into tiles of bounded size where a cell is
 crowded. A tile reports each vector's number of links and one edge that stands for them, so a crowd
 of near copies never turns into its pairs.
+
+Nor is a tight crowd compared at all. Vectors within half the threshold angle of a crowded cell's
+centre, its core, are all linked with each other by the triangle inequality, and are merely counted.
 """
 
 import logging
@@ -15,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +90,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _search(distinct: DataFrame, cosine: float, recall: float, sample_rows: int) -> DataFrame:
-    """Per tile and linked ``node``, its ``links`` there and the least node they lead to."""
+    """Per tile or core and linked ``node``, its ``links`` there and the least node they lead to."""
     schema = "node long, links long, root long"
     spark, total = distinct.sparkSession, distinct.count()
     if not total:
@@ -101,8 +106,9 @@ def _search(distinct: DataFrame, cosine: float, recall: float, sample_rows: int)
         return _compare(tile, cosine)
 
     cells = arrow_function(probed_cells, "array<int>")("embedding")
-    tiles = _tiles(stage(distinct.withColumn("cells", cells)))
-    return stage(tiles.groupBy("cell", "row", "column").applyInArrow(compare, schema))
+    placed = _placed(stage(distinct.withColumn("cells", cells)), cosine)
+    compared = _tiles(placed).groupBy("cell", "of_core", "row", "column")
+    return stage(compared.applyInArrow(compare, schema).unionByName(_core_links(placed)))
 
 
 def _fit_index(
@@ -142,32 +148,81 @@ def _count_neighbours(batch: pa.RecordBatch, known: Broadcast, cosine: float) ->
         yield {"near": [len(met)], "met": [int(met.sum())]}
 
 
-def _tiles(coded: DataFrame) -> DataFrame:
-    """Deal each cell's residents over the rows of a grid and its visitors over the columns.
+def _placed(coded: DataFrame, cosine: float) -> DataFrame:
+    """Each vector as a ``resident`` of one ``cell`` and a visitor of some.
 
     Vectors visit their home and the probed cells above it, so every pair has one place to meet.
+    ``in_core`` is null in the cells that are not crowded.
     """
     home = F.col("cells")[0]
-    visits = F.explode(F.filter("cells", lambda cell: cell >= home))
-    both = coded.withColumns({"cell": home, "resident": F.lit(True)}).unionByName(
-        coded.withColumn("cell", visits).withColumn("resident", F.lit(False))
+    residents = coded.withColumns({"cell": home, "resident": F.lit(True)})
+    visitors = coded.withColumn("cell", F.explode(F.filter("cells", lambda cell: cell >= home)))
+    placed = residents.unionByName(visitors.withColumn("resident", F.lit(False)))
+    placed = placed.withColumn("at_home", F.col("cell") == home).drop("cells")
+    crowded = stage(residents.groupBy("cell").count().where(F.col("count") > TILE_ROWS))
+    if crowded.isEmpty():
+        return placed.withColumn("in_core", F.lit(None).cast("boolean"))
+
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("embedding")))).alias("centre")
+    centres = stage(lookup_join(residents, crowded, ["cell"]).groupBy("cell").agg(mean))
+
+    def dot(one: str, other: str) -> Column:
+        products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    lengths = F.sqrt(dot("embedding", "embedding")) * F.sqrt(dot("centre", "centre"))
+    # Extreme lengths make this cosine unreliable, so such vectors are left to the tiles.
+    nearness = F.when(lengths.between(1e-100, 1e100), dot("embedding", "centre") / lengths)
+    is_near = (nearness > math.sqrt((1 + cosine) / 2) + 1e-9).eqNullSafe(True)
+    placed = lookup_join(placed, centres, ["cell"], "left")
+    return placed.withColumn("in_core", F.when(F.isnotnull("centre"), is_near)).drop("centre")
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    """A core's residents link with each other and with its visitors from other cells."""
+    core = placed.where("in_core AND (resident OR NOT at_home)").drop("embedding")
+    if core.isEmpty():
+        return core.select("node", F.col("copies").alias("links"), F.col("node").alias("root"))
+    core = stage(core)
+    totals = core.groupBy("cell").agg(
+        F.sum("copies").alias("everyone"),
+        F.sum(F.when(F.col("resident"), F.col("copies"))).alias("residents"),
+        F.min(F.when(F.col("resident"), F.col("node"))).alias("root"),
+    )
+    others = F.when(F.col("resident"), F.col("everyone") - F.col("copies"))
+    links = others.otherwise(F.col("residents")).alias("links")
+    counted = lookup_join(core, stage(totals.where("residents > 0")), ["cell"])
+    return counted.select("node", links, "root")
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Deal residents over the rows of a grid and visitors over its columns.
+
+    A cell has one grid for the residents of its core, which only visitors from outside the core
+    enter, and one for the other residents.
+    """
+    resident, in_core, grid = F.col("resident"), F.col("in_core"), ["cell", "of_core"]
+    entered = (
+        F.when(resident & in_core, F.lit([True]))
+        .when(~resident & ~in_core, F.lit([False, True]))
+        .otherwise(F.lit([False]))
     )
+    entries = placed.withColumn("of_core", F.explode(entered))
     grids = stage(
-        both.groupBy("cell")
+        entries.groupBy(grid)
         .agg(
-            F.ceil(F.count_if("resident") / TILE_ROWS).alias("rows"),
-            F.ceil(F.count_if(~F.col("resident")) / TILE_ROWS).alias("columns"),
+            F.ceil(F.count_if(resident) / TILE_ROWS).alias("rows"),
+            F.ceil(F.count_if(~resident) / TILE_ROWS).alias("columns"),
         )
-        .where("rows > 0")
+        .where("rows > 0 AND columns > 0")
     )
 
     def lanes(count: str, takes_one: Column) -> Column:
         own = F.array(F.pmod(F.xxhash64("node"), F.col(count)))
         return F.explode(F.when(takes_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    placed = both.withColumn("at_home", F.col("cell") == home).drop("cells")
     return (
-        lookup_join(placed, grids, ["cell"])
+        lookup_join(entries, grids, grid)
         .withColumn("row", lanes("rows", F.col("resident")))
         .withColumn("column", lanes("columns", ~F.col("resident")))
         .drop("rows", "columns")

@@ -59,13 +59,14 @@ def test_recall_and_precision_right_at_the_threshold(strained):
 
 
 @pytest.mark.side_by_side
-def test_a_crowd_of_several_tiles_a_chain_and_copies(strained):
+@pytest.mark.parametrize("spread", [0.004, 0.04])
+def test_a_crowd_of_several_tiles_a_chain_and_copies(strained, spread):
     random = np.random.default_rng(3)
-    crowd = np.eye(16)[0] + 0.004 * random.normal(size=(2 * TILE_ROWS + 100, 16))
+    crowd = np.eye(16)[0] + spread * random.normal(size=(5 * TILE_ROWS, 16))
     angles = np.arange(12)[:, None] * 0.2
     chain = np.cos(angles) * np.eye(16)[1] + np.sin(angles) * np.eye(16)[2]
     vectors = np.concatenate([crowd, chain, chain[:3], crowd[:50]])
-    links, components = deduplicated(strained, vectors, recall=1.0)
+    links, components = deduplicated(strained, vectors, recall=1.0, sample_rows=32)
     assert np.array_equal(links, true_links(vectors).sum(axis=1))
     assert components.tolist() == [0] * len(crowd) + [len(crowd)] * 15 + [0] * 50
 
