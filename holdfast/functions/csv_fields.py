@@ -22,12 +22,16 @@ _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z
 _PLAIN_NUMBER = "0.0" + "#" * 40
 
 
+def is_well_quoted(line: Column) -> Column:
+    return line.rlike(_WELL_QUOTED)
+
+
 def split_fields(line: str) -> Column:
     """The unquoted fields of a line, or null if its quoting is wrong."""
     text = F.col(line)
     quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD), 1)
     return F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(_WELL_QUOTED), F.transform(quoted_fields, _unquote)
+        is_well_quoted(text), F.transform(quoted_fields, _unquote)
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from holdfast.functions.csv_fields import join_fields
 from holdfast.operators.joins import union_all
+from holdfast.sources.csv_pieces import in_pieces
 from holdfast.sources.files import Files, literal_path
 from holdfast.sources.scratch import scratch_path
 
@@ -46,10 +47,10 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 def read_upload(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files whose values may span lines; an empty field is null and ``""`` empty text.
 
-    Such files cannot be split, so a large dataset should come as many. Their lines must all end
-    alike, in LF or in CRLF; left to guess, Spark would also rewrite the line breaks in values.
+    Their lines must all end alike, in LF or in CRLF; left to guess, Spark would also rewrite the
+    line breaks in values.
     """
-    line_end = _line_end(spark, path)
+    line_end, path = _line_end(spark, path), in_pieces(spark, path)
     # Spark reads "" as null too, unless null is given a spelling, so it gets one no file contains.
     return _strict_reader(spark, schema).csv(path, lineSep=line_end, nullValue=uuid.uuid4().hex)
 
@@ -62,7 +63,7 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
         Files(spark, path).copy(path, visible)
         path = visible
     reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"')
-    return reader.csv(path, lineSep=_line_end(spark, path))
+    return reader.csv(in_pieces(spark, path), lineSep=_line_end(spark, path))
 
 
 def _line_end(spark: SparkSession, path: str) -> str:

@@ -11,6 +11,7 @@ partitions that it touches. One job writes to a store at a time.
 
 import json
 import logging
+import math
 import re
 import threading
 import time
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from holdfast.functions.exact import div
 from holdfast.operators.joins import union_all, without_keys_of
 from holdfast.sources.files import Files
 from holdfast.sources.scratch import materialize, scratch_path
@@ -38,6 +40,7 @@ FEW_BUCKETS, MAX_BUCKETS = 32, 1 << 16
 # How long a running job leaves its own replaced folders to those who may still be reading them.
 GRACE_SECONDS = 3600
 
+_BYTES_PER_ID_OF_A_RUN = 1 << 10
 _PART = "part"
 _WRITE_NAME = re.compile("write-[0-9a-f]{32}")
 
@@ -53,16 +56,30 @@ class _Table:
     folders: Mapping[str, int] = field(default_factory=dict)
     spread_by: Sequence[str] = field(default_factory=list)
     buckets: int = 1
+    ignored_characters: int = 0
 
     @property
     def struct(self) -> T.StructType:
         return T.StructType.fromJson(self.schema)
 
     def bucket(self) -> Column:
-        # Equal numbers of different types hash differently.
-        columns = [F.col(name).cast(self.struct[name].dataType) for name in self.spread_by]
+        """Ids that differ only in their last characters share a partition, as new ones tend to."""
+        columns = []
+        for name in self.spread_by:
+            # Equal numbers of different types hash differently.
+            column = F.col(name).cast(kind := self.struct[name].dataType)
+            if isinstance(kind, T.StringType):
+                ignored = F.least(F.lit(self.ignored_characters), div(F.length(column), 2))
+                column = F.left(column, F.length(column) - ignored)
+            columns.append(column)
         return F.pmod(F.xxhash64(*columns), F.lit(self.buckets))
 
+    def cut_for(self, size: int) -> "_Table":
+        """The layout for ``size`` bytes, in which a run of ids is a small part of a partition."""
+        buckets = _buckets(size)
+        ignored = int(math.log10(max(size // buckets // _BYTES_PER_ID_OF_A_RUN, 1)))
+        return replace(self, buckets=buckets, ignored_characters=ignored)
+
     def folders_of(self, labels: Iterable[object]) -> list[str]:
         names = {f"{_PART}={label}" for label in labels}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
@@ -172,8 +189,9 @@ class Transaction(Snapshot):
         folder = scratch_path(self.spark)
         rows = materialize(conform(rows, before.struct, name), self.spark, folder)
         size = sum(before.folders.values()) + Files(self.spark, folder).size(folder)
-        buckets = _buckets(size) if _buckets(size // 2) > before.buckets else before.buckets
-        table = replace(before, spread_by=spread_by, buckets=buckets)
+        table = replace(before, spread_by=spread_by)
+        if _buckets(size // 2) > table.buckets:
+            table = table.cut_for(size)
 
         located = list(dict.fromkeys([*key, *spread_by]))
         outdated = union_all(*[own.select(located) for own in (rows, removing) if own is not None])
@@ -202,7 +220,7 @@ class Transaction(Snapshot):
         """Only once the rows are written does their size tell whether to partition them."""
         rows = self.replace(name, rows)
         ((whole, size),) = self._tables[name].folders.items()
-        table = replace(self._tables[name], spread_by=spread_by, buckets=_buckets(size))
+        table = replace(self._tables[name], spread_by=spread_by).cut_for(size)
         if table.buckets > 1:
             rows = self._swap(name, table, [whole], self._write_spread(name, table, rows))
             Files(self.spark, self.root).remove_own(f"{self.root}/{whole}")

@@ -15,8 +15,8 @@ def sessions_table(name: str) -> str:
 
 def add_engagement(tables: Transaction, name: str, events: Records) -> None:
     """Add events that were not counted before. A session counts with its first events only."""
-    sessions = user_sessions(events)
-    sessions = insert_unseen(tables, sessions_table(name), sessions, sessions.columns)
+    pairs = user_sessions(events)
+    sessions = insert_unseen(tables, sessions_table(name), pairs, pairs.columns, ["session_id"])
     additions = event_totals(events, sessions)
     totals = added_to_stored(tables, name, additions, ["user_id"], {"last_event_date": F.max})
     tables.merge(name, totals, ["user_id"])

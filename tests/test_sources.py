@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.session import concurrently
 from holdfast.sources import scratch
-from holdfast.sources.csv_files import export_report, read_report
+from holdfast.sources.csv_files import export_report, read_report, read_texts
 from holdfast.sources.deliveries import read_lines
 from holdfast.sources.schemas import LINES
 from holdfast.sources.store import Store
@@ -102,6 +102,20 @@ def test_a_table_merged_ten_times_is_one_scan_of_plain_folders(strained, tmp_pat
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+@pytest.mark.side_by_side
+def test_consecutive_new_ids_touch_few_partitions(spark, tmp_path):
+    def numbered(start: int, end: int):
+        ids = spark.range(start, end).select(F.format_string("O%09d", "id").alias("key"))
+        return ids.withColumn("value", F.md5("key"))
+
+    with Store(spark, tmp_path).transaction() as tables:
+        tables.merge("t", numbered(0, 150_000), ["key"])
+        earlier = tables.folders("t")
+        tables.merge("t", numbered(150_000, 150_300), ["key"])
+    assert len(set(tables.folders("t")) - set(earlier)) <= 3 < 30 < len(earlier)
+    assert tables.read("t").count() == 150_300
+
+
 def test_a_job_clears_away_only_what_it_wrote_and_replaced_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("holdfast.sources.store.GRACE_SECONDS", 0)
     Store(spark, tmp_path).replace("t", pairs(spark, {1: 0}))
@@ -144,3 +158,20 @@ def test_lines_are_numbered_right_across_the_splits_of_a_file(spark, tmp_path, l
         read_lines(session, str(tmp_path), "things_csv").collect(),
         [tuple(line.values()) for line in lines],
     )
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("line_end", "stray"), [("\n", ""), ("\r\n", ""), ("\n", '5",disk\n')])
+def test_a_large_file_is_read_in_pieces_unless_its_quotes_stray(spark, tmp_path, line_end, stray):
+    # Made-up values full of quotes and line breaks, some longer than a split.
+    chance, signs = random.Random(2), ['"', ",", "\n", "\r\n", "\n\n", "a", "é "]
+    texts = ["".join(chance.choices(signs, k=chance.choice([1, 5, 400]))) for _ in range(60)]
+    rows = [(str(number), text) for number, text in enumerate([*texts, "a\n" * 900, "end"])]
+    with (tmp_path / "large.csv").open("w", encoding="utf-8", newline="") as file:
+        file.write(f"number,text{line_end}{stray}")
+        csv.writer(file, lineterminator=line_end).writerows(rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    found = read_texts(session, str(tmp_path / "large.csv"))
+    assert_same_rows(found.collect(), rows + [('5"', "disk")] * bool(stray))
+    assert (len(found.inputFiles()) > 10) == (not stray)
