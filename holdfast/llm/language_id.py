@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.tables import draw, spare_name, with_fields
-from holdfast.llm.tasks import Columns, Texts, chunks, map_batches, per_text, struct_array
+from holdfast.llm.tasks import (
+    CHUNK_BYTES,
+    Columns,
+    Texts,
+    chunks,
+    map_batches,
+    per_text,
+    struct_array,
+)
 from holdfast.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -51,7 +59,8 @@ class ContextTree:
         for length in range(order + 1):
             own, merged = np.unique(_last_bytes(grams, length + 1), return_inverse=True)
             own_counts = np.bincount(merged, counts)
-            contexts, context, escapes = np.unique(own >> 8, return_inverse=True, return_counts=True)
+            contexts, context = np.unique(own >> 8, return_inverse=True)
+            escapes = np.bincount(context)
             totals = np.bincount(context, own_counts) + escapes
 
             # An escape rules out this context's bytes, so the shorter one's others gain.
@@ -132,13 +141,17 @@ class LanguageModel:
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """The bits of each text (rows) in each language (columns)."""
-        coded = pa.array(_grams(texts, self.order)).dictionary_encode()
-        distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        filled = np.flatnonzero(np.diff(texts.offsets))
         bits = np.zeros((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            per_byte = tree.bits(distinct).take(which)
-            bits[filled, column] = np.add.reduceat(per_byte, texts.offsets[filled])
+        for _, parts, own in texts.blocks(CHUNK_BYTES, self.order):
+            coded = pa.array(_grams(parts, self.order)[own]).dictionary_encode()
+            # The trees are searched much faster for sorted keys.
+            distinct, place = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+            which = place.take(coded.indices.to_numpy())
+            offsets = np.clip(parts.offsets, own.start, own.stop) - own.start
+            filled = np.flatnonzero(np.diff(offsets))
+            for column, tree in enumerate(self.trees.values()):
+                per_byte = tree.bits(distinct).take(which)
+                bits[filled, column] += np.add.reduceat(per_byte, offsets[filled])
         return bits
 
     def judge(self, texts: Texts) -> pa.StructArray:
@@ -172,8 +185,9 @@ def _sample(docs: DataFrame, sample_bytes: int) -> DataFrame:
 def _count_grams(batch: pa.RecordBatch, order: int) -> Iterator[Columns]:
     for lang in pc.unique(batch["lang"]):
         for _, texts in chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
-            grams, counts = pc.value_counts(_grams(texts, order)).flatten()
-            yield {"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts}
+            for _, parts, own in texts.blocks(CHUNK_BYTES, order):
+                grams, counts = pc.value_counts(_grams(parts, order)[own]).flatten()
+                yield {"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts}
 
 
 def _grams(texts: Texts, order: int) -> np.ndarray:

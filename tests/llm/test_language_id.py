@@ -47,9 +47,9 @@ def textbook_bits(text: str, lessons: list[str], order: int) -> float:
     return bits
 
 
-@pytest.mark.side_by_side
-@pytest.mark.parametrize("order", [0, 2, 6])
-def test_code_lengths_are_exact(spark, order):
+@pytest.mark.parametrize(("order", "block_bytes"), [(0, 1000), (2, 1000), (6, 1000), (4, 5)])
+def test_code_lengths_are_exact(spark, monkeypatch, order, block_bytes):
+    monkeypatch.setattr("holdfast.llm.language_id.CHUNK_BYTES", block_bytes)
     model = LanguageModel.fit(small_table(spark, LESSONS * 2, LABELLED), order)
     texts = ["the cat runs", "", "a", "über the straße", "日本語\0", "abracadabracadabra"]
     expected = [
