@@ -8,9 +8,11 @@ Big Data Analytics", 2017). Three filters, none of which can lose a link, keep t
    represented by one document. The n-grams of the rest of a corpus are never shuffled.
 2. Linked sets meet in one of their rarest n-grams, with enough commoner ones left to overlap.
 3. Documents that are connected already are not compared. Each is first tried against the most
-   typical holder of its rare n-grams, which connects a crowd of near copies in linear work.
+   typical holder of its rare n-grams, which connects a crowd of near copies in linear work. Those
+   left outside are tried against ever more of the other holders, and in the end against all.
 """
 
+import math
 from fractions import Fraction
 from functools import partial
 
@@ -18,11 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.shingles import PROFILES, SEGMENTS, Shingling
-from holdfast.llm.tables import beside_texts, one_per_id, stage
+from holdfast.llm.tables import beside_texts, draw, one_per_id, stage
 from holdfast.llm.tasks import map_batches
 from holdfast.operators.graphs import connected_components
 from holdfast.operators.joins import SALT, Salting, lookup_join
 
+_FIRST_PARTNERS, _PARTNER_GROWTH = 128, 16
 _OTHER = {name: f"other_{name}" for name in ("doc_id", "size", "rest", "grams", "component")}
 
 
@@ -116,6 +119,23 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The rows of n-grams whose ``holders`` are in several components, and the ``main`` one."""
+    mixed = stage(
+        prefixes.groupBy("gram", "component")
+        .count()
+        .groupBy("gram")
+        .agg(
+            F.max_by("component", "count").alias("main"),
+            F.sum("count").alias("holders"),
+            F.count("*").alias("components"),
+        )
+        .where("components > 1")
+        .drop("components")
+    )
+    return stage(lookup_join(prefixes, mixed, ["gram"]))
+
+
 class _FragmentJoin:
     """The join of distinct sets, given as one row of ``segments`` per set and fragment."""
 
@@ -130,15 +150,20 @@ class _FragmentJoin:
 
         prefixes = self._prefixes()
         components = connected_components(edges(self._pairs_with_leaders(prefixes)))
-        open_pairs = self._pairs_across(_with_component(prefixes, components))
-        if open_pairs.isEmpty():
-            return components
-        known = components.withColumnRenamed("component", "other")
-        return connected_components(known.unionByName(edges(open_pairs)))
+        partners = _FIRST_PARTNERS
+        while not prefixes.isEmpty():
+            holders = _contested(_with_component(prefixes, components))
+            pairs = self._pairs_across(holders, partners)
+            if not pairs.isEmpty() and not (found := stage(edges(pairs))).isEmpty():
+                known = components.withColumnRenamed("component", "other")
+                components = connected_components(known.unionByName(found))
+            prefixes = holders.where(F.col("holders") > partners).select(prefixes.columns)
+            partners *= _PARTNER_GROWTH
+        return components
 
     def all_links(self) -> DataFrame:
         unconnected = self._prefixes().withColumn("component", F.col("doc_id"))
-        return self._links(self._pairs_across(unconnected))
+        return self._links(self._pairs_across(_contested(unconnected), math.inf))
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, and keep those whose sum suffices."""
@@ -185,27 +210,20 @@ class _FragmentJoin:
         paired = lookup_join(prefixes, leaders, ["gram"])
         return self._promising(paired.where("doc_id != other_doc_id"))
 
-    def _pairs_across(self, prefixes: DataFrame) -> DataFrame:
-        """Every pair that could still link two components.
+    def _pairs_across(self, holders: DataFrame, partners: float) -> DataFrame:
+        """The pairs that could link two components, with about ``partners`` holders per n-gram.
 
         At least one of the two is outside the main component of the n-gram's holders, and the
         smaller has enough n-grams left to link with a set of its own size.
         """
-        mixed = stage(
-            prefixes.groupBy("gram", "component")
-            .count()
-            .groupBy("gram")
-            .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("components"))
-            .where("components > 1")
-        )
-        holders = stage(lookup_join(prefixes, mixed, ["gram"]))
+        is_partner = draw("doc_id") * F.col("holders") < partners
         salting = Salting.measure(holders, ["gram"])
         outside = F.col("component") != F.col("main")
         may_be_smaller = self._suffices(F.col("rest"), F.col("size"))
 
         def meet(many: Column, few: Column) -> DataFrame:
-            others = holders.where(few).drop("main", "components").withColumnsRenamed(_OTHER)
-            spread = salting.scatter(holders.where(many))
+            others = holders.where(few).drop("main", "holders").withColumnsRenamed(_OTHER)
+            spread = salting.scatter(holders.where(many & is_partner))
             return spread.join(salting.replicate(others), ["gram", SALT])
 
         met = meet(F.lit(True), outside & may_be_smaller)

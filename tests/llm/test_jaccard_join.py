@@ -43,6 +43,16 @@ def families(vocabulary: int) -> list[str]:
     return [" ".join(own) for own in texts]
 
 
+def assert_classes_are_exact(spark, texts, width, similarity, fragments) -> None:
+    least = list(range(len(texts)))
+    for a, b in links(texts, width, similarity):
+        low, high = sorted((least[a], least[b]))
+        least = [low if label == high else label for label in least]
+    found = similarity_classes(documents(spark, texts), width, float(similarity), fragments)
+    expected = [(n, len(shingles(text, width)), least[n]) for n, text in enumerate(texts)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 @pytest.mark.parametrize("similarity", ["3/10", "1/2", "4/5", "9/10", "1"])
 def test_linked_sets_share_their_signatures(similarity):
     texts = families(1000)
@@ -60,14 +70,13 @@ def test_linked_sets_share_their_signatures(similarity):
     [(3, "9/10", 1000, 4), (5, "4/5", 1000, 1), (2, "1/2", 12, 7)],
 )
 def test_families_against_brute_force(strained, width, similarity, vocabulary, fragments):
-    texts, similarity = families(vocabulary), Fraction(similarity)
-    least = list(range(len(texts)))
-    for a, b in links(texts, width, similarity):
-        low, high = sorted((least[a], least[b]))
-        least = [low if label == high else label for label in least]
-    found = similarity_classes(documents(strained, texts), width, float(similarity), fragments)
-    expected = [(n, len(shingles(text, width)), least[n]) for n, text in enumerate(texts)]
-    assert sorted(map(tuple, found.collect())) == expected
+    assert_classes_are_exact(strained, families(vocabulary), width, Fraction(similarity), fragments)
+
+
+@pytest.mark.side_by_side
+def test_a_crowd_at_the_threshold_whose_original_is_missing(spark):
+    texts = [" ".join(edited(words(200, "lost"), 2 + n % 3, n)) for n in range(600)]
+    assert_classes_are_exact(spark, texts, 3, Fraction(9, 10), 4)
 
 
 @pytest.mark.side_by_side
