@@ -9,7 +9,7 @@ compared by the bits that they have in common beyond chance.
 import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import combine, runs, scramble, sliding_max, starts_window
-from holdfast.llm.tasks import Columns, Texts, arrow_function, chunks, map_batches, per_text
+from holdfast.llm.tasks import (
+    Columns,
+    Texts,
+    arrow_function,
+    chunks,
+    map_batches,
+    struct_array,
+)
 
 # Half the published window, since many web documents have only a few hundred bytes.
 WINDOW = 32
@@ -66,9 +73,28 @@ def fingerprint(text: Column | str, rarity: Rarity) -> Column:
     Equal texts have equal digests. That of a null or empty text is empty. A text too short or too
     monotonous to have a feature is itself its only one, and so resembles only its copies.
     """
-    ranks = np.array(rarity.ranks, np.int64)
-    ranks[:MIN_ENTROPY] = 0
-    return per_text(text, partial(_digests, ranks=ranks << 32), "string", _CHUNK_BYTES)
+
+    def evaluate(column: pa.Array) -> pa.Array:
+        return _column_digests(column, rarity)
+
+    return arrow_function(evaluate, "string")(text)
+
+
+def compare_texts(text: Column | str, rarity: Rarity, **others: Column | str) -> Column:
+    """A struct of a text's ``fingerprint`` and of that and the ``likeness`` of each of ``others``.
+
+    It takes a single Python worker, and a text that recurs within a batch is digested once.
+    """
+    names = list(others)
+
+    def evaluate(*columns: pa.Array) -> pa.Array:
+        rows, digests = len(columns[0]), _column_digests(pa.concat_arrays(columns), rarity)
+        own, *theirs = (digests.slice(n * rows, rows) for n in range(len(columns)))
+        compared = [struct_array(fingerprint=x, likeness=_column_likeness(own, x)) for x in theirs]
+        return struct_array(fingerprint=own, **dict(zip(names, compared, strict=True)))
+
+    fields = "".join(f", {name}: struct<fingerprint: string, likeness: double>" for name in names)
+    return arrow_function(evaluate, f"struct<fingerprint: string{fields}>")(text, *others.values())
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -76,11 +102,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     Equal digests give 1, also if empty. An empty digest and any other give 0; null gives null.
     """
-
-    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(_likeness, ones.to_pylist(), others.to_pylist()), pa.float64())
-
-    return arrow_function(compare, "double")(one, other)
+    return arrow_function(_column_likeness, "double")(one, other)
 
 
 def window_entropies(data: bytes) -> np.ndarray:
@@ -98,8 +120,9 @@ def window_entropies(data: bytes) -> np.ndarray:
 def _count_scores(batch: pa.RecordBatch) -> Iterator[Columns]:
     counts = np.zeros(TOP_ENTROPY + 1, np.int64)
     for _, texts in chunks(batch[0], _CHUNK_BYTES):
-        scores = window_entropies(texts.data)[starts_window(texts.offsets, WINDOW)]
-        counts += np.bincount(scores, minlength=len(counts))
+        for _, parts, own in texts.blocks(_CHUNK_BYTES, WINDOW):
+            scores = window_entropies(parts.data)[own][starts_window(parts.offsets, WINDOW)[own]]
+            counts += np.bincount(scores, minlength=len(counts))
     yield {"score": np.flatnonzero(counts), "windows": counts[counts > 0]}
 
 
@@ -117,10 +140,24 @@ def _features(texts: Texts, ranks: np.ndarray) -> np.ndarray:
     return popular[popular >> 32 > 0] & 0xFFFFFFFF
 
 
+def _hashed_features(texts: Texts, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for start, parts, own in texts.blocks(_CHUNK_BYTES, 2 * WINDOW):
+        found = _features(parts, ranks)
+        found = found[(found >= own.start) & (found < own.stop)]
+        windows = sliding_window_view(np.frombuffer(parts.data + bytes(WINDOW), np.uint8), WINDOW)
+        yield found - own.start + start, reduce(combine, scramble(windows[found].view("<u8")).T)
+
+
+def _column_digests(column: pa.Array, rarity: Rarity) -> pa.Array:
+    ranks = np.array(rarity.ranks, np.int64) << 32
+    ranks[:MIN_ENTROPY] = 0
+    coded = column.fill_null("").dictionary_encode()
+    digests = [_digests(texts, ranks) for _, texts in chunks(coded.dictionary, _CHUNK_BYTES)]
+    return pa.concat_arrays(digests).take(coded.indices)
+
+
 def _digests(texts: Texts, ranks: np.ndarray) -> pa.Array:
-    starts = _features(texts, ranks)
-    windows = sliding_window_view(np.frombuffer(texts.data + bytes(WINDOW), np.uint8), WINDOW)
-    hashes = reduce(combine, scramble(windows[starts].view("<u8")).T)
+    starts, hashes = map(np.concatenate, zip(*_hashed_features(texts, ranks), strict=True))
     bounds = np.searchsorted(starts, texts.offsets)
 
     plain = np.flatnonzero((np.diff(bounds) == 0) & (np.diff(texts.offsets) > 0))
@@ -142,6 +179,10 @@ def _digests(texts: Texts, ranks: np.ndarray) -> pa.Array:
     return pa.array(encoded, pa.string())
 
 
+def _column_likeness(ones: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.array(map(_likeness, ones.to_pylist(), others.to_pylist()), pa.float64())
+
+
 def _likeness(one: str | None, other: str | None) -> float | None:
     """Match each filter of the smaller chain with its best partner, weighted by its bits."""
     if one is None or other is None:

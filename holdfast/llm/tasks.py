@@ -93,13 +93,11 @@ def arrow_function(function: Callable[..., pa.Array], result: str) -> Callable[.
     return F.arrow_udf(function, result).asNondeterministic()
 
 
-def per_text(
-    text: Column | str, kernel: Callable[[Texts], pa.Array], result: str, size: int = CHUNK_BYTES
-) -> Column:
+def per_text(text: Column | str, kernel: Callable[[Texts], pa.Array], result: str) -> Column:
     """The column of type ``result`` that ``kernel`` computes, one value for each text."""
 
     def evaluate(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts) for _, texts in chunks(column, size)])
+        return pa.concat_arrays([kernel(texts) for _, texts in chunks(column)])
 
     return arrow_function(evaluate, result)(text)
 

@@ -4,12 +4,14 @@ import base64
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm import fingerprints
 from holdfast.llm.fingerprints import WINDOW, Rarity, fingerprint, likeness, window_entropies
 from holdfast.sources.tables import small_table
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, one_chunk, prose
 
 
 def compared(spark, pairs: list[tuple[str | None, str | None]]) -> list:
@@ -31,6 +33,14 @@ def test_rolling_entropy_against_the_formula():
         assert exact - 1.01 < scores[start] < exact + 0.01
 
 
+def test_a_digest_does_not_depend_on_where_blocks_end(monkeypatch):
+    texts = one_chunk([prose(3000, 1), "", "tiny", prose(30, 2)])
+    ranks = np.random.default_rng(0).permutation(1001) << 32
+    whole = fingerprints._digests(texts, ranks)
+    monkeypatch.setattr(fingerprints, "_CHUNK_BYTES", 50)
+    assert fingerprints._digests(texts, ranks) == whole
+
+
 @pytest.mark.side_by_side
 def test_the_commonest_entropy_ranks_lowest(spark):
     ranks = Rarity.measure(documents(spark, ["ab" * 500, "abcd" * 100, None, "short"])).ranks
