@@ -2,7 +2,7 @@
 
 Money, latencies and scores are doubles in the tables but whole hundredths in between. Sums then
 do not depend on how rows are partitioned, and a half is recognised as a half when rounding. That
-holds up to 9e13, beyond which a double has no cents; no amount, however absurd, raises an error.
+holds up to 9e13, beyond which a double has no cents. Larger amounts of money raise no error.
 """
 
 from pyspark.sql import Column
@@ -21,8 +21,13 @@ def to_cents(amount: Column | str) -> Column:
     return F.rint(as_column(amount) * 100)
 
 
-def hundredths(amount: Column | str) -> Column:
-    """Like ``to_cents`` as an integer, to compare or rank. Amounts beyond 9e13 count as that."""
+def hundredths(value: Column | str) -> Column:
+    """Like ``to_cents`` as an integer, for scores, counts and latencies."""
+    return to_cents(value).cast("long")
+
+
+def capped_hundredths(amount: Column | str) -> Column:
+    """Like ``hundredths`` for money that is compared or ranked. Beyond 9e13 it counts as that."""
     return _within(to_cents(amount), _LARGEST_WHOLE).cast("long")
 
 

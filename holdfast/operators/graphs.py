@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import lookup_join, union_all
-from holdfast.sources.scratch import materialize
+from holdfast.sources.files import Files
+from holdfast.sources.scratch import materialize, scratch_path, scratch_scope
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -65,14 +66,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond", 2014). The number of edges never grows, and
     neighbourhoods are only ever reduced to their minimum, never collected.
     """
-    ends = ("node", "other")
-    edges = materialize(
-        edges.where(F.col("node") != F.col("other"))
-        .select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-        .distinct()
-    )
+    ends, spark = ("node", "other"), edges.sparkSession
+    ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    folder = scratch_path(spark)
+    edges = materialize(ordered.where("high != low").distinct(), folder=folder)
     while not _forms_stars(edges):
-        edges = _small_star(_large_star(edges))
+        of_last_pass, folder = folder, scratch_path(spark)
+        with scratch_scope(spark):
+            edges = materialize(_small_star(_large_star(edges)), folder=folder)
+        Files(spark, of_last_pass).remove_own(of_last_pass)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -91,9 +93,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the least of them."""
     beside_least = lookup_join(edges, _least_neighbours(edges), ["high"])
     moving = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return materialize(
-        beside_least.select(moving.alias("high"), F.col("least").alias("low")).distinct()
-    )
+    return beside_least.select(moving.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _forms_stars(edges: DataFrame) -> bool:

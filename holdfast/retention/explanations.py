@@ -9,6 +9,7 @@ from holdfast.functions.exact import (
     amount_mean,
     amount_sum,
     amount_sum_or_zero,
+    capped_hundredths,
     hundredths,
     to_cents,
 )
@@ -81,7 +82,7 @@ def rfm_grades(buyers: DataFrame) -> DataFrame:
     merits = {
         "recency_grade": -F.col("recency_days"),
         "frequency_grade": F.col("frequency"),
-        "monetary_grade": hundredths("total_revenue"),
+        "monetary_grade": capped_hundredths("total_revenue"),
     }
 
     def fifths(n: int) -> list[int]:
@@ -100,7 +101,7 @@ def rfm_grades(buyers: DataFrame) -> DataFrame:
 def reconcile_with_source(profiles: DataFrame, bounds: Bounds) -> DataFrame:
     """Per plan and channel, the source's lifetime value and active flag against our findings."""
     group = ["plan", "channel"]
-    reported, observed = hundredths("reported_ltv"), hundredths("total_revenue")
+    reported, observed = capped_hundredths("reported_ltv"), capped_hundredths("total_revenue")
     users = profiles.withColumn("gap", reported - observed)
 
     def flagged(flag: int, segment: str) -> Column:

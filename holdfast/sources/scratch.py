@@ -17,6 +17,9 @@ from holdfast.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nobody looks for a marker in a folder that is only named once it is complete.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
@@ -69,5 +72,5 @@ def materialize(
     """Compute ``frame`` once and read it back, in another session if one is given."""
     spark = spark or frame.sparkSession
     folder = folder or scratch_path(spark)
-    frame.write.parquet(folder)
+    frame.write.options(**NO_SUCCESS_FILE).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

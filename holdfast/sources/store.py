@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from holdfast.functions.exact import div
 from holdfast.operators.joins import union_all, without_keys_of
 from holdfast.sources.files import Files
-from holdfast.sources.scratch import materialize, scratch_path
+from holdfast.sources.scratch import NO_SUCCESS_FILE, materialize, scratch_path
 from holdfast.sources.tables import conform, small_table
 
 # A merged table is cut so that a partition has about BUCKET_BYTES. While that would make fewer
@@ -205,7 +205,8 @@ class Transaction(Snapshot):
     ) -> DataFrame:
         """In a table with a folder per date or number in ``column``, replace the named ones."""
         table = self._tables.get(name) or _Table(rows.schema.jsonValue())
-        written = self._write_parts(name, conform(rows, table.struct, name), F.col(column))
+        labelled = conform(rows, table.struct, name).withColumn(_PART, F.col(column))
+        written = self._write_parts(name, labelled.hint("rebalance", _PART))
         return self._swap(name, table, table.folders_of(values), written)
 
     def snapshot(self) -> Snapshot:
@@ -237,11 +238,14 @@ class Transaction(Snapshot):
     def _write_spread(self, name: str, table: _Table, rows: DataFrame) -> dict[str, int]:
         if table.buckets == 1:
             return self._write_whole(name, rows.coalesce(1))
-        return self._write_parts(name, rows, table.bucket())
-
-    def _write_parts(self, name: str, rows: DataFrame, label: Column) -> dict[str, int]:
-        """A rebalance gives each partition one file, but splits one that a hot value swells."""
-        folder = self._write(name, rows.withColumn(_PART, label).hint("rebalance", _PART), [_PART])
+        rows = rows.withColumn(_PART, table.bucket().cast("int"))
+        if table.buckets <= FEW_BUCKETS:
+            return self._write_parts(name, rows.repartitionById(table.buckets, _PART))
+        # A rebalance gives each partition one file, but splits one that a hot value swells.
+        return self._write_parts(name, rows.hint("rebalance", _PART))
+
+    def _write_parts(self, name: str, labelled: DataFrame) -> dict[str, int]:
+        folder = self._write(name, labelled, [_PART])
         files, path = Files(self.spark, self.root), f"{self.root}/{folder}"
         parts = [part for part in files.names(path) if part.startswith(f"{_PART}=")]
         return {f"{folder}/{part}": files.size(f"{path}/{part}") for part in parts}
@@ -254,7 +258,8 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"{name}/write-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        writer = rows.write.options(**NO_SUCCESS_FILE).partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{folder}")
         _log.info("wrote %s", folder)
         return folder
 

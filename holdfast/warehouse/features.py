@@ -37,6 +37,8 @@ FEATURE_COLUMNS = (
     "last_event_date",
     "days_since_event",
 )
+# The features that count days up to the snapshot date, and the dates that they count from.
+DAY_COUNTS = {"recency_days": "last_order_date", "days_since_event": "last_event_date"}
 _ORDER_SUMS = ("frequency", "total_revenue", "avg_order_value", "return_count", "cancel_count")
 
 
@@ -129,15 +131,16 @@ def days_before(snapshot_date: Column, day: str) -> Column:
     return F.coalesce(F.datediff(snapshot_date, day), F.lit(rules.NEVER)).cast("long")
 
 
+def with_day_counts(totals: DataFrame, snapshot_date: date | None) -> DataFrame:
+    """Add those of the ``DAY_COUNTS`` whose dates are among the columns."""
+    today = F.lit(snapshot_date).cast("date")
+    wanted = {name: day for name, day in DAY_COUNTS.items() if day in totals.columns}
+    return totals.withColumns({name: days_before(today, day) for name, day in wanted.items()})
+
+
 def as_of_snapshot(totals: DataFrame, snapshot_date: date | None) -> DataFrame:
     """Complete ``user_totals`` to the feature table."""
-    today = F.lit(snapshot_date).cast("date")
-    return totals.withColumns(
-        {
-            "recency_days": days_before(today, "last_order_date"),
-            "days_since_event": days_before(today, "last_event_date"),
-        }
-    ).select(*FEATURE_COLUMNS)
+    return with_day_counts(totals, snapshot_date).select(*FEATURE_COLUMNS)
 
 
 def build_features(

@@ -11,9 +11,8 @@ from holdfast.sources.schemas import EVENTS, ORDERS, USERS, Table
 from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Snapshot, Store
 from holdfast.sources.tables import Records
-from holdfast.warehouse import rules
+from holdfast.warehouse import features, rules
 from holdfast.warehouse.cleaning import read_clean, read_export
-from holdfast.warehouse.features import build_features, find_snapshot_date
 from holdfast.warehouse.revenue import with_ranks, with_risk
 from holdfast.warehouse.scoring import Bounds, exact_bounds, is_buyer, with_scores
 
@@ -84,7 +83,7 @@ class Warehouse:
 
     @cached_property
     def snapshot_date(self) -> date | None:
-        return find_snapshot_date(self.orders)
+        return features.find_snapshot_date(self.orders)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -94,17 +93,28 @@ class Warehouse:
         users, events, snapshot_date = concurrently(
             self.spark, lambda: self.users, lambda: self.events, lambda: self.snapshot_date
         )
-        return build_features(users, self.orders, events, snapshot_date)
+        return features.build_features(users, self.orders, events, snapshot_date)
 
     def feature_table(self, *columns: str) -> DataFrame:
         """Some columns of the features, cheap to read repeatedly."""
-        chosen = self.features.select(*columns)
-        return chosen if self._stored.has(FEATURES) else materialize(chosen)
+        if self._stored.has(FEATURES):
+            return self.features.select(*columns)
+        users, orders, events = concurrently(
+            self.spark, lambda: self.users, lambda: self.orders, lambda: self.events
+        )
+
+        def store_totals() -> DataFrame:
+            of_orders, of_events = features.order_totals(orders), features.event_totals(events)
+            needed = dict.fromkeys(features.DAY_COUNTS.get(name, name) for name in columns)
+            return materialize(features.user_totals(users, of_orders, of_events).select(*needed))
+
+        totals, snapshot_date = concurrently(self.spark, store_totals, lambda: self.snapshot_date)
+        return features.with_day_counts(totals, snapshot_date).select(*columns)
 
     @cached_property
     def profiles(self) -> DataFrame:
         """The features that scores and reports use, cheap to read repeatedly."""
-        return self.feature_table(*self.features.drop(*_EVENT_DETAILS).columns)
+        return self.feature_table(*[c for c in features.FEATURE_COLUMNS if c not in _EVENT_DETAILS])
 
     @cached_property
     def buyers(self) -> DataFrame:

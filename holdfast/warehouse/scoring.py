@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.exact import from_hundredths, hundredths, scale_rounded
+from holdfast.functions.exact import capped_hundredths, from_hundredths, hundredths, scale_rounded
 from holdfast.operators.selection import overall_percentiles
 from holdfast.warehouse import rules
 from holdfast.warehouse.rules import FACTORS, Factor
@@ -43,7 +43,7 @@ def is_buyer() -> Column:
 
 def bounds_per_group(buyers: DataFrame, by: Sequence[str]) -> dict[tuple, int]:
     """The exact bounds of a few fixed groups of buyers, keyed by the bound's name and ``by``."""
-    measures = [hundredths(factor.feature).alias(factor.bound) for factor in FACTORS]
+    measures = [_measure(factor).alias(factor.bound) for factor in FACTORS]
     values = buyers.unpivot(list(by), measures, "name", "value")
     return overall_percentiles(values, "value", ["name", *by], rules.BOUND_PERCENTILE)
 
@@ -57,7 +57,7 @@ def estimated_bounds(buyers: DataFrame) -> Bounds:
     """Like ``exact_bounds``, estimated from a single pass with fixed-size sketches."""
     share = rules.BOUND_PERCENTILE / 100
     estimates = [
-        F.approx_percentile(hundredths(factor.feature), share, _ESTIMATE_ACCURACY) * 100
+        F.approx_percentile(_measure(factor), share, _ESTIMATE_ACCURACY) * 100
         for factor in FACTORS
     ]
     return {
@@ -72,16 +72,22 @@ def with_scores(buyers: DataFrame, bounds: Bounds) -> DataFrame:
     A bound of 0 leaves nothing to compare with: that sub-score and the churn score are null.
     """
     sub_scores = {factor.score: _sub_score(factor, bounds.get(factor.bound)) for factor in FACTORS}
+    # Spark would copy the whole formula into every filter and sort key, but not out of an explode.
+    once = F.explode(F.array(weighted_score(rules.WEIGHTS)))
     return (
         buyers.withColumns(sub_scores)
-        .withColumn("churn_score", weighted_score(rules.WEIGHTS))
+        .withColumn("churn_score", once)
         .withColumn("segment", segment_of(F.col("churn_score")))
     )
 
 
+def _measure(factor: Factor) -> Column:
+    return (capped_hundredths if factor.feature == "total_revenue" else hundredths)(factor.feature)
+
+
 def _sub_score(factor: Factor, bound: Column | int | None) -> Column:
     limit = F.nullifzero(F.lit(bound).cast("long"))
-    value = hundredths(factor.feature)
+    value = _measure(factor)
     capped = F.when(value * 100.0 / limit >= 1, limit).otherwise(value * 100)
     risky_part = capped if factor.more_is_riskier else limit - capped
     return from_hundredths(scale_rounded(risky_part, 10_000, limit))

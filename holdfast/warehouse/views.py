@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.exact import (
     amount_sum,
+    capped_hundredths,
     from_hundredths,
     hundredths,
     rounded_mean,
@@ -85,7 +86,7 @@ def explained_action_list(actions: DataFrame, scores: DataFrame) -> DataFrame:
 def vip_threshold(profiles: DataFrame) -> Column:
     """The revenue from which a customer is a VIP: a percentile over everyone who has paid."""
     paying = profiles.where(F.col("total_revenue") > 0)
-    found = overall_percentile(paying, hundredths("total_revenue"), rules.VIP_PERCENTILE)
+    found = overall_percentile(paying, capped_hundredths("total_revenue"), rules.VIP_PERCENTILE)
     return percentile_amount(F.lit(found).cast("long"))
 
 
