@@ -5,6 +5,8 @@ and read again, so a lost executor repeats part of one stage at most. All stages
 return the columns of the documents; the operators they call define what happens to odd rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from holdfast.llm.jobs import default_rank_file
 from holdfast.llm.language_id import LanguageModel
 from holdfast.llm.mixing import mix_sources
 from holdfast.llm.substring_dedup import remove_repeated_passages
-from holdfast.llm.tables import read_table, stage
+from holdfast.llm.tables import read_table, stage_only
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -79,5 +81,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``; no documents give no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+        docs = stage_only(spark, partial(function, spark, docs, sf_dir))
     return docs

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.shingles import PROFILES, SEGMENTS, Shingling
-from holdfast.llm.tables import beside_texts, draw, one_per_id, stage
+from holdfast.llm.tables import beside_texts, draw, one_per_id, stage, stage_only
 from holdfast.llm.tasks import map_batches
 from holdfast.operators.graphs import connected_components
 from holdfast.operators.joins import SALT, Salting, lookup_join
@@ -70,9 +70,12 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The first document of each of the ``similarity_classes``, with all its columns."""
     docs = one_per_id(docs, "doc_id", "text")
-    classes = similarity_classes(docs, words, similarity)
-    later = stage(classes.where("doc_id != component_id").select("doc_id"))
-    return docs.join(beside_texts(later), "doc_id", "left_anti")
+
+    def later() -> DataFrame:
+        classes = similarity_classes(docs, words, similarity)
+        return classes.where("doc_id != component_id").select("doc_id")
+
+    return docs.join(beside_texts(stage_only(docs.sparkSession, later)), "doc_id", "left_anti")
 
 
 def _prepare(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import combine, owners, runs, starts_window
 from holdfast.llm.recompression import PassageNames, anchors
-from holdfast.llm.tables import beside_texts, one_per_id, spare_name, stage, with_fields
+from holdfast.llm.tables import beside_texts, one_per_id, spare_name, stage, stage_only, with_fields
 from holdfast.llm.tasks import Columns, Texts, arrow_function, chunks, map_batches, struct_array
 from holdfast.llm.words import Words
 from holdfast.operators.joins import lookup_join, union_all
@@ -51,12 +51,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 2:
         raise ValueError("a window has at least two words")
     docs = one_per_id(docs, "doc_id", "text")
-    repeats = repeated_windows(docs.select(F.col("doc_id").cast("long"), "text"), window)
-    ranges = spare_name()
-    marked = docs.join(_by_document(repeats, ranges), "doc_id", "left")
+    texts, ranges = docs.select(F.col("doc_id").cast("long"), "text"), spare_name()
+    repeats = stage_only(
+        docs.sparkSession, lambda: _by_document(repeated_windows(texts, window), ranges)
+    )
+    marked = docs.join(beside_texts(repeats), "doc_id", "left")
 
     def cut(column: pa.Array, repeated: pa.Array) -> pa.Array:
-        parts = [_cut(texts, repeated[rows], window) for rows, texts in chunks(column)]
+        parts = [_cut(chunk, repeated[rows], window) for rows, chunk in chunks(column)]
         return pa.concat_arrays(parts)
 
     result = spare_name()
@@ -73,10 +75,9 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     key, is_later = ["symbol", "name"], F.col("doc_id") > F.col("first_doc_id")
     varied = suspects.where("NOT alike").select(stretches.columns)
     varied = stage(lookup_join(varied, _shared(varied, key), key, "left"))
-    edges = _by_document(varied.where(~is_later.eqNullSafe(True)), "edges", "symbol")
-    windows = stage(
-        map_batches(docs.join(edges, "doc_id"), partial(_windows, window=window), _STRETCHES)
-    )
+    edges = stage(_by_document(varied.where(~is_later.eqNullSafe(True)), "edges", "symbol"))
+    listed = docs.join(beside_texts(edges), "doc_id")
+    windows = stage(map_batches(listed, partial(_windows, window=window), _STRETCHES))
     judged = [suspects.where("alike"), varied, lookup_join(windows, _shared(windows, key), key)]
     return union_all(*judged).where(is_later).select("doc_id", "start", "windows")
 
@@ -94,7 +95,7 @@ def _shared(stretches: DataFrame, key: list[str]) -> DataFrame:
 def _by_document(stretches: DataFrame, name: str, *more: str) -> DataFrame:
     """One list per document, no longer than the document."""
     listed = F.collect_list(F.struct("start", "windows", *more)).alias(name)
-    return beside_texts(stage(stretches.groupBy("doc_id").agg(listed)))
+    return stretches.groupBy("doc_id").agg(listed)
 
 
 def _stretches(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:

@@ -1,12 +1,13 @@
 """What the corpus operators share at the level of tables."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import fits_broadcast
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, scratch_path, scratch_scope
 from holdfast.sources.tables import table_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,7 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``frame`` to the shared folder and let Spark release the shuffles that led to it.
 
     Nothing needs them once the table is written, so executors' disks hold one step at a time.
@@ -24,14 +25,21 @@ def stage(frame: DataFrame) -> DataFrame:
     settings = frame.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     if before == "true":
-        return materialize(frame)
+        return materialize(frame, folder=folder)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(frame)
+        return materialize(frame, folder=folder)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def stage_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of ``compute``, and remove the tables that it staged on the way."""
+    folder = scratch_path(spark)
+    with scratch_scope(spark):
+        return stage(compute(), folder)
+
+
 def beside_texts(staged: DataFrame) -> DataFrame:
     """Join this to documents without sorting texts, and without moving them if its size allows."""
     return staged.hint("broadcast" if fits_broadcast(staged) else "shuffle_hash")
