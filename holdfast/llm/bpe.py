@@ -21,22 +21,16 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
-from holdfast.llm.tasks import (
-    CHUNK_BYTES,
-    Texts,
-    arrow_function,
-    list_array,
-    per_text,
-    struct_array,
-)
+from holdfast.llm.tasks import CHUNK_BYTES, Texts, arrow_function, per_text, struct_array
 
 # Contractions, then letters, digits and other signs with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # What a worker remembers of pieces and token pairs. Forgetting costs time, never a result.
-MEMO_ENTRIES = 1 << 19
-MEMO_PIECE_LENGTH = 32
+MEMO_BYTES = 16 << 20
+MEMO_PAIRS = 1 << 19
 
+_IDS = pa.list_(pa.int32())
 _ROWS_AT_ONCE = 256
 
 
@@ -99,12 +93,16 @@ class Coder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._pattern = regex.compile(pattern)
+        self._known = pa.schema({"piece": pa.string(), "ids": _IDS}).empty_table()
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
 
     def encode(self, texts: Texts, verify: bool = False) -> pa.ListArray:
         strings = [text.decode(errors="replace") for text in texts]
-        ids = list_array([np.frombuffer(self._encode(text), "<i4") for text in strings])
+        pieces = [self._split(text) for text in strings]
+        of_pieces = self._ids_of(pa.concat_arrays(pieces))
+        offsets = of_pieces.offsets.take(np.cumsum([0, *map(len, pieces)]))
+        ids = pa.ListArray.from_arrays(offsets, of_pieces.values)
         if verify and not self.decode(ids).equals(pa.array(strings, pa.binary())):
             raise ValueError("a text does not decode to itself; the split pattern skips part of it")
         return ids
@@ -126,17 +124,36 @@ class Coder:
             decoded_sha256=pa.array([hashlib.sha256(own).hexdigest() for own in decoded]),
         )
 
-    def _encode(self, text: str) -> bytes:
+    def _split(self, text: str) -> pa.Array:
         """A huge text is split lazily, because its pieces would take many times its size."""
         if len(text) <= CHUNK_BYTES:
-            groups = [self._pattern.findall(text, concurrent=False)]
-        else:
-            groups = batched((match[0] for match in self._pattern.finditer(text)), 1 << 16)
-        return b"".join([b"".join(map(self._pieces.__getitem__, pieces)) for pieces in groups])
+            return pa.array(self._pattern.findall(text, concurrent=False), pa.string())
+        pieces = (match[0] for match in self._pattern.finditer(text))
+        return pa.concat_arrays([pa.array(some, pa.string()) for some in batched(pieces, 1 << 16)])
+
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """Encode only the pieces that were not seen before.
+
+        A full memo forgets its newer half, since the frequent pieces have turned up early.
+        """
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary
+        found = self._known.filter(pc.is_in(self._known["piece"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, found["piece"])))
+        as_bytes = new.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        encoded = pa.array(map(self._backtracker.encode, as_bytes), _IDS)
+        learned = pa.table({"piece": new, "ids": encoded})
+        if len(learned):
+            self._known = pa.concat_tables([self._known, learned])
+        if self._known.get_total_buffer_size() > MEMO_BYTES:
+            batches = self._known.to_batches()
+            self._known = pa.Table.from_batches(batches[: len(batches) // 2], learned.schema)
+        piece, ids = pa.concat_tables([found, learned]).columns
+        return ids.combine_chunks().take(pc.index_in(distinct, piece).take(coded.indices))
 
     @cached_property
-    def _pieces(self) -> "_Pieces":
-        return _Pieces(self._ranks)
+    def _backtracker(self) -> "_Backtracker":
+        return _Backtracker(self._ranks)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -147,19 +164,15 @@ class Coder:
 class _Token:
     """A token, the next ``shorter`` one that it starts with, and which others may follow it."""
 
-    __slots__ = ("text", "size", "packed_id", "shorter", "may_precede")
+    __slots__ = ("text", "size", "rank", "shorter", "may_precede")
 
     def __init__(self, text: str, rank: int, shorter: "_Token | None"):
-        self.text, self.size, self.packed_id = text, len(text), rank.to_bytes(4, "little")
-        self.shorter = shorter
+        self.text, self.size, self.rank, self.shorter = text, len(text), rank, shorter
         self.may_precede: dict[_Token, bool] = {}
 
 
-class _Pieces(dict):
-    """The packed ids of pieces of text, worked out when first asked for.
-
-    When it is full it forgets its newer half, since the frequent pieces have turned up early.
-    """
+class _Backtracker:
+    """Encodes single pieces."""
 
     def __init__(self, ranks: Mapping[str, int]):
         self._ranks, self._start, self._known_pairs = ranks, _Token("", 0, None), 0
@@ -169,23 +182,15 @@ class _Pieces(dict):
             automaton.add_word(text, _Token(text, ranks[text], next(filter(None, prefixes), None)))
         automaton.make_automaton()
 
-    def __missing__(self, text: str) -> bytes:
-        ids = self._backtrack(text.encode().decode("latin-1"))
-        if len(text) <= MEMO_PIECE_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                for _ in range(MEMO_ENTRIES // 2):
-                    self.popitem()
-            self[text] = ids
-        return ids
-
-    def _backtrack(self, piece: str) -> bytes:
+    def encode(self, content: bytes) -> list[int]:
+        piece = content.decode("latin-1")
         size = len(piece)
         longest = [None] * (size + 1)
         for last, token in self._automaton.iter(piece):
             longest[last + 1 - token.size] = token
         position, previous, token = 0, self._start, longest[0]
-        if token.size == size:
-            return token.packed_id
+        if token and token.size == size:
+            return [token.rank]
 
         tokens, dead_ends = [previous], set()
         while position < size:
@@ -201,10 +206,10 @@ class _Pieces(dict):
                 position, previous, token = end, token, longest[end]
             else:
                 token = token.shorter
-        return b"".join([token.packed_id for token in tokens[1:]])
+        return [token.rank for token in tokens[1:]]
 
     def _learn(self, left: _Token, right: _Token) -> bool:
-        self._known_pairs = (self._known_pairs + 1) % MEMO_ENTRIES
+        self._known_pairs = (self._known_pairs + 1) % MEMO_PAIRS
         if not self._known_pairs:
             for token in self._automaton.values():
                 token.may_precede.clear()

@@ -66,6 +66,8 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, T
         own = offsets[first : last + 1]
         yield slice(first, last), Texts(bytes(memoryview(data)[own[0] : own[-1]]), own - own[0])
         first = last
+        # Arrow would otherwise keep what it has freed, which adds up over an executor's workers.
+        pa.default_memory_pool().release_unused()
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -56,7 +56,8 @@ def test_long_pieces_and_special_strings():
 
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_unreachable_tokens_and_any_order_of_ranks(seed, monkeypatch):
-    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 16)
+    monkeypatch.setattr(bpe, "MEMO_PAIRS", 16)
+    monkeypatch.setattr(bpe, "MEMO_BYTES", 5000)
     chance = random.Random(seed)
 
     def letters(most: int) -> str:
@@ -64,7 +65,9 @@ def test_vocabularies_with_unreachable_tokens_and_any_order_of_ranks(seed, monke
 
     tokens = dict.fromkeys(letters(5).encode() for _ in range(60))
     ranks = BYTES | {token: rank for rank, token in enumerate(tokens, 256)}
-    assert_agree([letters(40) for _ in range(100)], Coder(ranks), merging(ranks))
+    coder, texts = Coder(ranks), [letters(40) for _ in range(100)]
+    for _ in range(10):
+        assert_agree(chance.sample(texts, 30), coder, merging(ranks))
 
 
 def test_verifying_notices_a_pattern_that_skips_text():
