@@ -32,9 +32,9 @@ from holdfast.sources.scratch import NO_SUCCESS_FILE, materialize, scratch_path
 from holdfast.sources.tables import conform, small_table
 
 # A merged table is cut so that a partition has about BUCKET_BYTES. While that would make fewer
-# than FEW_BUCKETS, partitions may be as small as LEAST_BUCKET_BYTES.
+# than FEW_BUCKETS, partitions may be as small as LEAST_ROWS or LEAST_BYTES.
 BUCKET_BYTES = 64 << 20
-LEAST_BUCKET_BYTES = 32 << 10
+LEAST_ROWS, LEAST_BYTES = 512, 64 << 10
 FEW_BUCKETS, MAX_BUCKETS = 32, 1 << 16
 
 # How long a running job leaves its own replaced folders to those who may still be reading them.
@@ -57,6 +57,7 @@ class _Table:
     spread_by: Sequence[str] = field(default_factory=list)
     buckets: int = 1
     ignored_characters: int = 0
+    row_bytes: int = 8
 
     @property
     def struct(self) -> T.StructType:
@@ -74,11 +75,18 @@ class _Table:
             columns.append(column)
         return F.pmod(F.xxhash64(*columns), F.lit(self.buckets))
 
-    def cut_for(self, size: int) -> "_Table":
-        """The layout for ``size`` bytes, in which a run of ids is a small part of a partition."""
-        buckets = _buckets(size)
+    def buckets_for(self, size: int) -> int:
+        """How many partitions ``size`` bytes should have: a power of two."""
+        affordable = size // min(LEAST_ROWS * self.row_bytes, LEAST_BYTES)
+        wanted = max(1, min(affordable, FEW_BUCKETS), size // BUCKET_BYTES)
+        return min(1 << (wanted.bit_length() - 1), MAX_BUCKETS)
+
+    def cut_for(self, size: int, rows: DataFrame) -> "_Table":
+        """The layout for ``rows`` of ``size`` bytes; a run of ids is a small part of a bucket."""
+        table = replace(self, row_bytes=1 + size // max(rows.count(), 1))
+        buckets = table.buckets_for(size)
         ignored = int(math.log10(max(size // buckets // _BYTES_PER_ID_OF_A_RUN, 1)))
-        return replace(self, buckets=buckets, ignored_characters=ignored)
+        return replace(table, buckets=buckets, ignored_characters=ignored)
 
     def folders_of(self, labels: Iterable[object]) -> list[str]:
         names = {f"{_PART}={label}" for label in labels}
@@ -190,8 +198,8 @@ class Transaction(Snapshot):
         rows = materialize(conform(rows, before.struct, name), self.spark, folder)
         size = sum(before.folders.values()) + Files(self.spark, folder).size(folder)
         table = replace(before, spread_by=spread_by)
-        if _buckets(size // 2) > table.buckets:
-            table = table.cut_for(size)
+        if table.buckets_for(size // 2) > table.buckets:
+            table = table.cut_for(size, union_all(self.read(name), rows))
 
         located = list(dict.fromkeys([*key, *spread_by]))
         outdated = union_all(*[own.select(located) for own in (rows, removing) if own is not None])
@@ -221,7 +229,9 @@ class Transaction(Snapshot):
         """Only once the rows are written does their size tell whether to partition them."""
         rows = self.replace(name, rows)
         ((whole, size),) = self._tables[name].folders.items()
-        table = replace(self._tables[name], spread_by=spread_by).cut_for(size)
+        table = replace(self._tables[name], spread_by=spread_by)
+        if table.buckets_for(size) > 1:
+            table = self._tables[name] = table.cut_for(size, rows)
         if table.buckets > 1:
             rows = self._swap(name, table, [whole], self._write_spread(name, table, rows))
             Files(self.spark, self.root).remove_own(f"{self.root}/{whole}")
@@ -339,11 +349,5 @@ class Store:
         return number, json.loads(self._files.read_text(self._commit_path(number)))
 
 
-def _buckets(size: int) -> int:
-    """How many partitions a table of ``size`` bytes gets: a power of two."""
-    wanted = max(1, min(size // LEAST_BUCKET_BYTES, FEW_BUCKETS), size // BUCKET_BYTES)
-    return min(1 << (wanted.bit_length() - 1), MAX_BUCKETS)
-
-
 def _folders_in(commit: dict) -> set[str]:
     return {folder for table in commit["tables"].values() for folder in table["folders"]}
