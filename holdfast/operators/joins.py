@@ -21,6 +21,9 @@ MAX_SALTS = 8192
 
 _LARGEST_SKETCH = 1_000_000
 
+# All tasks' sketches meet in one, so those for many hot keys are only fed a sample of the rows.
+_FEW_HOT_KEYS = 1024
+
 _log = logging.getLogger(__name__)
 
 
@@ -49,12 +52,14 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str]) -> "Salting":
-        """Find the hot keys in one pass with a fixed-size sketch.
+        """Find the hot keys with a sketch whose size follows from the number of partitions.
 
         Keys are recognised by hash. A miss or a collision costs balance, never a row.
         """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         most = min(round(partitions / HOT_SHARE_OF_PARTITION), _LARGEST_SKETCH // 8)
+        if most > _FEW_HOT_KEYS:
+            rows = rows.sample(min(2 * LEAST_HOT_ROWS * most / max(rows.count(), 1), 1.0), seed=0)
         total, frequent = rows.agg(
             F.count("*"),
             F.call_function("approx_top_k", F.xxhash64(*key), F.lit(most), F.lit(8 * most)),
