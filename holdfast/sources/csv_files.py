@@ -16,6 +16,8 @@ from holdfast.sources.scratch import scratch_path
 CRLF = "\r\n"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def export_report(report: DataFrame, order: Sequence[Column], folder: str, name: str) -> str:
     """Write a report of bounded size as one UTF-8 CSV file with a header and CRLF line ends.
@@ -62,8 +64,16 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
         visible = scratch_path(spark)
         Files(spark, path).copy(path, visible)
         path = visible
-    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"')
-    return reader.csv(in_pieces(spark, path), lineSep=_line_end(spark, path))
+    line_end, path = _line_end(spark, path), in_pieces(spark, path)
+
+    def reader() -> DataFrameReader:
+        return spark.read.options(multiLine=True, escape='"', lineSep=line_end)
+
+    # Spark renames empty and repeated columns, and can then no longer check that all files agree.
+    schema, stated = reader().csv(path, header=True).schema, reader().csv(path).first()
+    is_renamed = schema.names != list(stated or ())
+    texts = reader().csv(path, schema, header=True, enforceSchema=is_renamed)
+    return texts.toDF(*[name.removeprefix(_BYTE_ORDER_MARK) for name in texts.columns])
 
 
 def _line_end(spark: SparkSession, path: str) -> str:

@@ -175,3 +175,20 @@ def test_a_large_file_is_read_in_pieces_unless_its_quotes_stray(spark, tmp_path,
     found = read_texts(session, str(tmp_path / "large.csv"))
     assert_same_rows(found.collect(), rows + [('5"', "disk")] * bool(stray))
     assert (len(found.inputFiles()) > 10) == (not stray)
+
+
+@pytest.mark.parametrize(
+    ("header", "columns"),
+    [("\ufeffa,b,c", ["a", "b", "c"]), (",x,x", ["_c0", "x1", "x2"])],
+)
+def test_headers_of_spreadsheet_exports_are_understood(spark, tmp_path, header, columns):
+    (tmp_path / "export.csv").write_text(f"{header}\n#1, 2 ,\n", encoding="utf-8")
+    texts = read_texts(spark, str(tmp_path))
+    assert (texts.columns, texts.collect()) == (columns, [("#1", " 2 ", None)])
+
+
+def test_files_of_one_folder_must_have_one_layout(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "other.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_texts(spark, str(tmp_path)).collect()
