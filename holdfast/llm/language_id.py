@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.tables import draw, spare_name, with_fields
+from holdfast.llm.tables import draw, spare_name, stage, with_fields
 from holdfast.llm.tasks import (
     CHUNK_BYTES,
     Columns,
@@ -93,18 +93,12 @@ class LanguageModel:
     trees: Mapping[str, ContextTree]
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        order: int = 4,
-        sample_bytes: int = 8_000_000,
-        max_grams: int = 2_000_000,
-    ) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, order: int = 4, sample_bytes: int = 8_000_000) -> "LanguageModel":
         """Learn from ``text`` and ``lang``; rows without either are ignored, and copies count once.
 
-        Each language contributes whole texts of about ``sample_bytes`` in all, drawn by hash. The
-        model holds at most the ``max_grams`` commonest n-grams, which bounds what is collected and
-        broadcast. More than ``MAX_LANGUAGES`` labels are refused as a sign of a wrong column.
+        Each language contributes whole texts of about ``sample_bytes`` in all, drawn by hash, and
+        keeps every n-gram of them, so its tree does not depend on which other languages there
+        are. More than ``MAX_LANGUAGES`` labels are refused as a sign of a wrong column.
         """
         if not 0 <= order <= 6:
             raise ValueError("the order must be from 0 to 6")
@@ -112,11 +106,11 @@ class LanguageModel:
         partial_counts = map_batches(
             sample, partial(_count_grams, order=order), "lang string, gram long, count long"
         )
-        counts = partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-        table = counts.orderBy(F.desc("count"), "lang", "gram").limit(max_grams).toArrow()
+        counts = stage(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
         trees = {}
-        for lang in sorted(pc.unique(table["lang"]).to_pylist()):
-            own = table.filter(pc.equal(table["lang"], lang))
+        # One language at a time, so that its sample bounds what is collected at once.
+        for (lang,) in sorted(counts.select("lang").distinct().collect()):
+            own = counts.where(F.col("lang") == lang).select("gram", "count").toArrow()
             trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
         return cls(order, trees)
 

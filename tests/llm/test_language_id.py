@@ -1,6 +1,8 @@
 """Code lengths equal those of a textbook coder, and held-out languages are recognised."""
 
 import math
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -84,6 +86,20 @@ def test_the_sample_is_bounded_but_has_every_language(spark):
     assert 1 <= (bits < 0.6 * bits.max()).sum() <= 12
 
 
+@pytest.mark.side_by_side
+def test_large_languages_take_nothing_from_a_small_one(spark):
+    # Made-up languages with 2.2 million n-grams, each commoner than any of the small one.
+    chance, small = random.Random(1), [("small", "the quick brown fox")]
+    large = ["".join(chance.choices(string.ascii_letters, k=275_000)) * 2 for _ in range(8)]
+    rows = [(f"large{n}", text) for n, text in enumerate(large)] + small
+    together = LanguageModel.fit(small_table(spark, rows, LABELLED))
+    alone = LanguageModel.fit(small_table(spark, small, LABELLED))
+    assert list(together.trees) == [lang for lang, _ in rows]
+    texts = one_chunk(["the brown fox"])
+    assert together.code_lengths(texts)[0, -1] == alone.code_lengths(texts)[0, 0]
+    assert together.judge(texts).field("lang_pred").to_pylist() == ["small"]
+
+
 @pytest.mark.side_by_side
 def test_odd_rows(spark):
     unusable = [(None, "unlabelled"), ("xx", None), ("yy", "")]
