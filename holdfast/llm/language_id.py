@@ -167,8 +167,12 @@ class LanguageModel:
 def _sample(docs: DataFrame, sample_bytes: int) -> DataFrame:
     """Distinct texts of about ``sample_bytes`` per language, and at least one of each."""
     labelled = docs.where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    share = F.greatest(sample_bytes / F.sum(F.octet_length("text")), F.min(draw("text")))
-    shares = labelled.groupBy("lang").agg(share).limit(MAX_LANGUAGES + 1).collect()
+    # A text's draw and length stand for it, so that copies count once and no text is shuffled.
+    sizes = labelled.select(
+        "lang", draw("text").alias("draw"), F.octet_length("text").alias("size")
+    )
+    share = F.greatest(sample_bytes / F.sum("size"), F.min("draw"))
+    shares = sizes.distinct().groupBy("lang").agg(share).limit(MAX_LANGUAGES + 1).collect()
     if len(shares) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     shares = F.broadcast(small_table(docs.sparkSession, shares, "lang string, share double"))

@@ -100,6 +100,17 @@ def test_large_languages_take_nothing_from_a_small_one(spark):
     assert together.judge(texts).field("lang_pred").to_pylist() == ["small"]
 
 
+@pytest.mark.side_by_side
+def test_copies_do_not_shrink_the_sample(spark):
+    rows = [("rare", prose(50, n)) for n in range(40)]
+    plain, copied = (
+        LanguageModel.fit(small_table(spark, own, LABELLED), sample_bytes=10_000)
+        for own in (rows, rows + rows[:1] * 2000)
+    )
+    texts = one_chunk([text for _, text in rows])
+    assert copied.code_lengths(texts).tolist() == plain.code_lengths(texts).tolist()
+
+
 @pytest.mark.side_by_side
 def test_odd_rows(spark):
     unusable = [(None, "unlabelled"), ("xx", None), ("yy", "")]
