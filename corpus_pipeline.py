@@ -25,7 +25,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the documents written in one of the languages that the labelled ones teach.
 
     Null, empty and letterless texts go, and all do if no row has a label. A row is judged by its
-    text alone, so repeated rows and those with other nulls stay. Extra columns are dropped.
+    text alone, so repeated rows and those with other nulls stay. Extra columns are dropped. A text
+    in another language may pass if it is very short, or that language very close to a taught one.
     """
     return LanguageModel.fit(docs).keep_recognised(docs.select(COLUMNS))
 

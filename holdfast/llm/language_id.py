@@ -36,6 +36,10 @@ from holdfast.sources.tables import small_table
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
+# A text is foreign to a language if each byte costs this much more than is usual there, after an
+# allowance per text that keeps a name, key or number from deciding a short one.
+FOREIGN_BITS_PER_BYTE, ALLOWANCE_BITS = 1.75, 256
+
 _LETTER = regex.compile(r"\p{L}")
 _PREDICTION = "struct<lang_pred: string, score: double, bits_per_byte: double>"
 
@@ -87,10 +91,11 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One context tree per language."""
+    """One context tree per language, and the bits per byte that its own text usually takes."""
 
     order: int
     trees: Mapping[str, ContextTree]
+    usual_bits: Mapping[str, float]
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 4, sample_bytes: int = 8_000_000) -> "LanguageModel":
@@ -107,18 +112,21 @@ class LanguageModel:
             sample, partial(_count_grams, order=order), "lang string, gram long, count long"
         )
         counts = stage(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-        trees = {}
+        trees, usual_bits = {}, {}
         # One language at a time, so that its sample bounds what is collected at once.
         for (lang,) in sorted(counts.select("lang").distinct().collect()):
             own = counts.where(F.col("lang") == lang).select("gram", "count").toArrow()
-            trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-        return cls(order, trees)
+            grams, seen = (column.to_numpy() for column in own.sort_by("gram").columns)
+            trees[lang] = ContextTree(grams, seen, order)
+            usual_bits[lang] = _usual_bits(grams, seen, order)
+        return cls(order, trees, usual_bits)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``bits_per_byte``, judging each whole ``text`` alone.
 
-        The score is the winner's probability against the other languages and against random
-        bytes, so text in no known language scores near 0. A tie goes to the first name. A text
+        The score is the winner's probability against the other languages and against an unknown
+        one. It is near 0 if the text codes far worse than the winner's own do, or than random
+        bytes; short texts and close relatives may still pass. A tie goes to the first name. A text
         that is null or has no letter is ``und`` with score 0, as is every text if nothing was
         learned. All rows stay, repeated ones too, and columns of the same names are replaced.
         """
@@ -155,6 +163,9 @@ class LanguageModel:
         bits = np.column_stack([self.code_lengths(texts), 8.0 * sizes])
         best = bits[:, : max(len(self.trees), 1)].argmin(axis=1)
         least = bits[np.arange(len(texts)), best]
+        usual = np.array([*map(self.usual_bits.get, self.trees), 8.0])[best]
+        foreign = (usual + FOREIGN_BITS_PER_BYTE) * sizes + ALLOWANCE_BITS
+        bits[:, -1] = np.minimum(bits[:, -1], foreign)
         score = np.exp2(-np.logaddexp2.reduce(least[:, None] - bits, axis=1))
         names = pa.array([*self.trees, UNDETERMINED])
         return struct_array(
@@ -180,6 +191,16 @@ def _sample(docs: DataFrame, sample_bytes: int) -> DataFrame:
     return drawn.select("lang", "text").distinct()
 
 
+def _usual_bits(grams: np.ndarray, counts: np.ndarray, order: int) -> float:
+    """The bits per byte of every tenth occurrence, in a tree that has seen only the others."""
+    held_out = np.diff(np.cumsum(counts) // 10, prepend=0)
+    if not held_out.any():
+        return 8.0
+    rest = counts - held_out
+    tree = ContextTree(grams[rest > 0], rest[rest > 0], order)
+    return float(np.average(tree.bits(grams), weights=held_out))
+
+
 def _count_grams(batch: pa.RecordBatch, order: int) -> Iterator[Columns]:
     for lang in pc.unique(batch["lang"]):
         for _, texts in chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):

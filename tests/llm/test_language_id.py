@@ -111,6 +111,21 @@ def test_copies_do_not_shrink_the_sample(spark):
     assert copied.code_lengths(texts).tolist() == plain.code_lengths(texts).tolist()
 
 
+@pytest.mark.side_by_side
+def test_an_unlearned_language_of_the_same_script_is_rejected(spark):
+    # Two made-up languages that build different words of the same syllables.
+    chance = random.Random(2)
+    syllables = [consonant + vowel for consonant in "klmnprst" for vowel in "aeiou"]
+    vocabulary = ["".join(chance.choices(syllables, k=3)) for _ in range(600)]
+    own = [" ".join(chance.choices(vocabulary[:300], k=150)) for _ in range(45)]
+    foreign = [" ".join(chance.choices(vocabulary[300:], k=150)) for _ in range(5)]
+    model = LanguageModel.fit(small_table(spark, [("own", text) for text in own[5:]], LABELLED))
+    wanted = [*own[:5], f"{own[0][:70]} 4711-0815-2342"]
+    docs = documents(spark, wanted + foreign)
+    assert all(row.bits_per_byte < 8 for row in model.predict(docs).collect())
+    assert [row.text for row in sorted(model.keep_recognised(docs).collect())] == wanted
+
+
 @pytest.mark.side_by_side
 def test_odd_rows(spark):
     unusable = [(None, "unlabelled"), ("xx", None), ("yy", "")]
