@@ -87,6 +87,7 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30) -
 
     Every row has its ``file`` and its range of bytes there, from ``start`` to ``end``. A gap, of
     ``record_type`` "gap", is a range that failed the check named in ``damage``; it is also logged.
+    The records and gaps inside one gzip member share its range.
     Records have their ``headers`` by lower-case name, any ``http_head``, the stored ``payload``,
     and the ``payload_bytes`` and Base32 SHA-1 ``payload_digest`` of the full payload. A revisit
     stores none, so these two are what it states. Empty files and folders give no rows.

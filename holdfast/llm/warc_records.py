@@ -4,8 +4,11 @@ import base64
 import hashlib
 import io
 import re
+import sys
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import takewhile
 from typing import BinaryIO, NamedTuple
 
 _GZIP = b"\x1f\x8b\x08"
@@ -15,6 +18,11 @@ _END = b"\r\n\r\n"
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _MAX_HEADER_BYTES = 1 << 24
 _READ_BYTES = 1 << 13
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_TRUNCATED, _CORRUPT = "truncated gzip member", "corrupt gzip member"
+
+# A member that inflates to more is not kept in memory, but inflated again as it is read.
+_HELD_BYTES = 1 << 22
 
 
 class Damage(ValueError):
@@ -53,22 +61,113 @@ def salvage(stream: BinaryIO, max_bytes: int) -> Iterator[Record | Gap]:
     """Account for every byte of a plain or gzipped file, in order, as a record or a gap.
 
     After a failed check the search goes on from the next byte for a gzip member or a version line
-    that passes all checks. A record or member of more than ``max_bytes`` counts as a gap.
+    that passes all checks, inside a member as well. The records and gaps in a member share its
+    range of the file. A record of more than ``max_bytes`` counts as a gap; a member has no bound.
+
+    A member that is cut off or corrupt is read as far as it inflates. Of a corrupt one only the
+    records count that a block digest vouches for, and one that holds a lone record is a gap.
     """
-    size, position, gap = stream.seek(0, io.SEEK_END), 0, None
+    read = partial(_read_unit, max_bytes=max_bytes)
+    return _scan(stream, stream.seek(0, io.SEEK_END), read)
+
+
+class _Member:
+    """A gzip member, inflated once to find its ``size``, its ``end`` and any ``damage``."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self.start = stream, stream.tell()
+        self._held, self.size, self.damage = [], 0, None
+        for piece in self._pieces():
+            self.size += len(piece)
+            if self.size <= _HELD_BYTES:
+                self._held.append(piece)
+        self.end = stream.tell()
+
+    def items(self, max_bytes: int) -> Iterator[Record | Gap]:
+        """Its records and gaps, with their ranges of the inflated bytes."""
+        is_held = self.size <= _HELD_BYTES
+        content = io.BytesIO(b"".join(self._held)) if is_held else _Window(self._pieces())
+        return _scan(content, self.size, partial(_read_plain, max_bytes=max_bytes))
+
+    def position_of(self, offset: int) -> int:
+        """How far the file must be read to inflate ``offset`` bytes."""
+        for _ in self._pieces(offset):
+            pass
+        return self._stream.tell()
+
+    def _pieces(self, wanted: int = sys.maxsize) -> Iterator[bytes]:
+        self._stream.seek(self.start)
+        inflater, step = zlib.decompressobj(wbits=31), _READ_BYTES
+        while wanted and not inflater.eof:
+            if not (packed := self._stream.read(step)):
+                self.damage = _TRUNCATED
+                return
+            before = inflater.copy() if step > 1 else None
+            try:
+                piece = inflater.decompress(packed, wanted)
+            except zlib.error:
+                if before is None:
+                    self.damage = _CORRUPT
+                    return
+                # The error took the sound output before it along, so approach it byte by byte.
+                self._stream.seek(-len(packed), io.SEEK_CUR)
+                inflater, step = before, 1
+                continue
+            wanted -= len(piece)
+            yield piece
+        self._stream.seek(-len(inflater.unused_data or inflater.unconsumed_tail), io.SEEK_CUR)
+
+
+class _Window:
+    """Pieces read as one stream, which forgets all that lies before the place of a ``seek``."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._held, self._first, self._at = pieces, bytearray(), 0, 0
+
+    def tell(self) -> int:
+        return self._first + self._at
+
+    def seek(self, position: int) -> None:
+        while len(self._held) < position - self._first and self._grow():
+            pass
+        del self._held[: position - self._first]
+        self._first, self._at = position, 0
+
+    def read(self, size: int) -> bytes:
+        while len(self._held) < self._at + size and self._grow():
+            pass
+        content = bytes(memoryview(self._held)[self._at : self._at + size])
+        self._at += len(content)
+        return content
+
+    def readline(self, size: int) -> bytes:
+        searched, limit = self._at, self._at + size
+        while (found := self._held.find(b"\n", searched, limit)) < 0:
+            if (searched := len(self._held)) >= limit or not self._grow():
+                return self.read(size)
+        return self.read(found + 1 - self._at)
+
+    def _grow(self) -> bool:
+        piece = next(filter(None, self._pieces), b"")
+        self._held += piece
+        return bool(piece)
+
+
+def _scan(
+    stream: BinaryIO, size: int, read: Callable[[BinaryIO], Iterator[Record | Gap]]
+) -> Iterator[Record | Gap]:
+    position, gap = 0, None
     while position < size:
         stream.seek(position)
         try:
-            records = _read_unit(stream, max_bytes)
+            for item in read(stream):
+                if gap:
+                    yield gap._replace(end=item.start)
+                position, gap = item.end, None
+                yield item
         except Damage as damage:
             gap = gap or Gap(position, size, str(damage))
             position = _next_possible_start(stream, position + 1, size)
-            continue
-        start, position = position, stream.tell()
-        if gap:
-            yield gap._replace(end=start)
-            gap = None
-        yield from (Record(start, position, *record) for record in records)
     if gap:
         yield gap
 
@@ -81,32 +180,46 @@ def _next_possible_start(stream: BinaryIO, position: int, size: int) -> int:
     return size
 
 
-def _read_unit(stream: BinaryIO, max_bytes: int) -> list[tuple[dict[str, str], bytes]]:
-    """The plain record, or the records of the gzip member, at the stream's position."""
+def _read_unit(stream: BinaryIO, max_bytes: int) -> Iterator[Record | Gap]:
+    """The plain record, or the records and gaps of the gzip member, at the stream's position."""
     magic = stream.read(len(_GZIP))
     stream.seek(-len(magic), io.SEEK_CUR)
-    if magic != _GZIP:
-        return [_read_record(stream, max_bytes)]
-    member = _inflate(stream, max_bytes)
-    content, records = io.BytesIO(member), []
-    while not records or content.tell() < len(member):
-        records.append(_read_record(content, max_bytes))
-    return records
-
-
-def _inflate(stream: BinaryIO, max_bytes: int) -> bytearray:
-    inflater, member = zlib.decompressobj(wbits=31), bytearray()
-    while not inflater.eof:
-        if not (packed := stream.read(_READ_BYTES)):
-            raise Damage("truncated gzip member")
-        try:
-            member += inflater.decompress(packed)
-        except zlib.error as error:
-            raise Damage("corrupt gzip member") from error
-        if len(member) > max_bytes:
-            raise Damage("oversized")
-    stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return member
+    return (_read_member if magic == _GZIP else _read_plain)(stream, max_bytes)
+
+
+def _read_plain(stream: BinaryIO, max_bytes: int) -> Iterator[Record]:
+    start, record = stream.tell(), _read_record(stream, max_bytes)
+    yield Record(start, stream.tell(), *record)
+
+
+def _read_member(stream: BinaryIO, max_bytes: int) -> Iterator[Record | Gap]:
+    member = _Member(stream)
+    if member.damage:
+        yield from _before_damage(member, max_bytes)
+        raise Damage(member.damage)
+    if not member.size:
+        raise Damage("no version line")
+    for item in member.items(max_bytes):
+        yield item._replace(start=member.start, end=member.end)
+
+
+def _before_damage(member: _Member, max_bytes: int) -> Iterator[Record | Gap]:
+    """A damaged member's records and gaps, up to the last record that can be trusted."""
+
+    def checked() -> Iterator[Record | Gap]:
+        for item in member.items(max_bytes):
+            if member.damage == _CORRUPT and isinstance(item, Record) and not _has_digest(item):
+                item = Gap(item.start, item.end, _CORRUPT)
+            yield item
+
+    ranges = (item[:2] for item in checked() if isinstance(item, Record))
+    last_start, last_end = max(ranges, default=(0, 0))
+    if last_start == 0 and last_end in (0, member.size):
+        return
+    # Stop just short: a member that was cut off may have borrowed the first bytes of the next.
+    end = member.position_of(last_end - 1) - len(_END)
+    for item in takewhile(lambda item: item.start < last_end, checked()):
+        yield item._replace(start=member.start, end=end)
 
 
 def _read_record(stream: BinaryIO, max_bytes: int) -> tuple[dict[str, str], bytes]:
@@ -144,10 +257,14 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     return headers
 
 
+def _has_digest(record: Record) -> bool:
+    return record.headers.get("warc-block-digest", "").lower().partition(":")[0] in _ALGORITHMS
+
+
 def _digest_agrees(stated: str, block: bytes) -> bool:
     """Whether a digest in Base32 or hexadecimal is right. Unknown algorithms pass unchecked."""
     algorithm, _, value = stated.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _ALGORITHMS:
         return True
     if value.rstrip("=") == digest(block, algorithm).lower().rstrip("="):
         return True

@@ -7,6 +7,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from pathlib import Path
 
 import pytest
@@ -75,6 +76,50 @@ def test_a_file_compressed_as_a_whole_and_a_folded_header():
     assert (first.headers["note"], first.block, second.block) == ("one two", b"a", b"b")
 
 
+@pytest.mark.parametrize("held_bytes", [0, 1 << 22])
+def test_damage_inside_a_member_spares_its_other_records(monkeypatch, held_bytes):
+    monkeypatch.setattr("holdfast.llm.warc_records._HELD_BYTES", held_bytes)
+    first, second, third = map(record, BLOCKS)
+    for at in range(len(second)):
+        flipped = second[:at] + bytes([second[at] ^ 0x55]) + second[at + 1 :]
+        for damaged in (flipped, second[:at], second[at + 1 :]):
+            content = first + damaged + third
+            packed, plain = salvaged(gzip.compress(content)), salvaged(content)
+            if damaged.startswith(b"\x1f\x8b\x08"):
+                # Members do not nest, so inside one these bytes are mere junk.
+                plain[1] = plain[1]._replace(reason="no version line")
+            assert [item[2:] for item in packed] == [item[2:] for item in plain]
+
+
+@pytest.mark.parametrize("level", [0, 9])
+@pytest.mark.parametrize("following", [[], [b"next"]])
+def test_a_member_that_is_cut_off_keeps_its_whole_records_once(level, following):
+    own = [prose(20, n).encode() for n in range(4)]
+    packed = gzip.compress(b"".join(map(record, own)), level, mtime=0)
+    rest = b"".join(gzip.compress(record(block), mtime=0) for block in following)
+    for at in range(1, len(packed)):
+        readable = zlib.decompressobj(wbits=31).decompress(packed[:at])
+        if len(readable) > len(record(own[0])):
+            items = salvaged(packed[:at] + rest)
+            whole = [block for block in own if record(block) in readable]
+            nearly_whole = [block for block in own if block[:-8] in readable]
+            assert blocks(items) in (whole + following, nearly_whole + following)
+            assert isinstance(items[-1 - len(following)], Gap)
+
+
+def test_a_corrupt_member_keeps_the_records_that_a_digest_vouches_for():
+    unproven = record(b"b").replace(b"WARC-Block-Digest", b"Note")
+    items = salvaged(gzip.compress(record(b"a") + unproven + record(b"c"))[:-8] + bytes(8))
+    assert [item[-1] for item in items] == [b"a", "corrupt gzip member", b"c", items[1].reason]
+
+
+def test_the_size_bound_holds_per_record_and_not_per_member():
+    own = [b"%900d" % n for n in range(5000)]
+    content = b"".join(map(record, [*own[:9], bytes(50_000), *own[9:]]))
+    items = salvaged(gzip.compress(content))
+    assert (blocks(items), items[9].reason) == (own, "oversized")
+
+
 @pytest.mark.side_by_side
 def test_a_damaged_archive_is_read_around_its_gap(spark, tmp_path):
     pages = [(n, f"https://example.org/{n}", prose(300, n)) for n in range(10)]
