@@ -27,7 +27,7 @@ from holdfast.llm.multi_index import MultiIndex, meet, normalised
 from holdfast.llm.tables import draw, one_per_id, stage
 from holdfast.llm.tasks import Columns, arrow_function, map_batches
 from holdfast.operators.graphs import connected_components
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import lookup_join, union_all
 
 CELL_ROWS = 128
 TILE_ROWS = 1024
@@ -36,6 +36,8 @@ RECALL_QUERIES = 256
 # A codeword is fitted on at least this many vectors, unless the whole table has fewer.
 SAMPLE_ROWS_PER_CODEWORD = 16
 
+_FOUND = "node long, links long, root long"
+
 _log = logging.getLogger(__name__)
 
 
@@ -50,10 +52,10 @@ def near_duplicate_vectors(
     ``RECALL_QUERIES`` vectors among all rows. Equal vectors always link. The codebooks are fitted
     on at most ``sample_rows`` vectors; raise that beyond 500 million rows to keep the cells small.
 
-    Vectors that are null, empty or zero, hold a null or non-finite number, or are not of the
-    commonest length link with nothing. Rows without an id are left out, and of rows that share
-    one, that with the greatest vector stands for all. Other columns are ignored. An empty table
-    gives an empty result.
+    Vectors link only with those of their own length, and each length has its own index. Vectors
+    that are null, empty or zero, or hold a null or non-finite number, link with nothing. Rows
+    without an id are left out, and of rows that share one, that with the greatest vector stands
+    for all. Other columns are ignored. An empty table gives an empty result.
     """
     if not (0 < cosine < 1 and 0 < recall <= 1 and sample_rows > 0):
         raise ValueError("cosine must be in (0, 1), recall in (0, 1] and sample_rows positive")
@@ -63,7 +65,7 @@ def near_duplicate_vectors(
     distinct = stage(
         usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    found = _search(distinct, cosine, recall, sample_rows)
+    found = _search_each_length(distinct, cosine, recall, sample_rows)
     components = connected_components(found.select("node", F.col("root").alias("other")))
     links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     linked = stage(
@@ -83,18 +85,25 @@ def near_duplicate_vectors(
 
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    sound = rows.where(is_finite & F.exists("embedding", lambda value: value != 0))
-    lengths = sound.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0]
-    return sound.where(F.size("embedding") == commonest)
+    return rows.where(is_finite & F.exists("embedding", lambda value: value != 0))
+
+
+def _search_each_length(
+    distinct: DataFrame, cosine: float, recall: float, sample_rows: int
+) -> DataFrame:
+    size = F.size("embedding")
+    found = [
+        _search(distinct.where(size == length), total, cosine, recall, sample_rows)
+        for length, total in sorted(distinct.groupBy(size).count().where("count > 1").collect())
+    ]
+    return union_all(*found) if found else distinct.sparkSession.createDataFrame([], _FOUND)
 
 
-def _search(distinct: DataFrame, cosine: float, recall: float, sample_rows: int) -> DataFrame:
+def _search(
+    distinct: DataFrame, total: int, cosine: float, recall: float, sample_rows: int
+) -> DataFrame:
     """Per tile or core and linked ``node``, its ``links`` there and the least node they lead to."""
-    schema = "node long, links long, root long"
-    spark, total = distinct.sparkSession, distinct.count()
-    if not total:
-        return spark.createDataFrame([], schema)
+    spark = distinct.sparkSession
     index = spark.sparkContext.broadcast(_fit_index(distinct, total, cosine, recall, sample_rows))
 
     def probed_cells(column: pa.Array) -> pa.Array:
@@ -108,7 +117,7 @@ def _search(distinct: DataFrame, cosine: float, recall: float, sample_rows: int)
     cells = arrow_function(probed_cells, "array<int>")("embedding")
     placed = _placed(stage(distinct.withColumn("cells", cells)), cosine)
     compared = _tiles(placed).groupBy("cell", "of_core", "row", "column")
-    return stage(compared.applyInArrow(compare, schema).unionByName(_core_links(placed)))
+    return stage(compared.applyInArrow(compare, _FOUND).unionByName(_core_links(placed)))
 
 
 def _fit_index(

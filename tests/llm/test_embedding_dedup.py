@@ -71,15 +71,26 @@ def test_a_crowd_of_several_tiles_a_chain_and_copies(strained, spread):
     assert components.tolist() == [0] * len(crowd) + [len(crowd)] * 15 + [0] * 50
 
 
+@pytest.mark.side_by_side
+def test_vectors_of_every_length_link_among_themselves(spark):
+    pairs = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [-1.0, 0.0], [0.0, -1.0]]
+    triples = [[1.0, 0.0, 0.0], [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 0.0, 1.0]]
+    table = small_table(spark, list(enumerate(pairs + triples)), VECTORS)
+    rows = sorted(near_duplicate_vectors(table).collect())
+    assert [row.n_links for row in rows] == [1, 1, 0, 0, 0, 2, 2, 2, 0]
+    assert [row.component_id for row in rows] == [0, 0, 2, 3, 4, 5, 5, 5, 8]
+
+
 @pytest.mark.side_by_side
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0] * 3]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [0.0] * 3]
     rows = list(enumerate(unusable * 2))
     rows += [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1.0, 1.0])]
-    rows += [(23, [-1.0, 0.0]), (None, [-1.0, 0.0])]
+    rows += [(23, [-1.0, 0.0]), (None, [-1.0, 0.0]), (24, [1.0] * 3), (25, [1.0] * 3)]
     table = small_table(spark, rows, VECTORS).withColumns({"kept": F.lit(7), "node": F.lit(7)})
     found = {row[0]: row[1:] for row in by_id(near_duplicate_vectors(table)).values()}
     linked = {20: (2, 20, True), 21: (2, 20, False), 22: (2, 20, False)}
+    linked |= {24: (1, 24, True), 25: (1, 24, False)}
     assert found == {n: (0, n, True) for n in [*range(14), 23]} | linked
     assert near_duplicate_vectors(table.where("vec_id < 6")).where("kept").count() == 6
     assert near_duplicate_vectors(table.limit(0)).collect() == []
