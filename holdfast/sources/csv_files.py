@@ -52,9 +52,9 @@ def read_upload(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     Their lines must all end alike, in LF or in CRLF; left to guess, Spark would also rewrite the
     line breaks in values.
     """
-    line_end, path = _line_end(spark, path), in_pieces(spark, path)
+    line_end, paths = _line_end(spark, path), in_pieces(spark, path)
     # Spark reads "" as null too, unless null is given a spelling, so it gets one no file contains.
-    return _strict_reader(spark, schema).csv(path, lineSep=line_end, nullValue=uuid.uuid4().hex)
+    return _strict_reader(spark, schema).csv(paths, lineSep=line_end, nullValue=uuid.uuid4().hex)
 
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
@@ -64,15 +64,15 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
         visible = scratch_path(spark)
         Files(spark, path).copy(path, visible)
         path = visible
-    line_end, path = _line_end(spark, path), in_pieces(spark, path)
+    line_end, paths = _line_end(spark, path), in_pieces(spark, path)
 
     def reader() -> DataFrameReader:
         return spark.read.options(multiLine=True, escape='"', lineSep=line_end)
 
     # Spark renames empty and repeated columns, and can then no longer check that all files agree.
-    schema, stated = reader().csv(path, header=True).schema, reader().csv(path).first()
+    schema, stated = reader().csv(paths, header=True).schema, reader().csv(paths).first()
     is_renamed = schema.names != list(stated or ())
-    texts = reader().csv(path, schema, header=True, enforceSchema=is_renamed)
+    texts = reader().csv(paths, schema, header=True, enforceSchema=is_renamed)
     return texts.toDF(*[name.removeprefix(_BYTE_ORDER_MARK) for name in texts.columns])
 
 

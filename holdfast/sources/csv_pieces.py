@@ -5,12 +5,14 @@ middle cannot know whether it is inside quotes. The number of quotes in the spli
 """
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.csv_fields import is_well_quoted
 from holdfast.operators.joins import union_all
+from holdfast.sources.files import literal_path
 from holdfast.sources.scratch import materialize, scratch_path
 
 _SPLIT = ["file", "split"]
@@ -18,15 +20,15 @@ _SPLIT = ["file", "split"]
 _log = logging.getLogger(__name__)
 
 
-def in_pieces(spark: SparkSession, path: str) -> str:
-    """A path to the same records in files of about one split each, all with their header.
+def in_pieces(spark: SparkSession, path: str) -> list[str]:
+    """Paths to the same records in files of about one split each, all with their header.
 
-    Files that are that small already stay as they are. So do those with stray quotes, which can
-    only be understood from the top.
+    If all files are that small already, they stay as they are. So does a file with stray quotes,
+    which can only be understood from the top; the files beside it are still cut.
     """
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if spark.read.format("binaryFile").load(path).where(F.col("length") > split_bytes).isEmpty():
-        return path
+        return [path]
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
@@ -39,9 +41,14 @@ def in_pieces(spark: SparkSession, path: str) -> str:
     )
     splits = materialize(_splits(lines))
     lines = lines.join(splits.drop("header"), _SPLIT)
-    if _has_stray_quotes(lines) or not splits.where(~_is_record(F.col("header"))).isEmpty():
-        _log.warning("%s is not plainly quoted, so each of its files is read in one task", path)
-        return path
+    odd_headers = splits.where(~_is_record(F.col("header"))).select("file")
+    stray = [row.file for row in _with_stray_quotes(lines).union(odd_headers).distinct().collect()]
+    for file in stray:
+        _log.warning("%s is not plainly quoted, so it is read in one task", file)
+    whole = [literal_path(unquote(file)) for file in sorted(stray)]
+    lines, splits = (rows.where(~F.col("file").isin(stray)) for rows in (lines, splits))
+    if stray and splits.isEmpty():
+        return [path]
 
     continues = F.coalesce(F.col("position") <= F.col("cut_after"), F.lit(True))
     piece = F.when(continues, F.col("earlier_piece")).otherwise(F.col("split"))
@@ -58,7 +65,7 @@ def in_pieces(spark: SparkSession, path: str) -> str:
         .write.partitionBy("piece")
         .text(folder, lineSep="\n")
     )
-    return f"{folder}/piece=*"
+    return [f"{folder}/piece=*", *whole]
 
 
 def _splits(lines: DataFrame) -> DataFrame:
@@ -85,13 +92,13 @@ def _splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _has_stray_quotes(lines: DataFrame) -> bool:
-    """Whether a line is ill-formed even with the values that run over its ends closed."""
+def _with_stray_quotes(lines: DataFrame) -> DataFrame:
+    """The file of each line that is ill-formed even with the values over its ends closed."""
     in_split = Window.partitionBy(_SPLIT).orderBy("position")
     at_end = F.col("earlier_quotes") + F.sum("quotes").over(in_split)
     opening, closing = (F.repeat(F.lit('"'), n % 2) for n in (at_end - F.col("quotes"), at_end))
-    closed = lines.where("quotes > 0").select(F.concat(opening, "value", closing).alias("value"))
-    return not closed.where(~_is_record(F.col("value"))).isEmpty()
+    closed = lines.where("quotes > 0").withColumn("value", F.concat(opening, "value", closing))
+    return closed.where(~_is_record(F.col("value"))).select("file")
 
 
 def _is_record(line: Column) -> Column:

@@ -1,10 +1,17 @@
 """The few file operations that Spark has no API for, on whichever file system a path names."""
 
+import logging
 import re
+import shutil
 import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
 
+from pyarrow import ArrowException, fs
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def literal_path(path: str) -> str:
     """A path that Spark's readers take as it is, even if it looks like a pattern."""
@@ -15,6 +22,7 @@ class Files:
     """Hadoop's file system for ``root`` and the paths below it."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._context = spark.sparkContext
         self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._hadoop = self._jvm.org.apache.hadoop.fs
@@ -42,12 +50,45 @@ class Files:
         return sorted(entry.getPath().getName() for entry in found)
 
     def copy(self, path: str, target: str) -> None:
-        """Copy a file or folder to a new path on any file system."""
-        target = self._path(target)
-        target_system = target.getFileSystem(self._configuration)
-        self._hadoop.FileUtil.copy(
-            self._fs, self._path(path), target_system, target, False, False, self._configuration
-        )
+        """Copy a file or folder to a new path on any file system, each file in a task.
+
+        Tasks use Arrow's file systems. What those do not reach is copied from this process.
+        """
+        target_system = self._path(target).getFileSystem(self._configuration)
+        target = target_system.makeQualified(self._path(target)).toString()
+
+        def files_below(entry, copy: str) -> Iterator[tuple[str, str]]:
+            if entry.isFile():
+                yield entry.getPath().toString(), copy
+                return
+            target_system.mkdirs(self._path(copy))
+            for child in self._fs.listStatus(entry.getPath()):
+                yield from files_below(child, f"{copy}/{child.getPath().getName()}")
+
+        # Local functions travel with their tasks, so executors need not have this package.
+        def locate(location: str) -> tuple[fs.FileSystem, str]:
+            root, rest = re.fullmatch(r"([^:]+:(?://[^/]*)?)(/.*)", location, re.DOTALL).groups()
+            return fs.FileSystem.from_uri(root.replace("s3a:", "s3:") + quote(rest))
+
+        def attempt(pair: tuple[str, str]) -> Iterator[tuple[str, str, str]]:
+            try:
+                (reader, source), (writer, copy) = map(locate, pair)
+                with (
+                    reader.open_input_stream(source, compression=None) as content,
+                    writer.open_output_stream(copy, compression=None) as output,
+                ):
+                    shutil.copyfileobj(content, output)
+            except (OSError, ArrowException) as error:
+                yield *pair, str(error)
+
+        pairs = list(files_below(self._fs.getFileStatus(self._path(path)), target))
+        failed = self._context.parallelize(pairs, len(pairs) or 1).flatMap(attempt).collect()
+        for *pair, reason in failed:
+            _log.warning("%s is not copied in a task: %s", pair[0], reason)
+            source, copy = map(self._path, pair)
+            self._hadoop.FileUtil.copy(
+                self._fs, source, target_system, copy, False, True, self._configuration
+            )
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

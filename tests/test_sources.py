@@ -12,6 +12,7 @@ from holdfast.session import concurrently
 from holdfast.sources import scratch
 from holdfast.sources.csv_files import export_report, read_report, read_texts
 from holdfast.sources.deliveries import read_lines
+from holdfast.sources.files import Files
 from holdfast.sources.schemas import LINES
 from holdfast.sources.store import Store
 from holdfast.sources.tables import SchemaError, conform, small_table
@@ -177,6 +178,39 @@ def test_a_large_file_is_read_in_pieces_unless_its_quotes_stray(spark, tmp_path,
     assert (len(found.inputFiles()) > 10) == (not stray)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", ["upload", "_up[1]"])
+def test_a_stray_quote_keeps_only_its_own_file_whole(spark, tmp_path, name):
+    rows = [(str(number), f"two\nlines {number}") for number in range(400)]
+    (upload := tmp_path / name).mkdir()
+    with (upload / "large.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("number", "text"), *rows])
+    # The stray quote is made up for the test.
+    (upload / "a b+c%20.csv").write_text('number,text\n5",disk\n')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    found = read_texts(session, str(upload))
+    assert_same_rows(found.collect(), [*rows, ('5"', "disk")])
+    assert len(found.inputFiles()) > 10
+
+
+@pytest.mark.parametrize("mounted", [False, True])
+def test_files_are_copied_in_tasks_where_arrow_reaches_them(spark, tmp_path, caplog, mounted):
+    contents = {"a b%20.csv": b"a\r\n1\r\n", "inner/b.csv.gz": bytes(range(256))}
+    (tmp_path / "_up[1]/inner").mkdir(parents=True)
+    for name, own in contents.items():
+        (tmp_path / "_up[1]" / name).write_bytes(own)
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("fs.viewfs.mounttable.uploads.link./data", tmp_path.as_uri())
+    source = f"{'viewfs://uploads/data' if mounted else tmp_path}/_up[1]"
+    context.setLocalProperty("spark.jobGroup.id", source)
+    Files(session, source).copy(source, str(tmp_path / "copy"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert {name: (tmp_path / "copy" / name).read_bytes() for name in contents} == contents
+    assert context.statusTracker().getJobIdsForGroup(source)
+    assert ("not copied in a task" in caplog.text) == mounted
+
+
 @pytest.mark.parametrize(
     ("header", "columns"),
     [("\ufeffa,b,c", ["a", "b", "c"]), (",x,x", ["_c0", "x1", "x2"])],
