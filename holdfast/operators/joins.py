@@ -82,9 +82,13 @@ class Salting:
         return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every salt that its key can have."""
+        """Repeat each row for every salt that its key can have, for a join by shuffle.
+
+        Spark takes the result to be no larger than ``rows``, and left to itself would gather all
+        the repeats on the driver for a broadcast.
+        """
         last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last))).hint("merge")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
