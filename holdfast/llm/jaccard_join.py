@@ -23,7 +23,7 @@ from holdfast.llm.shingles import PROFILES, SEGMENTS, Shingling
 from holdfast.llm.tables import beside_texts, draw, one_per_id, stage, stage_only
 from holdfast.llm.tasks import map_batches
 from holdfast.operators.graphs import connected_components
-from holdfast.operators.joins import SALT, Salting, lookup_join
+from holdfast.operators.joins import SALT, Salting, fits_broadcast, lookup_join
 
 _FIRST_PARTNERS, _PARTNER_GROWTH = 128, 16
 _OTHER = {name: f"other_{name}" for name in ("doc_id", "size", "rest", "grams", "component")}
@@ -110,7 +110,7 @@ def _suspect_sets(profiles: DataFrame) -> DataFrame:
     allowance = (F.size("signatures") - F.col("must_share")).alias("allowance")
     return stage(
         profiles.select("doc_id", "digest", allowance)
-        .join(private, "doc_id", "left")
+        .join(private.hint("merge"), "doc_id", "left")
         .where(F.coalesce("private", F.lit(0)) <= F.col("allowance"))
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"))
@@ -118,7 +118,9 @@ def _suspect_sets(profiles: DataFrame) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labels = components.withColumnRenamed("node", "doc_id")
+    strategy = "broadcast" if fits_broadcast(labels) else "merge"
+    labelled = rows.join(labels.hint(strategy), "doc_id", "left")
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
@@ -172,8 +174,9 @@ class _FragmentJoin:
         """Count each pair's overlap fragment by fragment, and keep those whose sum suffices."""
         fragment = F.explode(F.sequence(F.lit(0), F.lit(self._fragments - 1)))
         parts = pairs.withColumn("fragment", fragment)
-        one = lookup_join(parts, self._segments, ["doc_id", "fragment"])
-        others = self._segments.withColumnsRenamed(_OTHER)
+        segments = self._segments_for(pairs)
+        one = lookup_join(parts, segments, ["doc_id", "fragment"])
+        others = segments.withColumnsRenamed(_OTHER)
         both = lookup_join(one, others, ["other_doc_id", "fragment"], keys_like=parts)
         union = F.col("size") + F.col("other_size") - F.col("overlap")
         return (
@@ -184,6 +187,13 @@ class _FragmentJoin:
             .drop("size", "other_size")
         )
 
+    def _segments_for(self, pairs: DataFrame) -> DataFrame:
+        """At least the segments of these pairs. While they are few, no others are shuffled."""
+        ends = pairs.select("doc_id").union(pairs.select("other_doc_id")).distinct()
+        if not fits_broadcast(ends):
+            return self._segments
+        return self._segments.join(F.broadcast(ends), "doc_id", "left_semi")
+
     def _prefixes(self) -> DataFrame:
         """Each set's rarest shared n-grams, with the number (``rest``) from that n-gram on.
 

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SALT = "_salt"
 
@@ -24,6 +25,12 @@ _LARGEST_SKETCH = 1_000_000
 # All tasks' sketches meet in one, so those for many hot keys are only fed a sample of the rows.
 _FEW_HOT_KEYS = 1024
 
+# What a broadcast row takes besides its values, mostly for its place in the hash table.
+_ROW_OVERHEAD_BYTES = 48
+
+# Files this many times under the broadcast threshold are not worth a job that measures their rows.
+_SURELY_SMALL = 32
+
 _log = logging.getLogger(__name__)
 
 
@@ -92,9 +99,32 @@ class Salting:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame``, going by the size of its files, is under the broadcast threshold."""
+    """Whether ``frame`` is under the broadcast threshold, both in its files and in memory.
+
+    The driver builds every broadcast, and a list of ids takes twenty times the room there that it
+    takes in Parquet. The rows of small files are therefore measured.
+    """
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    stored = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored > limit:
+        return False
+    if stored * _SURELY_SMALL <= limit:
+        return True
+    values = [_value_bytes(frame[n], field.dataType) for n, field in enumerate(frame.schema)]
+    return frame.agg(F.zeroifnull(F.sum(sum(values, _ROW_OVERHEAD_BYTES)))).first()[0] <= limit
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = F.array_size(value).cast("long") * 8
+    elif isinstance(kind, T.ArrayType | T.MapType | T.StructType):
+        content = F.octet_length(value.cast("string"))
+    else:
+        content = F.lit(0)
+    return F.zeroifnull(content).cast("long") + 8
 
 
 def with_keys_of(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -130,5 +160,6 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(key), how)
     salting = Salting.measure(rows if keys_like is None else keys_like, key)
     if not salting.hot_hashes:
-        return rows.join(lookup, list(key), how)
+        # Without the hint, Spark broadcasts whichever side has small files, whatever it grows to.
+        return rows.join(lookup.hint("merge"), list(key), how)
     return salting.scatter(rows).join(salting.replicate(lookup), [*key, SALT], how).drop(SALT)

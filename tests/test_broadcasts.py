@@ -1,10 +1,16 @@
 """The driver builds every broadcast, so none may be large, however small its files are."""
 
+import math
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import SALT, Salting
+from holdfast.llm import jaccard_join
+from holdfast.llm.tables import beside_texts, stage
+from holdfast.operators.joins import SALT, Salting, fits_broadcast, lookup_join
 from holdfast.sources.scratch import materialize
+from tests.llm.corpora import documents, edited, words
 
 
 @pytest.fixture
@@ -18,6 +24,21 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("count", "fits"), [(10, True), (12_000, True), (150_000, False)])
+def test_a_list_of_ids_is_judged_by_its_size_in_memory(session, count, fits):
+    ids, rows = materialize(session.range(count)), session.range(500_000)
+    for joined in (rows.join(beside_texts(ids), "id"), lookup_join(rows, ids, ["id"])):
+        assert ("BroadcastExchange" in plan_of(joined)) == fits
+        assert joined.count() == count
+
+
+@pytest.mark.parametrize(
+    "value", ["repeat('a', 2000)", "array_repeat(1L, 250)", "struct(repeat('a', 2000) AS text)"]
+)
+def test_long_values_that_compress_well_do_not_fit(session, value):
+    assert not fits_broadcast(materialize(session.range(12_000).withColumn("value", F.expr(value))))
+
+
 def test_rows_repeated_for_every_salt_are_not_broadcast(session):
     few = materialize(session.range(100).select(F.lit(0).cast("long").alias("key")))
     many = session.range(500_000).select((F.col("id") % 2).alias("key"), "id")
@@ -25,3 +46,18 @@ def test_rows_repeated_for_every_salt_are_not_broadcast(session):
     assert salting.salts > 1
     joined = salting.scatter(many).join(salting.replicate(few), ["key", SALT])
     assert "BroadcastExchange" not in plan_of(joined)
+
+
+def test_the_similarity_join_broadcasts_no_multiplied_rows(session, monkeypatch):
+    plans = []
+
+    def recorded(frame):
+        plans.append(plan_of(frame))
+        return stage(frame)
+
+    monkeypatch.setattr(jaccard_join, "stage", recorded)
+    crowd = [" ".join(edited(words(200, "crowd"), 1, n)) for n in range(60)]
+    links, _ = jaccard_join.similar_pairs(documents(session, crowd), 3, 0.9)
+    assert recorded(links).count() == math.comb(len(set(crowd)), 2)
+    multiplied = r"BroadcastExchange.*\n(.*- (Project|Filter) .*\n)*.*- Generate "
+    assert not re.search(multiplied, "\n".join(plans))
