@@ -1,5 +1,7 @@
 """Entry points that a scheduler runs: build once, then refresh."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans import build, publication
@@ -8,7 +10,7 @@ from holdfast.plans.refresh import apply_deliveries, ensure_features
 from holdfast.session import concurrently
 from holdfast.sources.csv_files import read_upload
 from holdfast.sources.schemas import UPLOADED_QUERY_LOG
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, scratch_path
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Records
 from holdfast.warehouse.layers import FEATURES, RISKS
@@ -77,14 +79,23 @@ def warehouse_publish(
     published again. Returns figures per column, as a new session reads them from the publication.
     """
     store = Store(spark, output_dir)
-    if not store.snapshot().names():
+    refresh = partial(warehouse_refresh, spark, data_dir, store.root)
+    if store.snapshot().names():
+        refresh()
+    else:
         with store.transaction() as tables:
             build.build_warehouse(tables, data_dir)
-        publication.publish(tables)
-    warehouse_refresh(spark, data_dir, store.root)
+        # A refresh writes to new folders only, so it need not wait for the built ones to be copied.
+        concurrently(spark, partial(publication.publish, tables), refresh)
     publication.publish(store.snapshot())
     published = publication.open_published(spark.newSession(), store.root)
-    objects = {name: published[name] for name in (*build.TABLES, *build.VIEWS)}
+
+    def evaluated_once(view: str) -> DataFrame:
+        return materialize(published[view], folder=scratch_path(spark))
+
+    views = concurrently(spark, *[partial(evaluated_once, view) for view in build.VIEWS])
+    objects = {name: published[name] for name in build.TABLES}
+    objects |= zip(build.VIEWS, views, strict=True)
     return materialize(publication.column_totals(objects), spark)
 
 

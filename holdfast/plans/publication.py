@@ -57,27 +57,49 @@ def open_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def column_totals(objects: dict[str, DataFrame]) -> DataFrame:
-    """Per object and column, figures by which a client can check what it has received."""
-    reports = []
-    for name, rows in objects.items():
-        columns = []
-        for field in rows.schema:
-            is_text = isinstance(field.dataType, T.StringType)
-            is_number = isinstance(field.dataType, T.NumericType)
-            distinct = F.count_distinct(field.name) if is_text else F.lit(None)
-            total = F.sum(F.col(field.name).cast("double")) if is_number else F.lit(None)
-            columns.append(
-                F.struct(
-                    F.lit(name).alias("object_name"),
-                    F.lit(field.name).alias("column_name"),
-                    F.count("*").alias("row_count"),
-                    F.count_if(F.isnull(field.name)).alias("null_count"),
-                    distinct.cast("long").alias("distinct_count"),
-                    total.cast("double").alias("value_sum"),
-                )
+    """Per object and column, figures by which a client can check what it has received.
+
+    Distinct texts are counted column by column. In one aggregate, each of them would carry a
+    slot for every other text column and every count and sum through the shuffle.
+    """
+    parts = [
+        figures.withColumn("object_name", F.lit(name))
+        for name, rows in objects.items()
+        for figures in (_counts_and_sums(rows), *_distinct_counts(rows))
+    ]
+    names = ("row_count", "null_count", "distinct_count", "value_sum")
+    return (
+        union_all(*parts)
+        .groupBy("object_name", "column_name")
+        .agg(*[F.max(name).alias(name) for name in names])
+    )
+
+
+def _counts_and_sums(rows: DataFrame) -> DataFrame:
+    """A row for every column, with all figures but its ``distinct_count``."""
+    columns = []
+    for field in rows.schema:
+        is_number = isinstance(field.dataType, T.NumericType)
+        total = F.sum(F.col(field.name).cast("double")) if is_number else F.lit(None)
+        columns.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.count(field.name)).alias("null_count"),
+                F.lit(None).cast("long").alias("distinct_count"),
+                total.cast("double").alias("value_sum"),
             )
-        reports.append(rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
-    return union_all(*reports)
+        )
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def _distinct_counts(rows: DataFrame) -> list[DataFrame]:
+    """A row for every text column, each from a scan of that column alone."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
+    return [
+        rows.agg(F.lit(name).alias("column_name"), F.count_distinct(name).alias("distinct_count"))
+        for name in texts
+    ]
 
 
 def _read_catalog(spark: SparkSession, root: str) -> list[dict]:

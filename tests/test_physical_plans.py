@@ -5,6 +5,8 @@ import re
 import pytest
 
 from holdfast.catalog import JOBS
+from holdfast.plans.publication import column_totals
+from holdfast.sources.tables import small_table
 from holdfast.warehouse.layers import Warehouse
 
 
@@ -74,3 +76,18 @@ def test_orders_are_not_shuffled_by_user_when_the_users_only_seemed_small(
     by_user = r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(user_id#\d+, \d+\)"
     for shuffled in re.findall(by_user, plan_of(result)):
         assert not re.search("order_id|category|status", shuffled)
+
+
+def test_distinct_texts_are_shuffled_without_the_other_columns_and_totals(spark, plan_of):
+    rows = [("a", "a", None, 1.5), ("A", "a", None, None), ("", None, None, 2.0)]
+    table = small_table(spark, rows, "value string, kind string, note string, amount double")
+    totals = column_totals({"mixed": table, "numbers": table.select("amount")})
+    exchanges = r"Input \[(\d+)\]: .*\nArguments: hashpartitioning\(.*\bvalue#"
+    assert set(re.findall(exchanges, plan_of(totals))) == {"1"}
+    assert sorted(map(tuple, totals.collect())) == [
+        ("mixed", "amount", 3, 1, None, 3.5),
+        ("mixed", "kind", 3, 1, 1, None),
+        ("mixed", "note", 3, 3, 0, None),
+        ("mixed", "value", 3, 0, 3, None),
+        ("numbers", "amount", 3, 1, None, 3.5),
+    ]
